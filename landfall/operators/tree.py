@@ -1,0 +1,55 @@
+"""A workspace's file tree, as rows that each name a child of a listed directory."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from landfall.operators.joins import join_skewed
+from landfall.sources.resources import OBJECTS
+
+USERS_ROOT = "/Users"
+INIT_SCRIPTS_ROOT = "/FileStore/scripts"
+ROOTS = (USERS_ROOT, INIT_SCRIPTS_ROOT, "/Shared")
+
+IS_DIRECTORY = "file_type = 'DIRECTORY'"
+
+
+def tree_entries(records: DataFrame, *details: str) -> DataFrame:
+    """The objects records as ``workspace``, ``request_path``, ``file_path`` and ``file_type``."""
+    return records.where("resource = 'objects'").selectExpr(
+        "workspace",
+        "request_path",
+        "name AS file_path",
+        f"{OBJECTS.value('file_type')} AS file_type",
+        *details,
+    )
+
+
+def list_children(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The entries, or raw responses, of these directories' own listings, without recursion."""
+    return rows.where(F.col("request_path").isin(*paths))
+
+
+def non_directories(entries: DataFrame) -> DataFrame:
+    """The files: entries of any type but DIRECTORY."""
+    return entries.where(f"NOT {IS_DIRECTORY}")
+
+
+def homes(entries: DataFrame) -> DataFrame:
+    """Each ``workspace`` with each distinct ``home``: a directory listed in the users' root."""
+    directories = list_children(entries, [USERS_ROOT]).where(IS_DIRECTORY)
+    return directories.selectExpr("workspace", "file_path AS home").distinct()
+
+
+def home_files(entries: DataFrame) -> DataFrame:
+    """The files directly inside homes. Deeper ones and those in the users' root don't count."""
+    listed = homes(entries).withColumnRenamed("home", "request_path")
+    return join_skewed(non_directories(entries), listed, ["workspace", "request_path"], "left_semi")
+
+
+def directory_links(entries: DataFrame) -> DataFrame:
+    """Graph edges from each listed directory to its subdirectories."""
+    return entries.where(f"{IS_DIRECTORY} AND request_path IS NOT NULL").selectExpr(
+        "workspace", "request_path AS tail", "file_path AS head"
+    )
