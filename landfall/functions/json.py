@@ -36,11 +36,6 @@ class JsonValue:
         """The value if it is a JSON integer, else NULL."""
         return guarded(self.is_a("bigint"), self.cast("bigint"))
 
-    @property
-    def length(self) -> str:
-        """The number of entries if the value is an array, else NULL."""
-        return f"array_size({self.cast('array<boolean>')})"
-
     @property
     def is_present(self) -> str:
         """Whether there is a value other than JSON null."""
@@ -70,18 +65,22 @@ class JsonDocument:
     @staticmethod
     def parse(text: str) -> str:
         """Parse the string expression ``text``, which may be NULL or no JSON at all."""
-        return f"""try_parse_json(concat('{{"root":', {text}, ',"end":true}}'))"""
+        return f"""try_parse_json(concat('{{"root":', {text}, ',"end":{{}}}}'))"""
 
     @property
     def root(self) -> JsonValue:
         """The parsed value."""
         return JsonValue(self.variant)["root"]
 
+    @property
+    def is_valid(self) -> str:
+        """Whether the text was exactly one JSON value. Never NULL."""
+        return JsonValue(self.variant)["end"].is_a("object")
+
     @property
     def is_object(self) -> str:
         """Whether the text was exactly one JSON object. Never NULL."""
-        reached_end = f"{JsonValue(self.variant)['end'].cast('boolean')} IS NOT NULL"
-        return f"({reached_end} AND {self.root.is_a('object')})"
+        return f"({self.is_valid} AND {self.root.is_a('object')})"
 
 
 def guarded(condition: str, value: str, default: str = "NULL") -> str:

@@ -12,7 +12,7 @@ from landfall.operators.joins import join_skewed
 from landfall.operators.ordered import Total, running
 from landfall.plans.checks.burndown import missing_by_crawl
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import Capture, crawl_numbers, read_all_responses
+from landfall.sources.listings import crawl_numbers, read_all_crawls
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import FLAT_RESOURCES
 
@@ -43,8 +43,7 @@ _FEATURES = {
 def _differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names reported at the first crawl, with their context and whether they were ``fixed``."""
     migrations = read_migrations(spark, data_dir)
-    responses = read_all_responses(spark, data_dir, FLAT_RESOURCES)
-    capture = Capture.parse(responses, FLAT_RESOURCES).staged()
+    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged()
     reported = (
         missing_by_crawl(capture, migrations, crawl_numbers(spark, data_dir))
         .where("missing[0] > 0")

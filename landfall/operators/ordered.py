@@ -1,6 +1,7 @@
 """Operators that depend on the order of a key's rows, without giving a whole key to one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import join_skewed
 from landfall.sinks.scratch import stage
 
+# Blocks of 2**12 serial numbers, then of 2**22 such blocks, then whatever is left.
+_BLOCK_BITS = (12, 34, 64)
+
 
 class Total(NamedTuple):
     """An aggregate that can be computed in pieces: a function and the SQL expression it takes."""
@@ -95,6 +99,33 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return running(rows, keys, order, {"previous": preceding}, include_current=False)
 
 
+def consecutive_rows(rows: DataFrame, keys: Sequence[str], serial: str, value: str) -> DataFrame:
+    """Each two neighbouring rows of a key, as the structs ``previous`` and ``current``.
+
+    For rows with a unique ``serial`` number this is cheaper than ``with_previous``, because the
+    number itself cuts a key into blocks of bounded size. Neighbours are paired within blocks, and
+    then the blocks' first and last rows are paired in the same way, within ever larger blocks.
+    """
+    row = f"struct({serial}, {value})"
+    spans = rows.selectExpr(*keys, f"{row} AS first", f"{row} AS last")
+    key_list = ", ".join(keys)
+    pairs = []
+    for bits in _BLOCK_BITS:
+        block = f"shiftright(first.{serial}, {bits})" if bits < 64 else "0"
+        window = f"(PARTITION BY xxhash64({key_list}), {key_list}, _block ORDER BY first.{serial})"
+        linked = spans.selectExpr("*", f"{block} AS _block").selectExpr(
+            "*", f"lag(last) OVER {window} AS previous", f"lead(_block) OVER {window} AS _next"
+        )
+        inner = linked.where("previous IS NOT NULL")
+        pairs.append(inner.selectExpr(*keys, "previous", "first AS current"))
+        spans = (
+            linked.where("previous IS NULL OR _next IS NULL")
+            .groupBy(*keys, "_block")
+            .agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+        )
+    return reduce(DataFrame.unionByName, pairs)
+
+
 def totals_as_of(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from landfall.plans.captures.inventories import inventory
 from landfall.sinks.report import Report
-from landfall.sources.listings import Capture, clean_responses
-from landfall.sources.resources import ALL_RESOURCES
+from landfall.sources.listings import INGESTED_TABLE, Capture, clean_responses
+from landfall.sources.resources import ALL_DETAILS, ALL_RESOURCES
 from landfall.sources.tables import SCHEMAS, read_table
 
 
@@ -29,15 +29,16 @@ def ingest_listing_files(
 
     The JSON-lines files are read from ``landing_dir``; without one, the listings table is landed
     in that form first. Whatever is not a record goes to the ``quarantine`` table. The returned
-    counts are taken from the tables as written.
+    counts are taken from the tables as written. Other jobs can read the parsed ``entries`` instead
+    of parsing again; see ``read_listings``.
     """
     report = Report(spark, landing_dir or data_dir, output_dir, replace)
     if landing_dir is None:
         responses = report.write("landed", read_table(spark, data_dir, "listings"), "json")
     else:
         responses = read_response_files(spark, landing_dir)
-    entries = Capture.parse(clean_responses(responses)).entries
-    capture = Capture(report.write("parsed", entries, partition_by=["resource"]))
+    entries = Capture.parse(clean_responses(responses), details=ALL_DETAILS).entries
+    capture = Capture(report.write(INGESTED_TABLE, entries, partition_by=["resource"]))
     inventories = {each.kind: inventory(capture, each) for each in ALL_RESOURCES}
     written = report.write_all({**inventories, "quarantine": capture.rejected()})
 

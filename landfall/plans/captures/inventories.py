@@ -66,9 +66,7 @@ def normalize_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every current page as JSON text, valid or not, to query any field."""
     elements = scan_listing(clean_responses(read_table(spark, data_dir, "listings")))
-    return elements.where("position IS NOT NULL").selectExpr(
-        *LISTING, "page", "position", "to_json(element) AS element"
-    )
+    return elements.selectExpr(*LISTING, "page", "position", "to_json(element) AS element")
 
 
 def union_inventories(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import join_skewed
 from landfall.plans.checks.rules import missing_count
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import Capture, crawl_numbers, read_all_responses
+from landfall.sources.listings import Capture, crawl_numbers, read_all_crawls
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import FLAT_RESOURCES
 
@@ -47,8 +47,7 @@ def remediation_burndown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per migration, resource and crawl: differences that remain, were resolved or are new."""
     migrations = read_migrations(spark, data_dir)
     crawls = crawl_numbers(spark, data_dir)
-    responses = read_all_responses(spark, data_dir, FLAT_RESOURCES)
-    capture = Capture.parse(responses, FLAT_RESOURCES).staged()
+    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged()
     each_crawl = f"posexplode(array({', '.join(map(str, crawls))})) AS (place, round_no)"
     steps = (
         missing_by_crawl(capture, migrations, crawls)

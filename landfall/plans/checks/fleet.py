@@ -9,15 +9,14 @@ from landfall.plans.checks import rules
 from landfall.plans.checks.rules import ALL_CHECKS
 from landfall.plans.checks.soundness import require_usable, side_warnings, unusable_listings
 from landfall.sinks.report import Report
-from landfall.sources.listings import Capture
+from landfall.sources.listings import Capture, read_listings
 from landfall.sources.migrations import Migrations, read_migrations
-from landfall.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
 
 
 def _capture(spark: SparkSession, data_dir: str, migrations: Migrations) -> Capture:
-    listings = migrations.prefilter(read_table(spark, data_dir, "listings"))
+    listings = migrations.prefilter(read_listings(spark, data_dir))
     return rules.capture_for_checks(listings, ALL_CHECKS)
 
 

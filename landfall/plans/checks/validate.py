@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.plans.checks import rules
 from landfall.plans.checks.soundness import require_usable, unusable_listings
 from landfall.sinks.report import Report
+from landfall.sources.listings import read_listings
 from landfall.sources.migrations import read_migrations
-from landfall.sources.tables import read_table
 
 
 class CheckOptions(TypedDict, total=False):
@@ -39,7 +39,7 @@ def run_check(
     """
     report = Report(spark, data_dir, output_dir, replace, (check.name, source, target))
     migrations = read_migrations(spark, data_dir, source, target)
-    listings = migrations.prefilter(read_table(spark, data_dir, "listings"))
+    listings = migrations.prefilter(read_listings(spark, data_dir))
     capture = rules.capture_for_checks(listings, [check]).staged()
     if strict:
         require_usable(unusable_listings(capture, migrations, [check]), migrations)

@@ -9,9 +9,10 @@ WITH pairs AS (
     SELECT migration_id, source_name, target_name,
            CAST(levenshtein(
                array_to_string([chr(list_position(alphabet, c))
-                                FOR c IN string_split(source_name, '')], ''),
+                                FOR c IN string_split(source_name, '') IF c != ''], ''),
                array_to_string([chr(list_position(alphabet, c))
-                                FOR c IN string_split(target_name, '')], '')) AS INTEGER) AS distance
+                                FOR c IN string_split(target_name, '') IF c != ''], ''))
+               AS INTEGER) AS distance
     FROM pairs
 )
 SELECT * FROM measured WHERE distance <= 3

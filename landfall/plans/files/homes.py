@@ -9,15 +9,14 @@ from landfall.operators.difference import lost_and_new, missing_members
 from landfall.operators.joins import join_skewed
 from landfall.plans.checks.rules import HOME_FILES, capture_for_checks
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import Capture, read_capture
+from landfall.sources.listings import Capture, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import OBJECTS, USERS
-from landfall.sources.tables import read_table
 
 
 def _capture_homes(spark: SparkSession, data_dir: str) -> Capture:
     """The listings of the users' root and of each home, without anything deeper."""
-    return capture_for_checks(read_table(spark, data_dir, "listings"), [HOME_FILES]).staged()
+    return capture_for_checks(read_listings(spark, data_dir), [HOME_FILES]).staged()
 
 
 def home_directories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,9 @@ from landfall.operators.difference import missing_members
 from landfall.operators.graph import depths_from, reachable_pairs
 from landfall.operators.joins import join_skewed
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import Capture, clean_responses, read_capture
+from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import OBJECTS
-from landfall.sources.tables import read_table
 
 _DIRECTORY = ["workspace", "request_path"]
 _ROOT_LIST = ", ".join(map(repr, tree.ROOTS))
@@ -27,7 +26,7 @@ def directory_children(
     spark: SparkSession, data_dir: str, *, paths: Sequence[str] = tree.ROOTS
 ) -> DataFrame:
     """The direct children of some directories, by default the roots, in every workspace."""
-    responses = clean_responses(read_table(spark, data_dir, "listings"), [OBJECTS])
+    responses = clean_responses(read_listings(spark, data_dir), [OBJECTS])
     capture = Capture.parse(tree.list_children(responses, paths), [OBJECTS])
     return tree.tree_entries(capture.records())
 

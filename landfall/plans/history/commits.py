@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import timestamp_text
-from landfall.operators.ordered import with_previous
+from landfall.operators.ordered import consecutive_rows
 from landfall.sinks.report import Report
 from landfall.sources.commits import TimeSource, read_commits, read_logged_commits
 from landfall.sources.tables import read_table
@@ -45,14 +45,12 @@ def last_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that follow a hole in the version numbers or are dated before their predecessor."""
-    commits = with_previous(read_commits(spark, data_dir), ["location"], ["version", "committed_at"])
-    backwards = "unix_micros(previous.committed_at) - unix_micros(committed_at)"
-    return commits.where(
-        "version - 1 > previous.version OR committed_at < previous.committed_at"
-    ).selectExpr(
+    steps = consecutive_rows(read_commits(spark, data_dir), ["location"], "version", "committed_at")
+    backwards = "unix_micros(previous.committed_at) - unix_micros(current.committed_at)"
+    return steps.where(f"current.version - 1 > previous.version OR {backwards} > 0").selectExpr(
         "location",
-        "version",
+        "current.version",
         "previous.version AS previous_version",
-        "version - previous.version - 1 AS missing_versions",
+        "current.version - previous.version - 1 AS missing_versions",
         f"greatest({backwards}, 0) DIV 1000 AS backwards_ms",
     )

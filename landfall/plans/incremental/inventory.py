@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import join_skewed
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.scratch import output_folder, stage
-from landfall.sources.listings import Capture, crawl_numbers, read_all_responses
+from landfall.sources.listings import Capture, crawl_numbers, read_all_crawls
 from landfall.sources.resources import CLUSTERS, JOBS, Resource
 
 JOB_INVENTORY_SCHEMA = (
@@ -35,8 +35,8 @@ def _merge_new_crawls(
     """Merge the crawls that the table hasn't seen, one batch each, and return the table."""
     pending = sorted(set(crawl_numbers(spark, data_dir)) - set(table.batches()))
     if pending:
-        responses = read_all_responses(spark, data_dir, [resource])
-        capture = Capture.parse(responses.where(F.col("round_no").isin(pending)), [resource]).staged()
+        entries = read_all_crawls(spark, data_dir, [resource]).entries
+        capture = Capture(entries.where(F.col("round_no").isin(pending))).staged()
         records = stage(capture.keyed_records())
         sound = stage(capture.listings().where("flaw IS NULL"))
         columns = ["workspace", F.expr(f"record_id AS {resource.id_path}"), *resource.columns()]

@@ -8,7 +8,7 @@ from landfall.plans.pools.configs import POOL_CONFIG
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.report import Report
 from landfall.sinks.scratch import output_folder, stage
-from landfall.sources.listings import Capture, clean_responses, read_capture
+from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.pool_creations import parse_creations
 from landfall.sources.resources import INSTANCE_POOLS
@@ -33,7 +33,7 @@ def pool_recreate_plan(
     """Publish a ``plan`` with one create request per source pool, whatever the target holds."""
     report = Report(spark, data_dir, output_dir, replace, (source, target))
     migrations = read_migrations(spark, data_dir, source, target)
-    listings = migrations.prefilter(read_table(spark, data_dir, "listings"))
+    listings = migrations.prefilter(read_listings(spark, data_dir))
     capture = Capture.parse(clean_responses(listings, [INSTANCE_POOLS]), [INSTANCE_POOLS]).staged()
     plan = migrations.of_source(capture.records(), "target_workspace").selectExpr(
         "migration_id", "target_workspace", "name AS pool_name", f"{POOL_CONFIG} AS config_json"

@@ -8,16 +8,15 @@ from landfall.operators import tree
 from landfall.operators.difference import missing_members
 from landfall.operators.joins import join_skewed
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import Capture, clean_responses, read_capture
+from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import CLUSTERS, INSTANCE_POOLS, JOBS, OBJECTS, USERS
-from landfall.sources.tables import read_table
 
 
 def orphaned_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, clusters and homes with NO_OWNER, or an INACTIVE_USER or UNKNOWN_USER as owner."""
     kinds = [JOBS, CLUSTERS, USERS, OBJECTS]
-    listings = read_table(spark, data_dir, "listings").where(
+    listings = read_listings(spark, data_dir).where(
         f"resource != 'objects' OR request_path = '{tree.USERS_ROOT}'"
     )
     capture = Capture.parse(clean_responses(listings, kinds), kinds, ["owner"]).staged()

@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from landfall.functions.json import JsonDocument, guarded
 from landfall.functions.text import workspace_id
 from landfall.operators.ordered import latest
+from landfall.sinks.report import read_report
 from landfall.sinks.scratch import stage
-from landfall.sources.resources import ALL_RESOURCES, ELEMENT, OBJECTS, Resource
+from landfall.sources.resources import ALL_DETAILS, ALL_RESOURCES, ELEMENT, OBJECTS, Resource
 from landfall.sources.tables import read_table
 
+INGESTED_SETTING = "spark.landfall.ingestedListings"
+INGESTED_TABLE = "entries"
+
 LISTING = ("workspace", "resource", "request_path")
 RECENCY = ("captured_at", "response_id")
 
@@ -39,6 +43,10 @@ def by_resource(resources: Sequence[Resource], sql_for: Callable[[Resource], str
     return f"CASE resource {' '.join(branches)} END"
 
 
+def _detail(resources: Sequence[Resource], name: str) -> str:
+    return by_resource(resources, lambda each: each.details.get(name))
+
+
 def is_one_of(resources: Sequence[Resource]) -> str:
     """SQL for whether a row's ``resource`` is one of these."""
     return f"resource IN ({', '.join(repr(each.kind) for each in resources)})"
@@ -63,48 +71,35 @@ def current_pages(responses: DataFrame) -> DataFrame:
 
 
 def open_pages(pages: DataFrame, resources: Sequence[Resource] = ALL_RESOURCES) -> DataFrame:
-    """Parse bodies, replacing them by ``state``, ``element_count`` and the array ``elements``.
+    """Replace each status and body by the page's ``state`` and its ``elements``, as VARIANTs.
 
     ``state`` is FAILED for a bad status, GOOD for a JSON object whose envelope key is absent, null
-    or an array, and MALFORMED otherwise. Only good pages have elements.
+    or an array, and MALFORMED otherwise. ``elements`` is NULL unless there is such an array.
     """
 
-    def envelope(read: Callable) -> str:
-        return by_resource(resources, lambda each: read(_BODY.root[each.envelope]))
+    def envelope(sql_type: str) -> str:
+        return by_resource(resources, lambda each: _BODY.root[each.envelope].cast(sql_type))
 
     document = guarded("status < 400", JsonDocument.parse("body"))
-    length = guarded(_BODY.is_object, envelope(lambda array: array.length))
     state = f"""
         CASE WHEN {IS_FAILED} THEN 'FAILED'
-             WHEN {_NO_SUCH_DIRECTORY} OR length IS NOT NULL THEN 'GOOD'
-             WHEN {_BODY.is_object} AND {envelope(lambda array: array.text)} IS NULL THEN 'GOOD'
+             WHEN {_NO_SUCH_DIRECTORY} OR elements IS NOT NULL THEN 'GOOD'
+             WHEN {_BODY.is_object} AND {envelope("string")} IS NULL THEN 'GOOD'
              ELSE 'MALFORMED'
         END"""
-    elements = guarded("length > 0", envelope(lambda array: array.cast("variant")))
     return (
         pages.selectExpr("* EXCEPT (body)", f"{document} AS document")
-        .selectExpr("*", f"{length} AS length")
-        .selectExpr(
-            "* EXCEPT (document, length)",
-            f"{state} AS state",
-            "CAST(coalesce(length, 0) AS bigint) AS element_count",
-            f"{elements} AS elements",
-        )
+        .selectExpr("*", f"{guarded(_BODY.is_valid, envelope('array<variant>'))} AS elements")
+        .selectExpr("* EXCEPT (status, document)", f"{state} AS state")
     )
 
 
 def scan_listing(responses: DataFrame, resources: Sequence[Resource] = ALL_RESOURCES) -> DataFrame:
-    """One row per element of each current page, as the VARIANT ``element`` at ``position``.
-
-    A page without elements keeps one row, with both NULL, so that it stays accounted for.
-    """
+    """One row per element of each current page, as the VARIANT ``element`` at ``position``."""
     pages = open_pages(current_pages(responses), resources)
-    entries = pages.sparkSession.tvf.variant_explode_outer(F.col("elements").outer())
-    return pages.lateralJoin(entries).selectExpr(
-        "* EXCEPT (status, captured_at, element_count, elements, pos, key, value)",
-        "pos AS position",
-        "value AS element",
-    )
+    # A plain posexplode makes Spark test for empty arrays first, which parses each body again.
+    each_element = "posexplode_outer(elements) AS (position, element)"
+    return pages.selectExpr(*_listing_key(pages), "page", each_element).dropna(subset="position")
 
 
 @dataclass(frozen=True)
@@ -124,27 +119,37 @@ class Capture:
         resources: Sequence[Resource] = ALL_RESOURCES,
         details: Sequence[str] = (),
     ) -> Capture:
-        """Parse the output of ``clean_responses``, reading the named optional ``details`` too."""
-        problem = f"""
-            CASE WHEN position IS NOT NULL
-                     THEN {by_resource(resources, lambda each: each.element_problem)}
-                 WHEN state = 'FAILED' THEN 'BAD_STATUS'
-                 WHEN state = 'MALFORMED' THEN 'MALFORMED'
-            END"""
-
-        def detail(name: str) -> str:
-            return f"{by_resource(resources, lambda each: each.details.get(name))} AS {name}"
+        """Parse the output of ``clean_responses``, reading the named optional ``details`` too.
 
-        parsed = scan_listing(responses, resources).selectExpr(
-            "* EXCEPT (state)",
-            f"{problem} AS problem",
-            f"{by_resource(resources, lambda each: ELEMENT[each.id_path].text)} AS record_id",
-            f"{by_resource(resources, lambda each: each.name.text)} AS name",
-            f"{by_resource(resources, lambda each: each.settings_array)} AS settings",
-            *map(detail, details),
+        Rows that were parsed by an earlier ingest (see ``read_listings``) are taken as they are.
+        """
+        if "body" not in responses.columns:
+            return cls(responses.drop(*(name for name in ALL_DETAILS if name not in details)))
+        texts = by_resource(resources, lambda each: each.texts)
+        problem = by_resource(resources, lambda each: each.problem)
+        # Elements are judged before they are exploded. Filters can't be pushed into that, so they
+        # never make Spark read the compared fields twice.
+        entries = f"""
+            zip_with(elements, transform(elements, element -> {texts}),
+                     (element, texts) -> struct(element, texts, {problem} AS problem))"""
+        page_problem = "decode(state, 'FAILED', 'BAD_STATUS', 'MALFORMED', 'MALFORMED')"
+        return cls(
+            open_pages(current_pages(responses), resources)
+            .selectExpr(
+                "* EXCEPT (captured_at, elements)",
+                f"posexplode_outer({entries}) AS (position, entry)",
+            )
+            .selectExpr("*", "entry.element")
+            .selectExpr(
+                "* EXCEPT (state, entry, element)",
+                f"coalesce(entry.problem, {page_problem}) AS problem",
+                f"{guarded('entry.problem IS NOT NULL', 'to_json(element)')} AS rejected_text",
+                f"{by_resource(resources, lambda each: ELEMENT[each.id_path].text)} AS record_id",
+                "entry.texts[0] AS name",
+                "slice(entry.texts, 2, array_size(entry.texts)) AS settings",
+                *(f"{_detail(resources, name)} AS {name}" for name in details),
+            )
         )
-        rejected_text = guarded("problem IS NOT NULL", "to_json(element)")
-        return cls(parsed.withColumn("element", F.expr(rejected_text)))
 
     def staged(self) -> Capture:
         """The same capture, parsed once and kept."""
@@ -157,7 +162,7 @@ class Capture:
     def records(self) -> DataFrame:
         """The valid elements. One that was listed twice is two records."""
         valid = self.entries.where("position IS NOT NULL AND problem IS NULL")
-        return valid.drop("response_id", "problem", "element")
+        return valid.drop("response_id", "problem", "rejected_text")
 
     def keyed_records(self) -> DataFrame:
         """One record per listing and id: the last, since pages overlap when a list shifts."""
@@ -173,7 +178,7 @@ class Capture:
             *LISTING,
             "page",
             "problem AS reason",
-            "element",
+            "rejected_text AS element",
         )
 
     def pages(self) -> DataFrame:
@@ -201,6 +206,18 @@ class Capture:
         )
 
 
+def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first crawl, to be narrowed by workspace, resource or directory and then parsed.
+
+    Parsing is most of any job's work. To pay for it once, point ``INGESTED_SETTING`` at the output
+    folder of the ingest job: its typed, columnar entries are then read in place of the responses.
+    """
+    ingested = spark.conf.get(INGESTED_SETTING, None)
+    if ingested:
+        return read_report(spark, ingested, INGESTED_TABLE)
+    return read_table(spark, data_dir, "listings")
+
+
 def read_capture(
     spark: SparkSession,
     data_dir: str,
@@ -208,16 +225,15 @@ def read_capture(
     details: Sequence[str] = (),
 ) -> Capture:
     """The first crawl of the fleet."""
-    responses = clean_responses(read_table(spark, data_dir, "listings"), resources)
+    responses = clean_responses(read_listings(spark, data_dir), resources)
     return Capture.parse(responses, resources, details)
 
 
-def read_all_responses(
-    spark: SparkSession, data_dir: str, resources: Sequence[Resource] = ALL_RESOURCES
-) -> DataFrame:
-    """The clean responses of every crawl, by ``round_no``; the first crawl has number 0."""
+def read_all_crawls(spark: SparkSession, data_dir: str, resources: Sequence[Resource]) -> Capture:
+    """Every crawl, told apart by ``round_no``; the first has number 0."""
     first = read_table(spark, data_dir, "listings").selectExpr("*", "0 AS round_no")
-    return clean_responses(first.unionByName(read_table(spark, data_dir, "relistings")), resources)
+    responses = first.unionByName(read_table(spark, data_dir, "relistings"))
+    return Capture.parse(clean_responses(responses, resources), resources)
 
 
 def crawl_numbers(spark: SparkSession, data_dir: str) -> list[int]:

@@ -5,7 +5,7 @@ parsed record has a ``name`` and ``settings``, the array of its other compared v
 lets one scan and one shuffle serve every resource.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -15,22 +15,23 @@ from landfall.functions.json import JsonValue, enum_flag, guarded
 from landfall.functions.text import base_name
 
 ELEMENT = JsonValue("element")
+ALWAYS, NEVER = "true", "false"
 
 
 @dataclass(frozen=True)
 class Field:
     """A compared column and the JSON field at ``path`` that it comes from.
 
-    With ``flag_for`` the column says whether the field has that value. With ``only_if``, an SQL
-    condition, the field is neither read nor required where the condition fails.
+    With ``flag_for`` the column says whether the field has that value. ``required_if`` and
+    ``read_if`` are SQL conditions on the element; a field that isn't read is NULL and never faulty.
     """
 
     column: str
     path: str
     type: str = "string"
-    optional: bool = False
     flag_for: str | None = None
-    only_if: str | None = None
+    required_if: str = ALWAYS
+    read_if: str = ALWAYS
 
     @property
     def text(self) -> str:
@@ -38,25 +39,22 @@ class Field:
         value = ELEMENT[self.path].text
         if self.flag_for:
             value = enum_flag(value, self.flag_for)
-        return guarded(self.only_if, value) if self.only_if else value
+        return value if self.read_if == ALWAYS else guarded(self.read_if, value)
 
     @property
-    def type_faults(self) -> list[str]:
-        """SQL conditions under which the field, or an object around it, has the wrong type."""
+    def parent_faults(self) -> list[str]:
+        """SQL conditions under which something around the field is not an object."""
         keys = self.path.split(".")
-        parents = [".".join(keys[:depth]) for depth in range(1, len(keys))]
-        faults = [ELEMENT[parent].is_other_than("object") for parent in parents]
-        if self.type != "string":
-            faults.append(ELEMENT[self.path].is_other_than(self.type))
-        return [self._if_read(fault) for fault in faults]
+        parents = [ELEMENT[".".join(keys[:depth])] for depth in range(1, len(keys))]
+        return [_all_of(parent.is_other_than("object"), self.read_if) for parent in parents]
+
+
+def _all_of(*conditions: str) -> str:
+    return f"({' AND '.join(each for each in conditions if each != ALWAYS)})"
 
-    @property
-    def is_absent(self) -> str:
-        """SQL for whether the field is absent or JSON null."""
-        return self._if_read(f"{ELEMENT[self.path].text} IS NULL")
 
-    def _if_read(self, condition: str) -> str:
-        return f"({condition} AND {self.only_if})" if self.only_if else condition
+def _any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(dict.fromkeys(conditions)) or NEVER})"
 
 
 @dataclass(frozen=True)
@@ -85,18 +83,34 @@ class Resource:
         return tuple(each for each in self.fields if each.column != self.name_column)
 
     @property
-    def settings_array(self) -> str:
-        """SQL for an element's ``settings``."""
-        return f"CAST(array({', '.join(s.text for s in self.settings)}) AS array<string>)"
+    def texts(self) -> str:
+        """SQL for the array of an element's compared values as text: the name, then the settings."""
+        return f"array({', '.join(each.text for each in (self.name, *self.settings))})"
 
     @property
-    def element_problem(self) -> str:
-        """SQL for why an element is no record: MALFORMED, MISSING_FIELD or, if it is one, NULL."""
-        faults = dict.fromkeys(fault for each in self.fields for fault in each.type_faults)
-        absences = dict.fromkeys(each.is_absent for each in self.fields if not each.optional)
-        mistyped = " OR ".join([f"NOT {ELEMENT.is_a('object')}", *faults])
-        incomplete = " OR ".join(absences)
-        return f"CASE WHEN {mistyped} THEN 'MALFORMED' WHEN {incomplete} THEN 'MISSING_FIELD' END"
+    def problem(self) -> str:
+        """SQL for why an element with these ``texts`` is no record; NULL if it is one.
+
+        Every object around a compared field also holds a required one. So the objects themselves
+        need a look only when a value is missing, to tell MALFORMED from MISSING_FIELD.
+        """
+        fields = {f"texts[{n}]": each for n, each in enumerate((self.name, *self.settings))}
+        mistyped = _any_of(
+            _all_of(f"{text} IS NOT NULL", f"NOT {ELEMENT[each.path].is_a(each.type)}")
+            for text, each in fields.items()
+            if each.type != "string"
+        )
+        incomplete = _any_of(
+            _all_of(f"{text} IS NULL", each.required_if, each.read_if)
+            for text, each in fields.items()
+            if each.required_if != NEVER
+        )
+        parent_faults = [fault for each in self.fields for fault in each.parent_faults]
+        misshapen = _any_of([f"NOT {ELEMENT.is_a('object')}", *parent_faults])
+        return f"""
+            CASE WHEN {mistyped} THEN 'MALFORMED'
+                 WHEN {incomplete} THEN IF({misshapen}, 'MALFORMED', 'MISSING_FIELD')
+            END"""
 
     def value(self, column: str, settings: str = "settings") -> str:
         """SQL for one compared column of a parsed record, in its declared type."""
@@ -112,7 +126,7 @@ class Resource:
 
 
 _IN_KEY_VAULT = f"{ELEMENT['backend_type'].text} = 'AZURE_KEYVAULT'"
-_IS_SCHEDULED = ELEMENT["settings.schedule"].is_present
+_SCHEDULED = ELEMENT["settings.schedule"].is_present
 _TASK = (
     "struct<task_key: string, notebook_task: struct<notebook_path: string>, "
     "existing_cluster_id: string, run_job_task: struct<job_id: string>>"
@@ -127,8 +141,8 @@ SECRET_SCOPES = Resource(
         Field("name", "name"),
         Field("platform_scope", "backend_type", flag_for="PLATFORM"),
         Field("azure_keyvault_scope", "backend_type", flag_for="AZURE_KEYVAULT"),
-        Field("keyvault_resource_id", "keyvault_metadata.resource_id", only_if=_IN_KEY_VAULT),
-        Field("keyvault_dns_name", "keyvault_metadata.dns_name", only_if=_IN_KEY_VAULT),
+        Field("keyvault_resource_id", "keyvault_metadata.resource_id", read_if=_IN_KEY_VAULT),
+        Field("keyvault_dns_name", "keyvault_metadata.dns_name", read_if=_IN_KEY_VAULT),
     ),
     details={"backend_type": ELEMENT["backend_type"].text},
 )
@@ -173,11 +187,11 @@ JOBS = Resource(
     name_column="job_name",
     fields=(
         Field("job_name", "settings.name"),
-        Field("job_type", "job_type", optional=True),
+        Field("job_type", "job_type", required_if=NEVER),
         Field("job_format", "settings.format"),
-        Field("cron_schedule", "settings.schedule.quartz_cron_expression", only_if=_IS_SCHEDULED),
-        Field("timezone", "settings.schedule.timezone_id", only_if=_IS_SCHEDULED),
-        Field("timeout_seconds", "settings.timeout_seconds", "bigint", optional=True),
+        Field("cron_schedule", "settings.schedule.quartz_cron_expression", required_if=_SCHEDULED),
+        Field("timezone", "settings.schedule.timezone_id", required_if=_SCHEDULED),
+        Field("timeout_seconds", "settings.timeout_seconds", "bigint", required_if=NEVER),
     ),
     details={
         "owner": ELEMENT["creator_user_name"].text,
@@ -199,7 +213,7 @@ USERS = Resource(
     id_path="id",
     name_column="userName",
     fields=(
-        Field("displayName", "displayName", optional=True),
+        Field("displayName", "displayName", required_if=NEVER),
         Field("userName", "userName"),
         Field("active", "active", "boolean"),
     ),
@@ -218,3 +232,4 @@ FLAT_RESOURCES = (SECRET_SCOPES, INSTANCE_POOLS, CLUSTERS, JOBS, GROUPS, USERS)
 ALL_RESOURCES = (*FLAT_RESOURCES, OBJECTS)
 # Resources that get a new id when they are copied to another workspace.
 NUMBERED_RESOURCES = (INSTANCE_POOLS, CLUSTERS, JOBS, GROUPS, USERS)
+ALL_DETAILS = tuple(dict.fromkeys(name for each in ALL_RESOURCES for name in each.details))

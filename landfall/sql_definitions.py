@@ -27,6 +27,11 @@ def _with_dependencies(name: str) -> list[str]:
     return list(dict.fromkeys([*ordered, name]))
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return set(_statements())
+
+
 def definition(name: str) -> str:
     """The statement in ``<name>.sql`` as one self-contained query over the raw tables."""
     steps = [f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name)]

@@ -36,15 +36,11 @@ def stream_listing_ingest(
     run = StreamRun(spark, data_dir, **options)
     current = (
         open_pages(clean_responses(run.source("listings")))
+        .withColumn("elements", F.expr("coalesce(array_size(elements), 0L)"))
         .groupBy(*_PAGE)
-        .agg(F.expr(f"max(struct({', '.join(RECENCY)}, state, element_count)) AS newest"))
-        .selectExpr(
-            "newest.response_id",
-            *_PAGE,
-            "newest.captured_at",
-            "newest.state",
-            "newest.element_count AS elements",
-        )
+        .agg(F.expr(f"max(struct({', '.join(RECENCY)}, state, elements)) AS newest"))
+        .select(*_PAGE, "newest.*")
+        .select("response_id", *_PAGE, "captured_at", "state", "elements")
     )
     return run.upsert(current, "current_pages", _PAGE)
 

@@ -4,7 +4,6 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.json import JsonValue
 from landfall.functions.times import MICROS_PER_DAY
 from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed
 from landfall.operators.ordered import Total, totals_as_of
@@ -13,7 +12,7 @@ from landfall.sinks.scratch import stage
 from landfall.sources.listings import clean_responses, open_pages
 from landfall.sources.migrations import read_migrations
 from landfall.sources.pool_creations import parse_creations
-from landfall.sources.resources import INSTANCE_POOLS
+from landfall.sources.resources import ELEMENT, INSTANCE_POOLS
 from landfall.streaming.runner import StreamOptions, StreamRun
 
 CONFIRMATION_MICROS = 7 * MICROS_PER_DAY
@@ -25,12 +24,11 @@ _REQUEST_SCHEMA = f"{_EVENT_SCHEMA}, request_id bigint, migration_id bigint, con
 
 def _sightings(responses: DataFrame) -> DataFrame:
     """Every pool id in any good response, current or not, and whether or not its entry is valid."""
-    entries = JsonValue("elements").cast("array<struct<instance_pool_id: string>>")
-    return (
-        open_pages(clean_responses(responses, [INSTANCE_POOLS]), [INSTANCE_POOLS])
-        .selectExpr("workspace", f"inline({entries}) AS pool_id", "unix_micros(captured_at) AS micros")
-        .where("pool_id IS NOT NULL")
-    )
+    pool_ids = f"transform(elements, element -> {ELEMENT[INSTANCE_POOLS.id_path].text})"
+    pages = open_pages(clean_responses(responses, [INSTANCE_POOLS]), [INSTANCE_POOLS])
+    return pages.selectExpr(
+        "workspace", f"explode_outer({pool_ids}) AS pool_id", "unix_micros(captured_at) AS micros"
+    ).dropna()
 
 
 def _confirm(requests: KeyedTable, sightings: KeyedTable, events: DataFrame, batch: int) -> None:
