@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ DORMANCY_AS_OF = date(2024, 10, 3)
 FORECAST_AS_OF = date(2024, 12, 4)
 SEGMENTS = 4
 
+_REWEIGHTINGS = 2
 _DORMANCY_FEATURES = {
     "idle time": "ln(idle_days)",
     "age": "ln(age_days)",
@@ -85,25 +86,36 @@ def table_dormancy_model(
     return scored.selectExpr("location", "label AS dormant", "score")
 
 
+def _fit_absolute_error(examples: DataFrame) -> LinearRegressionModel:
+    """Fit ``next_commits`` by reweighted least squares, which approaches least absolute error.
+
+    The variance of a count grows with its level, which gives the first weights. Later ones are the
+    inverse of each example's error, so that a few bursts don't drag every forecast up.
+    """
+    regression = LinearRegression(
+        labelCol="next_commits", weightCol="weight", fitIntercept=False, regParam=1e-4
+    )
+    model = regression.fit(examples.selectExpr("*", "1 / (1 + previous_commits) AS weight"))
+    for _ in range(_REWEIGHTINGS):
+        weight = "1 / greatest(abs(prediction - next_commits), 0.5) AS weight"
+        model = regression.fit(model.transform(examples).selectExpr(*examples.columns, weight))
+    return model
+
+
 def commit_volume_forecast(
     spark: SparkSession, data_dir: str, *, as_of: date = FORECAST_AS_OF, days: int = 28
 ) -> DataFrame:
     """Each table's expected commits in the next ``days``, to size the catch-up copy.
 
-    The model is linear in recent counts, so it scales to tables busier than any it has seen. The
-    variance of a count grows with its level, and examples are weighted to match. With no activity
-    to learn from, the forecast is the previous period's count.
+    The model is linear in recent counts, so it scales to tables busier than any it has seen. With
+    no activity to learn from, the forecast is the previous period's count.
     """
-    states = _backtests(_daily_commits(spark, data_dir, as_of), days, range(7)).selectExpr(
-        "*", feature_array(_VOLUME_FEATURES), "1 / (1 + previous_commits) AS weight"
-    )
+    backtests = _backtests(_daily_commits(spark, data_dir, as_of), days, range(7))
+    states = as_vectors(backtests.selectExpr("*", feature_array(_VOLUME_FEATURES)))
     training = states.where("back > 0 AND previous_commits > 0")
     current = states.where("back = 0")
     if training.selectExpr("min(next_commits) < max(next_commits)").first()[0]:
-        regression = LinearRegression(
-            labelCol="next_commits", weightCol="weight", fitIntercept=False, regParam=1e-4
-        )
-        predicted = regression.fit(as_vectors(training)).transform(as_vectors(current))
+        predicted = _fit_absolute_error(training).transform(current)
     else:
         predicted = current.selectExpr("*", "double(previous_commits) AS prediction")
     return predicted.selectExpr(

@@ -100,13 +100,15 @@ def lost_and_new(
     """Per migration, the source's rows that vanished and the target's that may have replaced them.
 
     A row is lost, or new, if the other side has no row with its ``identity``. Only new rows that
-    share their ``likeness`` with a lost one are looked for. ``held`` is read four times.
+    share their ``likeness`` with a lost one are looked for. ``held`` has no duplicates and is read
+    four times.
     """
     known = ["workspace", *identity]
-    lost = stage(missing_members(migrations.expected_in_target(held, "source_workspace"), held, known))
+    expected = migrations.expected_in_target(held, "source_workspace")
+    lost = stage(expected.join(held, known, "left_anti"))
     sought = lost.select("migration_id", "source_workspace", "workspace", *likeness).distinct()
     similar = join_skewed(held, sought, ["workspace", *likeness]).drop("workspace")
-    new = missing_members(similar.withColumnRenamed("source_workspace", "workspace"), held, known)
+    new = similar.withColumnRenamed("source_workspace", "workspace").join(held, known, "left_anti")
     return lost.drop("workspace", "source_workspace"), new.drop("workspace")
 
 

@@ -81,8 +81,10 @@ def _pairs_by_deletion(names: DataFrame, scope: Sequence[str], limit: int) -> Da
         variants.where("NOT is_query")
         .groupBy(*scope, "remains", "gaps")
         .agg(F.expr("min(text) AS nearest"))
+        .drop("gaps")
     )
-    pairs = join_skewed(variants.where("is_query"), options.drop("gaps"), [*scope, "remains"])
+    # Spark's size estimate ignores the variants per name, and might have it broadcast them.
+    pairs = join_skewed(variants.where("is_query"), options.hint("merge"), [*scope, "remains"])
     return pairs.select(*scope, "text", "nearest")
 
 

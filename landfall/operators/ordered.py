@@ -113,7 +113,7 @@ def consecutive_rows(rows: DataFrame, keys: Sequence[str], serial: str, value: s
     for bits in _BLOCK_BITS:
         block = f"shiftright(first.{serial}, {bits})" if bits < 64 else "0"
         window = f"(PARTITION BY xxhash64({key_list}), {key_list}, _block ORDER BY first.{serial})"
-        linked = spans.selectExpr("*", f"{block} AS _block").selectExpr(
+        linked = spans.withColumn("_block", F.expr(block)).selectExpr(
             "*", f"lag(last) OVER {window} AS previous", f"lead(_block) OVER {window} AS _next"
         )
         inner = linked.where("previous IS NOT NULL")

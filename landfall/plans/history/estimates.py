@@ -14,8 +14,8 @@ from landfall.sources.tables import read_table
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
-# Quantiles are off by at most 1/2000 of the ranks.
-_QUANTILE_ACCURACY = 2000
+# KLL quantile sketches of this size are off by about 0.15% of the ranks at most.
+_KLL_SIZE = 2000
 # Frequent-item sketches of the input partitions are merged by this many tasks.
 _MERGE_LANES = 256
 
@@ -45,24 +45,31 @@ def approx_active_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_commit_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each workspace's tables rest between commits, to choose a staleness limit."""
-    commits = with_previous(read_commits(spark, data_dir), ["location"], ["committed_at", "version"])
-    gaps = commits.where("previous IS NOT NULL").selectExpr(
-        "location",
-        f"(unix_micros(committed_at) - unix_micros(previous.committed_at)) / {MICROS_PER_SECOND}"
-        " AS seconds",
+    """How long each workspace's tables rest between commits, to choose a staleness limit.
+
+    Gaps are sketched once per location, and a workspace merges the sketches of its locations, so
+    a busy location costs little more when many workspaces share it.
+    """
+    commits = read_commits(spark, data_dir)
+    micros = "unix_micros(committed_at) - unix_micros(previous.committed_at)"
+    by_location = (
+        with_previous(commits, ["location"], ["committed_at", "version"])
+        .where("previous IS NOT NULL")
+        .groupBy("location")
+        .agg(F.expr(f"kll_sketch_agg_bigint({micros}, {_KLL_SIZE}) AS sketch"))
     )
-    quantiles = f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
-        join_skewed(gaps, read_delta_locations(spark, data_dir), ["location"])
+        join_skewed(read_delta_locations(spark, data_dir), by_location, ["location"])
         .groupBy("workspace")
-        .agg(F.expr("count(*) AS gaps"), F.expr(f"{quantiles} AS quantiles"))
+        .agg(F.expr(f"kll_merge_agg_bigint(sketch, {_KLL_SIZE}) AS sketch"))
         .selectExpr(
             "workspace",
-            "gaps",
-            "quantiles[0] AS p50_seconds",
-            "quantiles[1] AS p90_seconds",
-            "quantiles[2] AS p99_seconds",
+            "kll_sketch_get_n_bigint(sketch) AS gaps",
+            *(
+                f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}) / {MICROS_PER_SECOND}"
+                f" AS p{percent}_seconds"
+                for percent in (50, 90, 99)
+            ),
         )
     )
 

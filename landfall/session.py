@@ -10,13 +10,16 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast on measured sizes only. Estimates know nothing of what an explode produces.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Hash join instead of sorting whenever every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A response body can be a megabyte, so the default of 4096 rows a batch may not fit.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes building a plan slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

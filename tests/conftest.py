@@ -6,6 +6,7 @@ import pytest
 from landfall.session import build_session
 from tests.fleet import Fleet
 from tests.messy_fleet import messy_fleet
+from tests.support import INTERPRETED
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            **INTERPRETED,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -216,8 +216,9 @@ class Fleet:
             rows = self.rows.pop(table, [])
             if rows or not folder.exists():
                 folder.mkdir(parents=True, exist_ok=True)
-                path = folder / f"part-{number:06d}.parquet"
-                pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns.items())), path)
-                # Streams take files in the order of their modification times.
-                os.utime(path, (START.timestamp() + number,) * 2)
+                hidden = folder / ".landing"
+                pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns.items())), hidden)
+                # Streams need files to appear whole, and take them in order of modification time.
+                os.utime(hidden, (START.timestamp() + number,) * 2)
+                hidden.rename(folder / f"part-{number:06d}.parquet")
         return str(self.folder)

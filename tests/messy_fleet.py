@@ -152,7 +152,7 @@ def _add_table(fleet, dice, workspace):
 
 
 def _add_commits(fleet, dice, location):
-    moments = MOMENTS[: dice.randint(1, 9)]
+    moments = MOMENTS[: 1 + LOCATIONS.index(location)]
     for version in dice.sample([*range(30), 4095, 4096, 2**40], 20):
         fleet.commit(
             location,

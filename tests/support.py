@@ -1,7 +1,8 @@
 """Comparing Spark results with each other and with the SQL definitions."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,7 +29,7 @@ def _defined_table(name, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return connection.sql(definition(name)).to_arrow_table()
 
 
@@ -59,11 +60,23 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def plan_of(frame):
+    """A DataFrame's physical plan as text, with nothing abbreviated."""
+    unabridged = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"}
+    with settings(frame.sparkSession, unabridged), redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+# For a few rows, compiling a plan takes longer than interpreting it, so the test session doesn't.
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 # What a cluster does with large tables: nothing is broadcast and partitions stay apart.
 AS_IF_LARGE = {
     "spark.landfall.broadcastRows": "0",
     "spark.landfall.salts": "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
 }

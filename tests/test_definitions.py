@@ -4,7 +4,7 @@ import pytest
 
 from landfall.jobs import JOBS
 from landfall.sql_definitions import defined_names
-from tests.support import AS_IF_LARGE, assert_as_defined, settings
+from tests.support import AS_IF_LARGE, COMPILED, assert_as_defined, settings
 
 DEFINITIONS = {name: name for name in JOBS if name in defined_names()}
 DEFINITIONS["migration_report"] = "check_verdicts"
@@ -12,7 +12,8 @@ DEFINITIONS["migration_report"] = "check_verdicts"
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_sample_tables(spark, sample_dir, name):
-    assert_as_defined(JOBS[name](spark, sample_dir), DEFINITIONS[name], sample_dir)
+    with settings(spark, COMPILED):
+        assert_as_defined(JOBS[name](spark, sample_dir), DEFINITIONS[name], sample_dir)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
