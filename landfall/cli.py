@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from landfall.jobs import JOBS
 from landfall.plans.checks.soundness import UnusableListingError
 from landfall.session import build_session
-from landfall.sinks.folders import read_back, write_report
+from landfall.sinks.folders import FileFormat, read_back, write_report
 from landfall.sinks.report import ReportExistsError
 
 _PREVIEW_ROWS = 20
@@ -54,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="the folder of raw tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new path")
-        command.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+        command.add_argument("--format", default="parquet", choices=get_args(FileFormat))
         for option, hint in _job_options(job).items():
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=argparse.SUPPRESS, **_flag_settings(hint))

@@ -5,7 +5,7 @@ from landfall.plans.captures import ingest, inventories, quality
 from landfall.plans.catalog import age, compare, last_used, snapshot, views
 from landfall.plans.checks import burndown, fleet, validate
 from landfall.plans.drift import fields, ids, names, records
-from landfall.plans.files import homes, trees
+from landfall.plans.files import copying, homes, trees
 from landfall.plans.history import activity, commits, cutover, estimates
 from landfall.plans.incremental import history, inventory
 from landfall.plans.pools import configs, recreate
@@ -19,6 +19,7 @@ JOBS_BY_SUBJECT = {
         fleet.migration_strict_run,
         fleet.check_verdicts,
         fleet.completeness_rollup,
+        fleet.export_differences,
         validate.validate_secret_scopes,
         validate.validate_instance_pools,
         validate.validate_clusters,
@@ -77,6 +78,7 @@ JOBS_BY_SUBJECT = {
         trees.deep_tree_difference,
         trees.directory_subtree_totals,
         trees.approx_missing_objects,
+        copying.file_copy_batches,
     ),
     "Workloads": (
         links.orphaned_resources,
@@ -91,6 +93,8 @@ JOBS_BY_SUBJECT = {
     ),
     "Fleet topology": (
         workspaces.migration_lineage,
+        workspaces.validate_final_destinations,
+        workspaces.mistyped_workspaces,
         workspaces.consolidation_conflicts,
         workspaces.approx_similar_workspaces,
     ),
@@ -110,6 +114,7 @@ JOBS_BY_SUBJECT = {
         age.table_age_rollup,
         compare.validate_catalog_tables,
         compare.table_schema_drift,
+        compare.lagging_table_copies,
         views.view_last_used,
     ),
     "Commit history": (

@@ -94,6 +94,18 @@ def count_on_both_sides(
     )
 
 
+def absent_from_target(
+    held: DataFrame, migrations: Migrations, identity: Sequence[str], *columns: str
+) -> DataFrame:
+    """Each migration's source rows whose ``identity`` no row of its target has.
+
+    ``workspace`` becomes the target, and the named columns of the migration are added. ``held``
+    is read twice, and should have been reduced to about one row per workspace and identity.
+    """
+    expected = migrations.expected_in_target(held, *columns)
+    return expected.join(held, ["workspace", *identity], "left_anti")
+
+
 def lost_and_new(
     held: DataFrame, migrations: Migrations, identity: Sequence[str], likeness: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -104,8 +116,7 @@ def lost_and_new(
     four times.
     """
     known = ["workspace", *identity]
-    expected = migrations.expected_in_target(held, "source_workspace")
-    lost = stage(expected.join(held, known, "left_anti"))
+    lost = stage(absent_from_target(held, migrations, identity, "source_workspace"))
     sought = lost.select("migration_id", "source_workspace", "workspace", *likeness).distinct()
     similar = join_skewed(held, sought, ["workspace", *likeness]).drop("workspace")
     new = similar.withColumnRenamed("source_workspace", "workspace").join(held, known, "left_anti")

@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_skewed
-from landfall.operators.ordered import latest
+from landfall.operators.ordered import Total, latest, totals_as_of
 from landfall.plans.catalog.last_used import attach_last_used
 from landfall.sinks.scratch import stage
-from landfall.sources.catalog import TABLE_NAME, described_columns, read_tables
+from landfall.sources.catalog import IS_DELTA, TABLE_NAME, described_columns, read_tables
+from landfall.sources.commits import CHANGES_DATA, ROWS_WRITTEN, last_commit_times, read_commits
 from landfall.sources.migrations import read_migrations
 from landfall.sources.tables import read_table
 
+_BEFORE_EVERYTHING = 2**63 - 1
+
 
 def _with_target_namesake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each migration's source tables, with the target_id and target_provider of their namesake.
+    """Each migration's source tables, with the id, provider and location of their namesake.
 
     Of several tables under one name, the one with the greatest id is the current one.
     """
     key = ["workspace", *TABLE_NAME]
     tables = stage(latest(read_tables(spark, data_dir), key, ["table_id"]))
-    namesakes = tables.selectExpr(*key, "table_id AS target_id", "provider AS target_provider")
+    namesakes = tables.selectExpr(
+        *key, "table_id AS target_id", "provider AS target_provider", "location AS target_location"
+    )
     return read_migrations(spark, data_dir).expected_in_target(tables).join(namesakes, key, "left")
 
 
@@ -41,6 +46,33 @@ def validate_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lagging_table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrated Delta tables whose source has changed data since their copy last did.
+
+    ``commits_behind`` and ``rows_behind`` size the catch-up. A copy that never changed data has no
+    ``copy_changed_at`` and is behind by everything.
+    """
+    pairs = _with_target_namesake(spark, data_dir).where(
+        f"{IS_DELTA} AND target_provider = provider AND target_location != location"
+    )
+    commits = read_commits(spark, data_dir, ROWS_WRITTEN, f"{CHANGES_DATA} AS changes_data")
+    # With time reversed, the commits after a moment are those up to just before it.
+    changes = stage(
+        commits.where("changes_data").selectExpr("*", "-unix_micros(committed_at) AS at")
+    )
+    copies = last_commit_times(changes).toDF("target_location", "copy_changed_at")
+    probes = stage(
+        join_skewed(pairs, copies, ["target_location"], "left").selectExpr(
+            "*", f"coalesce(-unix_micros(copy_changed_at) - 1, {_BEFORE_EVERYTHING}) AS at"
+        )
+    )
+    totals = {"commits_behind": Total("sum", "1L"), "rows_behind": Total("sum", "rows_written")}
+    behind = totals_as_of(probes, changes, ["location"], totals).where("commits_behind > 0")
+    return join_skewed(probes, behind, ["location", "at"]).selectExpr(
+        "migration_id", "table_id", "target_id AS target_table_id", "copy_changed_at", *totals
+    )
+
+
 def table_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that were REMOVED, ADDED or RETYPED in each migrated table.
 

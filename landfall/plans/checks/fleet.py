@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from landfall.plans.checks import rules
 from landfall.plans.checks.rules import ALL_CHECKS
 from landfall.plans.checks.soundness import require_usable, side_warnings, unusable_listings
+from landfall.sinks.folders import FileFormat
 from landfall.sinks.report import Report
-from landfall.sources.listings import Capture, read_listings
+from landfall.sources.listings import Capture, read_listings, settings_json
 from landfall.sources.migrations import Migrations, read_migrations
 
 _log = logging.getLogger(__name__)
@@ -56,12 +57,42 @@ def migration_report(
     return report.publish("verdicts", rules.verdicts(compared, migrations, ALL_CHECKS), **missing)
 
 
+def run_all_checks(spark: SparkSession, data_dir: str, migrations: Migrations) -> DataFrame:
+    """The eight verdicts for any pairs of workspaces, registered or not."""
+    return _verdicts(_capture(spark, data_dir, migrations), migrations)
+
+
 def check_verdicts(
     spark: SparkSession, data_dir: str, *, source: str | None = None, target: str | None = None
 ) -> DataFrame:
     """Only the eight verdicts of each migration, for a quick look that publishes nothing."""
-    migrations = read_migrations(spark, data_dir, source, target)
-    return _verdicts(_capture(spark, data_dir, migrations), migrations)
+    return run_all_checks(spark, data_dir, read_migrations(spark, data_dir, source, target))
+
+
+def export_differences(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    file_format: FileFormat = "json",
+    output_dir: str | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Publish the findings of all checks as one table, ``differences``, for tools outside Spark.
+
+    It has a folder per check and a row per distinct missing record, with its ``missing_count``.
+    """
+    report = Report(spark, data_dir, output_dir, replace, [file_format])
+    migrations = read_migrations(spark, data_dir)
+    resources = ", ".join(f"'{check.name}', '{check.resource.kind}'" for check in ALL_CHECKS)
+    findings = (
+        rules.compare(_capture(spark, data_dir, migrations), migrations, ALL_CHECKS)
+        .where("missing_count > 0")
+        .selectExpr("*", f"decode(check_name, {resources}) AS resource")
+        .selectExpr("migration_id", "check_name", "name", settings_json(), "missing_count")
+    )
+    written = report.write("differences", findings, file_format, partition_by=["check_name"])
+    report.finish()
+    return written
 
 
 def migration_strict_run(
@@ -112,7 +143,7 @@ def completeness_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     waves = migrations.rows.selectExpr("migration_id", "coalesce(wave, 'none') AS wave")
     totals = [F.expr(f"sum({name}) AS {name}") for name in ("source_count", "missing_count")]
     per_migration = (
-        _verdicts(_capture(spark, data_dir, migrations), migrations)
+        run_all_checks(spark, data_dir, migrations)
         .withColumn("check_name", F.expr("explode(array(check_name, 'ALL'))"))
         .groupBy("migration_id", "check_name")
         .agg(*totals)

@@ -10,21 +10,9 @@ from landfall.operators.difference import (
     select_side,
 )
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import by_resource, read_capture
+from landfall.sources.listings import read_capture, settings_json
 from landfall.sources.migrations import read_migrations
-from landfall.sources.resources import ALL_RESOURCES, NUMBERED_RESOURCES, Resource
-
-
-def _as_json(resource: Resource) -> str:
-    pairs = [f"'{field.column}', {resource.value(field.column)}" for field in resource.settings]
-    return f"to_json(named_struct({', '.join(pairs)}))"
-
-
-def _readable_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record, with its compared values other than the name as one JSON object."""
-    settings = f"{by_resource(ALL_RESOURCES, _as_json)} AS settings_json"
-    records = read_capture(spark, data_dir).records()
-    return records.selectExpr("workspace", "resource", "name", settings)
+from landfall.sources.resources import NUMBERED_RESOURCES
 
 
 def side_inventories(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
@@ -32,7 +20,8 @@ def side_inventories(spark: SparkSession, data_dir: str, *, workspace: str | Non
 
     The URL is left out, so that equal records of the two sides are equal rows.
     """
-    records = _readable_records(spark, data_dir)
+    columns = ["workspace", "resource", "name", settings_json()]
+    records = read_capture(spark, data_dir).records().selectExpr(*columns)
     if workspace is not None:
         return select_side(records, workspace)
     return (

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.edit_distance import nearest_within
 from landfall.operators.graph import reachable_pairs
 from landfall.operators.joins import join_skewed
 from landfall.operators.set_similarity import similar_sets
+from landfall.plans.checks.fleet import run_all_checks
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import read_capture
+from landfall.sources.listings import clean_responses, read_capture, read_listings
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import FLAT_RESOURCES, JOBS
 
@@ -28,6 +30,48 @@ def migration_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_final_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight verdicts for each source against every workspace where its chain of moves ends.
+
+    A record lost in the first of two moves is not missed by the checks of the second, but it is
+    by these.
+    """
+    # A chain is checked like a single migration. It has no id, so its description stands in.
+    chain = "struct(source_workspace, target_workspace AS final_workspace, hops)"
+    ends = (
+        migration_lineage(spark, data_dir)
+        .where("is_final")
+        .toDF("source_workspace", "target_workspace", "hops", "is_final")
+        .selectExpr("*", f"{chain} AS migration_id")
+    )
+    verdicts = run_all_checks(spark, data_dir, Migrations(stage(ends)))
+    return verdicts.selectExpr("migration_id.*", "* EXCEPT (migration_id)")
+
+
+def mistyped_workspaces(spark: SparkSession, data_dir: str, *, max_distance: int = 3) -> DataFrame:
+    """The sides of migrations that were never captured, each with the URL that was likely meant.
+
+    That is the captured URL within ``max_distance`` edits that is nearest; NULL if there is none.
+    """
+    responses = clean_responses(read_listings(spark, data_dir))
+    captured = stage(responses.select("workspace").distinct())
+    sides = read_migrations(spark, data_dir).sides()
+    unknown = join_skewed(sides, captured, ["workspace"], "left_anti")
+    urls = (
+        unknown.selectExpr("workspace AS text", "true AS is_query")
+        .distinct()
+        .union(captured.selectExpr("workspace", "false"))
+    )
+    guesses = nearest_within(urls, [], max_distance).withColumnRenamed("text", "workspace")
+    return join_skewed(unknown, guesses, ["workspace"], "left").selectExpr(
+        "migration_id",
+        "IF(is_source, 'source', 'target') AS side",
+        "workspace",
+        "nearest AS likely_workspace",
+        "distance",
+    )
+
+
 def consolidation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names held by several sources of one target. They ``conflict`` if their settings differ."""
     pairs = (

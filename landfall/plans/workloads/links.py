@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import base_name
 from landfall.operators import tree
-from landfall.operators.difference import missing_members
+from landfall.operators.difference import absent_from_target, missing_members
 from landfall.operators.joins import join_skewed
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
@@ -106,7 +106,7 @@ def init_script_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     scripts = join_skewed(files, uses.select("file_path").distinct(), ["file_path"], "left_semi")
     script = ["workspace", "file_path"]
     held = stage(scripts.select(script).distinct())
-    lost = stage(missing_members(read_migrations(spark, data_dir).expected_in_target(held), held, script))
+    lost = stage(absent_from_target(held, read_migrations(spark, data_dir), ["file_path"]))
     broken_uses = join_skewed(uses, lost.select(script).distinct(), script, "left_semi")
     impact = (
         join_skewed(broken_uses, runs_on, cluster)

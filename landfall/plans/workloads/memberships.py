@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.difference import absent_from_target
 from landfall.operators.graph import reachable_pairs
 from landfall.operators.joins import join_skewed
 from landfall.sinks.scratch import stage
@@ -46,11 +47,8 @@ def lost_group_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     principals = stage(read_capture(spark, data_dir, [GROUPS, USERS], ["members"]).keyed_records())
     memberships = stage(_memberships(principals))
-    lost = (
-        read_migrations(spark, data_dir)
-        .expected_in_target(memberships)
-        .join(memberships, ["workspace", "group_name", "user_name"], "left_anti")
-    )
+    migrations = read_migrations(spark, data_dir)
+    lost = absent_from_target(memberships, migrations, ["group_name", "user_name"])
     for kind in ("group", "user"):
         present = principals.where(f"resource = '{kind}s'").selectExpr(
             "workspace", f"name AS {kind}_name", f"true AS has_{kind}"

@@ -5,13 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+FileFormat = Literal["parquet", "orc", "json", "csv"]
+
 _MICROSECOND_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# Reader and writer options under which a text format gives back exactly what was written.
-LOSSLESS_OPTIONS = {
+# Options under which text formats keep microseconds, outer spaces and empty strings. CSV spells
+# NULL as \N.
+FORMAT_OPTIONS = {
     "json": _MICROSECOND_TIMESTAMPS,
     "csv": {
         **_MICROSECOND_TIMESTAMPS,
@@ -26,12 +30,12 @@ LOSSLESS_OPTIONS = {
 
 
 def write_report(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame, path: str, file_format: FileFormat = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
     """Write a table to a path that must not exist yet, and mark it with ``_SUCCESS``."""
     (
         rows.write.format(file_format)
-        .options(**LOSSLESS_OPTIONS.get(file_format, {}))
+        .options(**FORMAT_OPTIONS.get(file_format, {}))
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)
         .save(path)
@@ -92,7 +96,7 @@ class Folder:
         self,
         label: str,
         rows: DataFrame,
-        file_format: str = "parquet",
+        file_format: FileFormat = "parquet",
         partition_by: Sequence[str] = (),
     ) -> str:
         """Write the rows under a label and return their path."""
@@ -101,8 +105,8 @@ class Folder:
         return path
 
 
-def read_back(written: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def read_back(written: DataFrame, path: str, file_format: FileFormat = "parquet") -> DataFrame:
     """Read the table at ``path`` with the schema and column order of the rows written there."""
     reader = written.sparkSession.read.format(file_format).schema(written.schema)
-    rows = reader.options(**LOSSLESS_OPTIONS.get(file_format, {})).load(path)
+    rows = reader.options(**FORMAT_OPTIONS.get(file_format, {})).load(path)
     return rows if rows.columns == written.columns else rows.select(written.columns)

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.sinks.folders import LOSSLESS_OPTIONS, Folder, read_back
+from landfall.sinks.folders import FORMAT_OPTIONS, FileFormat, Folder, read_back
 from landfall.sinks.scratch import output_folder
 
 _FINISHED = "_finished"
@@ -54,7 +54,7 @@ class Report:
         self,
         name: str,
         rows: DataFrame,
-        file_format: str = "parquet",
+        file_format: FileFormat = "parquet",
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write one table, unless this edition has it already, and return it as read back."""
@@ -90,7 +90,7 @@ def _finished_editions(folder: Folder) -> list[str]:
 
 
 def read_report(
-    spark: SparkSession, output_dir: str, name: str, file_format: str = "parquet"
+    spark: SparkSession, output_dir: str, name: str, file_format: FileFormat = "parquet"
 ) -> DataFrame:
     """One table of the newest finished report in a folder."""
     folder = Folder(spark, str(output_dir))
@@ -98,4 +98,4 @@ def read_report(
     path = (folder / name).finished_writes().get(editions[-1]) if editions else None
     if path is None:
         raise FileNotFoundError(f"{output_dir} holds no finished report with a table {name!r}")
-    return spark.read.options(**LOSSLESS_OPTIONS.get(file_format, {})).load(path, file_format)
+    return spark.read.options(**FORMAT_OPTIONS.get(file_format, {})).load(path, file_format)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="landfall-")
-    if in_use is None:
+    if in_use is None or urlparse(path).path.rstrip("/") not in in_use:
         context.setCheckpointDir(path)
     return Folder(spark, path)
 

@@ -43,6 +43,11 @@ def by_resource(resources: Sequence[Resource], sql_for: Callable[[Resource], str
     return f"CASE resource {' '.join(branches)} END"
 
 
+def settings_json(resources: Sequence[Resource] = ALL_RESOURCES) -> str:
+    """SQL for the column ``settings_json``: a record's compared values other than its name."""
+    return f"{by_resource(resources, lambda each: each.settings_json)} AS settings_json"
+
+
 def _detail(resources: Sequence[Resource], name: str) -> str:
     return by_resource(resources, lambda each: each.details.get(name))
 

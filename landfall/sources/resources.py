@@ -119,6 +119,12 @@ class Resource:
         index = [each.column for each in self.settings].index(column)
         return f"CAST(get({settings}, {index}) AS {self.settings[index].type})"
 
+    @property
+    def settings_json(self) -> str:
+        """SQL for a parsed record's settings as a JSON object, for tables of mixed resources."""
+        pairs = [f"'{each.column}', {self.value(each.column)}" for each in self.settings]
+        return f"to_json(named_struct({', '.join(pairs)}))"
+
     def columns(self) -> list[Column]:
         """The typed compared columns of a parsed record."""
         derived = [base_name("name").alias("file_name")] if self is OBJECTS else []
