@@ -60,7 +60,9 @@ def _job_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(folded.selectExpr("workspace", "record_id", f"{contents} AS contents"))
 
 
-def job_match_model(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_SPLIT) -> DataFrame:
+def job_match_model(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_SPLIT
+) -> DataFrame:
     """Learn from the verdicts given before ``as_of``, and score the pairs judged from then on.
 
     ``score`` is the probability that the target job is the copy of the source job. It comes with

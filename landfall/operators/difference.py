@@ -123,14 +123,16 @@ def lost_and_new(
     return lost.drop("workspace", "source_workspace"), new.drop("workspace")
 
 
-def unique_namesakes(records: DataFrame, migrations: Migrations, column: str) -> DataFrame:
-    """Pair the records whose resource and name occur exactly once on each side of a migration.
+def unique_matches(
+    records: DataFrame, migrations: Migrations, identity: Sequence[str], value: str
+) -> DataFrame:
+    """Pair the records whose ``identity`` occurs exactly once on each side of a migration.
 
-    The pair's values of ``column`` are returned as ``source`` and ``target``.
+    The SQL expression ``value`` is returned for both records, as ``source`` and ``target``.
     """
-    key = ["workspace", "resource", "name"]
+    key = ["workspace", *identity]
     counted = records.groupBy(*key).agg(
-        F.expr("count(*) AS copies"), F.expr(f"any_value({column}) AS target")
+        F.expr("count(*) AS copies"), F.expr(f"any_value({value}) AS target")
     )
     unique = stage(counted.where("copies = 1").drop("copies"))
     expected = migrations.expected_in_target(unique.withColumnRenamed("target", "source"))

@@ -114,7 +114,8 @@ def nearest_within(
     options = join_skewed(
         members.where("NOT is_query"), buckets.where("NOT crowded"), bucket, "left_semi"
     ).selectExpr(*bucket, "text AS nearest")
-    pairs = join_skewed(members.where("is_query"), options, bucket).select(*scope, "text", "nearest")
+    queries = members.where("is_query")
+    pairs = join_skewed(queries, options, bucket).select(*scope, "text", "nearest")
     crowded = buckets.where("crowded")
     if not crowded.isEmpty():
         in_crowds = join_skewed(members, crowded, bucket, "left_semi").drop("bucket").distinct()

@@ -52,8 +52,10 @@ def _expected_listings(capture: Capture, migrations: Migrations) -> DataFrame:
         "workspace", f"stack({len(always)}, {', '.join(always)}) AS (resource, request_path)"
     )
     directories = tree.tree_entries(capture.records()).where(tree.IS_DIRECTORY)
-    found = directories.selectExpr("workspace", "'objects' AS resource", "file_path AS request_path")
-    return fixed.unionByName(migrations.involved(found))
+    found = migrations.involved(directories).selectExpr(
+        "workspace", "'objects' AS resource", "file_path AS request_path"
+    )
+    return fixed.unionByName(found)
 
 
 def capture_gaps(

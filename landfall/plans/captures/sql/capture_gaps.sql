@@ -6,7 +6,8 @@ expected AS (
                AS resource,
            CAST(NULL AS VARCHAR) AS request_path
     FROM sides
-    UNION SELECT workspace, 'objects', unnest(['/Users', '/FileStore/scripts', '/Shared']) FROM sides
+    UNION SELECT workspace, 'objects', unnest(['/Users', '/FileStore/scripts', '/Shared'])
+          FROM sides
     UNION SELECT workspace, 'objects', file_path
           FROM tree_entries JOIN sides USING (workspace) WHERE file_type = 'DIRECTORY'
 ), found AS (

@@ -64,8 +64,9 @@ def table_age_rollup(
         .otherwise("aging")
     )
     levels = """
-        stack(3, 'database', workspace, database, 'workspace', workspace, 'ALL', 'fleet', 'ALL', 'ALL')
-        AS (level, workspace, database)"""
+        stack(3, 'database', workspace, database,
+                 'workspace', workspace, 'ALL',
+                 'fleet', 'ALL', 'ALL') AS (level, workspace, database)"""
     tables = dated_tables(spark, data_dir, catalog=catalog).where("provider IS NOT NULL")
     empty_fleet = spark.sql("SELECT 'fleet' AS level, 'ALL' AS workspace, 'ALL' AS database")
     return (

@@ -81,8 +81,9 @@ def table_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = stage(described_columns(read_table(spark, data_dir, "table_descriptions")))
     described = columns.select("table_id").distinct()
-    pairs = join_skewed(_with_target_namesake(spark, data_dir), described, ["table_id"], "left_semi")
-    pairs = join_skewed(pairs, described.toDF("target_id"), ["target_id"], "left_semi")
+    pairs = _with_target_namesake(spark, data_dir)
+    for side_id in ("table_id", "target_id"):
+        pairs = join_skewed(pairs, described.toDF(side_id), [side_id], "left_semi")
     sides = pairs.selectExpr(
         "migration_id",
         "table_id",

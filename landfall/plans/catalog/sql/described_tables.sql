@@ -10,5 +10,6 @@ WITH details AS (
     GROUP BY ALL
 )
 SELECT table_id, workspace, "database", "table", d.provider,
-       (SELECT max(committed_at) FROM table_history AS h WHERE h.location = d.location) AS last_commit_at
+       (SELECT max(committed_at) FROM table_history AS h
+        WHERE h.location = d.location) AS last_commit_at
 FROM lasting_tables LEFT JOIN details AS d USING (table_id) WHERE "catalog" = 'hive_metastore'

@@ -23,9 +23,9 @@ def view_last_used(spark: SparkSession, data_dir: str) -> DataFrame:
     so the graph is one of names, and a name that many tables share is still a single node.
     """
     entries = scan_catalog(read_table(spark, data_dir, "table_info"), view_text="View Text")
-    dated = attach_last_used(persistent_tables(entries), read_table(spark, data_dir, "table_history"))
+    history = read_table(spark, data_dir, "table_history")
     tables = stage(
-        dated.select(
+        attach_last_used(persistent_tables(entries), history).select(
             *_SCOPE,
             "table_id",
             "last_commit_at",

@@ -52,7 +52,17 @@ USERS = Check("users", resources.USERS)
 INIT_SCRIPTS = Check("init_scripts", OBJECTS, tree.INIT_SCRIPTS_ROOT)
 HOME_FILES = Check("home_files", OBJECTS, tree.USERS_ROOT)
 
-ALL_CHECKS = (SECRET_SCOPES, INSTANCE_POOLS, CLUSTERS, JOBS, GROUPS, USERS, INIT_SCRIPTS, HOME_FILES)
+# In the order in which a strict run takes them.
+ALL_CHECKS = (
+    SECRET_SCOPES,
+    INSTANCE_POOLS,
+    CLUSTERS,
+    JOBS,
+    GROUPS,
+    USERS,
+    INIT_SCRIPTS,
+    HOME_FILES,
+)
 
 
 def missing_count(kind: str, source_count: str, target_count: str) -> str:

@@ -5,7 +5,8 @@ needed AS (
     SELECT migration_id, step, workspace, if(step < 6, check_name, 'objects') AS resource,
            CASE step WHEN 6 THEN '/FileStore/scripts' WHEN 7 THEN '/Users' END AS request_path
     FROM steps JOIN sides USING (migration_id)
-    UNION ALL SELECT migration_id, 7, workspace, 'objects', home FROM sides JOIN homes USING (workspace)
+    UNION ALL SELECT migration_id, 7, workspace, 'objects', home
+              FROM sides JOIN homes USING (workspace)
 ), stops AS (
     SELECT migration_id, min(step) AS stop
     FROM needed AS n ANTI JOIN sound_listings AS s
@@ -14,7 +15,8 @@ needed AS (
     GROUP BY ALL
 ), runs AS (
     SELECT migration_id, min(check_name) FILTER (step = stop) AS stopped_at,
-           CAST(count(*) FILTER (NOT matches AND step < coalesce(stop, 8)) AS INTEGER) AS failed_checks
+           CAST(count(*) FILTER (NOT matches AND step < coalesce(stop, 8)) AS INTEGER)
+               AS failed_checks
     FROM steps LEFT JOIN stops USING (migration_id) GROUP BY ALL
 )
 SELECT migration_id,

@@ -44,7 +44,8 @@ def run_check(
     if strict:
         require_usable(unusable_listings(capture, migrations, [check]), migrations)
     missing = rules.differences(rules.compare(capture, migrations, [check]), check)
-    return report.publish("differences", missing, quarantine=migrations.involved(capture.rejected()))
+    quarantine = migrations.involved(capture.rejected())
+    return report.publish("differences", missing, quarantine=quarantine)
 
 
 def validate_secret_scopes(

@@ -6,7 +6,7 @@ Only names that occur once on each side are paired; with more there is no tellin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.difference import unique_namesakes
+from landfall.operators.difference import unique_matches
 from landfall.operators.ordered import top_rows
 from landfall.sources.listings import Capture, by_resource, read_capture
 from landfall.sources.migrations import Migrations, read_migrations
@@ -21,7 +21,7 @@ def changed_fields(capture: Capture, migrations: Migrations) -> DataFrame:
         _WITH_SETTINGS, lambda each: f"array({', '.join(repr(s.column) for s in each.settings)})"
     )
     return (
-        unique_namesakes(capture.keyed_records(), migrations, "settings")
+        unique_matches(capture.keyed_records(), migrations, ["resource", "name"], "settings")
         .where("source != target")
         .selectExpr("*", f"posexplode({fields}) AS (place, field)")
         .selectExpr(
@@ -43,11 +43,14 @@ def field_level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drift_patterns(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
-    """The most frequent changes of each field across the fleet, which point to systematic faults."""
+    """The fleet's most frequent changes of each field, which point to systematic faults."""
     patterns = (
         field_level_drift(spark, data_dir)
         .groupBy("resource", "field", "source_value", "target_value")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("count(DISTINCT migration_id) AS migrations"))
+        .agg(
+            F.expr("count(*) AS occurrences"),
+            F.expr("count(DISTINCT migration_id) AS migrations"),
+        )
     )
     order = ["occurrences DESC", "source_value", "target_value"]
     return top_rows(patterns, ["resource", "field"], order, top).select(
@@ -69,7 +72,7 @@ def job_task_difference(spark: SparkSession, data_dir: str) -> DataFrame:
              WHEN NOT source.notebook_path <=> target.notebook_path THEN 'CHANGED'
         END"""
     return (
-        unique_namesakes(jobs, read_migrations(spark, data_dir), tasks)
+        unique_matches(jobs, read_migrations(spark, data_dir), ["name"], tasks)
         .where("NOT source <=> target")
         .selectExpr("*", "stack(2, true, source, false, target) AS (is_source, tasks)")
         .selectExpr("*", "posexplode(tasks) AS (place, task)")

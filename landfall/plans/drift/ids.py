@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.difference import unique_matches
 from landfall.operators.joins import join_skewed
 from landfall.sinks.report import Report
 from landfall.sinks.scratch import stage
@@ -10,8 +11,7 @@ from landfall.sources.listings import read_capture
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import NUMBERED_RESOURCES
 
-_NAME = ["workspace", "resource", "name"]
-_VALUES = [*_NAME, "settings"]
+_NAME = ["resource", "name"]
 
 
 def match_ids(records: DataFrame, migrations: Migrations) -> DataFrame:
@@ -21,38 +21,37 @@ def match_ids(records: DataFrame, migrations: Migrations) -> DataFrame:
     its name is. Otherwise it is AMBIGUOUS, or MISSING if the target lacks the name altogether.
     ``records`` is read twice.
     """
-    variants = stage(
-        records.groupBy(*_VALUES).agg(F.expr("count(*) AS copies"), F.expr("min(record_id) AS id"))
+    equals = unique_matches(records, migrations, [*_NAME, "settings"], "record_id").selectExpr(
+        "migration_id", "resource", "source AS source_id", "target AS equal_id"
     )
-    names = variants.groupBy(*_NAME).agg(F.expr("sum(copies) AS copies"), F.expr("min(id) AS id"))
-    # A record that is alone in its group is found by its id, so a common name skews nothing here.
-    marks = (
-        records.select(*_VALUES, "record_id")
-        .join(
-            variants.where("copies = 1").selectExpr(*_NAME, "id AS record_id", "true AS only_equal"),
-            [*_NAME, "record_id"],
-            "left",
+    names = stage(
+        records.groupBy("workspace", *_NAME).agg(
+            F.expr("IF(count(*) = 1, min(record_id), NULL) AS only_id")
         )
-        .join(
-            names.where("copies = 1").selectExpr(*_NAME, "id AS record_id", "true AS only_named"),
-            [*_NAME, "record_id"],
-            "left",
+    )
+    namesakes = (
+        migrations.expected_in_target(names.withColumnRenamed("only_id", "only_source_id"))
+        .join(names, ["workspace", *_NAME])
+        .selectExpr(
+            "migration_id",
+            *_NAME,
+            "true AS name_arrived",
+            "nvl2(only_source_id, only_id, NULL) AS namesake_id",
         )
     )
-    equals = variants.where("copies = 1").selectExpr(*_VALUES, "id AS equal_id")
-    namesakes = names.selectExpr(*_NAME, "copies AS namesakes", "id AS namesake_id")
-    found = join_skewed(migrations.expected_in_target(marks), equals, _VALUES, "left")
+    sources = migrations.of_source(records.withColumnRenamed("record_id", "source_id"))
+    found = sources.join(equals, ["migration_id", "resource", "source_id"], "left")
     rule = """
-        CASE WHEN only_equal AND equal_id IS NOT NULL THEN 'SAME'
-             WHEN only_named AND namesakes = 1 THEN 'NAME'
-             WHEN namesakes > 0 THEN 'AMBIGUOUS'
+        CASE WHEN equal_id IS NOT NULL THEN 'SAME'
+             WHEN namesake_id IS NOT NULL THEN 'NAME'
+             WHEN name_arrived THEN 'AMBIGUOUS'
              ELSE 'MISSING'
         END"""
-    return join_skewed(found, namesakes, _NAME, "left").selectExpr(
+    return join_skewed(found, namesakes, ["migration_id", *_NAME], "left").selectExpr(
         "migration_id",
         "resource",
-        "record_id AS source_id",
-        f"decode({rule}, 'SAME', equal_id, 'NAME', namesake_id) AS target_id",
+        "source_id",
+        "coalesce(equal_id, namesake_id) AS target_id",
         f"{rule} AS match_rule",
     )
 
@@ -60,7 +59,7 @@ def match_ids(records: DataFrame, migrations: Migrations) -> DataFrame:
 def resource_id_map(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Publish the ``id_map`` from source to target ids, for rewriting references and permissions."""
+    """Publish the ``id_map`` from source to target ids, to rewrite references and grants."""
     report = Report(spark, data_dir, output_dir, replace)
     records = stage(read_capture(spark, data_dir, NUMBERED_RESOURCES).keyed_records())
     return report.publish("id_map", match_ids(records, read_migrations(spark, data_dir)))

@@ -38,7 +38,7 @@ def near_miss_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def renamed_job_candidates(
     spark: SparkSession, data_dir: str, *, max_distance: int = 3
 ) -> DataFrame:
-    """For each lost job name, the nearest new one within ``max_distance`` single-character edits."""
+    """For each lost job name, the nearest new one within ``max_distance`` character edits."""
     jobs = read_capture(spark, data_dir, [JOBS]).records()
     one_sided = (
         count_on_both_sides(jobs, read_migrations(spark, data_dir), ["name"])

@@ -15,7 +15,9 @@ from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import NUMBERED_RESOURCES
 
 
-def side_inventories(spark: SparkSession, data_dir: str, *, workspace: str | None = None) -> DataFrame:
+def side_inventories(
+    spark: SparkSession, data_dir: str, *, workspace: str | None = None
+) -> DataFrame:
     """The records on each side of each migration, or those of a single ``workspace`` URL.
 
     The URL is left out, so that equal records of the two sides are equal rows.
@@ -45,7 +47,8 @@ def missing_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source records whose very name the target lacks: those that are gone, not changed."""
     key = ["workspace", "resource", "name"]
     records = stage(read_capture(spark, data_dir).records().select(*key, "record_id"))
-    gone = missing_members(read_migrations(spark, data_dir).expected_in_target(records), records, key)
+    expected = read_migrations(spark, data_dir).expected_in_target(records)
+    gone = missing_members(expected, records, key)
     return gone.selectExpr("migration_id", "resource", "name", "record_id AS source_id")
 
 

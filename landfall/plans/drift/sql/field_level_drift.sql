@@ -7,8 +7,8 @@ SELECT * FROM (
                WHEN 'instance_pools' THEN ['name', 'min_idle_instances', 'node_type_id',
                                            'autotermination_minutes', 'instance_availability',
                                            'elastic_disk_enabled']
-               WHEN 'clusters' THEN ['cluster_name', 'dbr_version', 'first_on_demand', 'availability',
-                                     'autotermination_minutes', 'instance_type']
+               WHEN 'clusters' THEN ['cluster_name', 'dbr_version', 'first_on_demand',
+                                     'availability', 'autotermination_minutes', 'instance_type']
                WHEN 'jobs' THEN ['job_name', 'job_type', 'job_format', 'cron_schedule', 'timezone',
                                  'timeout_seconds']
                WHEN 'groups' THEN ['displayName']

@@ -16,4 +16,5 @@ WITH pairs AS (
     FROM pairs
 )
 SELECT * FROM measured WHERE distance <= 3
-QUALIFY row_number() OVER (PARTITION BY migration_id, source_name ORDER BY distance, target_name) = 1
+QUALIFY row_number() OVER (PARTITION BY migration_id, source_name
+                           ORDER BY distance, target_name) = 1

@@ -2,7 +2,8 @@
 WITH counts AS (
     SELECT migration_id, resource, name, vals, count(*) FILTER (is_source) AS m,
            count(*) FILTER (NOT is_source) AS n
-    FROM (SELECT migration_id, unnest([source, target]) AS workspace, unnest([true, false]) AS is_source
+    FROM (SELECT migration_id, unnest([source, target]) AS workspace,
+                 unnest([true, false]) AS is_source
           FROM moves)
     JOIN records USING (workspace) GROUP BY ALL
 )

@@ -13,7 +13,9 @@ from landfall.sources.migrations import read_migrations
 FILE_OVERHEAD_BYTES = 1 << 20
 
 
-def file_copy_batches(spark: SparkSession, data_dir: str, *, batch_megabytes: int = 64) -> DataFrame:
+def file_copy_batches(
+    spark: SparkSession, data_dir: str, *, batch_megabytes: int = 64
+) -> DataFrame:
     """Deal each migration's missing files into batches of similar cost, for parallel copy workers.
 
     Files are taken in path order, so a batch covers few directories. A file belongs to the batch

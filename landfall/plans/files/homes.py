@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import base_name, parent_path, path_prefixes
 from landfall.operators import tree
-from landfall.operators.difference import lost_and_new, missing_members
+from landfall.operators.difference import lost_and_new
 from landfall.operators.joins import join_skewed
 from landfall.plans.checks.rules import HOME_FILES, capture_for_checks
 from landfall.sinks.scratch import stage
@@ -70,11 +70,10 @@ def missing_homes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*sums)
     )
     expected = migrations.expected_in_target(homes.join(beneath, ["workspace", "home"], "left"))
-    lost = missing_members(expected, homes, ["workspace", "home"])
+    lost = expected.join(homes, ["workspace", "home"], "left_anti")
+    owned = lost.withColumn("owner", base_name("home"))
     users = capture.only(USERS).records().selectExpr("workspace", "name AS owner", "true AS known")
-    return join_skewed(
-        lost.withColumn("owner", base_name("home")), users.distinct(), ["workspace", "owner"], "left"
-    ).selectExpr(
+    return join_skewed(owned, users.distinct(), ["workspace", "owner"], "left").selectExpr(
         "migration_id",
         "home AS home_path",
         "coalesce(files, 0) AS files",

@@ -3,7 +3,8 @@ WITH RECURSIVE subtree AS (
     SELECT workspace, directory, directory AS request_path FROM reached_directories
     WHERE workspace IN (SELECT workspace FROM first_pages WHERE resource = 'objects')
     UNION
-    SELECT workspace, directory, file_path FROM subtree JOIN tree_entries USING (workspace, request_path)
+    SELECT workspace, directory, file_path
+    FROM subtree JOIN tree_entries USING (workspace, request_path)
     WHERE file_type = 'DIRECTORY'
 ), contents AS (
     SELECT workspace, directory, count(*) AS files, sum(size) AS total_bytes
@@ -11,7 +12,8 @@ WITH RECURSIVE subtree AS (
           FROM subtree JOIN list_files USING (workspace, request_path) GROUP BY ALL)
     GROUP BY ALL
 ), shapes AS (
-    SELECT workspace, directory, count(*) - 1 AS subdirectories, count(resource) = count(*) AS complete
+    SELECT workspace, directory, count(*) - 1 AS subdirectories,
+           count(resource) = count(*) AS complete
     FROM subtree LEFT JOIN (SELECT * FROM sound_listings WHERE round_no = 0)
     USING (workspace, request_path) GROUP BY ALL
 )

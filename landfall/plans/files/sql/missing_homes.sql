@@ -1,5 +1,6 @@
 -- uses: moves, homes, list_files, normalize_users
-WITH sized AS (SELECT workspace, file_path, max(coalesce(size, 0)) AS size FROM list_files GROUP BY ALL)
+WITH sized AS (SELECT workspace, file_path, max(coalesce(size, 0)) AS size FROM list_files
+               GROUP BY ALL)
 SELECT migration_id, h.home AS home_path, count(f.file_path) AS files,
        CAST(coalesce(sum(f.size), 0) AS BIGINT) AS total_bytes,
        EXISTS (SELECT 1 FROM normalize_users AS u

@@ -5,8 +5,10 @@ WITH RECURSIVE walk (workspace, directory, depth) USING KEY (workspace, director
     FROM (SELECT workspace FROM first_pages UNION SELECT target FROM moves)
     UNION ALL
     SELECT w.workspace, e.file_path, w.depth + 1
-    FROM walk AS w JOIN tree_entries AS e ON e.workspace = w.workspace AND e.request_path = w.directory
-    ANTI JOIN recurring.walk AS seen ON seen.workspace = w.workspace AND seen.directory = e.file_path
+    FROM walk AS w JOIN tree_entries AS e
+      ON e.workspace = w.workspace AND e.request_path = w.directory
+    ANTI JOIN recurring.walk AS seen
+      ON seen.workspace = w.workspace AND seen.directory = e.file_path
     WHERE e.file_type = 'DIRECTORY'
 )
 SELECT * FROM walk

@@ -65,7 +65,9 @@ def tables_losing_writers(spark: SparkSession, data_dir: str, *, days: int = 90)
     at_risk = join_skewed(written, tables.select(*place, "cutover").distinct(), place)
 
     job_and_all = "explode(array_distinct(array(job_id, NULL))) AS writer"
-    period_ends = f"stack(2, cutover - 1, 1, cutover - 1 - {days * MICROS_PER_DAY}, -1) AS (at, sign)"
+    period_ends = f"""
+        stack(2, cutover - 1, 1,
+                 cutover - 1 - {days * MICROS_PER_DAY}, -1) AS (at, sign)"""
     counted = at_risk.selectExpr(*place, "cutover", job_and_all).distinct()
     probes = stage(counted.selectExpr(*place, "writer", period_ends))
     events = commits.selectExpr("location", job_and_all, "unix_micros(committed_at) AS at")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import MICROS_PER_SECOND, utc_date
@@ -27,13 +27,14 @@ def approx_active_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     The window that forms it sees one row per calendar month.
     """
 
-    def sketch(column: str) -> str:
-        return f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_HLL_BITS})"
+    def sketch(column: str) -> Column:
+        # The sketch would pass over empty strings, so it is given hashes.
+        return F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {_HLL_BITS})")
 
     return (
         read_table(spark, data_dir, "table_history")
         .groupBy(F.trunc(utc_date("committed_at"), "month").alias("month"))
-        .agg(F.expr(f"{sketch('location')} AS locations"), F.expr(f"{sketch('user_name')} AS users"))
+        .agg(sketch("location").alias("locations"), sketch("user_name").alias("users"))
         .selectExpr(
             "month",
             "hll_sketch_estimate(locations) AS active_locations",

@@ -10,5 +10,6 @@ SELECT location, version, coalesce(stated, modified_at) AS committed_at,
        if(stated IS NULL, 'file', 'commit') AS time_source,
        info ->> 'operation' AS operation, info ->> 'userName' AS user_name
 FROM (SELECT *, if(json_type(info, 'timestamp') IN ('BIGINT', 'UBIGINT'),
-                   epoch_ms(TRY_CAST(info ->> 'timestamp' AS BIGINT)) AT TIME ZONE 'UTC', NULL) AS stated
+                   epoch_ms(TRY_CAST(info ->> 'timestamp' AS BIGINT)) AT TIME ZONE 'UTC', NULL)
+                       AS stated
       FROM files WHERE version IS NOT NULL)

@@ -32,8 +32,9 @@ def last_used_incremental(
     commits = read_commits(spark, data_dir, "exported_at")
     if merged := table.batches():
         commits = commits.where(f"exported_at > timestamp_micros({merged[-1]})")
+    exported_in = F.trunc(utc_date("exported_at"), "quarter").alias("quarter")
     summaries = stage(
-        commits.groupBy("location", F.trunc(utc_date("exported_at"), "quarter").alias("quarter")).agg(
+        commits.groupBy("location", exported_in).agg(
             F.expr("max(committed_at) AS newest"),
             F.expr("count(*) AS added"),
             F.expr("unix_micros(max(exported_at)) AS batch"),
@@ -52,7 +53,9 @@ def last_used_incremental(
     return table.read()
 
 
-def _merge_commits(table: KeyedTable, commits: DataFrame, origin: Literal["HISTORY", "LOG"]) -> None:
+def _merge_commits(
+    table: KeyedTable, commits: DataFrame, origin: Literal["HISTORY", "LOG"]
+) -> None:
     """Upsert commits from one origin. Exported values win, and logs fill in what they lack."""
     columns = ("committed_at", "operation", "user_name", "origin")
     incoming = commits.selectExpr(

@@ -56,7 +56,8 @@ def _job_changes(stored: DataFrame, seen: DataFrame, sound: DataFrame, number: i
         "false AS deleted",
     )
     covered = join_skewed(stored.where("NOT deleted"), sound, ["workspace"], "left_semi")
-    return present.unionByName(covered.join(seen, key, "left_anti").withColumn("deleted", F.lit(True)))
+    gone = covered.join(seen, key, "left_anti").withColumn("deleted", F.lit(True))
+    return present.unionByName(gone)
 
 
 def job_inventory_upsert(
@@ -71,7 +72,9 @@ def job_inventory_upsert(
     return _merge_new_crawls(spark, data_dir, JOBS, table, _job_changes)
 
 
-def _version_changes(stored: DataFrame, seen: DataFrame, sound: DataFrame, number: int) -> DataFrame:
+def _version_changes(
+    stored: DataFrame, seen: DataFrame, sound: DataFrame, number: int
+) -> DataFrame:
     key = ["workspace", "cluster_id"]
     current = stored.where("to_round IS NULL")
     opened = seen.join(current, seen.columns, "left_anti").selectExpr(

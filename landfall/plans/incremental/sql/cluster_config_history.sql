@@ -1,7 +1,8 @@
 -- Each sighting of a cluster, and each sound listing without it, is an observation. A version
 -- lasts from one change between observations to the next.
 -- uses: crawl_keyed_records, sound_listings
-WITH seen AS (SELECT workspace, id, round_no, vals FROM crawl_keyed_records WHERE resource = 'clusters'),
+WITH seen AS (SELECT workspace, id, round_no, vals FROM crawl_keyed_records
+              WHERE resource = 'clusters'),
 observations AS (
     SELECT * FROM (
         SELECT workspace, id, round_no FROM seen

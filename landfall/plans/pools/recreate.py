@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_skewed
 from landfall.plans.pools.configs import POOL_CONFIG
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.report import Report
@@ -82,12 +81,12 @@ def pool_sync_plan(
 def _request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pool, its requests: how many, the last one's status, and the earliest success."""
     requests = parse_creations(read_table(spark, data_dir, "pool_creations")).distinct()
-    success = "min(struct(sent_at, request_id, created_pool_id)) FILTER (WHERE created_pool_id IS NOT NULL)"
+    earliest = "min(struct(sent_at, request_id, created_pool_id))"
     return requests.groupBy(*POOL_KEY).agg(
         F.expr("count(*) AS attempts"),
         F.expr("count(DISTINCT created_pool_id) AS pools_created"),
         F.expr("max_by(status, struct(sent_at, request_id)) AS last_status"),
-        F.expr(f"{success} AS first_success"),
+        F.expr(f"{earliest} FILTER (WHERE created_pool_id IS NOT NULL) AS first_success"),
     )
 
 

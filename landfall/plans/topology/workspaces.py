@@ -80,10 +80,11 @@ def consolidation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("min(migration_id) AS migration_id"))
     )
     shared_targets = pairs.groupBy("target_workspace").count().where("count > 1")
-    mergers = Migrations(stage(join_skewed(pairs, shared_targets, ["target_workspace"], "left_semi")))
+    mergers = stage(join_skewed(pairs, shared_targets, ["target_workspace"], "left_semi"))
     records = read_capture(spark, data_dir, FLAT_RESOURCES).records()
     return (
-        mergers.of_source(records, "target_workspace")
+        Migrations(mergers)
+        .of_source(records, "target_workspace")
         .groupBy("target_workspace", "resource", "name")
         .agg(
             F.expr("count(DISTINCT workspace) AS sources"),

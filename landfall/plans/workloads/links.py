@@ -66,7 +66,10 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("workspace", "resource", "record_id", each_reference)
         .where("ref_value IS NOT NULL")
     )
-    kind = "decode(resource, 'instance_pools', 'pool', 'clusters', 'cluster', 'jobs', 'job', 'notebook')"
+    kind = """
+        CASE resource WHEN 'instance_pools' THEN 'pool' WHEN 'clusters' THEN 'cluster'
+                      WHEN 'jobs' THEN 'job' WHEN 'objects' THEN 'notebook'
+        END"""
     present = (
         capture.records()
         .where(f"resource != 'objects' OR {OBJECTS.value('file_type')} = 'NOTEBOOK'")
@@ -112,7 +115,10 @@ def init_script_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         join_skewed(broken_uses, runs_on, cluster)
         .unionByName(broken_uses, allowMissingColumns=True)
         .groupBy(*script)
-        .agg(F.expr("count_if(job_id IS NULL) AS clusters"), F.expr("count(DISTINCT job_id) AS jobs"))
+        .agg(
+            F.expr("count_if(job_id IS NULL) AS clusters"),
+            F.expr("count(DISTINCT job_id) AS jobs"),
+        )
     )
     return join_skewed(lost, impact, script).selectExpr(
         "migration_id", "file_path AS script_path", "clusters", "jobs"

@@ -33,7 +33,7 @@ _DETAILS = (
 )
 _FIRST_JOB_STEP = 2
 
-_MEMBERS = "filter(members, member -> member.type IN ('User', 'Group') AND member.value IS NOT NULL)"
+_MEMBERS = "filter(members, each -> each.type IN ('User', 'Group') AND each.value IS NOT NULL)"
 _MEMBER_LINK = "lower(member.type) || 's:' || member.value"
 _POOL_LINK = "'instance_pools:' || pool_id"
 _CLUSTER_LINK = "'clusters:' || task.existing_cluster_id"
@@ -145,9 +145,8 @@ def remediation_requests(
     job_stages = with_creation_stage(jobs, ["migration_id"]).select(*_RECORD, "stage")
 
     create_step = f"decode(resource, 'jobs', {_FIRST_JOB_STEP} + stage, 'clusters', 1, 0)"
-    members = f"""
-        transform({_MEMBERS},
-                  member -> named_struct('value', {_target_id(_MEMBER_LINK)}, 'type', member.type))"""
+    member = f"named_struct('value', {_target_id(_MEMBER_LINK)}, 'type', member.type)"
+    members = f"transform({_MEMBERS}, member -> {member})"
     each_request = f"""
         stack(2,
               {create_step}, 'CREATE', {by_resource(FLAT_RESOURCES, _CREATE_BODIES.get)},

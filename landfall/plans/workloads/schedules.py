@@ -34,7 +34,8 @@ def double_scheduled_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(f"{_CRON} IS NOT NULL AND NOT pause_status <=> 'PAUSED'")
     )
     # Each job counts under its own schedule and under the empty one, which stands for any.
-    scheduled = live.selectExpr("*", f"explode(array(array({_CRON}, {_ZONE}), array())) AS schedule")
+    own_and_any = f"array(array({_CRON}, {_ZONE}), array())"
+    scheduled = live.selectExpr("*", f"explode({own_and_any}) AS schedule")
     return (
         count_in_target(scheduled, read_migrations(spark, data_dir), ["name", "schedule"])
         .where("target_count > 0")

@@ -1,6 +1,7 @@
 -- uses: keyed_records, job_calls
 WITH RECURSIVE jobs AS (SELECT workspace, id AS job_id FROM keyed_records WHERE resource = 'jobs'),
-writers AS (SELECT DISTINCT workspace, job_id, location FROM jobs JOIN table_history USING (job_id)),
+writers AS (SELECT DISTINCT workspace, job_id, location
+            FROM jobs JOIN table_history USING (job_id)),
 links AS (
     SELECT workspace, job_id AS one, called_id AS other FROM job_calls
     UNION SELECT workspace, called_id, job_id FROM job_calls

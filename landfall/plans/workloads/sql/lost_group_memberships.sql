@@ -4,13 +4,15 @@ WITH RECURSIVE principals AS (
     FROM keyed_records WHERE resource IN ('groups', 'users')
 ), members AS (
     SELECT workspace, id AS group_id, member ->> 'type' AS kind, member ->> 'value' AS member_id
-    FROM (SELECT *, unnest(json_extract(e, '$.members[*]')) AS member FROM principals WHERE kind = 'Group')
+    FROM (SELECT *, unnest(json_extract(e, '$.members[*]')) AS member FROM principals
+          WHERE kind = 'Group')
 ), walk (workspace, group_name, kind, id, links) USING KEY (workspace, group_name, kind, id) AS (
     SELECT workspace, name, kind, id, 0 FROM principals WHERE kind = 'Group'
     UNION ALL
     SELECT w.workspace, w.group_name, m.kind, m.member_id, w.links + 1
     FROM walk AS w JOIN members AS m ON m.workspace = w.workspace AND m.group_id = w.id
-    ANTI JOIN recurring.walk AS seen ON seen.workspace = w.workspace AND seen.group_name = w.group_name
+    ANTI JOIN recurring.walk AS seen
+      ON seen.workspace = w.workspace AND seen.group_name = w.group_name
                                     AND seen.kind = m.kind AND seen.id = m.member_id
     WHERE w.kind = 'Group' AND m.kind IS NOT NULL AND m.member_id IS NOT NULL
 ), belonging AS (

@@ -30,7 +30,10 @@ FORMAT_OPTIONS = {
 
 
 def write_report(
-    rows: DataFrame, path: str, file_format: FileFormat = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: FileFormat = "parquet",
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Write a table to a path that must not exist yet, and mark it with ``_SUCCESS``."""
     (

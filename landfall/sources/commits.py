@@ -47,7 +47,8 @@ def parse_commit_files(files: DataFrame, time_source: TimeSource = "commit") ->
         raise ValueError(f"time_source is 'commit' or 'file', not {time_source!r}")
     line = JsonDocument("line")
     # Most lines only add or remove data files. They can't spell the key, so they aren't parsed.
-    lines = r"filter(split(content, '\n'), text -> text LIKE '%commitInfo%' OR instr(text, r'\u') > 0)"
+    may_have_info = r"contains(text, 'commitInfo') OR contains(text, r'\u')"
+    lines = rf"filter(split(content, '\n'), text -> {may_have_info})"
     parsed = f"transform({lines}, text -> {JsonDocument.parse('text')})"
     info = guarded(line.is_object, line.root["commitInfo"].cast(_COMMIT_INFO))
     millis = JsonValue("info.timestamp").integer if time_source == "commit" else "NULL"

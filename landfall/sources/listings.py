@@ -59,9 +59,9 @@ def is_one_of(resources: Sequence[Resource]) -> str:
 
 def clean_responses(raw: DataFrame, resources: Sequence[Resource] = ALL_RESOURCES) -> DataFrame:
     """The responses for some resources, under the canonical key of their listing."""
-    path = by_resource(resources, lambda each: "request_path" if each is OBJECTS else "string(NULL)")
+    path = by_resource(resources, lambda each: "request_path" if each is OBJECTS else "NULL")
     return raw.where(is_one_of(resources)).withColumns(
-        {"workspace": workspace_id("workspace"), "request_path": F.expr(path)}
+        {"workspace": workspace_id("workspace"), "request_path": F.expr(f"string({path})")}
     )
 
 

@@ -84,7 +84,7 @@ class Resource:
 
     @property
     def texts(self) -> str:
-        """SQL for the array of an element's compared values as text: the name, then the settings."""
+        """SQL for an element's compared values as an array of text: the name, then the rest."""
         return f"array({', '.join(each.text for each in (self.name, *self.settings))})"
 
     @property

@@ -16,7 +16,8 @@ SELECT * EXCLUDE (document, envelope),
        CASE WHEN resource = 'objects' AND status = 404 THEN 'GOOD'
             WHEN status IS NULL OR status >= 400 THEN 'FAILED'
             WHEN json_type(document) = 'OBJECT'
-                 AND coalesce(json_type(document, envelope), 'NULL') IN ('NULL', 'ARRAY') THEN 'GOOD'
+                 AND coalesce(json_type(document, envelope), 'NULL') IN ('NULL', 'ARRAY')
+                THEN 'GOOD'
             ELSE 'MALFORMED' END AS state,
        if(json_type(document, envelope) = 'ARRAY',
           json_extract(json_extract(document, envelope), '$[*]'), []) AS entries

@@ -1,6 +1,7 @@
 """Starting, checkpointing and resuming a stream."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,30 @@ from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.scratch import output_folder, stage
 from landfall.sources.tables import stream_table
 
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with RocksDB state, unless the session has made its own choice.
+
+    Without watermarks, state grows with the data and can't live on the heap. A stream copies the
+    session's settings as it starts, so the session is put back right after.
+    """
+    unset = [name for name in _ROCKSDB_STATE if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB_STATE[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 class StreamOptions(TypedDict, total=False):
     """The keyword arguments of ``StreamRun``."""
@@ -75,7 +100,8 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         checkpoint = (self._folder / "checkpoint").path
-        query = writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
+        with _state_on_disk(self._spark):
+            query = writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
         try:
             query.awaitTermination()
         finally:

@@ -1,6 +1,7 @@
 -- uses: exported_commits
 WITH marked AS (
-    SELECT *, epoch_us(committed_at) - epoch_us(lag(committed_at) OVER in_order) > 1800000000 AS opens
+    SELECT *, epoch_us(committed_at) - epoch_us(lag(committed_at) OVER in_order) > 1800000000
+        AS opens
     FROM exported_commits WINDOW in_order AS (PARTITION BY location ORDER BY committed_at, version)
 )
 SELECT location, min(committed_at) AS session_start, max(committed_at) AS session_end,

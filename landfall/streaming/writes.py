@@ -49,8 +49,9 @@ def _merge_sessions(sessions: KeyedTable, commits: DataFrame, batch: int) -> Non
     )
     touched = commits.select("location").distinct()
     stored = join_skewed(sessions.read(before=batch), touched, ["location"], "left_semi")
-    in_order = "PARTITION BY location ORDER BY session_start, is_new ROWS BETWEEN UNBOUNDED PRECEDING"
-    reach = f"max(unix_micros(session_end)) OVER ({in_order} AND 1 PRECEDING)"
+    in_order = "PARTITION BY location ORDER BY session_start, is_new"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reach = f"max(unix_micros(session_end)) OVER ({earlier})"
     continues = f"unix_micros(session_start) - reach <= {SESSION_GAP_MICROS}"
     pieces = stage(
         slots.selectExpr(*stored.columns, "true AS is_new")
@@ -58,7 +59,7 @@ def _merge_sessions(sessions: KeyedTable, commits: DataFrame, batch: int) -> Non
         .selectExpr("*", f"{reach} AS reach")
         .selectExpr(
             "* EXCEPT (reach)",
-            f"max(IF({continues}, NULL, session_start)) OVER ({in_order} AND CURRENT ROW) AS start",
+            f"max(IF({continues}, NULL, session_start)) OVER ({in_order}) AS start",
         )
     )
     merged = pieces.groupBy("location", F.expr("start AS session_start")).agg(

@@ -150,7 +150,7 @@ def commit_file(location, version):
 
 
 class Fleet:
-    """Collects rows; each ``write`` lands those added since the last one as a new file per table."""
+    """Collects rows; each ``write`` lands those added since the last as a new file per table."""
 
     def __init__(self, folder):
         self.folder = folder

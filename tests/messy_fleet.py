@@ -12,7 +12,8 @@ from tests import fleet as make
 from tests.fleet import ENVELOPES, START, Fleet, utc
 
 WORKSPACES = [f"https://w{n}.example/" for n in range(6)]
-NAMES = ["etl", "ETL", " etl", "etl2", "caf\u00e9", "cafe\u0301", "", 'a/"b"', "\U0001f600x", "Untitled"]
+LOOKALIKES = ["etl", "ETL", " etl", "etl2", "caf\u00e9", "cafe\u0301"]
+NAMES = [*LOOKALIKES, "", 'a/"b"', "\U0001f600x", "Untitled"]
 PEOPLE = ["ann", "Ann", "bob", "cy", "dee"]
 DIRECTORIES = [
     *("/Users", "/FileStore/scripts", "/Shared", "/Shared/a", "/Shared/a/b", "/Elsewhere"),
@@ -111,7 +112,7 @@ def _damaged(dice, value):
 
 
 def _add_listing(fleet, dice, workspace, resource, path, round_no):
-    """The first two workspaces are captured cleanly at first, so that some checks run to the end."""
+    """Two workspaces are captured cleanly at first, so that some strict runs get to the end."""
     noise = 0 if workspace in WORKSPACES[:2] and not round_no else 0.08
     pages = [0, *dice.choice([[], [0], [1], [1, 1]]), *([3] if dice.chance(noise) else [])]
     for page in [] if dice.chance(noise) else pages:
@@ -119,7 +120,8 @@ def _add_listing(fleet, dice, workspace, resource, path, round_no):
         elements = [_damaged(dice, each) if dice.chance(noise) else each for each in elements]
         key = ENVELOPES[resource].swapcase() if dice.chance(noise / 2) else ENVELOPES[resource]
         array = dice.choice(WRONG_VALUES) if dice.chance(noise / 2) else elements
-        body = json.dumps({key: array}, ensure_ascii=dice.chance(0.5), indent=dice.choice([None, 1]))
+        style = {"ensure_ascii": dice.chance(0.5), "indent": dice.choice([None, 1])}
+        body = json.dumps({key: array}, **style)
         fleet.listing(
             dice.url(workspace),
             resource,

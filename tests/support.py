@@ -29,7 +29,8 @@ def _defined_table(name, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(table)
         return connection.sql(definition(name)).to_arrow_table()
 
 
@@ -62,7 +63,10 @@ def settings(spark, values):
 
 def plan_of(frame):
     """A DataFrame's physical plan as text, with nothing abbreviated."""
-    unabridged = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "500"}
+    unabridged = {
+        "spark.sql.maxMetadataStringLength": "2000",
+        "spark.sql.debug.maxToStringFields": "500",
+    }
     with settings(frame.sparkSession, unabridged), redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
@@ -70,7 +74,10 @@ def plan_of(frame):
 
 # For a few rows, compiling a plan takes longer than interpreting it, so the test session doesn't.
 COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
-INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+INTERPRETED = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
 
 # What a cluster does with large tables: nothing is broadcast and partitions stay apart.
 AS_IF_LARGE = {

@@ -40,7 +40,8 @@ def test_fields_that_are_not_compared_make_no_difference(spark, fleet):
 def test_only_files_directly_in_homes_are_compared(spark, fleet):
     fleet.migration()
     home = entry("/Users/u", "DIRECTORY")
-    fleet.listing(OLD, "objects", [home, home, entry("/Users/x"), entry("/Users/r", "REPO")], "/Users")
+    no_homes = [entry("/Users/x"), entry("/Users/r", "REPO")]
+    fleet.listing(OLD, "objects", [home, home, *no_homes], "/Users")
     children = [entry("/Users/u/y"), entry("/Users/u/z/"), entry("/Users/u/d", "DIRECTORY")]
     fleet.listing(OLD, "objects", children, "/Users/u")
     fleet.listing(OLD, "objects", [entry("/Users/u/d/deep")], "/Users/u/d")
@@ -144,4 +145,5 @@ def test_burndown_ignores_an_unsound_recapture(spark, fleet):
     fleet.listing(NEW, "jobs", [job("b"), {}], round_no=1)
     fleet.listing(NEW, "jobs", [job("b"), job("c")], round_no=3)
     burndown = remediation_burndown(spark, fleet.write()).where("resource = 'jobs'")
-    assert_rows(burndown.drop("migration_id", "resource"), [(0, 2, 0, 2), (1, 2, 0, 0), (3, 1, 2, 1)])
+    expected = [(0, 2, 0, 2), (1, 2, 0, 0), (3, 1, 2, 1)]
+    assert_rows(burndown, expected, "round_no", "missing_count", "resolved", "introduced")

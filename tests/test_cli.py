@@ -17,13 +17,14 @@ def test_every_job_explains_itself(name, capsys):
 
 
 def test_flags_get_the_types_of_the_jobs_arguments():
-    stale = build_parser().parse_args("stale_tables --data-dir d --as-of 2024-05-06 --days 7".split())
+    parser = build_parser()
+    stale = parser.parse_args("stale_tables --data-dir d --as-of 2024-05-06 --days 7".split())
     assert (stale.as_of, stale.days) == (date(2024, 5, 6), 7)
-    logs = build_parser().parse_args("scan_commit_logs --data-dir d --log-dirs a b".split())
+    logs = parser.parse_args("scan_commit_logs --data-dir d --log-dirs a b".split())
     assert logs.log_dirs == ["a", "b"] and "time_source" not in logs
 
 
-def test_a_job_runs_saves_its_result_and_refuses_to_replace_its_report(spark, fleet, tmp_path, capsys):
+def test_a_job_saves_its_result_and_refuses_to_replace_its_report(spark, fleet, tmp_path, capsys):
     fleet.listing(OLD, "users", [user("ann")])
     command = ["validate_users", "--data-dir", fleet.write(), "--source", OLD, "--target", NEW]
     command += ["--output-dir", str(tmp_path / "out")]

@@ -10,7 +10,7 @@ from landfall.plans.history import estimates
 from landfall.plans.topology.workspaces import approx_similar_workspaces
 from landfall.sources.tables import read_table
 from tests.fleet import NEW, Fleet
-from tests.support import COMPILED, assert_rows, bag, defined_rows, settings
+from tests.support import COMPILED, assert_as_defined, bag, defined_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -66,13 +66,14 @@ def test_busiest_tables_are_all_found_and_closely_counted(spark, history_dir):
     exact = bag(read_table(spark, history_dir, "table_history"), "location")
     tolerance = 0.0005 * exact.total()
     estimated = dict(estimates.approx_busiest_tables(spark, history_dir).collect())
-    assert {location for (location,), rows in exact.items() if rows >= 2 * tolerance} <= set(estimated)
+    busy = {location for (location,), rows in exact.items() if rows >= 2 * tolerance}
+    assert busy <= set(estimated)
     for location, rows in estimated.items():
         assert exact[location,] >= tolerance >= abs(rows - exact[location,])
 
 
 def test_the_screen_finds_the_missing_objects(spark, messy_dir):
-    assert_rows(approx_missing_objects(spark, messy_dir), defined_rows("missing_objects", messy_dir))
+    assert_as_defined(approx_missing_objects(spark, messy_dir), "missing_objects", messy_dir)
 
 
 def test_similar_workspaces_are_found_without_false_alarms(spark, larger_sample_dir):

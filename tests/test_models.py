@@ -33,7 +33,7 @@ def _assert_same_figures(one, other, key, column):
     assert dict(other.select(key, column).collect()) == pytest.approx(figures, abs=2e-6)
 
 
-def test_job_matches_are_ranked_well_without_using_later_verdicts(spark, larger_sample_dir, tmp_path):
+def test_job_copies_are_recognised_without_later_verdicts(spark, larger_sample_dir, tmp_path):
     scored = job_match_model(spark, larger_sample_dir)
     assert _area_under_roc(scored.toPandas(), "same_job") >= 0.88
     assert scored.where("score NOT BETWEEN 0 AND 1 OR predicted != (score >= 0.5)").isEmpty()
@@ -46,7 +46,7 @@ def test_job_matches_are_ranked_well_without_using_later_verdicts(spark, larger_
     _assert_same_figures(scored, job_match_model(spark, altered), "review_id", "score")
 
 
-def _without_commits_from(day):
+def _only_before(day):
     return lambda history: history.where(f"committed_at < TIMESTAMP '{day} 00:00:00Z'")
 
 
@@ -54,7 +54,7 @@ def test_dormancy_is_predicted_without_using_later_commits(spark, larger_sample_
     model, cut = table_activity.table_dormancy_model, table_activity.DORMANCY_AS_OF
     scored = model(spark, larger_sample_dir)
     assert _area_under_roc(scored.toPandas(), "dormant") >= 0.75
-    altered = _altered(spark, larger_sample_dir, tmp_path, "table_history", _without_commits_from(cut))
+    altered = _altered(spark, larger_sample_dir, tmp_path, "table_history", _only_before(cut))
     _assert_same_figures(scored, model(spark, altered), "location", "score")
 
 
@@ -67,7 +67,7 @@ def test_volume_is_forecast_without_using_later_commits(spark, larger_sample_dir
         "min(forecast)",
     ).first()
     assert error <= 1.15 * naive_error and lowest >= 0
-    altered = _altered(spark, larger_sample_dir, tmp_path, "table_history", _without_commits_from(cut))
+    altered = _altered(spark, larger_sample_dir, tmp_path, "table_history", _only_before(cut))
     _assert_same_figures(forecast, model(spark, altered), "location", "forecast")
 
 

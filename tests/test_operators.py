@@ -19,7 +19,7 @@ ROWS = st.lists(st.tuples(st.sampled_from(["a", "A", "", None]), st.sampled_from
 @example_settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(source=ROWS, target=ROWS)
 def test_differences_agree_with_counters_and_sets(spark, source, target):
-    left = spark.createDataFrame([("old", *row) for row in source], "workspace string, a string, b int")
+    left = spark.createDataFrame(source, "a string, b int").selectExpr("'old' AS workspace", "*")
     right = spark.createDataFrame([row[::-1] for row in target], "b int, a string")
     assert bag(difference.bag_difference(left, right)) == Counter(source) - Counter(target)
     absent = [row for row in source if row not in target]
@@ -76,9 +76,10 @@ def test_a_hot_key_is_split_even_when_the_other_side_is_aggregated_on_it(spark,
 
 
 def test_running_totals_carry_over_the_slices_of_a_hot_key(spark, skewed):
+    totals = {"rows": Total("sum", "1"), "lowest": Total("min", "id")}
+    expected = [(n, n, 1, n) if n % 2 else (n, 0, n // 2 + 1, 0) for n in range(20_000)]
     with settings(spark, AS_IF_LARGE):
-        totals = running(skewed, ["key"], ["id"], {"n": Total("sum", "1"), "low": Total("min", "id")})
-        assert_rows(totals, [(n, n, 1, n) if n % 2 else (n, 0, n // 2 + 1, 0) for n in range(20_000)])
+        assert_rows(running(skewed, ["key"], ["id"], totals), expected)
         previous = with_previous(skewed, ["key"], ["id"]).select("id", "previous.id")
         assert_rows(previous, [(n, None if n % 2 or n == 0 else n - 2) for n in range(20_000)])
 

@@ -22,7 +22,8 @@ def test_bodies_are_parsed_once_and_retries_are_dropped_before_the_shuffle(spark
 
 
 def test_a_single_pair_and_directory_are_filtered_in_the_scan(spark, sample_dir):
-    listings = read_migrations(spark, sample_dir, OLD, NEW).prefilter(read_listings(spark, sample_dir))
+    pair = read_migrations(spark, sample_dir, OLD, NEW)
+    listings = pair.prefilter(read_listings(spark, sample_dir))
     plan = plan_of(rules.capture_for_checks(listings, [rules.INIT_SCRIPTS]).entries)
     pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan)[1]
     assert "In(workspace" in pushed and "EqualTo(request_path,/FileStore/scripts)" in pushed

@@ -14,7 +14,8 @@ def test_references_are_rewritten_deferred_or_flagged(spark, fleet):
     fleet.listing(NEW, "users", [user("ann", "u9")])
     fleet.listing(OLD, "groups", [group("team", "g1", ["u1", "u2"], ["g1"])])
     callees = {1: [], 2: [1], 3: [2], 4: [404], 5: [6], 6: [5]}
-    fleet.listing(OLD, "jobs", [job(f"job {n}", n, tasks=calls(*ids)) for n, ids in callees.items()])
+    jobs = [job(f"job {n}", n, tasks=calls(*ids)) for n, ids in callees.items()]
+    fleet.listing(OLD, "jobs", jobs)
     fleet.listing(NEW, "jobs", [job("job 1", 91, timeout_seconds=5)])
     rows = remediation_requests(spark, fleet.write()).collect()
     assert {(r.name, r.action): (r.step, r.status, r.unresolved) for r in rows} == {

@@ -1,4 +1,4 @@
-"""Streams and stored tables give the batch answer however their input arrives or they are stopped."""
+"""Streams and stored tables give the batch answer, despite stops and input in any order."""
 
 import threading
 import time

@@ -14,7 +14,7 @@ RANGES = [(0, 59), (0, 59), (0, 23), (1, 31), (1, 12), (1, 7)]
 
 def _allowed(field, lowest, highest):
     values = set()
-    for term in "*/1".split() if field in ("*", "?") else field.split(","):
+    for term in ["*/1"] if field in ("*", "?") else field.split(","):
         start, _, step = term.replace("*", str(lowest)).partition("/")
         ends = [WEEKDAYS.index(e) + 1 if e in WEEKDAYS else int(e) for e in start.split("-")]
         values.update(range(ends[0], (highest if step else ends[-1]) + 1, int(step or 1)))
@@ -68,7 +68,8 @@ def test_unsupported_schedules_and_unknown_zones_give_no_figures(spark, fleet):
     crons = ["0 0 2 L * ?", "0 0 2 * *", "0 0 2 * * ? 2024", "0 0 5-2 * * ?", "0 60 2 * * ?", ""]
     crons += ["0 0/0 2 * * ?", "0 0 2 0 * ?", "0 0 1-5/2 * * ?", "0 0 2 ? * 6#3", "0 0 MON * * ?"]
     crons += ["0 0 2, * * ?", "0 0 *,2 * * ?", "0 0 99999999999 * * ?"]
-    schedules = [*map(schedule, crons), *(schedule("0 0 2 * * ?", zone) for zone in ("Mars/Base", ""))]
+    schedules = [schedule(cron) for cron in crons]
+    schedules += [schedule("0 0 2 * * ?", zone) for zone in ("Mars/Base", "")]
     fleet.migration(cutover_at=utc("2024-06-01"))
     fleet.listing(OLD, "jobs", [job("a", n, schedule=each) for n, each in enumerate(schedules)])
     with settings(spark, COMPILED):
@@ -77,10 +78,10 @@ def test_unsupported_schedules_and_unknown_zones_give_no_figures(spark, fleet):
 
 
 def test_sample_schedules(spark, larger_sample_dir):
-    expected = [
-        (migration_id, job_id, name, *((None, None) if "L" in cron else _firings(cron, zone, cutover)))
-        for migration_id, cutover, job_id, name, cron, zone in defined_rows("lost_jobs", larger_sample_dir)
-        if cutover and cron
-    ]
+    lost, expected = defined_rows("lost_jobs", larger_sample_dir), []
+    for migration_id, cutover, job_id, name, cron, zone in lost:
+        if cutover and cron:
+            figures = (None, None) if "L" in cron else _firings(cron, zone, cutover)
+            expected.append((migration_id, job_id, name, *figures))
     with settings(spark, COMPILED):
         assert_rows(missed_job_runs(spark, larger_sample_dir), expected)

@@ -64,6 +64,6 @@ def test_similar_sets_are_found_with_their_true_similarity(spark, bucket_limit):
 
 
 def test_names_fold_as_in_python(spark):
-    names = [" Ab ", "\tA", "CAFE\u0301", "\u212b", "\u0130I", "\u039f\u0394\u039f\u03a3", "\ufb01", ""]
+    names = [" Ab ", "\tA", "", "CAFE\u0301", "\u212b", "\u0130I", "\u0391\u03a3", "\ufb01"]
     folded = spark.createDataFrame(zip(names), "name string").select("name", folded_name("name"))
     assert_rows(folded, [(n, unicodedata.normalize("NFC", n.strip(" ")).lower()) for n in names])

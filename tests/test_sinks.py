@@ -16,7 +16,8 @@ from tests.support import assert_rows
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_every_format_reads_back_exactly_and_nothing_is_overwritten(spark, tmp_path, file_format):
     moment = utc("2024-01-01 00:00:00.123456")
-    rows = [(text, moment, 1) for text in ("", None, " a ", 'x,"y"\nz\\', "é")] + [(None, None, None)]
+    rows = [(text, moment, 1) for text in ("", None, " a ", 'x,"y"\nz\\', "é")]
+    rows.append((None, None, None))
     written = spark.createDataFrame(rows, "name string, at timestamp, size bigint")
     path = str(tmp_path / "table")
     write_report(written, path, file_format)
@@ -48,7 +49,8 @@ def test_a_restart_reuses_tables_only_for_the_same_options_and_input(spark, flee
 
 
 def test_a_stored_table_follows_its_batches_through_replays_and_snapshots(spark, tmp_path):
-    table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint, batch int", ["id"], max_change_sets=2)
+    folder = Folder(spark, str(tmp_path))
+    table = KeyedTable(folder, "id bigint, batch int", ["id"], max_change_sets=2)
     states = [{}]
     for batch in range(1, 7):
         upserts = spark.range(batch, batch + 3).selectExpr("id", f"{batch} AS batch")
@@ -68,8 +70,8 @@ def test_a_stored_table_follows_its_batches_through_replays_and_snapshots(spark,
 def test_an_unfinished_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint", ["id"])
     table.merge(0, spark.range(1))
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "changes" / "1.stopped"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(5).write.options(**unmarked).parquet(str(tmp_path / "changes" / "1.stopped"))
     assert_rows(table.read(), [(0,)])
     table.merge(1, spark.range(2))
     assert_rows(table.read(), [(0,), (1,)])
