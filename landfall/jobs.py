@@ -70,7 +70,7 @@ JOBS_BY_SUBJECT = {
     ),
     "File trees": (
         homes.home_directories,
-        homes.list_home_files,
+        homes.home_files,
         homes.missing_homes,
         homes.moved_files,
         trees.directory_children,

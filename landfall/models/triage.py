@@ -43,7 +43,7 @@ _FEATURES = {
 def _differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names reported at the first crawl, with their context and whether they were ``fixed``."""
     migrations = read_migrations(spark, data_dir)
-    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged()
+    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged(with_ids=False)
     reported = (
         missing_by_crawl(capture, migrations, crawl_numbers(spark, data_dir))
         .where("missing[0] > 0")

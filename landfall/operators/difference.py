@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import workspace_id
@@ -63,17 +63,27 @@ def missing_members(source: DataFrame, target: DataFrame, on: Sequence[str]) ->
     return join_skewed(source, target.select(*on).distinct(), on, "left_anti")
 
 
-def tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How many ``copies`` of each combination of values each workspace holds."""
-    return rows.groupBy("workspace", *columns).agg(F.expr("count(*) AS copies"))
+def _by_workspace(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Group by workspace and some columns, which are never NULL, for joining the result to itself.
+
+    Spark infers such NULL filters for one side of a join only. Stating them keeps the two sides
+    identical up to their shuffle, so it is reused and the rows beneath it are computed once.
+    """
+    key = ["workspace", *columns]
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key)).groupBy(*key)
 
 
-def count_in_target(rows: DataFrame, migrations: Migrations, columns: Sequence[str]) -> DataFrame:
-    """For each migration and combination of values in its source: source_count and target_count.
+def tally(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many ``copies`` of each combination of values each workspace holds.
 
     The columns themselves must not be NULL, though arrays among them may hold NULLs.
     """
-    held = stage(tally(rows, columns))
+    return _by_workspace(rows, columns).agg(F.expr("count(*) AS copies"))
+
+
+def count_in_target(rows: DataFrame, migrations: Migrations, columns: Sequence[str]) -> DataFrame:
+    """For each migration and combination of values in its source: source_count, target_count."""
+    held = tally(rows, columns)
     expected = migrations.expected_in_target(held.withColumnRenamed("copies", "source_count"))
     return expected.join(held, ["workspace", *columns], "left").selectExpr(
         "migration_id", *columns, "source_count", "coalesce(copies, 0) AS target_count"
@@ -130,13 +140,12 @@ def unique_matches(
 
     The SQL expression ``value`` is returned for both records, as ``source`` and ``target``.
     """
-    key = ["workspace", *identity]
-    counted = records.groupBy(*key).agg(
+    counted = _by_workspace(records, identity).agg(
         F.expr("count(*) AS copies"), F.expr(f"any_value({value}) AS target")
     )
-    unique = stage(counted.where("copies = 1").drop("copies"))
+    unique = counted.where("copies = 1").drop("copies")
     expected = migrations.expected_in_target(unique.withColumnRenamed("target", "source"))
-    return expected.join(unique, key).drop("workspace")
+    return expected.join(unique, ["workspace", *identity]).drop("workspace")
 
 
 def verdict(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

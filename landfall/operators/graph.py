@@ -125,7 +125,7 @@ def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     start = stage(edges.selectExpr(*scope, steps).distinct())
     open_before = None
     for paths, still_open, _ in _jump_passes(start, scope, "max"):
-        # While any path can end, each pass closes one. Those that remain go round in circles.
+        # While any path can end, each pass closes one. Those that remain lead into cycles.
         if still_open in (0, open_before):
             break
         open_before = still_open

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_skewed
+from landfall.sources.listings import Capture, clean_responses
 from landfall.sources.resources import OBJECTS
 
 USERS_ROOT = "/Users"
@@ -42,10 +43,20 @@ def homes(entries: DataFrame) -> DataFrame:
     return directories.selectExpr("workspace", "file_path AS home").distinct()
 
 
-def home_files(entries: DataFrame) -> DataFrame:
-    """The files directly inside homes. Deeper ones and those in the users' root don't count."""
-    listed = homes(entries).withColumnRenamed("home", "request_path")
-    return join_skewed(non_directories(entries), listed, ["workspace", "request_path"], "left_semi")
+def listed_homes(listings: DataFrame) -> DataFrame:
+    """Like ``homes``, from unparsed listings. Only the users' root is read and parsed."""
+    users_root = list_children(clean_responses(listings, [OBJECTS]), [USERS_ROOT])
+    return homes(tree_entries(Capture.parse(users_root, [OBJECTS]).records()))
+
+
+def flag_homes(listings: DataFrame) -> DataFrame:
+    """The clean responses for objects, with ``in_home`` true for those that list a home.
+
+    Most captured bytes are deeper directories. Jobs about homes use this to drop them unparsed.
+    """
+    directory = ["workspace", "request_path"]
+    flags = listed_homes(listings).toDF(*directory).withColumn("in_home", F.lit(True))
+    return join_skewed(clean_responses(listings, [OBJECTS]), flags, directory, "left")
 
 
 def directory_links(entries: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def capture_gaps(
     a page number that was skipped, and PAGE_BAD for a failed or malformed current page.
     """
     report = Report(spark, data_dir, output_dir, replace)
-    capture = read_capture(spark, data_dir).staged()
+    capture = read_capture(spark, data_dir).staged(with_ids=False)
     expected = _expected_listings(capture, read_migrations(spark, data_dir))
     extents = (
         expected.selectExpr("*", "true AS expected")

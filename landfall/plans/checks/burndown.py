@@ -47,7 +47,7 @@ def remediation_burndown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per migration, resource and crawl: differences that remain, were resolved or are new."""
     migrations = read_migrations(spark, data_dir)
     crawls = crawl_numbers(spark, data_dir)
-    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged()
+    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged(with_ids=False)
     each_crawl = f"posexplode(array({', '.join(map(str, crawls))})) AS (place, round_no)"
     steps = (
         missing_by_crawl(capture, migrations, crawls)

@@ -42,7 +42,8 @@ def migration_report(
     """
     report = Report(spark, data_dir, output_dir, replace, (source, target))
     migrations = read_migrations(spark, data_dir, source, target)
-    capture = Capture(report.write("parsed", _capture(spark, data_dir, migrations).entries))
+    entries = _capture(spark, data_dir, migrations).entries.drop("record_id")
+    capture = Capture(report.write("parsed", entries))
     first = report.write_all(
         {
             "compared": rules.compare(capture, migrations, ALL_CHECKS),
@@ -106,7 +107,7 @@ def migration_strict_run(
     ``UnusableListingError``.
     """
     migrations = read_migrations(spark, data_dir, source, target)
-    capture = _capture(spark, data_dir, migrations).staged()
+    capture = _capture(spark, data_dir, migrations).staged(with_ids=False)
     unusable = unusable_listings(capture, migrations, ALL_CHECKS)
     if source is not None:
         require_usable(unusable, migrations)

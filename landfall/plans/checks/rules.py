@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from landfall.operators import tree
 from landfall.operators.difference import count_in_target, repeat_rows, verdict
-from landfall.operators.joins import join_skewed
 from landfall.sources import resources
 from landfall.sources.listings import Capture, clean_responses
 from landfall.sources.migrations import Migrations
@@ -79,22 +78,13 @@ def each_check_name(checks: Sequence[Check]) -> str:
 
 
 def capture_for_checks(listings: DataFrame, checks: Sequence[Check]) -> Capture:
-    """Parse the listings that the checks read, flagging those of homes with ``in_home``.
-
-    Most captured bytes are deeper directories that no check reads. Homes are therefore found
-    first, from the users' root alone, and other directories are dropped unparsed.
-    """
+    """Parse only the listings that the checks read. Those of homes are flagged ``in_home``."""
     kinds = tuple(dict.fromkeys(check.resource for check in checks))
     is_start = " OR ".join(check.starts_from for check in checks)
     responses = clean_responses(listings.where(is_start), kinds)
     if HOME_FILES not in checks:
         return Capture.parse(responses, kinds)
-    directories = clean_responses(listings, [OBJECTS])
-    users_root = Capture.parse(tree.list_children(directories, [tree.USERS_ROOT]), [OBJECTS])
-    homes = tree.homes(tree.tree_entries(users_root.records()))
-    flags = homes.selectExpr("workspace", "home AS request_path", "true AS in_home")
-    flagged = join_skewed(directories, flags, ["workspace", "request_path"], "left")
-    wanted = flagged.where(f"in_home OR {is_start}")
+    wanted = tree.flag_homes(listings).where(f"in_home OR {is_start}")
     if len(kinds) > 1:
         others = responses.where("resource != 'objects'")
         wanted = wanted.unionByName(others, allowMissingColumns=True)

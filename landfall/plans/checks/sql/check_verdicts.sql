@@ -1,4 +1,4 @@
--- uses: moves, check_order, records, list_home_files
+-- uses: moves, check_order, records, home_files
 -- uses: validate_secret_scopes, validate_instance_pools, validate_clusters, validate_jobs
 -- uses: validate_groups, validate_users, validate_init_scripts, validate_home_files
 WITH taken AS (
@@ -6,7 +6,7 @@ WITH taken AS (
     FROM (SELECT workspace, resource AS check_name FROM records
           UNION ALL SELECT workspace, 'init_scripts' FROM records
                     WHERE request_path = '/FileStore/scripts'
-          UNION ALL SELECT workspace, 'home_files' FROM list_home_files)
+          UNION ALL SELECT workspace, 'home_files' FROM home_files)
     GROUP BY ALL
 ), missing AS (
     SELECT migration_id, check_name, count(*) AS n

@@ -1,6 +1,6 @@
--- uses: moves, list_home_files
+-- uses: moves, home_files
 SELECT migration_id, file_name, file_path, file_type
-FROM moves JOIN list_home_files ON workspace = source
+FROM moves JOIN home_files ON workspace = source
 EXCEPT ALL
 SELECT migration_id, file_name, file_path, file_type
-FROM moves JOIN list_home_files ON workspace = target
+FROM moves JOIN home_files ON workspace = target

@@ -40,7 +40,7 @@ def run_check(
     report = Report(spark, data_dir, output_dir, replace, (check.name, source, target))
     migrations = read_migrations(spark, data_dir, source, target)
     listings = migrations.prefilter(read_listings(spark, data_dir))
-    capture = rules.capture_for_checks(listings, [check]).staged()
+    capture = rules.capture_for_checks(listings, [check]).staged(with_ids=False)
     if strict:
         require_usable(unusable_listings(capture, migrations, [check]), migrations)
     missing = rules.differences(rules.compare(capture, migrations, [check]), check)

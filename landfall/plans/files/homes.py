@@ -7,27 +7,28 @@ from landfall.functions.text import base_name, parent_path, path_prefixes
 from landfall.operators import tree
 from landfall.operators.difference import lost_and_new
 from landfall.operators.joins import join_skewed
-from landfall.plans.checks.rules import HOME_FILES, capture_for_checks
+from landfall.plans.files.trees import list_files
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import Capture, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import OBJECTS, USERS
 
 
-def _capture_homes(spark: SparkSession, data_dir: str) -> Capture:
-    """The listings of the users' root and of each home, without anything deeper."""
-    return capture_for_checks(read_listings(spark, data_dir), [HOME_FILES]).staged()
+def _capture_homes(listings: DataFrame) -> Capture:
+    """The homes' own listings, without anything deeper."""
+    return Capture.parse(tree.flag_homes(listings).where("in_home"), [OBJECTS])
 
 
 def home_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every home, whether its listing was ``captured``, and the counts of its direct children."""
-    capture = _capture_homes(spark, data_dir)
+    listings = read_listings(spark, data_dir)
+    capture = _capture_homes(listings)
     file_type = f"IF(problem IS NULL, {OBJECTS.value('file_type')}, NULL)"
     children = capture.entries.groupBy("workspace", F.expr("request_path AS home")).agg(
         F.expr(f"count_if({file_type} != 'DIRECTORY') AS files"),
         F.expr(f"count_if({file_type} = 'DIRECTORY') AS directories"),
     )
-    homes = tree.homes(tree.tree_entries(capture.records()))
+    homes = tree.listed_homes(listings)
     return homes.join(children, ["workspace", "home"], "left").selectExpr(
         "workspace",
         "home AS file_path",
@@ -37,10 +38,10 @@ def home_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def list_home_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that lie directly in a home, which are the ones that the home check compares."""
-    files = tree.home_files(tree.tree_entries(_capture_homes(spark, data_dir).records()))
-    return files.select(
+    children = tree.tree_entries(_capture_homes(read_listings(spark, data_dir)).records())
+    return tree.non_directories(children).select(
         "workspace",
         F.expr("request_path AS home"),
         base_name("file_path").alias("file_name"),
@@ -55,12 +56,10 @@ def missing_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``owner_in_target`` tells a forgotten home from one whose user was left behind on purpose.
     """
     migrations = read_migrations(spark, data_dir)
-    capture = read_capture(spark, data_dir, [OBJECTS, USERS], ["size"]).staged()
-    entries = tree.tree_entries(capture.records(), "size")
-    homes = tree.homes(entries)
+    homes = stage(tree.listed_homes(read_listings(spark, data_dir)))
     sums = [F.expr("sum(files) AS files"), F.expr("sum(total_bytes) AS total_bytes")]
     beneath = (
-        tree.non_directories(entries)
+        list_files(spark, data_dir)
         .groupBy("workspace", "file_path")
         .agg(F.expr("1L AS files"), F.expr("max(coalesce(size, 0)) AS total_bytes"))
         .groupBy("workspace", parent_path("file_path").alias("folder"))
@@ -72,8 +71,9 @@ def missing_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = migrations.expected_in_target(homes.join(beneath, ["workspace", "home"], "left"))
     lost = expected.join(homes, ["workspace", "home"], "left_anti")
     owned = lost.withColumn("owner", base_name("home"))
-    users = capture.only(USERS).records().selectExpr("workspace", "name AS owner", "true AS known")
-    return join_skewed(owned, users.distinct(), ["workspace", "owner"], "left").selectExpr(
+    users = read_capture(spark, data_dir, [USERS]).records()
+    logins = users.selectExpr("workspace", "name AS owner", "true AS known").distinct()
+    return join_skewed(owned, logins, ["workspace", "owner"], "left").selectExpr(
         "migration_id",
         "home AS home_path",
         "coalesce(files, 0) AS files",

@@ -84,7 +84,7 @@ def directory_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     per listing before they are rolled up; only a path that several listings name has to be carried
     along by itself, so that it counts once.
     """
-    capture = read_capture(spark, data_dir, [OBJECTS], ["size"]).staged()
+    capture = read_capture(spark, data_dir, [OBJECTS], ["size"]).staged(with_ids=False)
     subtrees = stage(_subtrees(capture))
     path = ["workspace", "file_path"]
     files = stage(

@@ -1,10 +1,10 @@
--- uses: migration_lineage, check_order, records, list_home_files
+-- uses: migration_lineage, check_order, records, home_files
 WITH held AS (
     SELECT *, count(*) AS copies
     FROM (SELECT workspace, resource AS check_name, vals FROM records
           UNION ALL SELECT workspace, 'init_scripts', vals FROM records
                     WHERE request_path = '/FileStore/scripts'
-          UNION ALL SELECT workspace, 'home_files', [file_path, file_type] FROM list_home_files)
+          UNION ALL SELECT workspace, 'home_files', [file_path, file_type] FROM home_files)
     GROUP BY ALL
 ), compared AS (
     SELECT c.*, coalesce(s.copies, 0) AS m, coalesce(t.copies, 0) AS n

@@ -7,20 +7,17 @@ from landfall.functions.text import base_name
 from landfall.operators import tree
 from landfall.operators.difference import absent_from_target, missing_members
 from landfall.operators.joins import join_skewed
+from landfall.plans.files.trees import list_files
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
+from landfall.sources.listings import read_capture, read_listings
 from landfall.sources.migrations import read_migrations
-from landfall.sources.resources import CLUSTERS, INSTANCE_POOLS, JOBS, OBJECTS, USERS
+from landfall.sources.resources import CLUSTERS, INSTANCE_POOLS, JOBS, USERS
 
 
 def orphaned_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, clusters and homes with NO_OWNER, or an INACTIVE_USER or UNKNOWN_USER as owner."""
-    kinds = [JOBS, CLUSTERS, USERS, OBJECTS]
-    listings = read_listings(spark, data_dir).where(
-        f"resource != 'objects' OR request_path = '{tree.USERS_ROOT}'"
-    )
-    capture = Capture.parse(clean_responses(listings, kinds), kinds, ["owner"]).staged()
-    homes = tree.homes(tree.tree_entries(capture.records()))
+    capture = read_capture(spark, data_dir, [JOBS, CLUSTERS, USERS], ["owner"]).staged()
+    homes = tree.listed_homes(read_listings(spark, data_dir))
     owned = (
         capture.only(JOBS, CLUSTERS)
         .keyed_records()
@@ -52,7 +49,7 @@ def orphaned_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters, pools, jobs and notebooks that are referred to but absent from a workspace."""
-    kinds = [JOBS, CLUSTERS, INSTANCE_POOLS, OBJECTS]
+    kinds = [JOBS, CLUSTERS, INSTANCE_POOLS]
     capture = read_capture(spark, data_dir, kinds, ["tasks", "pool_id"]).staged()
     each_reference = """
         stack(4, 'pool', pool_id,
@@ -66,26 +63,16 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("workspace", "resource", "record_id", each_reference)
         .where("ref_value IS NOT NULL")
     )
-    kind = """
-        CASE resource WHEN 'instance_pools' THEN 'pool' WHEN 'clusters' THEN 'cluster'
-                      WHEN 'jobs' THEN 'job' WHEN 'objects' THEN 'notebook'
-        END"""
-    present = (
-        capture.records()
-        .where(f"resource != 'objects' OR {OBJECTS.value('file_type')} = 'NOTEBOOK'")
-        .selectExpr(
-            "workspace",
-            f"{kind} AS ref_kind",
-            "IF(resource = 'objects', name, record_id) AS ref_value",
-        )
-    )
+    kind = "decode(resource, 'instance_pools', 'pool', 'clusters', 'cluster', 'jobs', 'job')"
+    ids = capture.records().selectExpr("workspace", f"{kind} AS ref_kind", "record_id AS ref_value")
+    notebooks = list_files(spark, data_dir).where("file_type = 'NOTEBOOK'")
+    present = ids.union(notebooks.selectExpr("workspace", "'notebook'", "file_path"))
     return missing_members(references, present, present.columns).distinct()
 
 
 def init_script_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each init script that didn't arrive, with the target's clusters and jobs that need it."""
-    kinds = [CLUSTERS, JOBS, OBJECTS]
-    capture = read_capture(spark, data_dir, kinds, ["init_scripts", "tasks"]).staged()
+    capture = read_capture(spark, data_dir, [CLUSTERS, JOBS], ["init_scripts", "tasks"]).staged()
     cluster = ["workspace", "cluster_id"]
     uses = stage(
         capture.only(CLUSTERS)
@@ -105,7 +92,7 @@ def init_script_impact(spark: SparkSession, data_dir: str) -> DataFrame:
             "explode(array_distinct(array_compact(tasks.existing_cluster_id))) AS cluster_id",
         )
     )
-    files = tree.non_directories(tree.tree_entries(capture.records()))
+    files = list_files(spark, data_dir)
     scripts = join_skewed(files, uses.select("file_path").distinct(), ["file_path"], "left_semi")
     script = ["workspace", "file_path"]
     held = stage(scripts.select(script).distinct())

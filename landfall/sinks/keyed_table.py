@@ -104,6 +104,9 @@ class KeyedTable:
 
     def synchronize(self, wanted: DataFrame) -> None:
         """Make the table equal to ``wanted`` by merging only what differs."""
+        if not self.batches():
+            self.merge(0, wanted)
+            return
         wanted, stored = stage(wanted), self.read()
         self.merge_next(
             join_skewed(wanted, stored, stored.columns, "left_anti"),

@@ -9,7 +9,7 @@ are *records*.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def clean_responses(raw: DataFrame, resources: Sequence[Resource] = ALL_RESOURCE
 
 
 def _listing_key(rows: DataFrame) -> tuple[str, ...]:
-    """Each capture round lists anew, so it is part of the key wherever it is present."""
+    """Each crawl lists anew, so its number is part of the key wherever it is present."""
     return ("round_no", *LISTING) if "round_no" in rows.columns else LISTING
 
 
@@ -156,13 +156,13 @@ class Capture:
             )
         )
 
-    def staged(self) -> Capture:
-        """The same capture, parsed once and kept."""
-        return replace(self, entries=stage(self.entries))
+    def staged(self, *, with_ids: bool = True) -> Capture:
+        """The same capture, parsed once and kept. Ids that aren't kept aren't parsed either."""
+        return Capture(stage(self.entries if with_ids else self.entries.drop("record_id")))
 
     def only(self, *resources: Resource) -> Capture:
         """The part of the capture that is about these resources."""
-        return replace(self, entries=self.entries.where(is_one_of(resources)))
+        return Capture(self.entries.where(is_one_of(resources)))
 
     def records(self) -> DataFrame:
         """The valid elements. One that was listed twice is two records."""

@@ -1 +1,5 @@
 """Tests of the library. Every workspace, person and response in them is made up."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -1,4 +1,9 @@
-"""Every job with an exact result is held to its SQL definition."""
+"""Every job with an exact result is held to its SQL definition.
+
+Each runs twice: compiled on the sample tables, and with the plans for large data on a messy fleet.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,15 +13,24 @@ from tests.support import AS_IF_LARGE, COMPILED, assert_as_defined, settings
 
 DEFINITIONS = {name: name for name in JOBS if name in defined_names()}
 DEFINITIONS["migration_report"] = "check_verdicts"
+SETTINGS = {"sample_dir": COMPILED, "messy_dir": AS_IF_LARGE}
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_sample_tables(spark, sample_dir, name):
-    with settings(spark, COMPILED):
-        assert_as_defined(JOBS[name](spark, sample_dir), DEFINITIONS[name], sample_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """Starts the selected comparisons side by side, since each alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def compare(name):
+        assert_as_defined(JOBS[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_messy_tables_with_the_plans_for_large_data(spark, messy_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_as_defined(JOBS[name](spark, messy_dir), DEFINITIONS[name], messy_dir)
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()

@@ -10,7 +10,7 @@ from landfall.models.job_match import job_match_model
 from landfall.models.triage import difference_triage
 from landfall.sources.tables import SCHEMAS, read_table
 from tests.fleet import NEW, OLD, cluster, job, utc
-from tests.support import assert_rows, bag
+from tests.support import assert_as_defined, assert_rows, bag
 
 
 def _area_under_roc(rows, label):
@@ -35,6 +35,7 @@ def _assert_same_figures(one, other, key, column):
 
 def test_job_copies_are_recognised_without_later_verdicts(spark, larger_sample_dir, tmp_path):
     scored = job_match_model(spark, larger_sample_dir)
+    assert_as_defined(scored.drop("score", "predicted"), "scored_job_pairs", larger_sample_dir)
     assert _area_under_roc(scored.toPandas(), "same_job") >= 0.88
     assert scored.where("score NOT BETWEEN 0 AND 1 OR predicted != (score >= 0.5)").isEmpty()
 
@@ -53,6 +54,7 @@ def _only_before(day):
 def test_dormancy_is_predicted_without_using_later_commits(spark, larger_sample_dir, tmp_path):
     model, cut = table_activity.table_dormancy_model, table_activity.DORMANCY_AS_OF
     scored = model(spark, larger_sample_dir)
+    assert_as_defined(scored.drop("score"), "observed_dormancy", larger_sample_dir)
     assert _area_under_roc(scored.toPandas(), "dormant") >= 0.75
     altered = _altered(spark, larger_sample_dir, tmp_path, "table_history", _only_before(cut))
     _assert_same_figures(scored, model(spark, altered), "location", "score")
@@ -61,6 +63,7 @@ def test_dormancy_is_predicted_without_using_later_commits(spark, larger_sample_
 def test_volume_is_forecast_without_using_later_commits(spark, larger_sample_dir, tmp_path):
     model, cut = table_activity.commit_volume_forecast, table_activity.FORECAST_AS_OF
     forecast = model(spark, larger_sample_dir)
+    assert_as_defined(forecast.drop("forecast"), "observed_commit_volume", larger_sample_dir)
     error, naive_error, lowest = forecast.selectExpr(
         "sum(abs(forecast - actual_commits))",
         "sum(abs(previous_commits - actual_commits))",
@@ -72,7 +75,9 @@ def test_volume_is_forecast_without_using_later_commits(spark, larger_sample_dir
 
 
 def test_segments_are_tight_and_numbered_by_idleness(spark, larger_sample_dir):
-    tables = table_activity.table_activity_segments(spark, larger_sample_dir).toPandas()
+    segments = table_activity.table_activity_segments(spark, larger_sample_dir)
+    assert_as_defined(segments.drop("segment"), "observed_table_activity", larger_sample_dir)
+    tables = segments.toPandas()
     points = np.log1p(tables[["commits", "active_days", "idle_days"]].astype(float))
     points = (points - points.mean()) / points.std(ddof=0)
     residuals = points - points.groupby(tables["segment"]).transform("mean")

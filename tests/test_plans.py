@@ -21,6 +21,18 @@ def test_bodies_are_parsed_once_and_retries_are_dropped_before_the_shuffle(spark
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["check_verdicts", "field_level_drift", "job_task_difference", "double_scheduled_jobs"],
+)
+def test_source_and_target_share_one_parse(spark, sample_dir, name):
+    result = JOBS[name](spark, sample_dir)
+    result.collect()
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    finds_homes_first = name == "check_verdicts"
+    assert executed.count("parseJson") == 1 + finds_homes_first
+
+
 def test_a_single_pair_and_directory_are_filtered_in_the_scan(spark, sample_dir):
     pair = read_migrations(spark, sample_dir, OLD, NEW)
     listings = pair.prefilter(read_listings(spark, sample_dir))
