@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import join_dimension, join_skewed
 from landfall.sinks.scratch import stage
 
 
@@ -54,27 +54,63 @@ def _in_buckets(names: DataFrame, scope: Sequence[str], limit: int) -> DataFrame
     )
 
 
+def _shared_length(text: str) -> str:
+    """SQL aggregate for how many leading characters all texts share: as many as the outer two."""
+    least, greatest = f"min({text})", f"max({text})"
+    agree = f"n -> left({least}, n) = left({greatest}, n)"
+    return f"array_max(filter(sequence(0, length({least})), {agree}))"
+
+
+def _with_bucket_shape(members: DataFrame, bucket: Sequence[str], limit: int) -> DataFrame:
+    """Add the lengths of the ``prefix`` and ``suffix`` that the members of a bucket all share.
+
+    Edits between them need touch neither. The bucket is ``crowded`` if comparing its members would
+    cost more than deleting characters from what is left in between.
+    """
+    variants = f"pow(shortest - prefix - suffix, {limit}) / {math.factorial(limit)}"
+    shapes = (
+        members.groupBy(*bucket, "pairs_per_name")
+        .agg(
+            F.expr("min(length(text)) AS shortest"),
+            F.expr(f"{_shared_length('text')} AS prefix"),
+            F.expr(f"{_shared_length('reverse(text)')} AS suffix"),
+        )
+        .withColumn("suffix", F.expr("least(suffix, shortest - prefix)"))
+        .selectExpr(*bucket, "prefix", "suffix", f"pairs_per_name > {variants} AS crowded")
+    )
+    return join_skewed(members, shapes, bucket)
+
+
 def _deletion_variants(names: DataFrame, limit: int) -> DataFrame:
-    """Each name with up to ``limit`` characters deleted: what ``remains``, and the ``gaps``."""
+    """Each name with up to ``limit`` characters deleted: what ``remains``, and the ``gaps``.
+
+    Gaps are made from left to right, between the prefix and the suffix. Gap 0 deletes nothing.
+    """
     variants = names.selectExpr("*", "text AS remains", "array(0) AS gaps")
     for _ in range(limit):
-        variants = variants.selectExpr(
-            "*", "explode(sequence(gaps[0], greatest(gaps[0], length(remains)))) AS gap"
-        ).where("gap <= length(remains)")
-        variants = variants.selectExpr(
-            *names.columns,
-            "IF(gap = 0, remains, overlay(remains, '', gap, 1)) AS remains",
-            "array_prepend(gaps, gap) AS gaps",
+        variants = (
+            variants.selectExpr("*", "explode(sequence(gaps[0], length(remains) + 1)) AS gap")
+            .where("gap = 0 OR gap BETWEEN prefix + 1 AND length(remains) - suffix")
+            .selectExpr(
+                *names.columns,
+                "IF(gap = 0, remains, overlay(remains, '', gap, 1)) AS remains",
+                "array_prepend(gaps, gap) AS gaps",
+            )
         )
     return variants
 
 
-def _pairs_by_deletion(names: DataFrame, scope: Sequence[str], limit: int) -> DataFrame:
+def _pairs_by_deletion(members: DataFrame, scope: Sequence[str], limit: int) -> DataFrame:
     """Candidate pairs, of which each query has a number that doesn't grow with the options.
 
     Options with the same remains and gaps differ only in deleted characters. Through that variant
     they are equally far from any query, so only the least of them can win.
     """
+    names = members.groupBy(*scope, "text", "is_query").agg(
+        F.expr("min(prefix) AS prefix"), F.expr("min(suffix) AS suffix")
+    )
+    # Few bytes of names make many variants. Left to its size estimates, Spark would build them in
+    # one task and might broadcast them.
     parallelism = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = _deletion_variants(names.repartition(parallelism, "text"), limit)
     options = (
@@ -83,45 +119,45 @@ def _pairs_by_deletion(names: DataFrame, scope: Sequence[str], limit: int) -> Da
         .agg(F.expr("min(text) AS nearest"))
         .drop("gaps")
     )
-    # Spark's size estimate ignores the variants per name, and might have it broadcast them.
     pairs = join_skewed(variants.where("is_query"), options.hint("merge"), [*scope, "remains"])
-    return pairs.select(*scope, "text", "nearest")
+    return pairs.select(*scope, "text", "nearest").distinct()
+
+
+def _candidates(names: DataFrame, scope: Sequence[str], limit: int, small_bucket: int) -> DataFrame:
+    """Pairs of a query's ``text`` and an option that may be its ``nearest``."""
+    bucket, pair = [*scope, "bucket"], [*scope, "text", "nearest"]
+
+    def queries_and_options(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        options = rows.where("NOT is_query").selectExpr(*bucket, "text AS nearest")
+        return rows.where("is_query"), options
+
+    filed = _in_buckets(stage(names), scope, limit)
+    pairs_per_name = "count_if(is_query) / count(*) * count_if(NOT is_query) AS pairs_per_name"
+    shared = filed.groupBy(*bucket).agg(F.expr(pairs_per_name)).where("pairs_per_name > 0")
+    members = stage(join_skewed(filed, shared, bucket))
+    in_small = members.where(f"pairs_per_name <= {small_bucket}")
+    in_large = members.where(f"pairs_per_name > {small_bucket}")
+    pairs = join_skewed(*queries_and_options(in_small), bucket).select(pair)
+    if in_large.isEmpty():
+        return pairs
+    shaped = stage(_with_bucket_shape(in_large, bucket, limit))
+    salted = join_dimension(*queries_and_options(shaped.where("NOT crowded")), bucket, small=False)
+    by_deletion = _pairs_by_deletion(shaped.where("crowded"), scope, limit)
+    return pairs.union(salted.select(pair)).union(by_deletion)
 
 
 def nearest_within(
-    names: DataFrame, scope: Sequence[str], limit: int, *, pairs_per_name: int | None = None
+    names: DataFrame, scope: Sequence[str], limit: int, *, small_bucket: int = 100
 ) -> DataFrame:
     """For each query, the ``nearest`` option in its scope at a ``distance`` of at most ``limit``.
 
     ``names`` has the scope columns, ``text`` and ``is_query``; the other rows are the options. Ties
-    go to the least option. A bucket is compared directly while that takes at most
-    ``pairs_per_name`` comparisons per member, by default as many as a name has deletion variants.
+    go to the least option. Names that share a piece are compared directly if that takes at most
+    ``small_bucket`` comparisons per name. Larger buckets get whichever filter is cheaper for them.
     """
-    bucket = [*scope, "bucket"]
-    members = _in_buckets(stage(names), scope, limit)
-    variants = f"pow(min(length(text)), {limit}) / {math.factorial(limit)} + 100"
-    budget = variants if pairs_per_name is None else pairs_per_name
-    buckets = stage(
-        members.groupBy(*bucket)
-        .agg(
-            F.expr("double(count_if(is_query)) AS queries"),
-            F.expr("double(count_if(NOT is_query)) AS options"),
-            F.expr(f"count(*) * ({budget}) AS budget"),
-        )
-        .where("queries > 0 AND options > 0")
-        .selectExpr(*bucket, "queries * options > budget AS crowded")
-    )
-    options = join_skewed(
-        members.where("NOT is_query"), buckets.where("NOT crowded"), bucket, "left_semi"
-    ).selectExpr(*bucket, "text AS nearest")
-    queries = members.where("is_query")
-    pairs = join_skewed(queries, options, bucket).select(*scope, "text", "nearest")
-    crowded = buckets.where("crowded")
-    if not crowded.isEmpty():
-        in_crowds = join_skewed(members, crowded, bucket, "left_semi").drop("bucket").distinct()
-        pairs = pairs.unionByName(_pairs_by_deletion(stage(in_crowds), scope, limit))
     return (
-        pairs.selectExpr("*", f"levenshtein(text, nearest, {limit}) AS distance")
+        _candidates(names, scope, limit, small_bucket)
+        .selectExpr("*", f"levenshtein(text, nearest, {limit}) AS distance")
         .where("distance >= 0")
         .groupBy(*scope, "text")
         .agg(F.expr("min(struct(distance, nearest)) AS best"))

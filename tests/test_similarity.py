@@ -21,10 +21,8 @@ def _edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize(
-    ("limit", "pairs_per_name"), [(3, None), (3, 0), (3, 1), (1, None), (2, 0), (0, None)]
-)
-def test_nearest_name_is_exact_whichever_filter_finds_it(spark, limit, pairs_per_name):
+@pytest.mark.parametrize("limit, small_bucket", [(3, 100), (3, 0), (3, 1), (2, 0), (1, 0), (0, 0)])
+def test_nearest_name_is_exact_whichever_filter_finds_it(spark, limit, small_bucket):
     dice = random.Random(limit)
 
     def name():
@@ -32,6 +30,10 @@ def test_nearest_name_is_exact_whichever_filter_finds_it(spark, limit, pairs_per
         return dice.choice(["", "load_"]) + "".join(letters)
 
     names = {(dice.randrange(6), name(), dice.random() < 0.6) for _ in range(400)}
+    # Numbered families crowd their buckets, and differ only between a prefix and a suffix.
+    for scope, pattern in enumerate(["export_{}", "{}_export", "aa{}aa", "{}"]):
+        numbers = ["".join(dice.choices("a0123", k=dice.randint(0, 5))) for _ in range(120)]
+        names |= {(scope, pattern.format(number), dice.random() < 0.6) for number in numbers}
     expected = []
     for scope, text, is_query in names:
         options = [option for place, option, asks in names if place == scope and not asks]
@@ -40,7 +42,7 @@ def test_nearest_name_is_exact_whichever_filter_finds_it(spark, limit, pairs_per
             expected.append((scope, text, nearest, distance))
     rows = spark.createDataFrame(sorted(names), "scope int, text string, is_query boolean")
     assert expected
-    assert_rows(nearest_within(rows, ["scope"], limit, pairs_per_name=pairs_per_name), expected)
+    assert_rows(nearest_within(rows, ["scope"], limit, small_bucket=small_bucket), expected)
 
 
 @pytest.mark.parametrize("bucket_limit", [32, 3, 1])
