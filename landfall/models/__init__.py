@@ -1 +1 @@
-"""Models trained with Spark ML on features that Spark derives from the raw tables."""
+"""Models that Spark trains on features derived from the raw tables."""

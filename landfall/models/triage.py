@@ -1,49 +1,47 @@
 """Telling accidental differences from deliberate ones.
 
 Nobody labels differences, but people act on them: one that is gone when the target is captured
-again was an accident, and one that they left alone probably wasn't.
+again was an accident, and one that they left alone probably wasn't. Each difference is classed by
+the evidence of the first crawl. A class starts from a prior belief, and moves towards the rate at
+which its members really were fixed as the fleet provides examples.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.models.classifier import feature_array, with_score
 from landfall.operators.joins import join_skewed
 from landfall.operators.ordered import Total, running
 from landfall.plans.checks.burndown import missing_by_crawl
+from landfall.plans.drift.fields import SETTING_NAMES
+from landfall.plans.drift.names import respelled_names
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import crawl_numbers, read_all_crawls
+from landfall.sources.listings import Capture, crawl_numbers, read_all_crawls
 from landfall.sources.migrations import read_migrations
-from landfall.sources.resources import FLAT_RESOURCES
+from landfall.sources.resources import FLAT_RESOURCES, USERS
 
 _DIFFERENCE = ["migration_id", "resource", "name"]
 _LISTING = ["workspace", "resource"]
 
-# All of these are known at the first crawl.
-_FEATURES = {
-    "name is absent": "kind = 'MISSING'",
-    "only a copy is absent": "kind = 'COPIES'",
-    "records affected": "ln(missing_count)",
-    "differences of this kind in the listing": "ln(alike)",
-    "share of the listing that differs": "alike / (alike + coalesce(target_elements, 0))",
-    "target listing is unsound": "NOT coalesce(first_is_sound, false)",
-    "absent from an unsound listing": "kind = 'MISSING' AND NOT coalesce(first_is_sound, false)",
-    **{f"is in {each.kind}": f"resource = '{each.kind}'" for each in FLAT_RESOURCES},
-    **{
-        f"{each.kind} differ in {field.column}": (
-            f"resource = '{each.kind}' AND kind = 'CHANGED'"
-            f" AND NOT get(settings, {place}) <=> get(target_settings, {place})"
-        )
-        for each in FLAT_RESOURCES
-        for place, field in enumerate(each.settings)
-    },
-}
+# Each kind of evidence with its condition and the prior chance of an accident. The first that
+# applies counts.
+_EVIDENCE = (
+    ("RESPELLED_NAME", "respelled", 0.9),
+    ("SPARE_COPY", "partly_there", 0.2),
+    ("SWEEPING_CHANGE", "array_size(changes) > 0 AND changed_alike >= 3", 0.2),
+    ("LONE_CHANGE", "target_settings IS NOT NULL", 0.7),
+    ("BAD_CAPTURE", "first_is_sound IS NOT TRUE", 0.8),
+    ("INACTIVE_USER", f"IF(resource = 'users', NOT {USERS.value('active')}, false)", 0.3),
+    ("ABSENT", "true", 0.6),
+)
+# A prior weighs as much as this many observed differences.
+_PRIOR_WEIGHT = 50
 
 
 def _differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names reported at the first crawl, with their context and whether they were ``fixed``."""
     migrations = read_migrations(spark, data_dir)
     capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged(with_ids=False)
+    first = Capture(capture.entries.where("round_no = 0"))
     reported = (
         missing_by_crawl(capture, migrations, crawl_numbers(spark, data_dir))
         .where("missing[0] > 0")
@@ -55,48 +53,59 @@ def _differences(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min(settings) AS settings"),
         )
     )
+    respelled = respelled_names(first, migrations).selectExpr(
+        "migration_id", "resource", "source_name AS name", "true AS respelled"
+    )
     namesakes = (
-        capture.records()
-        .where("round_no = 0")
-        .groupBy(*_LISTING, "name")
-        .agg(F.expr("min(settings) AS target_settings"))
+        first.records().groupBy(*_LISTING, "name").agg(F.expr("min(settings) AS target_settings"))
     )
     listings = (
         capture.listings()
         .groupBy(*_LISTING)
         .agg(
-            F.expr("max(elements) FILTER (WHERE round_no = 0) AS target_elements"),
             F.expr("bool_or(round_no = 0 AND flaw IS NULL) AS first_is_sound"),
             F.expr("bool_or(round_no > 0 AND flaw IS NULL) AS seen_again"),
         )
     )
-    kind = """
-        CASE WHEN target_settings IS NULL THEN 'MISSING'
-             WHEN partly_there THEN 'COPIES'
-             ELSE 'CHANGED'
-        END"""
-    with_namesake = join_skewed(reported, namesakes, [*_LISTING, "name"], "left")
-    return join_skewed(with_namesake, listings, _LISTING, "left").selectExpr(
-        "*", f"{kind} AS kind", "IF(seen_again, still_missing < missing_count, NULL) AS fixed"
+    changes = f"""
+        filter(transform(target_settings,
+                         (value, place) -> struct(get({SETTING_NAMES}, place) AS field, value)),
+               (change, place) -> NOT change.value <=> settings[place])"""
+    return (
+        reported.join(respelled, _DIFFERENCE, "left")
+        .transform(join_skewed, namesakes, [*_LISTING, "name"], "left")
+        .transform(join_skewed, listings, _LISTING, "left")
+        .selectExpr(
+            "*",
+            f"{changes} AS changes",
+            "IF(seen_again, still_missing < missing_count, NULL) AS fixed",
+        )
     )
 
 
 def difference_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each migration's differences by how likely they are accidents, to review those first.
+    """Rank each migration's differences by how likely they are accidents, to look at those first.
 
-    ``score`` is learned from the differences whose target was soundly captured again. For those,
-    ``fixed`` is what happened; for the others, which need the ranking most, it is NULL.
+    ``evidence`` and ``changed_fields`` say what the ``score`` rests on. ``fixed`` is what happened
+    if the target was soundly captured again, and NULL for the differences that await attention.
     """
     differences = stage(_differences(spark, data_dir))
-    group = ["migration_id", "resource", "kind"]
-    alike = differences.groupBy(*group).agg(F.expr("count(*) AS alike"))
-    examples = stage(
-        join_skewed(differences, alike, group).selectExpr(
-            *_DIFFERENCE, "kind", "missing_count", "fixed AS label", feature_array(_FEATURES)
+    change = ["migration_id", "resource", "changes"]
+    alike = differences.groupBy(*change).agg(F.expr("count(*) AS changed_alike"))
+    cases = [f"WHEN {test} THEN struct('{name}', {prior}D)" for name, test, prior in _EVIDENCE]
+    classed = stage(
+        join_skewed(differences, alike, change).selectExpr(
+            *_DIFFERENCE,
+            "missing_count",
+            f"inline(array(CASE {' '.join(cases)} END)) AS (evidence, prior)",
+            "nullif(array_join(changes.field, ', '), '') AS changed_fields",
+            "fixed",
         )
     )
-    scored = with_score(examples, examples).selectExpr(
-        "* EXCEPT (features, label)", "label AS fixed", "-score AS urgency"
-    )
-    order = ["urgency", "resource", "name"]
-    return running(scored, ["migration_id"], order, {"rank": Total("sum", "1L")}).drop("urgency")
+    kind = ["resource", "evidence", "changed_fields"]
+    accidents = f"count_if(fixed) + {_PRIOR_WEIGHT} * max(prior)"
+    score = F.expr(f"({accidents}) / (count(fixed) + {_PRIOR_WEIGHT}) AS score")
+    scores = classed.groupBy(*kind).agg(score)
+    scored = join_skewed(classed, scores, kind).selectExpr("* EXCEPT (prior)", "-score AS falling")
+    order = ["falling", "resource", "name"]
+    return running(scored, ["migration_id"], order, {"rank": Total("sum", "1L")}).drop("falling")

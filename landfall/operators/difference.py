@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import workspace_id
 from landfall.operators.joins import join_skewed
+from landfall.sinks.folders import empty_table
 from landfall.sinks.scratch import stage
 from landfall.sources.migrations import Migrations
 
@@ -19,7 +20,7 @@ def select_side(inventory: DataFrame, url: str) -> DataFrame:
 
 def union_inventories(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
     """Stack inventories by column name, keeping duplicates. No input gives an empty table."""
-    empty = spark.createDataFrame([], schema).limit(0)
+    empty = empty_table(spark, schema)
     return reduce(DataFrame.unionByName, (rows.select(empty.columns) for rows in frames), empty)
 
 

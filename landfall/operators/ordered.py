@@ -34,8 +34,8 @@ class Total(NamedTuple):
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each key by the SQL sort terms ``order``, numbered as ``rank``.
 
-    Spark applies the limit before the shuffle as well as after it, so a hot key contributes no
-    more than ``count`` rows from each input partition.
+    Spark applies a limit of up to 1000 before the shuffle as well as after it, so a hot key
+    contributes no more than ``count`` rows from each input partition.
     """
     key_list = ", ".join(keys)
     window = f"PARTITION BY xxhash64({key_list}), {key_list} ORDER BY {', '.join(order)}"

@@ -14,16 +14,18 @@ from landfall.sources.resources import FLAT_RESOURCES, JOBS
 
 _WITH_SETTINGS = tuple(each for each in FLAT_RESOURCES if each.settings)
 
+# SQL for the names of the columns in a record's settings.
+SETTING_NAMES = by_resource(
+    _WITH_SETTINGS, lambda each: f"array({', '.join(repr(s.column) for s in each.settings)})"
+)
+
 
 def changed_fields(capture: Capture, migrations: Migrations) -> DataFrame:
     """One row per pair of namesakes and compared column that differs, with both values as text."""
-    fields = by_resource(
-        _WITH_SETTINGS, lambda each: f"array({', '.join(repr(s.column) for s in each.settings)})"
-    )
     return (
         unique_matches(capture.keyed_records(), migrations, ["resource", "name"], "settings")
         .where("source != target")
-        .selectExpr("*", f"posexplode({fields}) AS (place, field)")
+        .selectExpr("*", f"posexplode({SETTING_NAMES}) AS (place, field)")
         .selectExpr(
             "migration_id",
             "resource",

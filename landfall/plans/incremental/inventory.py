@@ -1,6 +1,7 @@
 """Inventories that follow successive crawls.
 
 A record's absence only counts if the listing is sound, so a bad capture never reads as deletions.
+A crawl is merged once, so it has to have landed whole before the job runs.
 """
 
 from collections.abc import Callable
@@ -32,8 +33,9 @@ Merge = Callable[[DataFrame, DataFrame, DataFrame, int], DataFrame]
 def _merge_new_crawls(
     spark: SparkSession, data_dir: str, resource: Resource, table: KeyedTable, merge: Merge
 ) -> DataFrame:
-    """Merge the crawls that the table hasn't seen, one batch each, and return the table."""
-    pending = sorted(set(crawl_numbers(spark, data_dir)) - set(table.batches()))
+    """Merge the crawls since the table's last, one batch each, and return the table."""
+    last_merged = max(table.batches(), default=-1)
+    pending = [number for number in crawl_numbers(spark, data_dir) if number > last_merged]
     if pending:
         entries = read_all_crawls(spark, data_dir, [resource]).entries
         capture = Capture(entries.where(F.col("round_no").isin(pending))).staged()

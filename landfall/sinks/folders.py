@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 FileFormat = Literal["parquet", "orc", "json", "csv"]
 
@@ -75,6 +76,8 @@ class Folder:
 
     def extent(self) -> tuple[int, int]:
         """The number of files and of bytes beneath this path."""
+        if not self.exists():
+            return 0, 0
         file_system, path = self._open()
         summary = file_system.getContentSummary(path)
         return summary.getFileCount(), summary.getLength()
@@ -108,6 +111,11 @@ class Folder:
         return path
 
 
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table without rows. The limit lets the optimizer see that, and drop joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_back(written: DataFrame, path: str, file_format: FileFormat = "parquet") -> DataFrame:
     """Read the table at ``path`` with the schema and column order of the rows written there."""
     reader = written.sparkSession.read.format(file_format).schema(written.schema)

@@ -2,30 +2,43 @@
 
 Layout under the table's folder::
 
-    snapshots/<batch>.<attempt>/   the whole table after that batch
-    changes/<batch>.<attempt>/     the rows that the batch wrote or deleted
+    snapshot_<batch>.<attempt>/   the whole table after that batch
+    changes_<batch>.<attempt>/    the rows that the batch wrote or deleted
 
 A merge writes only its changes, so its output follows the size of the batch, not of the table.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from landfall.operators.joins import join_skewed
 from landfall.operators.ordered import latest
-from landfall.sinks.folders import Folder
+from landfall.sinks.folders import Folder, empty_table
 from landfall.sinks.scratch import stage
 
 
+class _Write(NamedTuple):
+    batch: int
+    kind: str
+    path: str
+
+
+def _still_needed(writes: list[_Write]) -> list[_Write]:
+    """The last snapshot among some writes, and the changes after it."""
+    snapshots = [place for place, write in enumerate(writes) if write.kind == "snapshot"]
+    return writes[snapshots[-1] :] if snapshots else []
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, changed by numbered batches in rising order.
 
     A batch is one write, so it is applied wholly or not at all, and it is recorded by that same
     write, so repeating it changes nothing. After ``max_change_sets`` batches a fresh snapshot is
-    written, which bounds the work of reading.
+    written, which bounds the work of reading. A table has one writer at a time.
     """
 
     folder: Folder
@@ -33,36 +46,30 @@ class KeyedTable:
     key: Sequence[str]
     max_change_sets: int = 16
 
-    def _writes(self, kind: str, before: int | None = None) -> dict[int, str]:
-        writes = (self.folder / kind).finished_writes().items()
-        return {int(n): path for n, path in writes if before is None or int(n) < before}
-
-    def _live_writes(self, before: int | None = None) -> tuple[str | None, list[str]]:
-        """The paths of the newest snapshot and of the changes made since."""
-        snapshots = self._writes("snapshots", before)
-        if not snapshots:
-            return None, []
-        newest = max(snapshots)
-        changes = self._writes("changes", before)
-        return snapshots[newest], [path for batch, path in changes.items() if batch > newest]
+    def _writes(self) -> list[_Write]:
+        writes = []
+        for label, path in self.folder.finished_writes().items():
+            kind, batch = label.split("_")
+            writes.append(_Write(int(batch), kind, path))
+        return sorted(writes)
 
     def batches(self) -> list[int]:
         """The numbers of the batches merged so far, in order."""
-        return sorted([*self._writes("snapshots"), *self._writes("changes")])
+        return [write.batch for write in self._writes()]
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither readers nor a replay of the last batch need, for retention jobs."""
-        last = max(self.batches(), default=0)
-        oldest_needed = max(self._writes("snapshots", before=last), default=0)
-        kinds = ("snapshots", "changes")
-        return [path for kind in kinds for path in self._writes(kind, oldest_needed).values()]
+        earlier = self._writes()[:-1]
+        needed = _still_needed(earlier)
+        return [write.path for write in earlier if write not in needed]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch. Empty until something is merged."""
         spark = self.folder.spark
-        snapshot, changes = self._live_writes(before)
-        if snapshot is None:
-            return spark.createDataFrame([], self.schema).limit(0)
+        writes = [write for write in self._writes() if before is None or write.batch < before]
+        if not writes:
+            return empty_table(spark, self.schema)
+        snapshot, *changes = (write.path for write in _still_needed(writes))
         rows = spark.read.schema(self.schema).parquet(snapshot)
         if not changes:
             return rows
@@ -78,19 +85,19 @@ class KeyedTable:
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace ``upserts`` and remove the keys in ``deletes``; no key is in both."""
-        merged = self.batches()
-        if batch in merged:
+        writes = self._writes()
+        if any(write.batch == batch for write in writes):
             return
-        if merged and batch < merged[-1]:
-            raise ValueError(f"Batch {batch} comes after batch {merged[-1]} in {self.folder.path}")
+        if writes and batch < writes[-1].batch:
+            raise ValueError(f"Batch {batch} is older than the last one in {self.folder.path}")
         changed = upserts.selectExpr("*", f"{batch}L AS _batch", "false AS _deleted")
         if deletes is not None:
             removed = deletes.selectExpr(*self.key, f"{batch}L AS _batch", "true AS _deleted")
             changed = changed.unionByName(removed, allowMissingColumns=True)
-        if merged and len(self._live_writes()[1]) < self.max_change_sets:
-            (self.folder / "changes").write(str(batch), changed)
+        if 0 < len(_still_needed(writes)) <= self.max_change_sets:
+            self.folder.write(f"changes_{batch}", changed)
         else:
-            (self.folder / "snapshots").write(str(batch), self._apply(self.read(), changed))
+            self.folder.write(f"snapshot_{batch}", self._apply(self.read(), changed))
 
     def merge_next(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Merge as the next batch, unless the table exists and there is nothing to merge."""

@@ -7,6 +7,7 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from landfall.sinks.folders import empty_table
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.scratch import output_folder, stage
 from landfall.sources.tables import stream_table
@@ -78,7 +79,7 @@ class StreamRun:
         """Call ``handle`` with each micro-batch and its number, again if a stop interrupted it."""
         # A stream's own session has adaptive execution off. Appending its rows to an empty table
         # of the caller's session plans the handler's joins there, where hot keys get split.
-        own_session = self._spark.createDataFrame([], stream.schema).limit(0)
+        own_session = empty_table(self._spark, stream.schema)
 
         def staged(batch: DataFrame, number: int) -> None:
             handle(own_session.unionByName(stage(batch)), number)

@@ -1,5 +1,6 @@
 """The models' accuracy on rows that they weren't trained on, and that nothing leaks into them."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -9,8 +10,8 @@ from landfall.models import table_activity
 from landfall.models.job_match import job_match_model
 from landfall.models.triage import difference_triage
 from landfall.sources.tables import SCHEMAS, read_table
-from tests.fleet import NEW, OLD, cluster, job, utc
-from tests.support import assert_as_defined, assert_rows, bag
+from tests.fleet import NEW, OLD, cluster, group, job, user, utc
+from tests.support import COMPILED, assert_as_defined, assert_rows, defined_rows, settings
 
 
 def _area_under_roc(rows, label):
@@ -100,21 +101,54 @@ def test_a_history_too_thin_to_learn_from_still_gets_answers(spark, fleet):
     assert_rows(segments, [("recent", 1, 1, 1, 0), ("a", 1, 1, 92, 1), ("b", 1, 1, 92, 1)])
 
 
+def test_triage_starts_from_the_evidence(spark, fleet):
+    fleet.migration()
+    fleet.listing(OLD, "clusters", [cluster(name) for name in "abc"])
+    fleet.listing(NEW, "clusters", [cluster(name, spark_version="rt-2") for name in "abc"])
+    fleet.listing(OLD, "jobs", [job("Etl"), job("twice"), job("twice"), job("slow"), job("gone")])
+    fleet.listing(NEW, "jobs", [job("etl "), job("twice"), job("slow", timeout_seconds=1)])
+    fleet.listing(OLD, "users", [user("left", active=False)])
+    fleet.listing(NEW, "users", [])
+    fleet.listing(OLD, "groups", [group("uncaptured")])
+    ranked = difference_triage(spark, fleet.write())
+    assert_rows(
+        ranked.select("rank", "name", "evidence", "changed_fields"),
+        [
+            (1, "Etl", "RESPELLED_NAME", None),
+            (2, "uncaptured", "BAD_CAPTURE", None),
+            (3, "slow", "LONE_CHANGE", "timeout_seconds"),
+            (4, "gone", "ABSENT", None),
+            (5, "left", "INACTIVE_USER", None),
+            *((rank, name, "SWEEPING_CHANGE", "dbr_version") for rank, name in enumerate("abc", 6)),
+            (9, "twice", "SPARE_COPY", None),
+        ],
+    )
+
+
 def test_triage_carries_what_people_fixed_over_to_a_migration_not_yet_looked_at(spark, fleet):
-    unseen = "https://unseen.example/"
-    jobs = [job(f"job {n}") for n in range(6)]
-    upgraded = [cluster(f"cluster {n}", spark_version="rt-2") for n in range(6)]
-    fleet.listing(OLD, "jobs", jobs)
-    fleet.listing(OLD, "clusters", [cluster(f"cluster {n}") for n in range(6)])
-    for migration_id, target in enumerate([NEW, unseen]):
+    names = [str(number) for number in range(60)]
+    original = [cluster(name) for name in names]
+    fleet.listing(OLD, "jobs", [job(name) for name in names])
+    fleet.listing(OLD, "clusters", original)
+    for migration_id, target in enumerate([NEW, "https://unseen.example/"]):
         fleet.migration(OLD, target, migration_id)
         fleet.listing(target, "jobs", [])
-        fleet.listing(target, "clusters", upgraded)
-    fleet.listing(NEW, "jobs", jobs, round_no=1)
-    fleet.listing(NEW, "clusters", upgraded, round_no=1)
+        fleet.listing(target, "clusters", [cluster(name, spark_version="rt-2") for name in names])
+    fleet.listing(NEW, "jobs", [], round_no=1)
+    fleet.listing(NEW, "clusters", original, round_no=1)
     ranked = difference_triage(spark, fleet.write()).where("migration_id = 1")
     assert_rows(
-        ranked.selectExpr("rank <= 6", "score > 0.5", "kind", "fixed"),
-        [(True, True, "MISSING", None), (False, False, "CHANGED", None)] * 6,
+        ranked.selectExpr("resource", "rank <= 60", "score > 0.5", "fixed"),
+        [("clusters", True, True, None), ("jobs", False, False, None)] * 60,
     )
-    assert sorted(bag(ranked, "rank")) == [(rank,) for rank in range(1, 13)]
+
+
+def test_triage_ranks_exactly_what_the_checks_report(spark, messy_dir):
+    reported = Counter()
+    for migration_id, check, name, _, count in defined_rows("export_differences", messy_dir):
+        if check not in ("init_scripts", "home_files"):
+            reported[migration_id, check, name] += count
+    with settings(spark, COMPILED):
+        ranked = difference_triage(spark, messy_dir)
+        expected = [(*difference, count) for difference, count in reported.items()]
+        assert_rows(ranked, expected, "migration_id", "resource", "name", "missing_count")

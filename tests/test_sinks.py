@@ -71,7 +71,7 @@ def test_an_unfinished_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint", ["id"])
     table.merge(0, spark.range(1))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(5).write.options(**unmarked).parquet(str(tmp_path / "changes" / "1.stopped"))
+    spark.range(5).write.options(**unmarked).parquet(str(tmp_path / "changes_1.stopped"))
     assert_rows(table.read(), [(0,)])
     table.merge(1, spark.range(2))
     assert_rows(table.read(), [(0,), (1,)])
