@@ -1,96 +1,81 @@
-"""Type-exact access to JSON held in VARIANT columns.
+"""Strict reading of JSON text with declared schemas.
 
-Spark's casts are lenient: they read ``"60"`` and ``1.5`` as integers. An audit has to tell such
-values from real integers, so the expressions here look at the JSON type first. They are SQL text,
-for ``selectExpr`` and ``expr``: a resource's parser has hundreds of nodes, and text crosses to the
-JVM in one call.
+The functions take and return SQL text, for ``selectExpr`` and ``expr``. A resource's parser has
+hundreds of nodes, and text crosses to the JVM in one call.
 """
 
-from __future__ import annotations
+from collections.abc import Mapping
 
-from dataclasses import dataclass
+# The field in which ``from_json`` returns the text of a value that doesn't fit its schema.
+MISFIT = "_misfit_text"
 
+_STRICT = f"""
+    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+        'columnNameOfCorruptRecord', '{MISFIT}')"""
 
-@dataclass(frozen=True)
-class JsonValue:
-    """The value at ``path`` within the VARIANT expression ``variant``."""
 
-    variant: str
-    path: str = "$"
+def struct_type(types: Mapping[str, str]) -> str:
+    """The nested struct type that has these SQL types at these dotted paths."""
+    fields = {}
+    for path, sql_type in types.items():
+        key = path.partition(".")[0]
+        inner = {p.removeprefix(f"{key}."): t for p, t in types.items() if p.startswith(f"{key}.")}
+        fields[key] = struct_type(inner) if inner else sql_type
+    return f"struct<{', '.join(f'`{key}`: {sql_type}' for key, sql_type in fields.items())}>"
 
-    def __getitem__(self, keys: str) -> JsonValue:
-        """The value under one key, or under several joined by dots. Case matters."""
-        return JsonValue(self.variant, f"{self.path}.{keys}")
 
-    def cast(self, sql_type: str) -> str:
-        """The value in a declared type; whatever doesn't fit that type is NULL."""
-        return f"try_variant_get({self.variant}, '{self.path}', '{sql_type}')"
+def _with_value(name: str, value: str, expression: str) -> str:
+    """``expression``, in which ``name`` stands for a costly value that is computed once.
 
-    @property
-    def text(self) -> str:
-        """A string as it is and any other value as JSON text; NULL if absent or JSON null."""
-        return self.cast("string")
-
-    @property
-    def integer(self) -> str:
-        """The value if it is a JSON integer, else NULL."""
-        return guarded(self.is_a("bigint"), self.cast("bigint"))
-
-    @property
-    def is_present(self) -> str:
-        """Whether there is a value other than JSON null."""
-        return f"({self.is_a('object')} OR {self.text} IS NOT NULL)"
-
-    def is_a(self, kind: str) -> str:
-        """Whether the value is an ``object``, a ``bigint`` or a ``boolean``. Never NULL."""
-        if kind == "object":
-            return f"({self.cast('struct<>')} IS NOT NULL)"
-        return f"(schema_of_variant({self.cast('variant')}) <=> '{kind.upper()}')"
-
-    def is_other_than(self, kind: str) -> str:
-        """Whether there is a value and it is not of this kind. Never NULL."""
-        return f"(NOT {self.is_a(kind)} AND {self.text} IS NOT NULL)"
+    SQL has no such construct, but a fold over nothing hands its start value to its last step.
+    """
+    return f"aggregate(array(), {value}, (start, nothing) -> start, {name} -> {expression})"
 
 
-@dataclass(frozen=True)
-class JsonDocument:
-    """A VARIANT expression that holds the result of ``JsonDocument.parse``.
+def parse_object(text: str, types: Mapping[str, str]) -> str:
+    """The declared fields of a JSON object; NULL if the text is anything else or doesn't fit them.
 
     Spark's parser stops after the first complete value and ignores what follows. The text is
     therefore parsed inside a frame whose end is only reached if nothing trails the value.
     """
+    framed = f"""concat('{{"root":', {text}, ',"end":true}}')"""
+    schema = struct_type({"root": struct_type(types), "end": "boolean", MISFIT: "string"})
+    parsed = f"from_json({framed}, '{schema}', {_STRICT})"
+    fits = f"frame.end AND frame.{MISFIT} IS NULL"
+    return _with_value("frame", parsed, guarded(fits, "frame.root"))
 
-    variant: str
-
-    @staticmethod
-    def parse(text: str) -> str:
-        """Parse the string expression ``text``, which may be NULL or no JSON at all."""
-        return f"""try_parse_json(concat('{{"root":', {text}, ',"end":{{}}}}'))"""
 
-    @property
-    def root(self) -> JsonValue:
-        """The parsed value."""
-        return JsonValue(self.variant)["root"]
+def array_under(text: str, key: str, entry_type: str) -> str:
+    """The array under a key of a JSON object, empty if the key is absent or null.
 
-    @property
-    def is_valid(self) -> str:
-        """Whether the text was exactly one JSON value. Never NULL."""
-        return JsonValue(self.variant)["end"].is_a("object")
+    It is NULL if the text is no JSON object, or the value no array of entries of that type.
+    """
+    root = parse_object(text, {key: f"array<{entry_type}>"})
+    entries = f"coalesce({optional_field('root', key)}, array())"
+    return _with_value("root", root, guarded("root IS NOT NULL", entries))
 
-    @property
-    def is_object(self) -> str:
-        """Whether the text was exactly one JSON object. Never NULL."""
-        return f"({self.is_valid} AND {self.root.is_a('object')})"
 
+def objects_under(text: str, key: str, types: Mapping[str, str]) -> str:
+    """Like ``array_under``, for objects with declared fields of which some may not fit.
 
-def guarded(condition: str, value: str, default: str = "NULL") -> str:
-    """``value`` where the condition holds, else ``default``."""
-    return f"IF({condition}, {value}, {default})"
+    An entry that doesn't fit is NULL or has its text in ``MISFIT``. The array is read in a single
+    pass if every entry fits, and else entry by entry, so that a bad one can't harm its neighbours.
+    """
+    entry_type = struct_type({**types, MISFIT: "string"})
+    # Taken as text, a string that holds an object looks like that object. Where the text may have
+    # such strings, entries that aren't objects are put in brackets to keep them from passing.
+    shapes = f"try_variant_get(try_parse_json({text}), '$.{key}', 'array<struct<>>')"
+    suspect = guarded(rf"""{text} RLIKE r'"\s*[{{\\]'""", f"transform({shapes}, s -> s IS NULL)")
+    one_by_one = f"""
+        zip_with({array_under(text, key, "string")}, coalesce({suspect}, array()),
+                 (entry, no_object) -> from_json(IF(no_object, to_json(array(entry)), entry),
+                                                 '{entry_type}', {_STRICT}))"""
+    return f"coalesce({array_under(text, key, entry_type)}, {one_by_one})"
 
 
-def enum_flag(value: str, option: str) -> str:
-    """The text ``true`` or ``false``, by whether ``value`` is ``option``."""
-    return f"CAST({value} = '{option}' AS string)"
+def exact_integer(variant: str) -> str:
+    """A VARIANT as a bigint if it is a JSON integer. A plain cast would take "60" and 1.5 too."""
+    return guarded(f"schema_of_variant({variant}) = 'BIGINT'", f"try_cast({variant} AS bigint)")
 
 
 def json_type(variant: str) -> str:
@@ -104,3 +89,18 @@ def json_type(variant: str) -> str:
             WHEN 'VOID' THEN 'null'
             ELSE 'number'
         END"""
+
+
+def guarded(condition: str, value: str, default: str = "NULL") -> str:
+    """``value`` where the condition holds, else ``default``."""
+    return f"IF({condition}, {value}, {default})"
+
+
+def enum_flag(value: str, option: str) -> str:
+    """The text ``true`` or ``false``, by whether ``value`` is ``option``."""
+    return f"string({value} = '{option}')"
+
+
+def optional_field(record: str, path: str) -> str:
+    """The field at a dotted path of a parsed object; NULL if it or an object above is absent."""
+    return ".".join([record, *(f"`{key}`" for key in path.split("."))])

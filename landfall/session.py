@@ -4,9 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; speed and resource use do.
-TUNING = {
+# Results never depend on these settings; speed and resource use do. The first are fixed at start.
+_AT_START = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression makes building a plan slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,14 +23,20 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A response body can be a megabyte, so the default of 4096 rows a batch may not fit.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression makes building a plan slow.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which nobody has chosen a value, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``TUNING``; ``settings`` add to it or override it."""
+    """Start a session. SQL settings given here or to ``spark-submit`` win over the defaults."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, _SQL_DEFAULTS)
+    return spark

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.json import JsonDocument, JsonValue, guarded
+from landfall.functions.json import exact_integer, parse_object
 from landfall.sources.tables import read_table
 
 TimeSource = Literal["commit", "file"]
@@ -20,7 +20,11 @@ CHANGES_DATA = "coalesce(operation NOT IN ('OPTIMIZE', 'VACUUM END', 'SET TBLPRO
 ROWS_WRITTEN = "coalesce(metrics.num_rows, 0) AS rows_written"
 
 _COMMIT_FILE = r"(?s)^(.*)/_delta_log/([0-9]{20})\.json\z"
-_COMMIT_INFO = "struct<timestamp: variant, operation: string, userName: string>"
+_LOG_LINE = {
+    "commitInfo.timestamp": "variant",
+    "commitInfo.operation": "string",
+    "commitInfo.userName": "string",
+}
 # Epoch milliseconds of the years 1 to 9999, the range of a timestamp.
 _VALID_MILLIS = "BETWEEN -62135596800000 AND 253402300799999"
 
@@ -45,13 +49,11 @@ def parse_commit_files(files: DataFrame, time_source: TimeSource = "commit") ->
     """
     if time_source not in ("commit", "file"):
         raise ValueError(f"time_source is 'commit' or 'file', not {time_source!r}")
-    line = JsonDocument("line")
     # Most lines only add or remove data files. They can't spell the key, so they aren't parsed.
     may_have_info = r"contains(text, 'commitInfo') OR contains(text, r'\u')"
     lines = rf"filter(split(content, '\n'), text -> {may_have_info})"
-    parsed = f"transform({lines}, text -> {JsonDocument.parse('text')})"
-    info = guarded(line.is_object, line.root["commitInfo"].cast(_COMMIT_INFO))
-    millis = JsonValue("info.timestamp").integer if time_source == "commit" else "NULL"
+    infos = f"transform({lines}, text -> {parse_object('text', _LOG_LINE)}.commitInfo)"
+    millis = exact_integer("info.timestamp") if time_source == "commit" else "NULL"
     return (
         files.withColumns(
             {
@@ -60,7 +62,7 @@ def parse_commit_files(files: DataFrame, time_source: TimeSource = "commit") ->
             }
         )
         .where("version IS NOT NULL")
-        .selectExpr("*", f"get(array_compact(transform({parsed}, line -> {info})), 0) AS info")
+        .selectExpr("*", f"get(array_compact({infos}), 0) AS info")
         .selectExpr("*", f"CAST({millis} AS bigint) AS millis")
         .selectExpr(
             "location",

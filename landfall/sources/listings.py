@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.json import JsonDocument, guarded
+from landfall.functions.json import array_under, guarded
 from landfall.functions.text import workspace_id
 from landfall.operators.ordered import latest
 from landfall.sinks.report import read_report
 from landfall.sinks.scratch import stage
-from landfall.sources.resources import ALL_DETAILS, ALL_RESOURCES, ELEMENT, OBJECTS, Resource
+from landfall.sources.resources import ALL_DETAILS, ALL_RESOURCES, OBJECTS, Resource
 from landfall.sources.tables import read_table
 
 INGESTED_SETTING = "spark.landfall.ingestedListings"
@@ -27,13 +28,12 @@ INGESTED_TABLE = "entries"
 
 LISTING = ("workspace", "resource", "request_path")
 RECENCY = ("captured_at", "response_id")
+_OF_THE_RESPONSE_ONLY = ("status", "body", "captured_at")
 
 # A directory that doesn't exist answers 404, which is a proper, empty answer.
 _NO_SUCH_DIRECTORY = "(resource = 'objects' AND status <=> 404)"
 IS_FAILED = f"((status IS NULL OR status >= 400) AND NOT {_NO_SUCH_DIRECTORY})"
 
-_BODY = JsonDocument("document")
-
 
 def by_resource(resources: Sequence[Resource], sql_for: Callable[[Resource], str | None]) -> str:
     """SQL that picks an expression by the row's ``resource``; NULL where there is none."""
@@ -48,10 +48,6 @@ def settings_json(resources: Sequence[Resource] = ALL_RESOURCES) -> str:
     return f"{by_resource(resources, lambda each: each.settings_json)} AS settings_json"
 
 
-def _detail(resources: Sequence[Resource], name: str) -> str:
-    return by_resource(resources, lambda each: each.details.get(name))
-
-
 def is_one_of(resources: Sequence[Resource]) -> str:
     """SQL for whether a row's ``resource`` is one of these."""
     return f"resource IN ({', '.join(repr(each.kind) for each in resources)})"
@@ -75,33 +71,30 @@ def current_pages(responses: DataFrame) -> DataFrame:
     return latest(responses, [*_listing_key(responses), "page"], RECENCY)
 
 
-def open_pages(pages: DataFrame, resources: Sequence[Resource] = ALL_RESOURCES) -> DataFrame:
-    """Replace each status and body by the page's ``state`` and its ``elements``, as VARIANTs.
+def open_pages(pages: DataFrame, elements: str) -> DataFrame:
+    """Add each page's ``state`` and its ``elements``.
 
-    ``state`` is FAILED for a bad status, GOOD for a JSON object whose envelope key is absent, null
-    or an array, and MALFORMED otherwise. ``elements`` is NULL unless there is such an array.
+    ``elements`` is SQL that reads them from ``body`` and is NULL unless that is a JSON object whose
+    envelope key is absent, null or an array. Such a page is GOOD, any other MALFORMED, and one with
+    a bad status has FAILED.
     """
-
-    def envelope(sql_type: str) -> str:
-        return by_resource(resources, lambda each: _BODY.root[each.envelope].cast(sql_type))
-
-    document = guarded("status < 400", JsonDocument.parse("body"))
     state = f"""
         CASE WHEN {IS_FAILED} THEN 'FAILED'
              WHEN {_NO_SUCH_DIRECTORY} OR elements IS NOT NULL THEN 'GOOD'
-             WHEN {_BODY.is_object} AND {envelope("string")} IS NULL THEN 'GOOD'
              ELSE 'MALFORMED'
         END"""
-    return (
-        pages.selectExpr("* EXCEPT (body)", f"{document} AS document")
-        .selectExpr("*", f"{guarded(_BODY.is_valid, envelope('array<variant>'))} AS elements")
-        .selectExpr("* EXCEPT (status, document)", f"{state} AS state")
-    )
+    opened = pages.selectExpr("*", f"{guarded('status < 400', elements)} AS elements")
+    return opened.selectExpr("*", f"{state} AS state")
+
+
+def raw_elements(resources: Sequence[Resource], as_type: Literal["string", "variant"]) -> str:
+    """SQL for ``open_pages`` that takes the elements as they are, valid or not."""
+    return by_resource(resources, lambda each: array_under("body", each.envelope, as_type))
 
 
 def scan_listing(responses: DataFrame, resources: Sequence[Resource] = ALL_RESOURCES) -> DataFrame:
     """One row per element of each current page, as the VARIANT ``element`` at ``position``."""
-    pages = open_pages(current_pages(responses), resources)
+    pages = open_pages(current_pages(responses), raw_elements(resources, "variant"))
     # A plain posexplode makes Spark test for empty arrays first, which parses each body again.
     each_element = "posexplode_outer(elements) AS (position, element)"
     return pages.selectExpr(*_listing_key(pages), "page", each_element).dropna(subset="position")
@@ -130,35 +123,28 @@ class Capture:
         """
         if "body" not in responses.columns:
             return cls(responses.drop(*(name for name in ALL_DETAILS if name not in details)))
-        texts = by_resource(resources, lambda each: each.texts)
-        problem = by_resource(resources, lambda each: each.problem)
-        # Elements are judged before they are exploded. Filters can't be pushed into that, so they
-        # never make Spark read the compared fields twice.
-        entries = f"""
-            zip_with(elements, transform(elements, element -> {texts}),
-                     (element, texts) -> struct(element, texts, {problem} AS problem))"""
+        entries = by_resource(resources, lambda each: each.entries("body", details))
+        # For the quarantine, a page with invalid elements is read again without a schema.
+        has_invalid = "exists(elements, each -> each.problem IS NOT NULL)"
+        originals = f"coalesce({guarded(has_invalid, raw_elements(resources, 'variant'))}, array())"
         page_problem = "decode(state, 'FAILED', 'BAD_STATUS', 'MALFORMED', 'MALFORMED')"
         return cls(
-            open_pages(current_pages(responses), resources)
-            .selectExpr(
-                "* EXCEPT (captured_at, elements)",
-                f"posexplode_outer({entries}) AS (position, entry)",
-            )
-            .selectExpr("*", "entry.element")
+            open_pages(current_pages(responses), entries)
+            .selectExpr("*", "elements AS parsed", f"{originals} AS original")
+            .selectExpr("*", "posexplode_outer(arrays_zip(parsed, original)) AS (position, entry)")
             .selectExpr(
-                "* EXCEPT (state, entry, element)",
-                f"coalesce(entry.problem, {page_problem}) AS problem",
-                f"{guarded('entry.problem IS NOT NULL', 'to_json(element)')} AS rejected_text",
-                f"{by_resource(resources, lambda each: ELEMENT[each.id_path].text)} AS record_id",
-                "entry.texts[0] AS name",
-                "slice(entry.texts, 2, array_size(entry.texts)) AS settings",
-                *(f"{_detail(resources, name)} AS {name}" for name in details),
+                *(name for name in responses.columns if name not in _OF_THE_RESPONSE_ONLY),
+                "position",
+                f"coalesce(entry.parsed.problem, {page_problem}) AS problem",
+                "nvl2(entry.parsed.problem, coalesce(to_json(entry.original), 'null'), NULL)"
+                " AS rejected_text",
+                "entry.parsed.* EXCEPT (problem)",
             )
         )
 
-    def staged(self, *, with_ids: bool = True) -> Capture:
-        """The same capture, parsed once and kept. Ids that aren't kept aren't parsed either."""
-        return Capture(stage(self.entries if with_ids else self.entries.drop("record_id")))
+    def staged(self) -> Capture:
+        """The same capture, parsed once and kept."""
+        return Capture(stage(self.entries))
 
     def only(self, *resources: Resource) -> Capture:
         """The part of the capture that is about these resources."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.json import JsonDocument, guarded
+from landfall.functions.json import guarded, parse_object
 
 
 def parse_creations(requests: DataFrame) -> DataFrame:
@@ -10,9 +10,6 @@ def parse_creations(requests: DataFrame) -> DataFrame:
 
     A status below 400 is not enough: sign-in pages arrive with status 200 too.
     """
-    response = JsonDocument("response")
-    succeeded = f"status < 400 AND {response.is_object}"
-    created_id = guarded(succeeded, response.root["instance_pool_id"].text)
-    return requests.selectExpr("*", f"{JsonDocument.parse('body')} AS response").selectExpr(
-        "* EXCEPT (body, response)", f"{created_id} AS created_pool_id"
-    )
+    response = parse_object("body", {"instance_pool_id": "string"})
+    created_id = guarded("status < 400", f"{response}.instance_pool_id")
+    return requests.selectExpr("* EXCEPT (body)", f"{created_id} AS created_pool_id")

@@ -5,22 +5,28 @@ parsed record has a ``name`` and ``settings``, the array of its other compared v
 lets one scan and one shuffle serve every resource.
 """
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.json import JsonValue, enum_flag, guarded
+from landfall.functions.json import (
+    MISFIT,
+    enum_flag,
+    exact_integer,
+    guarded,
+    objects_under,
+    optional_field,
+)
 from landfall.functions.text import base_name
 
-ELEMENT = JsonValue("element")
 ALWAYS, NEVER = "true", "false"
 
 
 @dataclass(frozen=True)
 class Field:
-    """A compared column and the JSON field at ``path`` that it comes from.
+    """A compared column and the field at ``path`` of a parsed ``element`` that it comes from.
 
     With ``flag_for`` the column says whether the field has that value. ``required_if`` and
     ``read_if`` are SQL conditions on the element; a field that isn't read is NULL and never faulty.
@@ -36,41 +42,49 @@ class Field:
     @property
     def text(self) -> str:
         """SQL for the column's value as text."""
-        value = ELEMENT[self.path].text
-        if self.flag_for:
-            value = enum_flag(value, self.flag_for)
-        return value if self.read_if == ALWAYS else guarded(self.read_if, value)
+        value = optional_field("element", self.path)
+        text = enum_flag(value, self.flag_for) if self.flag_for else f"string({value})"
+        return guarded(self.read_if, text)
 
     @property
-    def parent_faults(self) -> list[str]:
-        """SQL conditions under which something around the field is not an object."""
-        keys = self.path.split(".")
-        parents = [ELEMENT[".".join(keys[:depth])] for depth in range(1, len(keys))]
-        return [_all_of(parent.is_other_than("object"), self.read_if) for parent in parents]
+    def is_missing(self) -> str:
+        """SQL for whether the field is required, but absent or JSON null."""
+        is_absent = f"{optional_field('element', self.path)} IS NULL"
+        return f"({is_absent} AND {self.required_if} AND {self.read_if})"
 
 
-def _all_of(*conditions: str) -> str:
-    return f"({' AND '.join(each for each in conditions if each != ALWAYS)})"
+@dataclass(frozen=True)
+class Detail:
+    """An optional field that is never compared. What doesn't fit its type counts as absent."""
 
+    column: str
+    path: str
+    type: str = "string"
 
-def _any_of(conditions: Iterable[str]) -> str:
-    return f"({' OR '.join(dict.fromkeys(conditions)) or NEVER})"
+    @property
+    def parsed_type(self) -> str:
+        """A type that any JSON value fits, so that a detail can't make its element invalid."""
+        return "string" if self.type == "string" else "variant"
+
+    @property
+    def value(self) -> str:
+        """SQL for the field of a parsed ``element``, in its declared type."""
+        value = optional_field("element", self.path)
+        if self.type == "bigint":
+            return exact_integer(value)
+        return f"try_cast({value} AS {self.type})"
 
 
 @dataclass(frozen=True)
 class Resource:
-    """A kind of listed resource.
-
-    ``envelope`` is the key of the array in a response. ``details`` holds SQL for optional fields
-    that are never compared and only parsed for the jobs that ask for them.
-    """
+    """A kind of listed resource. ``envelope`` is the key of the array in a response."""
 
     kind: str
     envelope: str
     id_path: str
     name_column: str
     fields: tuple[Field, ...]
-    details: Mapping[str, str] = field(default_factory=dict, hash=False)
+    details: tuple[Detail, ...] = ()
 
     @property
     def name(self) -> Field:
@@ -82,34 +96,40 @@ class Resource:
         """The other compared fields, in the order of a record's ``settings``."""
         return tuple(each for each in self.fields if each.column != self.name_column)
 
-    @property
-    def texts(self) -> str:
-        """SQL for an element's compared values as an array of text: the name, then the rest."""
-        return f"array({', '.join(each.text for each in (self.name, *self.settings))})"
-
-    @property
-    def problem(self) -> str:
-        """SQL for why an element with these ``texts`` is no record; NULL if it is one.
+    def entries(self, body: str, details: Sequence[str]) -> str:
+        """SQL for the elements of a response, in a struct type that is the same for all resources.
 
-        Every object around a compared field also holds a required one. So the objects themselves
-        need a look only when a value is missing, to tell MALFORMED from MISSING_FIELD.
+        It has the ``problem``, if any, that keeps an element from being a record; its id, name and
+        settings; and the named details, NULL if this resource lacks them.
         """
-        fields = {f"texts[{n}]": each for n, each in enumerate((self.name, *self.settings))}
-        mistyped = _any_of(
-            _all_of(f"{text} IS NOT NULL", f"NOT {ELEMENT[each.path].is_a(each.type)}")
-            for text, each in fields.items()
-            if each.type != "string"
-        )
-        incomplete = _any_of(
-            _all_of(f"{text} IS NULL", each.required_if, each.read_if)
-            for text, each in fields.items()
-            if each.required_if != NEVER
-        )
-        parent_faults = [fault for each in self.fields for fault in each.parent_faults]
-        misshapen = _any_of([f"NOT {ELEMENT.is_a('object')}", *parent_faults])
+        own = {each.column: each for each in self.details if each.column in details}
+        types = {
+            self.id_path: "string",
+            **{each.path: each.type for each in self.fields},
+            **{each.path: each.parsed_type for each in own.values()},
+        }
+        parts = {
+            "problem": self._problem,
+            "record_id": optional_field("element", self.id_path),
+            "name": self.name.text,
+            "settings": f"CAST(array({', '.join(s.text for s in self.settings)}) AS array<string>)",
+            **{name: own[name].value if name in own else "NULL" for name in details},
+        }
+        entry = ", ".join(f"{sql} AS {name}" for name, sql in parts.items())
+        return f"transform({objects_under(body, self.envelope, types)}, element -> struct({entry}))"
+
+    @property
+    def _problem(self) -> str:
+        """SQL for why a parsed ``element`` is no record: MALFORMED or MISSING_FIELD; else NULL."""
+        # Any value fits a text field at the top of an element. Only the others can be mistyped.
+        fallible = [each for each in self.fields if each.type != "string" or "." in each.path]
+        is_no_object = f"NOT startswith(element.{MISFIT}, '{{')"
+        counts = " OR ".join([is_no_object, *dict.fromkeys(each.read_if for each in fallible)])
+        required = [each for each in self.fields if each.required_if != NEVER]
         return f"""
-            CASE WHEN {mistyped} THEN 'MALFORMED'
-                 WHEN {incomplete} THEN IF({misshapen}, 'MALFORMED', 'MISSING_FIELD')
+            CASE WHEN element IS NULL OR (element.{MISFIT} IS NOT NULL AND ({counts}))
+                     THEN 'MALFORMED'
+                 WHEN {" OR ".join(each.is_missing for each in required)} THEN 'MISSING_FIELD'
             END"""
 
     def value(self, column: str, settings: str = "settings") -> str:
@@ -131,8 +151,8 @@ class Resource:
         return [*derived, *(F.expr(f"{self.value(f.column)} AS {f.column}") for f in self.fields)]
 
 
-_IN_KEY_VAULT = f"{ELEMENT['backend_type'].text} = 'AZURE_KEYVAULT'"
-_SCHEDULED = ELEMENT["settings.schedule"].is_present
+_IN_KEY_VAULT = "element.backend_type = 'AZURE_KEYVAULT'"
+_SCHEDULED = "element.settings.schedule IS NOT NULL"
 _TASK = (
     "struct<task_key: string, notebook_task: struct<notebook_path: string>, "
     "existing_cluster_id: string, run_job_task: struct<job_id: string>>"
@@ -150,7 +170,7 @@ SECRET_SCOPES = Resource(
         Field("keyvault_resource_id", "keyvault_metadata.resource_id", read_if=_IN_KEY_VAULT),
         Field("keyvault_dns_name", "keyvault_metadata.dns_name", read_if=_IN_KEY_VAULT),
     ),
-    details={"backend_type": ELEMENT["backend_type"].text},
+    details=(Detail("backend_type", "backend_type"),),
 )
 INSTANCE_POOLS = Resource(
     kind="instance_pools",
@@ -179,12 +199,12 @@ CLUSTERS = Resource(
         Field("autotermination_minutes", "autotermination_minutes", "bigint"),
         Field("instance_type", "node_type_id"),
     ),
-    details={
-        "owner": ELEMENT["creator_user_name"].text,
-        "pool_id": ELEMENT["instance_pool_id"].text,
-        "num_workers": ELEMENT["num_workers"].integer,
-        "init_scripts": ELEMENT["init_scripts"].cast("array<struct<destination: string>>"),
-    },
+    details=(
+        Detail("owner", "creator_user_name"),
+        Detail("pool_id", "instance_pool_id"),
+        Detail("num_workers", "num_workers", "bigint"),
+        Detail("init_scripts", "init_scripts", "array<struct<destination: string>>"),
+    ),
 )
 JOBS = Resource(
     kind="jobs",
@@ -199,11 +219,11 @@ JOBS = Resource(
         Field("timezone", "settings.schedule.timezone_id", required_if=_SCHEDULED),
         Field("timeout_seconds", "settings.timeout_seconds", "bigint", required_if=NEVER),
     ),
-    details={
-        "owner": ELEMENT["creator_user_name"].text,
-        "pause_status": ELEMENT["settings.schedule.pause_status"].text,
-        "tasks": ELEMENT["settings.tasks"].cast(f"array<{_TASK}>"),
-    },
+    details=(
+        Detail("owner", "creator_user_name"),
+        Detail("pause_status", "settings.schedule.pause_status"),
+        Detail("tasks", "settings.tasks", f"array<{_TASK}>"),
+    ),
 )
 GROUPS = Resource(
     kind="groups",
@@ -211,7 +231,7 @@ GROUPS = Resource(
     id_path="id",
     name_column="displayName",
     fields=(Field("displayName", "displayName"),),
-    details={"members": ELEMENT["members"].cast("array<struct<value: string, type: string>>")},
+    details=(Detail("members", "members", "array<struct<value: string, type: string>>"),),
 )
 USERS = Resource(
     kind="users",
@@ -230,7 +250,7 @@ OBJECTS = Resource(
     id_path="object_id",
     name_column="file_path",
     fields=(Field("file_path", "path"), Field("file_type", "object_type")),
-    details={"size": ELEMENT["size"].integer},
+    details=(Detail("size", "size", "bigint"),),
 )
 
 # Resources with one listing per workspace; objects have one per directory.
@@ -238,4 +258,4 @@ FLAT_RESOURCES = (SECRET_SCOPES, INSTANCE_POOLS, CLUSTERS, JOBS, GROUPS, USERS)
 ALL_RESOURCES = (*FLAT_RESOURCES, OBJECTS)
 # Resources that get a new id when they are copied to another workspace.
 NUMBERED_RESOURCES = (INSTANCE_POOLS, CLUSTERS, JOBS, GROUPS, USERS)
-ALL_DETAILS = tuple(dict.fromkeys(name for each in ALL_RESOURCES for name in each.details))
+ALL_DETAILS = tuple(dict.fromkeys(d.column for each in ALL_RESOURCES for d in each.details))

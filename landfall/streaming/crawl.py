@@ -15,9 +15,10 @@ from landfall.sources.listings import (
     clean_responses,
     current_pages,
     open_pages,
+    raw_elements,
 )
 from landfall.sources.migrations import Migrations, read_migrations
-from landfall.sources.resources import JOBS
+from landfall.sources.resources import ALL_RESOURCES, JOBS
 from landfall.sources.tables import SCHEMAS
 from landfall.streaming.runner import StreamOptions, StreamRun
 
@@ -35,7 +36,7 @@ def stream_listing_ingest(
     """
     run = StreamRun(spark, data_dir, **options)
     current = (
-        open_pages(clean_responses(run.source("listings")))
+        open_pages(clean_responses(run.source("listings")), raw_elements(ALL_RESOURCES, "string"))
         .withColumn("elements", F.expr("coalesce(array_size(elements), 0L)"))
         .groupBy(*_PAGE)
         .agg(F.expr(f"max(struct({', '.join(RECENCY)}, state, elements)) AS newest"))

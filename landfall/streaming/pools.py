@@ -12,7 +12,7 @@ from landfall.sinks.scratch import stage
 from landfall.sources.listings import clean_responses, open_pages
 from landfall.sources.migrations import read_migrations
 from landfall.sources.pool_creations import parse_creations
-from landfall.sources.resources import ELEMENT, INSTANCE_POOLS
+from landfall.sources.resources import INSTANCE_POOLS
 from landfall.streaming.runner import StreamOptions, StreamRun
 
 CONFIRMATION_MICROS = 7 * MICROS_PER_DAY
@@ -24,10 +24,12 @@ _REQUEST_SCHEMA = f"{_EVENT_SCHEMA}, request_id bigint, migration_id bigint, con
 
 def _sightings(responses: DataFrame) -> DataFrame:
     """Every pool id in any good response, current or not, and whether or not its entry is valid."""
-    pool_ids = f"transform(elements, element -> {ELEMENT[INSTANCE_POOLS.id_path].text})"
-    pages = open_pages(clean_responses(responses, [INSTANCE_POOLS]), [INSTANCE_POOLS])
+    entries = INSTANCE_POOLS.entries("body", details=())
+    pages = open_pages(clean_responses(responses, [INSTANCE_POOLS]), entries)
     return pages.selectExpr(
-        "workspace", f"explode_outer({pool_ids}) AS pool_id", "unix_micros(captured_at) AS micros"
+        "workspace",
+        "explode_outer(elements.record_id) AS pool_id",
+        "unix_micros(captured_at) AS micros",
     ).dropna()
 
 

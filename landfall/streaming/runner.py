@@ -7,6 +7,7 @@ from typing import TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from landfall.session import apply_defaults
 from landfall.sinks.folders import empty_table
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.scratch import output_folder, stage
@@ -27,13 +28,11 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     Without watermarks, state grows with the data and can't live on the heap. A stream copies the
     session's settings as it starts, so the session is put back right after.
     """
-    unset = [name for name in _ROCKSDB_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _ROCKSDB_STATE[name])
+    applied = apply_defaults(spark, _ROCKSDB_STATE)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

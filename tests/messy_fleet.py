@@ -4,6 +4,7 @@ Everything is made up for the tests, and the responses and log files are corrupt
 """
 
 import copy
+import itertools
 import json
 import random
 from datetime import timedelta
@@ -99,13 +100,13 @@ def _element(dice, resource, path):
     return make.entry(file, dice.choice(["FILE", "NOTEBOOK"]), object_id=dice.id(), size=size)
 
 
-def _damaged(dice, value):
+def _damaged(dice, value, wrong_values=WRONG_VALUES):
     """The value with one part of it, at any depth, dropped or given another JSON type."""
     if not isinstance(value, dict | list) or not value or dice.chance(0.2):
-        return dice.choice([*WRONG_VALUES, json.dumps(value)])
+        return dice.choice([*wrong_values, json.dumps(value)])
     damaged = copy.copy(value)
     place = dice.choice(list(value) if isinstance(value, dict) else range(len(value)))
-    damaged[place] = _damaged(dice, value[place])
+    damaged[place] = _damaged(dice, value[place], wrong_values)
     if dice.chance(0.2):
         del damaged[place]
     return damaged
@@ -184,6 +185,23 @@ def _add_commits(fleet, dice, location):
         )
 
 
+def damaged_fleet(folder, seed, workspaces=400):
+    """Many workspaces with one short page per resource, in which most elements are damaged."""
+    dice, fleet = _Dice(seed), Fleet(folder)
+    wrong_values = [*WRONG_VALUES, "", " {}", 14.0, -3, [{}], {"b": 1, "a": 2}]
+
+    def element(resource):
+        value = _element(dice, resource, "/Users")
+        for _ in range(dice.randint(0, 3)):
+            value = _damaged(dice, value, wrong_values)
+        return value
+
+    for resource, number in itertools.product(ENVELOPES, range(workspaces)):
+        elements = [element(resource) for _ in range(dice.randint(1, 4))]
+        fleet.listing(f"https://w{number}.example/", resource, elements, "/Users")
+    return fleet
+
+
 def messy_fleet(folder, seed):
     """The fleet for a seed, with some rows repeated and all in random order, ready to write."""
     dice, fleet = _Dice(seed), Fleet(folder)

@@ -11,7 +11,8 @@ from landfall.sinks.report import read_report
 from landfall.sources.listings import INGESTED_SETTING
 from landfall.sources.resources import ALL_RESOURCES
 from tests.fleet import NEW, OLD, job, pool, schedule, user, utc
-from tests.support import assert_as_defined, assert_rows, bag, defined_rows, settings
+from tests.messy_fleet import damaged_fleet
+from tests.support import COMPILED, assert_as_defined, assert_rows, bag, defined_rows, settings
 
 
 def test_the_latest_response_counts_even_if_an_earlier_one_was_better(spark, fleet):
@@ -69,6 +70,7 @@ def test_an_invalid_element_is_rejected_without_harming_its_neighbours(spark, fl
         (job("a", schedule={}), "MISSING_FIELD"),
         (job("a", schedule=schedule("0 0 2 * * ?", None)), "MISSING_FIELD"),
         ({"settings": {"Name": "a", "format": "X"}}, "MISSING_FIELD"),
+        ("{}", "MALFORMED"),
         (job([1, True]), None),
     ]
     fleet.listing(OLD, "jobs", [element for element, _ in elements])
@@ -81,6 +83,14 @@ def test_an_invalid_element_is_rejected_without_harming_its_neighbours(spark, fl
     assert_rows(inventories.normalize_jobs(spark, data_dir), names, "job_name")
 
 
+def test_a_record_reads_the_same_whether_or_not_its_page_has_bad_elements(spark, fleet):
+    element = '{"userName": "first", "userName": 14.0, "active": true, "displayName": {"b": 1}}'
+    for page, neighbour in enumerate(["", ", 7", ', "{}"', ", {}"]):
+        fleet.listing(OLD, "users", f'{{"Resources": [{element}{neighbour}]}}', page=page)
+    users = inventories.normalize_users(spark, fleet.write())
+    assert_rows(users, [(OLD, '{"b":1}', "14.0", True)] * 4)
+
+
 def test_vault_fields_are_read_for_vaults_only(spark, fleet):
     vault = {"resource_id": "/vault", "dns_name": "kv.example"}
     scopes = [("vault", "AZURE_KEYVAULT", vault), ("bad", "AZURE_KEYVAULT", "hidden")]
@@ -103,6 +113,16 @@ def test_quarantine_matches_its_definition(spark, messy_dir):
     assert quarantine.where("(position = -1) != (element IS NULL)").isEmpty()
 
 
+def test_thousands_of_damaged_elements_are_judged_as_defined(spark, tmp_path):
+    data_dir = damaged_fleet(tmp_path, seed=1).write()
+    inventory_jobs = [f"normalize_{resource.kind}" for resource in ALL_RESOURCES]
+    with settings(spark, COMPILED):
+        quarantine = quality.rejected_records(spark, data_dir)
+        assert_as_defined(quarantine.drop("element"), "rejection_reasons", data_dir)
+        for name in [*inventory_jobs, "broken_references", "list_files", "element_field_profile"]:
+            assert_as_defined(JOBS[name](spark, data_dir), name, data_dir)
+
+
 def test_listed_elements_keep_fields_that_no_check_reads(spark, fleet):
     elements = [pool("a", tags={"team": "x"}), None, "redacted"]
     fleet.listing(OLD, "instance_pools", elements)

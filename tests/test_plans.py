@@ -12,12 +12,17 @@ from tests.fleet import NEW, OLD
 from tests.support import plan_of
 
 
+def _parses(plan):
+    """How often a plan parses response bodies, which it only does behind a test of the status."""
+    return plan.count("< 400)")
+
+
 @pytest.mark.parametrize(
     "name", ["normalize_jobs", "listed_elements", "empty_listings", "two_way_difference"]
 )
 def test_bodies_are_parsed_once_and_retries_are_dropped_before_the_shuffle(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))
-    assert plan.count("parseJson") == 1
+    assert _parses(plan) == 1
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
@@ -30,7 +35,7 @@ def test_source_and_target_share_one_parse(spark, sample_dir, name):
     result.collect()
     executed = plan_of(result).partition("== Initial Plan ==")[0]
     finds_homes_first = name == "check_verdicts"
-    assert executed.count("parseJson") == 1 + finds_homes_first
+    assert _parses(executed) == 1 + finds_homes_first
 
 
 def test_a_single_pair_and_directory_are_filtered_in_the_scan(spark, sample_dir):
