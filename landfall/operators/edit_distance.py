@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_dimension, join_skewed
+from landfall.operators.joins import join_dimension, join_skewed, spread
 from landfall.sinks.scratch import stage
 
 
@@ -109,16 +109,14 @@ def _pairs_by_deletion(members: DataFrame, scope: Sequence[str], limit: int) ->
     names = members.groupBy(*scope, "text", "is_query").agg(
         F.expr("min(prefix) AS prefix"), F.expr("min(suffix) AS suffix")
     )
-    # Few bytes of names make many variants. Left to its size estimates, Spark would build them in
-    # one task and might broadcast them.
-    parallelism = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = _deletion_variants(names.repartition(parallelism, "text"), limit)
+    variants = _deletion_variants(spread(names, ["text"]), limit)
     options = (
         variants.where("NOT is_query")
         .groupBy(*scope, "remains", "gaps")
         .agg(F.expr("min(text) AS nearest"))
         .drop("gaps")
     )
+    # Spark's size estimate ignores the variants per name, and might have it broadcast them.
     pairs = join_skewed(variants.where("is_query"), options.hint("merge"), [*scope, "remains"])
     return pairs.select(*scope, "text", "nearest").distinct()
 

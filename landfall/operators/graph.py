@@ -2,7 +2,8 @@
 
 Edges have the columns ``tail`` and ``head`` and lead from one to the other. ``scope`` names more
 columns, such as the workspace, that edges never cross. Work is partitioned by node, never by
-scope, and a chain of n nodes takes about log n passes. Cycles are allowed everywhere.
+scope. A chain of n nodes takes about log n passes; only where paths keep branching and rejoining is
+there a pass per level. Cycles are allowed everywhere.
 """
 
 import itertools

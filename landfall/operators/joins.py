@@ -1,4 +1,4 @@
-"""Joins whose key may be hot."""
+"""Joins and shuffles whose key may be hot."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,16 @@ _DEFAULT_BROADCAST_ROWS = "200000"
 _DEFAULT_SALTS = "64"
 
 
+def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spread rows over all partitions before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give a few small rows to a single task
+    however much they turn into. It leaves a stated number of partitions alone.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of narrow rows is small enough to send to every executor. Runs a job."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))

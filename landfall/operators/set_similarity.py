@@ -8,8 +8,8 @@ missed, rarely, but every reported figure is true.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.difference import bag_digests
-from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed
+from landfall.operators.bags import bag_digests
+from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed, spread
 from landfall.sinks.scratch import stage
 
 # A pair shares a band with probability 98.4% at similarity 0.5, and 99.98% at 0.6.
@@ -79,6 +79,19 @@ def _candidates(members: DataFrame, threshold: float, bucket_limit: int) -> Data
     return pairs.distinct()
 
 
+def _measured(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that reach the threshold, as two digests and their ``similarity``."""
+    alike_in_size = pairs.where(f"least(a_size, b_size) / greatest(a_size, b_size) >= {threshold}D")
+    return (
+        join_skewed(members.selectExpr("set_id AS a", "item"), alike_in_size, ["a"])
+        .join(members.selectExpr("set_id AS b", "item"), ["b", "item"], "left_semi")
+        .groupBy("a_digest", "b_digest", "a_size", "b_size")
+        .agg(F.expr("count(*) / (a_size + b_size - count(*)) AS similarity"))
+        .where(f"similarity >= {threshold}D")
+        .select("a_digest", "b_digest", "similarity")
+    )
+
+
 def similar_sets(members: DataFrame, threshold: float, *, bucket_limit: int = 32) -> DataFrame:
     """Pairs of sets ``a`` < ``b`` whose ``similarity`` is at least the threshold of 0.5 or more.
 
@@ -89,27 +102,20 @@ def similar_sets(members: DataFrame, threshold: float, *, bucket_limit: int = 32
     members = stage(members)
     sets = stage(bag_digests(members, ["set_id"], ["item"]))
     few = fits_broadcast(sets)
-    distinct_sets = sets.groupBy("digest", "size").agg(F.expr("min(set_id) AS set_id"))
-    standing = join_dimension(members, distinct_sets, ["set_id"], "left_semi", small=few)
 
-    pairs = _candidates(standing, threshold, bucket_limit)
-    for side in "ab":
+    def with_set(rows: DataFrame, side: str, known_by: str) -> DataFrame:
         described = sets.toDF(side, f"{side}_size", f"{side}_digest")
-        pairs = join_dimension(pairs, described, [side], small=few)
-    pairs = pairs.where(f"least(a_size, b_size) / greatest(a_size, b_size) >= {threshold}D")
-    items_of_a = join_skewed(members.selectExpr("set_id AS a", "item"), pairs, ["a"])
-    similar = (
-        items_of_a.join(members.selectExpr("set_id AS b", "item"), ["b", "item"], "left_semi")
-        .groupBy("a_digest", "b_digest", "a_size", "b_size")
-        .agg(F.expr("count(*) / (a_size + b_size - count(*)) AS similarity"))
-        .where(f"similarity >= {threshold}D")
-        .select("a_digest", "b_digest", "similarity")
-        .union(distinct_sets.selectExpr("digest", "digest", "1D"))
-    )
-    for side in "ab":
-        copies = sets.selectExpr(f"digest AS {side}_digest", f"set_id AS {side}")
-        spread = similar.repartition("a") if side == "b" else similar
-        similar = join_dimension(spread, copies, [f"{side}_digest"], small=few)
-    return similar.where("a_digest != b_digest OR a < b").selectExpr(
-        "least(a, b) AS a", "greatest(a, b) AS b", "similarity"
+        return join_dimension(rows, described, [known_by], small=few)
+
+    distinct_sets = sets.groupBy("digest").agg(F.expr("min(set_id) AS set_id"))
+    standing_in = join_dimension(members, distinct_sets, ["set_id"], "left_semi", small=few)
+    candidates = _candidates(standing_in, threshold, bucket_limit)
+    similar = _measured(with_set(with_set(candidates, "a", "a"), "b", "b"), members, threshold)
+    identical = distinct_sets.selectExpr("digest", "digest", "1D")
+
+    for_each_copy = spread(with_set(similar.union(identical), "a", "a_digest"), ["a"])
+    return (
+        with_set(for_each_copy, "b", "b_digest")
+        .where("a_digest != b_digest OR a < b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
     )

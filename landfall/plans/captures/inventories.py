@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators import difference
+from landfall.operators import bags
 from landfall.sinks.report import Report
 from landfall.sources import resources
 from landfall.sources.listings import (
@@ -76,7 +76,7 @@ def union_inventories(
     report = Report(spark, data_dir, output_dir, replace)
     first = read_capture(spark, data_dir).records().selectExpr("*", "0 AS round_no")
     later = Capture.parse(clean_responses(read_table(spark, data_dir, "relistings"))).records()
-    stacked = difference.union_inventories(spark, [first, later], STACKED_SCHEMA)
+    stacked = bags.union_inventories(spark, [first, later], STACKED_SCHEMA)
     return report.publish("inventory", stacked)
 
 
@@ -87,5 +87,5 @@ def inventory_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     boundaries play no part.
     """
     records = read_capture(spark, data_dir).records()
-    digests = difference.bag_digests(records, ["workspace", "resource"], ["name", "settings"])
+    digests = bags.bag_digests(records, ["workspace", "resource"], ["name", "settings"])
     return digests.withColumnsRenamed({"size": "record_count", "digest": "fingerprint"})

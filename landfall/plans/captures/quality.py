@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.json import json_type
-from landfall.operators import tree
-from landfall.operators.difference import numbered_copies
+from landfall.operators.bags import numbered_copies
 from landfall.operators.joins import join_skewed
 from landfall.sinks.report import Report
+from landfall.sources import tree
 from landfall.sources.listings import LISTING, Capture, clean_responses, read_capture, scan_listing
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import FLAT_RESOURCES

@@ -8,7 +8,7 @@ from landfall.operators.ordered import Total, latest, totals_as_of
 from landfall.plans.catalog.last_used import attach_last_used
 from landfall.sinks.scratch import stage
 from landfall.sources.catalog import IS_DELTA, TABLE_NAME, described_columns, read_tables
-from landfall.sources.commits import CHANGES_DATA, ROWS_WRITTEN, last_commit_times, read_commits
+from landfall.sources.commits import CHANGES_DATA, ROWS_WRITTEN, distinct_commits, last_commit_times
 from landfall.sources.migrations import read_migrations
 from landfall.sources.tables import read_table
 
@@ -55,19 +55,17 @@ def lagging_table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _with_target_namesake(spark, data_dir).where(
         f"{IS_DELTA} AND target_provider = provider AND target_location != location"
     )
-    commits = read_commits(spark, data_dir, ROWS_WRITTEN, f"{CHANGES_DATA} AS changes_data")
-    # With time reversed, the commits after a moment are those up to just before it.
-    changes = stage(
-        commits.where("changes_data").selectExpr("*", "-unix_micros(committed_at) AS at")
-    )
+    changes = read_table(spark, data_dir, "table_history").where(CHANGES_DATA)
     copies = last_commit_times(changes).toDF("target_location", "copy_changed_at")
+    # With time reversed, the commits after a moment are those up to just before it.
+    events = distinct_commits(changes, ROWS_WRITTEN, "-unix_micros(committed_at) AS at")
     probes = stage(
         join_skewed(pairs, copies, ["target_location"], "left").selectExpr(
             "*", f"coalesce(-unix_micros(copy_changed_at) - 1, {_BEFORE_EVERYTHING}) AS at"
         )
     )
     totals = {"commits_behind": Total("sum", "1L"), "rows_behind": Total("sum", "rows_written")}
-    behind = totals_as_of(probes, changes, ["location"], totals).where("commits_behind > 0")
+    behind = totals_as_of(probes, events, ["location"], totals).where("commits_behind > 0")
     return join_skewed(probes, behind, ["location", "at"]).selectExpr(
         "migration_id", "table_id", "target_id AS target_table_id", "copy_changed_at", *totals
     )

@@ -44,9 +44,11 @@ def migration_report(
     migrations = read_migrations(spark, data_dir, source, target)
     entries = _capture(spark, data_dir, migrations).entries.drop("record_id")
     capture = Capture(report.write("parsed", entries))
+    # Records that arrived are only counted, so their values needn't be written.
+    only_if_missing = {c: F.expr(f"IF(missing_count > 0, {c}, NULL)") for c in ("name", "settings")}
     first = report.write_all(
         {
-            "compared": rules.compare(capture, migrations, ALL_CHECKS),
+            "compared": rules.compare(capture, migrations, ALL_CHECKS).withColumns(only_if_missing),
             "quarantine": migrations.involved(capture.rejected()),
             "warnings": side_warnings(capture, migrations, ALL_CHECKS),
         }

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators import tree
-from landfall.operators.difference import count_in_target, repeat_rows, verdict
-from landfall.sources import resources
+from landfall.operators.bags import repeat_rows, verdict
+from landfall.plans.sides import count_in_target
+from landfall.sources import resources, tree
 from landfall.sources.listings import Capture, clean_responses
 from landfall.sources.migrations import Migrations
 from landfall.sources.resources import OBJECTS, Resource

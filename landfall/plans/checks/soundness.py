@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators import tree
 from landfall.operators.joins import join_skewed
 from landfall.plans.checks.rules import HOME_FILES, Check, checked_records
+from landfall.sources import tree
 from landfall.sources.listings import LISTING, Capture
 from landfall.sources.migrations import Migrations
 

@@ -6,8 +6,8 @@ Only names that occur once on each side are paired; with more there is no tellin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.difference import unique_matches
 from landfall.operators.ordered import top_rows
+from landfall.plans.sides import unique_matches
 from landfall.sources.listings import Capture, by_resource, read_capture
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import FLAT_RESOURCES, JOBS

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.difference import unique_matches
 from landfall.operators.joins import join_skewed
+from landfall.plans.sides import unique_matches
 from landfall.sinks.report import Report
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import read_capture

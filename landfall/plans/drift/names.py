@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import folded_name
-from landfall.operators.difference import count_on_both_sides, lost_and_new
 from landfall.operators.edit_distance import nearest_within
 from landfall.operators.joins import join_skewed
+from landfall.plans.sides import count_on_both_sides, lost_and_new
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import Capture, read_capture
 from landfall.sources.migrations import Migrations, read_migrations

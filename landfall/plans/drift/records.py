@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.difference import (
-    bag_difference,
-    count_on_both_sides,
-    missing_members,
-    select_side,
-)
+from landfall.operators.bags import bag_difference, missing_members, select_side
+from landfall.plans.sides import count_on_both_sides
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import read_capture, settings_json
 from landfall.sources.migrations import read_migrations

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.difference import absent_from_target
 from landfall.operators.ordered import Total, running
 from landfall.plans.files.trees import list_files
+from landfall.plans.sides import absent_from_target
 from landfall.sinks.scratch import stage
 from landfall.sources.migrations import read_migrations
 

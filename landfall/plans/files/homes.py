@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import base_name, parent_path, path_prefixes
-from landfall.operators import tree
-from landfall.operators.difference import lost_and_new
 from landfall.operators.joins import join_skewed
 from landfall.plans.files.trees import list_files
+from landfall.plans.sides import lost_and_new
 from landfall.sinks.scratch import stage
+from landfall.sources import tree
 from landfall.sources.listings import Capture, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import OBJECTS, USERS

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators import tree
-from landfall.operators.difference import missing_members
+from landfall.operators.bags import missing_members
 from landfall.operators.graph import depths_from, reachable_pairs
 from landfall.operators.joins import join_skewed
 from landfall.sinks.scratch import stage
+from landfall.sources import tree
 from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import OBJECTS

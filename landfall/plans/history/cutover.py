@@ -9,10 +9,14 @@ from landfall.operators.ordered import Total, totals_as_of
 from landfall.plans.workloads.schedules import lost_jobs
 from landfall.sinks.scratch import stage
 from landfall.sources.catalog import IS_DELTA, read_tables
-from landfall.sources.commits import read_commits
+from landfall.sources.commits import distinct_commits, read_commits
 from landfall.sources.listings import read_capture
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import JOBS
+from landfall.sources.tables import read_table
+
+# Repeats a row under its own job and under NULL, which stands for all writers together.
+_JOB_AND_ALL = "explode(array_distinct(array(job_id, NULL))) AS writer"
 
 
 def _source_tables(spark: SparkSession, data_dir: str, migrations: Migrations) -> DataFrame:
@@ -30,7 +34,7 @@ def table_version_at_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     migrations = read_migrations(spark, data_dir).with_cutover()
     tables = _source_tables(spark, data_dir, migrations).withColumnRenamed("cutover", "at")
-    commits = stage(read_commits(spark, data_dir))
+    commits = read_commits(spark, data_dir)
     at_cutover = totals_as_of(
         tables,
         commits.selectExpr("*", "unix_micros(committed_at) AS at"),
@@ -48,34 +52,42 @@ def table_version_at_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _recent_commits(at_risk: DataFrame, history: DataFrame, days: int) -> DataFrame:
+    """The ``commits`` in the days before cutover, per migration, location and ``writer``.
+
+    Each count is the difference of a running count at the two ends of that period.
+    """
+    place, key = ["migration_id", "location"], ["location", "writer"]
+    period_ends = f"""
+        stack(2, cutover - 1, 1,
+                 cutover - 1 - {days * MICROS_PER_DAY}, -1) AS (at, sign)"""
+    counted = at_risk.selectExpr(*place, "cutover", _JOB_AND_ALL).distinct()
+    probes = stage(counted.selectExpr(*place, "writer", period_ends))
+    relevant = join_skewed(history, probes.select("location").distinct(), ["location"], "left_semi")
+    events = distinct_commits(relevant, "job_id").selectExpr(
+        "location", _JOB_AND_ALL, "unix_micros(committed_at) AS at"
+    )
+    so_far = totals_as_of(probes, events, key, {"so_far": Total("sum", "1L")})
+    answers = join_skewed(probes, so_far, [*key, "at"])
+    return answers.groupBy(*place, "writer").agg(F.expr("sum(sign * so_far) AS commits"))
+
+
 def tables_losing_writers(spark: SparkSession, data_dir: str, *, days: int = 90) -> DataFrame:
     """Tables that will go stale, because a job that wrote them lately is missing in the target.
 
-    Counts cover the ``days`` before cutover. Each is the difference of a running count at the two
-    ends of that period, kept per location for all writers together and for each job.
+    The counts of lost jobs, their commits and all commits cover the ``days`` before cutover.
     """
     migrations = read_migrations(spark, data_dir).with_cutover()
     tables = _source_tables(spark, data_dir, migrations)
-    commits = stage(read_commits(spark, data_dir, "job_id"))
+    history = read_table(spark, data_dir, "table_history")
     lost = lost_jobs(read_capture(spark, data_dir, [JOBS]).staged(), migrations)
 
     place = ["migration_id", "location"]
-    writers = commits.where("job_id IS NOT NULL").select("location", "job_id").distinct()
-    written = join_skewed(lost.select("migration_id", "job_id"), writers, ["job_id"])
-    at_risk = join_skewed(written, tables.select(*place, "cutover").distinct(), place)
-
-    job_and_all = "explode(array_distinct(array(job_id, NULL))) AS writer"
-    period_ends = f"""
-        stack(2, cutover - 1, 1,
-                 cutover - 1 - {days * MICROS_PER_DAY}, -1) AS (at, sign)"""
-    counted = at_risk.selectExpr(*place, "cutover", job_and_all).distinct()
-    probes = stage(counted.selectExpr(*place, "writer", period_ends))
-    events = commits.selectExpr("location", job_and_all, "unix_micros(committed_at) AS at")
-    so_far = totals_as_of(probes, events, ["location", "writer"], {"so_far": Total("sum", "1L")})
+    writers = history.where("job_id IS NOT NULL").select("location", "job_id").distinct()
+    written = join_skewed(writers, lost.select("migration_id", "job_id"), ["job_id"])
+    at_risk = written.join(tables.select(*place, "cutover").distinct(), place)
     recent = (
-        join_skewed(probes, so_far, ["location", "writer", "at"])
-        .groupBy(*place, "writer")
-        .agg(F.expr("sum(sign * so_far) AS commits"))
+        _recent_commits(at_risk, history, days)
         .where("commits > 0")
         .groupBy(*place)
         .agg(

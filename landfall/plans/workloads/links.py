@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import base_name
-from landfall.operators import tree
-from landfall.operators.difference import absent_from_target, missing_members
+from landfall.operators.bags import missing_members
 from landfall.operators.joins import join_skewed
 from landfall.plans.files.trees import list_files
+from landfall.plans.sides import absent_from_target
 from landfall.sinks.scratch import stage
+from landfall.sources import tree
 from landfall.sources.listings import read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import CLUSTERS, INSTANCE_POOLS, JOBS, USERS

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import MICROS_PER_DAY
-from landfall.operators.difference import count_in_target, missing_members
+from landfall.operators.bags import missing_members
 from landfall.operators.joins import join_skewed
 from landfall.operators.schedule import SCHEDULE_KEY, count_firings
+from landfall.plans.sides import count_in_target
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import Capture, read_capture
 from landfall.sources.migrations import Migrations, read_migrations

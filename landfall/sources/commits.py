@@ -29,12 +29,16 @@ _LOG_LINE = {
 _VALID_MILLIS = "BETWEEN -62135596800000 AND 253402300799999"
 
 
-def read_commits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each exported commit once: location, version, committed_at and any more SQL expressions."""
-    history = read_table(spark, data_dir, "table_history")
+def distinct_commits(history: DataFrame, *columns: str) -> DataFrame:
+    """Each commit once: its location, version, committed_at and any more SQL expressions."""
     return history.selectExpr("location", "version", "committed_at", *columns).distinct()
 
 
+def read_commits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ``distinct_commits`` of the whole exported history."""
+    return distinct_commits(read_table(spark, data_dir, "table_history"), *columns)
+
+
 def last_commit_times(history: DataFrame) -> DataFrame:
     """Each location's ``last_commit_at``, which needn't be the time of its greatest version."""
     return history.groupBy("location").agg(F.expr("max(committed_at) AS last_commit_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import MICROS_PER_MINUTE, period_number
-from landfall.operators.difference import missing_members
+from landfall.operators.bags import missing_members
 from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.scratch import stage

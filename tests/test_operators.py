@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 
-from landfall.operators import difference
+from landfall.operators import bags
 from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed
 from landfall.operators.ordered import Total, running, totals_as_of, with_previous
 from tests.support import AS_IF_LARGE, assert_rows, bag, plan_of, settings
@@ -21,25 +21,25 @@ ROWS = st.lists(st.tuples(st.sampled_from(["a", "A", "", None]), st.sampled_from
 def test_differences_agree_with_counters_and_sets(spark, source, target):
     left = spark.createDataFrame(source, "a string, b int").selectExpr("'old' AS workspace", "*")
     right = spark.createDataFrame([row[::-1] for row in target], "b int, a string")
-    assert bag(difference.bag_difference(left, right)) == Counter(source) - Counter(target)
+    assert bag(bags.bag_difference(left, right)) == Counter(source) - Counter(target)
     absent = [row for row in source if row not in target]
-    assert_rows(difference.missing_members(left, right, ["a", "b"]), absent, "a", "b")
+    assert_rows(bags.missing_members(left, right, ["a", "b"]), absent, "a", "b")
 
 
 def test_selecting_a_side_ignores_one_final_slash_only(spark):
     inventory = spark.createDataFrame([("w", 1), ("w/", 2), ("w//", 3)], "workspace string, n int")
-    assert_rows(difference.select_side(inventory, "w"), [(1,), (2,)])
+    assert_rows(bags.select_side(inventory, "w"), [(1,), (2,)])
 
 
 def test_a_union_of_nothing_is_an_empty_table_with_the_schema(spark):
-    nothing = difference.union_inventories(spark, [], "name string, size bigint")
+    nothing = bags.union_inventories(spark, [], "name string, size bigint")
     assert nothing.isEmpty() and nothing.dtypes == [("name", "string"), ("size", "bigint")]
 
 
 def test_copies_are_numbered_across_chunks(spark):
     counts = spark.range(-1, 8)
     expected = [(count, number) for count in range(8) for number in range(count)]
-    assert_rows(difference.numbered_copies(counts, "id", "number", chunk=3), expected)
+    assert_rows(bags.numbered_copies(counts, "id", "number", chunk=3), expected)
 
 
 @pytest.fixture
