@@ -31,14 +31,18 @@ class Total(NamedTuple):
         return f"{'least' if self.function == 'min' else 'greatest'}({first}, {second})"
 
 
+def _partition_by(*columns: str) -> str:
+    """A window's partition clause. The leading hash lets its sort compare numbers, not URLs."""
+    return f"PARTITION BY xxhash64({', '.join(columns)}), {', '.join(columns)}"
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each key by the SQL sort terms ``order``, numbered as ``rank``.
 
     Spark applies a limit of up to 1000 before the shuffle as well as after it, so a hot key
     contributes no more than ``count`` rows from each input partition.
     """
-    key_list = ", ".join(keys)
-    window = f"PARTITION BY xxhash64({key_list}), {key_list} ORDER BY {', '.join(order)}"
+    window = f"{_partition_by(*keys)} ORDER BY {', '.join(order)}"
     return rows.selectExpr("*", f"row_number() OVER ({window}) AS rank").where(f"rank <= {count}")
 
 
@@ -65,14 +69,10 @@ def running(
     sliced = stage(
         rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice")
     )
-    key_list = ", ".join(keys)
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW" if include_current else before
-    earlier_slices = f"(PARTITION BY {key_list} ORDER BY _slice {before})"
-    within_slice = (
-        f"(PARTITION BY xxhash64({key_list}), {key_list}, _slice "
-        f"ORDER BY {', '.join(order)} {so_far})"
-    )
+    earlier_slices = f"({_partition_by(*keys)} ORDER BY _slice {before})"
+    within_slice = f"({_partition_by(*keys, '_slice')} ORDER BY {', '.join(order)} {so_far})"
     corrections = (
         sliced.groupBy(*keys, "_slice")
         .agg(*(F.expr(f"{t.of(t.value)} AS _{name}") for name, t in totals.items()))
@@ -100,29 +100,33 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def consecutive_rows(rows: DataFrame, keys: Sequence[str], serial: str, value: str) -> DataFrame:
-    """Each two neighbouring rows of a key, as the structs ``previous`` and ``current``.
+    """Each row but a key's first, with ``previous_<serial>`` and ``previous_<value>``.
 
     For rows with a unique ``serial`` number this is cheaper than ``with_previous``, because the
     number itself cuts a key into blocks of bounded size. Neighbours are paired within blocks, and
     then the blocks' first and last rows are paired in the same way, within ever larger blocks.
     """
-    row = f"struct({serial}, {value})"
-    spans = rows.selectExpr(*keys, f"{row} AS first", f"{row} AS last")
-    key_list = ", ".join(keys)
+    spans, last_serial, last_value = rows, serial, value
     pairs = []
     for bits in _BLOCK_BITS:
-        block = f"shiftright(first.{serial}, {bits})" if bits < 64 else "0"
-        window = f"(PARTITION BY xxhash64({key_list}), {key_list}, _block ORDER BY first.{serial})"
-        linked = spans.withColumn("_block", F.expr(block)).selectExpr(
-            "*", f"lag(last) OVER {window} AS previous", f"lead(_block) OVER {window} AS _next"
+        block = f"shiftright({serial}, {bits})" if bits < 64 else "0"
+        blocks = spans.withColumn("_block", F.expr(block))
+        window = f"({_partition_by(*keys, '_block')} ORDER BY {serial})"
+        linked = blocks.selectExpr(
+            *keys,
+            serial,
+            value,
+            f"lag({last_serial}) OVER {window} AS previous_{serial}",
+            f"lag({last_value}) OVER {window} AS previous_{value}",
         )
-        inner = linked.where("previous IS NOT NULL")
-        pairs.append(inner.selectExpr(*keys, "previous", "first AS current"))
-        spans = (
-            linked.where("previous IS NULL OR _next IS NULL")
-            .groupBy(*keys, "_block")
-            .agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+        pairs.append(linked.where(f"previous_{serial} IS NOT NULL"))
+        spans = blocks.groupBy(*keys, "_block").agg(
+            F.min(serial).alias(serial),
+            F.min_by(value, serial).alias(value),
+            F.max(last_serial).alias("_last_serial"),
+            F.max_by(last_value, serial).alias("_last_value"),
         )
+        last_serial, last_value = "_last_serial", "_last_value"
     return reduce(DataFrame.unionByName, pairs)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND
+from landfall.operators.joins import join_skewed, spread
 
 # The fields of a schedule in order, each with its lowest and highest value.
 _FIELDS = (
@@ -42,30 +43,36 @@ def _instant(local: str) -> str:
     return f"unix_micros(to_utc_timestamp(timestamp_micros({local}), zone))"
 
 
-def count_firings(schedules: DataFrame, period_micros: int) -> DataFrame:
-    """How many ``runs`` each schedule has in a period, and the ``first_run_at``.
-
-    The result has a row for each distinct ``cron_schedule``, ``timezone`` and ``since``, the
-    period's start in epoch microseconds, unless the syntax is unsupported or the zone unknown.
-    Local times that a clock change skips never fire, and those that it repeats fire once.
-
-    A day is only spelled out by the minute if the period or a clock change cuts into it. On any
-    other day every allowed time of day fires.
-    """
-    parts = ", ".join(["zone", *(name for name, _, _ in _FIELDS)])
-    parsed = (
-        schedules.select(*SCHEDULE_KEY)
+def _parsed(schedules: DataFrame) -> DataFrame:
+    """Each distinct, valid schedule with its ``zone`` and the values that each field allows."""
+    return (
+        schedules.select("cron_schedule", "timezone")
         .distinct()
         .selectExpr("*", r"regexp_extract_all(cron_schedule, r'\S+', 0) AS fields")
         .where(f"array_size(fields) = {len(_FIELDS)}")
         .selectExpr(
-            *SCHEDULE_KEY,
-            f"since + {period_micros} AS until",
+            "* EXCEPT (fields)",
+            # Spark's time functions fail on an unknown zone, even those named try_.
             "try_reflect('java.time.ZoneId', 'of', timezone) AS zone",
             *map(_allowed_values, range(len(_FIELDS))),
         )
-        .dropna(subset=parts.split(", "))
+        .dropna()
     )
+
+
+def count_firings(schedules: DataFrame, period_micros: int) -> DataFrame:
+    """How many ``runs`` each schedule has in a period, and the ``first_run_at``.
+
+    The result has a row for each distinct ``cron_schedule``, ``timezone`` and ``since``, the
+    period's start in epoch microseconds, unless the syntax is unsupported or the zone unknown.
+    Local times that a clock change skips never fire, and those that it repeats fire once.
+
+    A day's firings are only spelled out if the period or a clock change cuts into it. On any
+    other day every allowed time of day fires. ``schedules`` is read twice.
+    """
+    periods = schedules.selectExpr(*SCHEDULE_KEY, f"since + {period_micros} AS until").distinct()
+    valid = join_skewed(periods, _parsed(schedules), ["cron_schedule", "timezone"])
+    parsed = spread(valid, SCHEDULE_KEY)
     day_numbers = f"sequence(since DIV {MICROS_PER_DAY} - 2, until DIV {MICROS_PER_DAY} + 1)"
     day_matches = """
         array_contains(days, day(local_day)) AND array_contains(months, month(local_day))

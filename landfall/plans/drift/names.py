@@ -10,7 +10,6 @@ from landfall.functions.text import folded_name
 from landfall.operators.edit_distance import nearest_within
 from landfall.operators.joins import join_skewed
 from landfall.plans.sides import count_on_both_sides, lost_and_new
-from landfall.sinks.scratch import stage
 from landfall.sources.listings import Capture, read_capture
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import JOBS
@@ -18,8 +17,8 @@ from landfall.sources.resources import JOBS
 
 def respelled_names(capture: Capture, migrations: Migrations) -> DataFrame:
     """Each lost name that folds to the same text as some new names, with the least of those."""
-    names = capture.records().select("workspace", "resource", "name").distinct()
-    folded = stage(names.withColumn("folded", folded_name("name")))
+    names = capture.records().select("workspace", "resource", "name")
+    folded = names.withColumn("folded", folded_name("name"))
     lost, new = lost_and_new(folded, migrations, ["resource", "name"], ["resource", "folded"])
     spelling = ["migration_id", "resource", "folded"]
     matches = new.groupBy(*spelling).agg(

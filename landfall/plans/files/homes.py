@@ -88,26 +88,21 @@ def moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
     A move is only claimed where a home has exactly one lost and one new file of a name and type.
     """
     entries = tree.tree_entries(read_capture(spark, data_dir, [OBJECTS]).records())
-    in_homes = (
-        entries.select("workspace", "file_path", "file_type")
-        .distinct()
-        .withColumns(
-            {
-                "home": F.regexp_extract("file_path", f"^{tree.USERS_ROOT}/[^/]+/", 0),
-                "file_name": base_name("file_path"),
-            }
-        )
-        .where("home != '' AND file_name != ''")
-    )
-    likeness = ["home", "file_name", "file_type"]
-    migrations = read_migrations(spark, data_dir)
-    lost, new = lost_and_new(stage(in_homes), migrations, ["file_path"], likeness)
+    in_homes = entries.select(
+        "workspace",
+        "file_path",
+        "file_type",
+        F.regexp_extract("file_path", f"^{tree.USERS_ROOT}/[^/]+/", 0).alias("home"),
+        base_name("file_path").alias("file_name"),
+    ).where("home != '' AND file_name != ''")
+    likeness = ["home", "file_name"]
+    lost, new = lost_and_new(in_homes, read_migrations(spark, data_dir), ["file_path"], likeness)
     both = lost.withColumnRenamed("file_path", "source_path").unionByName(
         new.withColumnRenamed("file_path", "target_path"), allowMissingColumns=True
     )
     return (
         tree.non_directories(both)
-        .groupBy("migration_id", *likeness)
+        .groupBy("migration_id", *likeness, "file_type")
         .agg(
             F.expr("count(source_path) = 1 AND count(target_path) = 1 AS unambiguous"),
             F.expr("min(source_path) AS source_path"),

@@ -46,11 +46,11 @@ def last_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that follow a hole in the version numbers or are dated before their predecessor."""
     steps = consecutive_rows(read_commits(spark, data_dir), ["location"], "version", "committed_at")
-    backwards = "unix_micros(previous.committed_at) - unix_micros(current.committed_at)"
-    return steps.where(f"current.version - 1 > previous.version OR {backwards} > 0").selectExpr(
+    backwards = "unix_micros(previous_committed_at) - unix_micros(committed_at)"
+    return steps.where(f"version - 1 > previous_version OR {backwards} > 0").selectExpr(
         "location",
-        "current.version",
-        "previous.version AS previous_version",
-        "current.version - previous.version - 1 AS missing_versions",
+        "version",
+        "previous_version",
+        "version - previous_version - 1 AS missing_versions",
         f"greatest({backwards}, 0) DIV 1000 AS backwards_ms",
     )

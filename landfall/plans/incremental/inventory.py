@@ -5,11 +5,12 @@ A crawl is merged once, so it has to have landed whole before the job runs.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import fits_broadcast, join_dimension
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.scratch import output_folder, stage
 from landfall.sources.listings import Capture, crawl_numbers, read_all_crawls
@@ -26,40 +27,68 @@ CLUSTER_HISTORY_SCHEMA = (
     "autotermination_minutes bigint, instance_type string"
 )
 
-# From the stored rows, a crawl's records, its sound workspaces and its number to rows to upsert.
-Merge = Callable[[DataFrame, DataFrame, DataFrame, int], DataFrame]
+
+@dataclass(frozen=True)
+class _Crawl:
+    """A crawl's typed ``records`` of a resource, and the workspaces whose listing is ``sound``."""
+
+    number: int
+    records: DataFrame
+    sound: DataFrame
+    few_workspaces: bool
+
+    def line_up(self, stored: DataFrame, key: list[str]) -> DataFrame:
+        """The rows that the crawl says something about, as the structs ``stored`` and ``seen``.
+
+        The first is NULL for a new record, and the second for one that a sound listing lacks.
+        """
+        both = stored.selectExpr(*key, "struct(*) AS stored").join(
+            self.records.selectExpr(*key, "struct(*) AS seen"), key, "full"
+        )
+        flagged = join_dimension(both, self.sound, ["workspace"], "left", small=self.few_workspaces)
+        return flagged.where("seen IS NOT NULL OR sound")
 
 
 def _merge_new_crawls(
-    spark: SparkSession, data_dir: str, resource: Resource, table: KeyedTable, merge: Merge
+    spark: SparkSession,
+    data_dir: str,
+    resource: Resource,
+    table: KeyedTable,
+    upserts_for: Callable[[DataFrame, _Crawl], DataFrame],
 ) -> DataFrame:
     """Merge the crawls since the table's last, one batch each, and return the table."""
     last_merged = max(table.batches(), default=-1)
     pending = [number for number in crawl_numbers(spark, data_dir) if number > last_merged]
-    if pending:
-        entries = read_all_crawls(spark, data_dir, [resource]).entries
-        capture = Capture(entries.where(F.col("round_no").isin(pending))).staged()
-        records = stage(capture.keyed_records())
-        sound = stage(capture.listings().where("flaw IS NULL"))
-        columns = ["workspace", F.expr(f"record_id AS {resource.id_path}"), *resource.columns()]
-        for number in pending:
-            seen = records.where(f"round_no = {number}").select(columns)
-            complete = sound.where(f"round_no = {number}").select("workspace")
-            table.merge(number, merge(table.read(), seen, complete, number))
+    if not pending:
+        return table.read()
+    entries = read_all_crawls(spark, data_dir, [resource]).entries
+    capture = Capture(entries.where(F.col("round_no").isin(pending))).staged()
+    sound = stage(capture.listings().where("flaw IS NULL"))
+    few_workspaces = fits_broadcast(sound)
+    columns = ["workspace", F.expr(f"record_id AS {resource.id_path}"), *resource.columns()]
+    for number in pending:
+        crawl = _Crawl(
+            number,
+            capture.keyed_records().where(f"round_no = {number}").select(columns),
+            sound.where(f"round_no = {number}").selectExpr("workspace", "true AS sound"),
+            few_workspaces,
+        )
+        table.merge(number, upserts_for(table.read(), crawl))
     return table.read()
 
 
-def _job_changes(stored: DataFrame, seen: DataFrame, sound: DataFrame, number: int) -> DataFrame:
-    key = ["workspace", "job_id"]
-    present = seen.join(stored.select(*key, "first_round"), key, "left").selectExpr(
-        "* EXCEPT (first_round)",
-        f"coalesce(first_round, {number}) AS first_round",
-        f"{number} AS last_round",
-        "false AS deleted",
+def _job_changes(stored: DataFrame, crawl: _Crawl) -> DataFrame:
+    settings = [f"IF(seen IS NULL, stored.{c}, seen.{c}) AS {c}" for c in crawl.records.columns]
+    return (
+        crawl.line_up(stored, ["workspace", "job_id"])
+        .where("seen IS NOT NULL OR NOT stored.deleted")
+        .selectExpr(
+            *settings,
+            f"coalesce(stored.first_round, {crawl.number}) AS first_round",
+            f"IF(seen IS NULL, stored.last_round, {crawl.number}) AS last_round",
+            "seen IS NULL AS deleted",
+        )
     )
-    covered = join_skewed(stored.where("NOT deleted"), sound, ["workspace"], "left_semi")
-    gone = covered.join(seen, key, "left_anti").withColumn("deleted", F.lit(True))
-    return present.unionByName(gone)
 
 
 def job_inventory_upsert(
@@ -74,23 +103,18 @@ def job_inventory_upsert(
     return _merge_new_crawls(spark, data_dir, JOBS, table, _job_changes)
 
 
-def _version_changes(
-    stored: DataFrame, seen: DataFrame, sound: DataFrame, number: int
-) -> DataFrame:
-    key = ["workspace", "cluster_id"]
-    current = stored.where("to_round IS NULL")
-    opened = seen.join(current, seen.columns, "left_anti").selectExpr(
-        "*", f"{number} AS from_round", "int(NULL) AS to_round"
-    )
-    unconfirmed = current.join(seen, seen.columns, "left_anti").join(
-        seen.selectExpr(*key, "true AS changed"), key, "left"
-    )
-    closed = (
-        join_skewed(unconfirmed, sound.selectExpr("*", "true AS sound"), ["workspace"], "left")
-        .where("changed OR sound")
-        .selectExpr("* EXCEPT (changed, sound, to_round)", f"{number} AS to_round")
+def _version_changes(stored: DataFrame, crawl: _Crawl) -> DataFrame:
+    open_values = f"struct({', '.join(f'stored.{name}' for name in crawl.records.columns)})"
+    closed_and_opened = f"""
+        stack(2, nvl2(stored, {open_values}, NULL), stored.from_round, {crawl.number},
+                 seen, {crawl.number}, NULL) AS (version, from_round, to_round)"""
+    return (
+        crawl.line_up(stored.where("to_round IS NULL"), ["workspace", "cluster_id"])
+        .where(f"NOT seen <=> {open_values}")
+        .selectExpr(closed_and_opened)
+        .where("version IS NOT NULL")
+        .select("version.*", "from_round", "to_round")
     )
-    return opened.unionByName(closed)
 
 
 def cluster_config_history(

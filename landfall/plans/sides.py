@@ -64,14 +64,18 @@ def absent_from_target(
 
 
 def lost_and_new(
-    held: DataFrame, migrations: Migrations, identity: Sequence[str], likeness: Sequence[str]
+    rows: DataFrame, migrations: Migrations, identity: Sequence[str], likeness: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Per migration, the source's rows that vanished and the target's that may have replaced them.
+    """Per migration, distinct source rows that vanished and target rows that may replace them.
 
-    A row is lost, or new, if the other side has no row with its ``identity``. Only new rows that
-    share their ``likeness`` with a lost one are looked for. ``held`` has no duplicates and is read
-    four times.
+    A row is lost, or new, if the other side has no row with its ``identity``. A new row may replace
+    a lost one of the same ``likeness``, which has to follow from the identity. Most likenesses have
+    a single identity in the whole fleet and can't be part of that, so they are dropped first.
     """
+    rows = stage(rows)
+    digest = f"xxhash64({', '.join(identity)})"
+    varied = rows.groupBy(*likeness).agg(F.expr(f"min({digest}) < max({digest}) AS varied"))
+    held = stage(join_skewed(rows, varied.where("varied"), likeness, "left_semi").distinct())
     known = ["workspace", *identity]
     lost = stage(absent_from_target(held, migrations, identity, "source_workspace"))
     sought = lost.select("migration_id", "source_workspace", "workspace", *likeness).distinct()
