@@ -119,6 +119,7 @@ JOBS_BY_SUBJECT = {
     ),
     "Commit history": (
         commits.scan_commit_logs,
+        commits.delta_table_history,
         commits.last_commit,
         commits.history_anomalies,
         activity.daily_active_tables,

@@ -12,13 +12,12 @@ _DEFAULT_SALTS = "64"
 
 
 def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spread rows over all partitions before a step that multiplies them.
+    """Spread rows over all cores before a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would give a few small rows to a single task
     however much they turn into. It leaves a stated number of partitions alone.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""The commits of each storage location, whether or not a catalog table points at it."""
+"""The commits of each storage location."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import timestamp_text
+from landfall.operators.joins import join_skewed
 from landfall.operators.ordered import consecutive_rows
 from landfall.sinks.report import Report
+from landfall.sources.catalog import IS_DELTA, TABLE_NAME, read_tables
 from landfall.sources.commits import TimeSource, read_commits, read_logged_commits
 from landfall.sources.tables import read_table
 
@@ -26,6 +28,22 @@ def scan_commit_logs(
     return report.publish("history", read_logged_commits(spark, data_dir, log_dirs, time_source))
 
 
+def delta_table_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog: str | None = None,
+    log_dirs: Sequence[str] = (),
+    time_source: TimeSource = "commit",
+) -> DataFrame:
+    """The logged commits of every Delta table by name, in one scan instead of a query per table."""
+    tables = read_tables(spark, data_dir, catalog).where(IS_DELTA)
+    commits = read_logged_commits(spark, data_dir, log_dirs, time_source)
+    return join_skewed(commits, tables, ["location"]).select(
+        "table_id", "workspace", *TABLE_NAME, "version", "committed_at", "operation", "user_name"
+    )
+
+
 def last_commit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's most recent commit by time, then version, and who made it."""
     newest = "max(struct(committed_at, version, operation, user_name)) AS newest"
