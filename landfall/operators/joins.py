@@ -26,6 +26,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.offset(limit).isEmpty()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if ``fits_broadcast`` allows it."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", *, small: bool
 ) -> DataFrame:

@@ -1,6 +1,6 @@
--- uses: moves, crawl_records, sound_listings
+-- uses: moves, responses, crawl_records, sound_listings
 WITH grid AS (
-    SELECT *, unnest((SELECT list_distinct([0] || coalesce(list(round_no), [])) FROM relistings))
+    SELECT *, unnest((SELECT list_distinct([0] || coalesce(list(round_no), [])) FROM responses))
                   AS round_no
     FROM (SELECT migration_id, source, target,
                  unnest(['secret_scopes', 'instance_pools', 'clusters', 'jobs', 'groups', 'users'])

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import broadcast_if_small, join_skewed
 from landfall.operators.ordered import latest
 from landfall.sinks.folders import Folder, empty_table
 from landfall.sinks.scratch import stage
@@ -63,21 +63,31 @@ class KeyedTable:
         needed = _still_needed(earlier)
         return [write.path for write in earlier if write not in needed]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch. Empty until something is merged."""
+    def read(self, before: int | None = None, *, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch. Empty until something is merged.
+
+        ``matching`` has some of the key columns and picks the rows to read. If a count shows that
+        it picks few, the rest of the table is dropped in the scan and never shuffled.
+        """
         spark = self.folder.spark
         writes = [write for write in self._writes() if before is None or write.batch < before]
         if not writes:
             return empty_table(spark, self.schema)
+        wanted = None if matching is None else broadcast_if_small(matching.distinct())
+
+        def scan(schema: str, *paths: str) -> DataFrame:
+            rows = spark.read.schema(schema).parquet(*paths)
+            if wanted is None:
+                return rows
+            return join_skewed(rows, wanted, wanted.columns, "left_semi")
+
         snapshot, *changes = (write.path for write in _still_needed(writes))
-        rows = spark.read.schema(self.schema).parquet(snapshot)
         if not changes:
-            return rows
-        change_schema = f"{self.schema}, _batch bigint, _deleted boolean"
-        changed = spark.read.schema(change_schema).parquet(*changes)
+            return scan(self.schema, snapshot)
+        changed = scan(f"{self.schema}, _batch bigint, _deleted boolean", *changes)
         if len(changes) > 1:
             changed = latest(changed, self.key, ["_batch"])
-        return self._apply(rows, changed)
+        return self._apply(scan(self.schema, snapshot), changed)
 
     def _apply(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         untouched = join_skewed(rows, changed, self.key, "left_anti")

@@ -229,5 +229,5 @@ def read_all_crawls(spark: SparkSession, data_dir: str, resources: Sequence[Reso
 
 def crawl_numbers(spark: SparkSession, data_dir: str) -> list[int]:
     """The ``round_no`` of every crawl, in order. There is one per crawl, whatever its size."""
-    later = read_table(spark, data_dir, "relistings").select("round_no").distinct()
+    later = clean_responses(read_table(spark, data_dir, "relistings")).select("round_no").distinct()
     return sorted({0, *(row.round_no for row in later.collect())})

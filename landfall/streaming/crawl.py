@@ -92,12 +92,12 @@ class _MissingJobs:
     def __call__(self, responses: DataFrame, batch: int) -> None:
         changes = self._replace_pages(responses, batch)
         self._update_counts(changes, batch)
-        self._update_findings(changes.select(_JOB).distinct(), batch)
+        self._update_findings(changes.select(_JOB), batch)
 
     def _replace_pages(self, responses: DataFrame, batch: int) -> DataFrame:
         """Store the responses that beat the current page; return the ``change`` in each count."""
         recency = f"struct({', '.join(RECENCY)})"
-        stored = self.pages.read(before=batch)
+        stored = self.pages.read(before=batch, matching=responses.select(_PAGE))
         to_beat = stored.selectExpr(*_PAGE, f"{recency} AS to_beat")
         newer = stage(
             join_skewed(current_pages(responses), to_beat, _PAGE, "left")
@@ -114,20 +114,21 @@ class _MissingJobs:
         return stage(signed.agg(F.expr("sum(sign) AS change")).where("change != 0"))
 
     def _update_counts(self, changes: DataFrame, batch: int) -> None:
-        joined = changes.join(self.counts.read(before=batch), self.counts.key, "left")
+        stored = self.counts.read(before=batch, matching=changes.select(self.counts.key))
+        joined = changes.join(stored, self.counts.key, "left")
         counts = joined.selectExpr(*self.counts.key, "coalesce(copies, 0) + change AS copies")
         self.counts.merge(batch, counts.where("copies > 0"), counts.where("copies = 0"))
 
     def _update_findings(self, touched: DataFrame, batch: int) -> None:
         """Compare again only the jobs whose count changed in some workspace."""
-        held = join_skewed(self.counts.read(), touched, _JOB, "left_semi")
+        held = self.counts.read(matching=touched)
         found = stage(
             self.migrations.expected_in_target(held.withColumnRenamed("copies", "wanted"))
             .join(held, self.counts.key, "left")
             .selectExpr(*self.findings.key, "wanted - coalesce(copies, 0) AS missing_count")
             .where("missing_count > 0")
         )
-        earlier = join_skewed(self.findings.read(before=batch), touched, _JOB, "left_semi")
+        earlier = self.findings.read(before=batch, matching=touched)
         self.findings.merge(batch, found, earlier.join(found, self.findings.key, "left_anti"))
 
 

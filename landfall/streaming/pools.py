@@ -36,12 +36,12 @@ def _sightings(responses: DataFrame) -> DataFrame:
 def _confirm(requests: KeyedTable, sightings: KeyedTable, events: DataFrame, batch: int) -> None:
     """Match requests and sightings again for each pool that the batch says anything about."""
     sightings.merge(batch, events.where("request_id IS NULL").select(sightings.key).distinct())
-    touched = events.select(_POOL).distinct()
-    earlier = join_skewed(requests.read(before=batch), touched, _POOL, "left_semi")
+    touched = events.select(_POOL)
+    earlier = requests.read(before=batch, matching=touched)
     sent = events.where("request_id IS NOT NULL").unionByName(earlier.drop("confirmed_at"))
     # With time reversed, the first sighting from a moment on is the least one up to that moment.
     probes = stage(sent.distinct().selectExpr("*", "-micros AS at"))
-    seen = sightings.read().selectExpr("*", "-micros AS at")
+    seen = sightings.read(matching=touched).selectExpr("*", "-micros AS at")
     first_seen = totals_as_of(probes, seen, _POOL, {"first_seen": Total("min", "micros")})
     in_time = f"first_seen - micros <= {CONFIRMATION_MICROS}"
     confirmed = join_skewed(probes, first_seen, [*_POOL, "at"]).selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.times import MICROS_PER_MINUTE, period_number
 from landfall.operators.bags import missing_members
-from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed
+from landfall.operators.joins import fits_broadcast, join_dimension
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.scratch import stage
 from landfall.sources.catalog import read_delta_locations, read_tables
@@ -47,8 +47,7 @@ def _merge_sessions(sessions: KeyedTable, commits: DataFrame, batch: int) -> Non
         F.expr("count(*) AS commits"),
         F.expr("sum(rows_written) AS rows_written"),
     )
-    touched = commits.select("location").distinct()
-    stored = join_skewed(sessions.read(before=batch), touched, ["location"], "left_semi")
+    stored = sessions.read(before=batch, matching=commits.select("location"))
     in_order = "PARTITION BY location ORDER BY session_start, is_new"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     reach = f"max(unix_micros(session_end)) OVER ({earlier})"
