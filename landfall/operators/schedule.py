@@ -68,7 +68,7 @@ def count_firings(schedules: DataFrame, period_micros: int) -> DataFrame:
     Local times that a clock change skips never fire, and those that it repeats fire once.
 
     A day's firings are only spelled out if the period or a clock change cuts into it. On any
-    other day every allowed time of day fires. ``schedules`` is read twice.
+    other day the first firing stands for all. ``schedules`` is read twice.
     """
     periods = schedules.selectExpr(*SCHEDULE_KEY, f"since + {period_micros} AS until").distinct()
     valid = join_skewed(periods, _parsed(schedules), ["cron_schedule", "timezone"])
@@ -87,9 +87,10 @@ def count_firings(schedules: DataFrame, period_micros: int) -> DataFrame:
         f"{_instant(f'midnight + {MICROS_PER_DAY}')} AS day_end",
         f"day_start >= since AND day_end <= until AND day_end - day_start = {MICROS_PER_DAY}"
         " AS whole_day",
+        "NOT whole_day AND day_end > since AND day_start < until AS cut_into",
     )
     for field, unit in (("hours", "hour"), ("minutes", "minute"), ("seconds", "second")):
-        spelled_out = f"IF(whole_day, slice({field}, 1, 1), {field})"
+        spelled_out = f"IF(cut_into, {field}, slice({field}, 1, 1))"
         firing_days = firing_days.selectExpr("*", f"explode({spelled_out}) AS {unit}")
     clock_shows = "unix_micros(from_utc_timestamp(timestamp_micros(instant), zone))"
     per_day = "array_size(hours) * array_size(minutes) * array_size(seconds)"

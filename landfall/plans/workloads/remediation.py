@@ -22,36 +22,26 @@ from landfall.sources.resources import (
 )
 
 _RECORD = ["migration_id", "resource", "source_id"]
-_DETAILS = (
-    "backend_type",
-    "pool_id",
-    "num_workers",
-    "init_scripts",
-    "pause_status",
-    "tasks",
-    "members",
-)
+_DETAILS = sorted({detail.column for each in FLAT_RESOURCES for detail in each.details})
 _FIRST_JOB_STEP = 2
 
 _MEMBERS = "filter(members, each -> each.type IN ('User', 'Group') AND each.value IS NOT NULL)"
-_MEMBER_LINK = "lower(member.type) || 's:' || member.value"
-_POOL_LINK = "'instance_pools:' || pool_id"
-_CLUSTER_LINK = "'clusters:' || task.existing_cluster_id"
-_JOB_LINK = "'jobs:' || task.run_job_task.job_id"
+_TASKS = "array_compact(tasks)"
 
-# What a record refers to, each as <resource>:<source id>.
+# What a record refers to, each as <resource>:<source id>. The request bodies find what to write
+# instead at the same place of the array ``new_ids``.
 _LINKS = {
-    GROUPS: f"transform({_MEMBERS}, member -> {_MEMBER_LINK})",
-    CLUSTERS: f"array({_POOL_LINK})",
-    JOBS: f"flatten(transform(tasks, task -> array({_CLUSTER_LINK}, {_JOB_LINK})))",
+    GROUPS: f"transform({_MEMBERS}, member -> lower(member.type) || 's:' || member.value)",
+    CLUSTERS: "array('instance_pools:' || pool_id)",
+    JOBS: f"""
+        flatten(transform({_TASKS}, task -> array('clusters:' || task.existing_cluster_id,
+                                                  'jobs:' || task.run_job_task.job_id)))""",
 }
 
-
-def _target_id(link: str) -> str:
-    """SQL for the id that a link has in the target, or a placeholder while it has none."""
-    return f"coalesce(target_ids[{link}], '<' || {link} || '>')"
-
-
+_MEMBERS_BODY = f"""
+    to_json(named_struct('members', transform({_MEMBERS}, (member, n) -> named_struct(
+        'value', new_ids[n],
+        'type', member.type))))"""
 _CREATE_BODIES = {
     INSTANCE_POOLS: POOL_CONFIG,
     GROUPS: "to_json(named_struct('displayName', name))",
@@ -77,7 +67,7 @@ _CREATE_BODIES = {
                 'availability', {CLUSTERS.value("availability")}),
             'autotermination_minutes', {CLUSTERS.value("autotermination_minutes")},
             'num_workers', num_workers,
-            'instance_pool_id', {_target_id(_POOL_LINK)},
+            'instance_pool_id', new_ids[0],
             'init_scripts', filter(init_scripts, script -> script.destination IS NOT NULL)))""",
     JOBS: f"""
         to_json(named_struct(
@@ -90,32 +80,33 @@ _CREATE_BODIES = {
                     'quartz_cron_expression', {JOBS.value("cron_schedule")},
                     'timezone_id', {JOBS.value("timezone")},
                     'pause_status', pause_status)),
-                'tasks', transform(filter(tasks, task -> task IS NOT NULL), task -> named_struct(
+                'tasks', transform({_TASKS}, (task, n) -> named_struct(
                     'task_key', task.task_key,
                     'notebook_task', task.notebook_task,
-                    'existing_cluster_id', {_target_id(_CLUSTER_LINK)},
+                    'existing_cluster_id', new_ids[2 * n],
                     'run_job_task', IF(task.run_job_task.job_id IS NULL, NULL,
-                                       named_struct('job_id', {_target_id(_JOB_LINK)})))))))""",
+                                       named_struct('job_id', new_ids[2 * n + 1])))))))""",
 }
 
 
 def _resolve_links(missing: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Per record: the ``target_ids`` of its links, and those that will stay ``unresolved``.
+    """Per record: ``new_ids`` or placeholders for its links, and the links left ``unresolved``.
 
     Only one record's own links are collected, so a group is no larger than the page it came from.
     """
     links = by_resource(FLAT_RESOURCES, _LINKS.get)
-    wanted = missing.selectExpr(*_RECORD, f"explode(array_distinct({links})) AS link").dropna()
+    wanted = missing.selectExpr(*_RECORD, f"posexplode({links}) AS (place, link)")
     known = id_map.selectExpr(
         "migration_id", "resource || ':' || source_id AS link", "target_id", "match_rule"
     )
+    placed = "struct(place, coalesce(target_id, '<' || link || '>') AS new_id)"
     hopeless = "match_rule IS NULL OR match_rule = 'AMBIGUOUS'"
     return (
         join_skewed(wanted, known, ["migration_id", "link"], "left")
         .groupBy(*_RECORD)
         .agg(
-            F.expr("map_from_entries(collect_list(struct(link, target_id))) AS target_ids"),
-            F.expr(f"sort_array(collect_list(link) FILTER (WHERE {hopeless})) AS unresolved"),
+            F.expr(f"sort_array(collect_list({placed})).new_id AS new_ids"),
+            F.expr(f"sort_array(collect_set(link) FILTER (WHERE {hopeless})) AS unresolved"),
         )
     )
 
@@ -145,14 +136,12 @@ def remediation_requests(
     job_stages = with_creation_stage(jobs, ["migration_id"]).select(*_RECORD, "stage")
 
     create_step = f"decode(resource, 'jobs', {_FIRST_JOB_STEP} + stage, 'clusters', 1, 0)"
-    member = f"named_struct('value', {_target_id(_MEMBER_LINK)}, 'type', member.type)"
-    members = f"transform({_MEMBERS}, member -> {member})"
     each_request = f"""
         stack(2,
               {create_step}, 'CREATE', {by_resource(FLAT_RESOURCES, _CREATE_BODIES.get)},
               IF(resource = 'groups', NULL, unresolved),
               1, 'ADD_MEMBERS',
-              IF(array_size({_MEMBERS}) > 0, to_json(named_struct('members', {members})), NULL),
+              IF(array_size({_MEMBERS}) > 0, {_MEMBERS_BODY}, NULL),
               unresolved
         ) AS (step, action, request_json, unresolved)"""
     status = """

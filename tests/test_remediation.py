@@ -35,6 +35,22 @@ def test_references_are_rewritten_deferred_or_flagged(spark, fleet):
         assert bodies[name, "CREATE"]["settings"]["tasks"][0]["run_job_task"] == {"job_id": callee}
 
 
+def test_each_task_gets_its_own_cluster_and_each_cluster_its_pool(spark, fleet):
+    fleet.migration()
+    fleet.listing(OLD, "instance_pools", [pool("shared", "p1")])
+    fleet.listing(NEW, "instance_pools", [pool("shared", "p9")])
+    lost = cluster("lost", "c2", instance_pool_id="p1")
+    fleet.listing(OLD, "clusters", [cluster("arrived", "c1"), lost])
+    fleet.listing(NEW, "clusters", [cluster("arrived", "c9")])
+    tasks = [None, {"existing_cluster_id": "c2"}, {}, {"existing_cluster_id": "c1"}]
+    fleet.listing(OLD, "jobs", [job("etl", 1, tasks=tasks)])
+    requests = remediation_requests(spark, fleet.write()).collect()
+    bodies = {row.name: json.loads(row.request_json) for row in requests}
+    assert bodies["lost"]["instance_pool_id"] == "p9"
+    used = [task.get("existing_cluster_id") for task in bodies["etl"]["settings"]["tasks"]]
+    assert used == ["<clusters:c2>", None, "c9"]
+
+
 def test_a_target_built_from_the_requests_passes_every_check(spark, fleet):
     vault = {"resource_id": "/vault", "dns_name": "kv.example"}
     source = {
