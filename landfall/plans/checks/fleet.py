@@ -116,6 +116,7 @@ def migration_strict_run(
     first_by_side = unusable.groupBy("workspace").agg(F.expr("min(step) AS step"))
     stops = migrations.of_both_sides(first_by_side).groupBy("migration_id")
     names = f"array({', '.join(repr(check.name) for check in ALL_CHECKS)})"
+    # Steps count from 0 and positions from 1, so this holds for the checks before the stop.
     was_run = f"(stop IS NULL OR array_position({names}, check_name) <= stop)"
     outcome = """
         CASE WHEN stop IS NOT NULL THEN 'ABORTED'

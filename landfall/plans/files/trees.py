@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.text import parent_path
 from landfall.operators.bags import missing_members
 from landfall.operators.graph import depths_from, reachable_pairs
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import broadcast_if_small, join_skewed
 from landfall.sinks.scratch import stage
 from landfall.sources import tree
 from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
@@ -81,8 +82,8 @@ def directory_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, bytes and subdirectories beneath each reached directory, to size and split a copy.
 
     The figures are ``complete`` if every listing beneath the directory is sound. Files are summed
-    per listing before they are rolled up; only a path that several listings name has to be carried
-    along by itself, so that it counts once.
+    per listing before they are rolled up. Only a path that is listed outside its own folder can be
+    in several listings, so only such a path is carried along by itself, to count it once.
     """
     capture = read_capture(spark, data_dir, [OBJECTS], ["size"]).staged()
     subtrees = stage(_subtrees(capture))
@@ -92,10 +93,11 @@ def directory_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*path, "request_path")
         .agg(F.expr("max(coalesce(size, 0)) AS size"))
     )
-    repeated = files.groupBy(*path).count().where("count > 1")
+    listed_elsewhere = ~parent_path("file_path").eqNullSafe(F.col("request_path"))
+    strays = broadcast_if_small(stage(files.where(listed_elsewhere).select(path).distinct()))
     sound = capture.listings().where("flaw IS NULL").selectExpr(*_DIRECTORY, "true AS sound")
     per_listing = (
-        join_skewed(files, repeated, path, "left_anti")
+        join_skewed(files, strays, path, "left_anti")
         .unionByName(sound, allowMissingColumns=True)
         .groupBy(*_DIRECTORY)
         .agg(
@@ -104,14 +106,14 @@ def directory_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("bool_or(sound) AS sound"),
         )
     )
-    per_repeated_path = (
-        join_skewed(subtrees, join_skewed(files, repeated, path, "left_semi"), _DIRECTORY)
+    per_stray_path = (
+        join_skewed(subtrees, join_skewed(files, strays, path, "left_semi"), _DIRECTORY)
         .groupBy(*path, "directory")
         .agg(F.expr("1L AS files"), F.expr("max(size) AS size"))
     )
     return (
         join_skewed(subtrees, per_listing, _DIRECTORY, "left")
-        .unionByName(per_repeated_path, allowMissingColumns=True)
+        .unionByName(per_stray_path, allowMissingColumns=True)
         .groupBy("workspace", "directory")
         .agg(
             F.expr("coalesce(sum(files), 0) AS files"),

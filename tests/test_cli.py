@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,11 @@ def test_every_job_explains_itself(name, capsys):
     assert exit_info.value.code == 0 and "--data-dir" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_flags_get_the_types_of_the_jobs_arguments():
     parser = build_parser()
     stale = parser.parse_args("stale_tables --data-dir d --as-of 2024-05-06 --days 7".split())

@@ -61,6 +61,7 @@ def test_a_stored_table_follows_its_batches_through_replays_and_snapshots(spark,
         assert_rows(table.read(), list(states[-1].items()))
     assert_rows(table.read(before=40), list(states[3].items()))
     assert table.read(before=10).isEmpty()
+    assert_rows(table.read(matching=spark.range(4, 7)), [(5, 5), (6, 6)])
     assert table.batches() == [10, 20, 30, 40, 50, 60]
     assert len(table.superseded_paths()) == 3
     with pytest.raises(ValueError, match="Batch 15"):
