@@ -200,7 +200,7 @@ class Capture:
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first crawl, to be narrowed by workspace, resource or directory and then parsed.
 
-    Parsing is most of any job's work. To pay for it once, point ``INGESTED_SETTING`` at the output
+    Parsing is a job's largest cost. To pay for it once, point ``INGESTED_SETTING`` at the output
     folder of the ingest job: its typed, columnar entries are then read in place of the responses.
     """
     ingested = spark.conf.get(INGESTED_SETTING, None)
