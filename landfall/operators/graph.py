@@ -164,3 +164,28 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     for merges in reversed(merges_by_pass):
         components = relabel(merges, "component", components)
     return components
+
+
+def merge_stars(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the least node of its component as ``root``, unless it is that itself.
+
+    ``edges`` lead from a ``node`` to a lesser ``root``. Large-star and small-star steps alternate
+    (Kiveris et al., "Connected components in MapReduce and beyond", SoCC 2014). Unlike contraction
+    they have nothing to do where a component is a star already, as most are after a local merge.
+    """
+
+    def least(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("node").agg(F.expr("min(root) AS least")).toDF(name, "least")
+
+    edges = edges.where("root < node").select("node", "root")
+    for pass_no in itertools.count(1):
+        ends = edges.selectExpr("stack(2, node, root, root, root) AS (node, root)")
+        if ends.groupBy("node").agg(F.expr("min(root) < max(root) AS torn")).where("torn").isEmpty():
+            return edges.distinct()
+        lifted = join_skewed(edges, least(edges, "root"), ["root"], "left").selectExpr(
+            "node", "coalesce(least, root) AS root"
+        )
+        gathered = join_skewed(lifted, least(lifted, "node"), ["node"]).selectExpr(
+            "IF(root = least, node, root) AS node", "least AS root"
+        )
+        edges = _keep(gathered.distinct(), pass_no)

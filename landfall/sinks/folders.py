@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Literal
 
@@ -88,10 +89,12 @@ class Folder:
         file_system, path = (Folder(self.spark, literal) / pattern)._open()
         return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
 
-    def touch(self) -> None:
-        """Create an empty file at this path, failing if one is there."""
+    def create(self, content: bytes = b"") -> str:
+        """Create a small file at this path, failing if one is there, and return its full URI."""
         file_system, path = self._open()
-        file_system.create(path, False).close()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
+        return file_system.makeQualified(path).toUri().toString()
 
     def finished_writes(self) -> dict[str, str]:
         """The path of each complete write, by label."""

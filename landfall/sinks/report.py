@@ -76,7 +76,7 @@ class Report:
 
     def finish(self) -> None:
         """Make this edition the one that readers see."""
-        (self.folder / _FINISHED / self._edition).touch()
+        (self.folder / _FINISHED / self._edition).create()
 
     def publish(self, name: str, rows: DataFrame, **side_tables: DataFrame) -> DataFrame:
         """Write the main table and any others, finish, and return the main table as read back."""
