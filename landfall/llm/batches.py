@@ -19,11 +19,12 @@ from pyspark.sql.types import StructType
 from landfall.llm.ragged import offsets_of, run_starts
 from landfall.sinks.scratch import output_folder
 
-# Array code needs about a hundred bytes of working memory for each byte of text.
-SLICE_BYTES = 1 << 19
+# The working arrays for this much text stay in a processor's cache.
+SLICE_BYTES = 1 << 17
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
+_SEND_BYTES = 1 << 20
 _ARCHIVE_NAME = "landfall-code.zip"
 _shipping = threading.Lock()
 
@@ -63,6 +64,19 @@ def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Rec
     return make
 
 
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches put together until they are worth sending."""
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _SEND_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the table's own columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -104,8 +118,9 @@ def annotate(
     @F.arrow_udf(schema)
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts, rows in text_slices(pa.RecordBatch.from_struct_array(batch), slice_bytes):
-                yield make(describe(texts, *rows.columns[1:])).to_struct_array()
+            slices = text_slices(pa.RecordBatch.from_struct_array(batch), slice_bytes)
+            parts = (make(describe(texts, *rows.columns[1:])) for texts, rows in slices)
+            yield from (joined.to_struct_array() for joined in _joined(parts))
 
     inputs = F.struct(
         F.col("text").cast("string").alias("text"),
@@ -123,7 +138,7 @@ def map_batches(
 ) -> DataFrame:
     """The rows that ``derive`` makes from the stream of each partition's batches."""
     make = _batch_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(make, derive(batches)), schema)
+    return rows.mapInArrow(lambda batches: _joined(map(make, derive(batches))), schema)
 
 
 def map_texts(

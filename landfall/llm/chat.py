@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import SLICE_BYTES, Columns, annotate, map_batches, text_slices
 from landfall.llm.chat_template import MediaCosts, TurnWriter, read_part, read_turns, unescape
-from landfall.llm.token_counts import tokens_in
+from landfall.llm.token_counts import TokenCounter
 from landfall.llm.vocabulary import Vocabulary
 
 _FORMATTED = (
@@ -34,7 +34,7 @@ def text_parts(column: str = "text") -> Column:
 
 
 def _format(
-    texts: list[str], roles: pa.Array, parts: pa.Array, costs: MediaCosts, vocabulary: Vocabulary
+    text_tokens: np.ndarray, roles: pa.Array, parts: pa.Array, costs: MediaCosts
 ) -> Columns:
     names = roles.to_pylist()
     turns = [
@@ -44,7 +44,7 @@ def _format(
     expanded = np.array([sum(item.tokens for item in turn.attachments) for turn in turns])
     return {
         "formatted": [turn.formatted for turn in turns],
-        "n_tokens": tokens_in(texts, vocabulary) + expanded + _TAGS_PER_TURN,
+        "n_tokens": text_tokens + expanded + _TAGS_PER_TURN,
         "loss_spans": [t.text_spans if r == _TRAINED_ROLE else [] for r, t in zip(names, turns)],
         "attachments": [turn.attachments for turn in turns],
     }
@@ -61,10 +61,10 @@ def format_turns(
     placeholders, and ``n_tokens``: those of the texts, of the expanded attachments, and one per tag.
     A NULL role, text or list of parts is empty, and a NULL part is skipped.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
+    counter = turns.sparkSession.sparkContext.broadcast(TokenCounter(vocabulary))
     described = annotate(
         turns.select(F.struct("*").alias("own"), F.expr("concat_ws(' ', parts.text) AS text")),
-        lambda texts, roles, parts: _format(texts, roles, parts, costs, shared.value),
+        lambda texts, *turn: _format(counter.value(texts), *turn, costs),
         _FORMATTED,
         F.expr("coalesce(own.role, '')"),
         F.col("own.parts"),

@@ -38,14 +38,46 @@ from landfall.llm.batches import (
     text_slices,
 )
 from landfall.llm.overlap import least_reachable, overlap_counts
-from landfall.llm.ragged import Ragged, offsets_of, run_starts, scramble
+from landfall.llm.ragged import Ragged, SliceHasher, offsets_of, run_starts, scramble
 from landfall.llm.text import Texts, window_hashes
 from landfall.operators.graph import merge_stars
 from landfall.operators.joins import broadcast_if_small, join_skewed
 from landfall.sinks.scratch import stage_as_table
 
+# What ``jaccard_classes`` returns by default for a table with unique ids, in DuckDB's dialect.
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+    WITH RECURSIVE worded AS (
+        SELECT doc_id,
+               regexp_extract_all(
+                   translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                   '[^ \t-\r]+') AS words
+        FROM documents
+    ), shingles AS (
+        SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ')
+                                        FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        FROM worded WHERE len(words) > 0
+    ), sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles
+        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    ), sized AS (
+        SELECT * FROM shingles JOIN sizes USING (doc_id)
+    ), links AS (
+        SELECT a.doc_id, b.doc_id AS other
+        FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+        GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+        HAVING 4 * count(*) >= 3 * (a.n_shingles + b.n_shingles - count(*))
+    ), reached AS (
+        SELECT doc_id, doc_id AS other FROM documents
+        UNION
+        SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+    )
+    SELECT doc_id, n_shingles,
+           (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
+           (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    FROM sizes"""
+
 _COLUMN_BLOCK_ENTRIES = 1 << 20
-_SLICES_PER_ROW_BLOCK = 32
+_SLICES_PER_ROW_BLOCK = 96
 # The screen looks at this many times the share of columns that a row may have to itself.
 _SCREEN_MARGIN = 1.5
 
@@ -87,7 +119,7 @@ def shingle_sets(texts: list[str], width: int) -> Ragged:
     counts = np.diff(spans.offsets)
     padded = offsets_of(np.where(counts > 0, np.maximum(counts, width), 0))
     words = np.zeros(padded[-1], np.int64)
-    words[Ragged.ranges(padded[:-1], counts).values] = Ragged.cut(lowered, *spans[:2]).hashes()
+    words[Ragged.ranges(padded[:-1], counts).values] = SliceHasher(lowered)(spans.starts, spans.ends)
     ends = np.maximum(padded[1:] - width + 1, padded[:-1])
     return Ragged.cut(window_hashes(words, width), padded[:-1], ends).distinct()
 

@@ -7,6 +7,7 @@ languages of words in mixed-language documents using weakly supervised methods",
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from landfall.llm.batches import SLICE_BYTES, Columns, annotate, struct_lists
 from landfall.llm.crf import Posterior
 from landfall.llm.ragged import Ragged, run_starts, scramble
 from landfall.llm.sampling import SampleBound, collect_texts, draw_per_class
-from landfall.llm.text import LETTER, MARK, Spans, Texts, distinct_words, window_hashes
+from landfall.llm.text import LETTER, MARK, Spans, Texts, WordMemo, window_hashes
 
 UNDETERMINED = "und"
 
@@ -69,6 +70,11 @@ class LanguageModel:
         """The score of each language for each word, from its ``features``."""
         return np.column_stack([np.bincount(owners, row[slots]) for row in self.weights])
 
+    @cached_property
+    def remembered_emissions(self) -> WordMemo:
+        """``emissions`` for slices of a text, computed once per spelling. Not for use in training."""
+        return WordMemo(lambda words: self.emissions(*self.features(words)), len(self.languages))
+
 
 def _find_words(batch: Texts) -> Spans:
     """Runs of letters with their marks, in the texts that have a letter."""
@@ -165,8 +171,7 @@ def _label_texts(texts: list[str], model: LanguageModel) -> Columns:
         return {"lang_pred": [UNDETERMINED] * count, "score": [0] * count, "lang_spans": [[]] * count}
     owners = spans.owners()
     first = run_starts(owners)
-    spellings, numbers = distinct_words(batch.spell(spans))
-    emissions = model.emissions(*model.features(spellings))[numbers]
+    emissions = model.remembered_emissions(batch.lowered, spans.starts, spans.ends)
     marginals = Posterior(emissions, model.transitions, first).marginals()
 
     word_counts = np.diff(spans.offsets)
@@ -203,5 +208,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         docs,
         lambda texts: _label_texts(texts, shared.value),
         _RESULT,
-        slice_bytes=8 * SLICE_BYTES // max(len(model.languages), 8),
+        slice_bytes=32 * SLICE_BYTES // max(len(model.languages), 16),
     )

@@ -76,7 +76,7 @@ def extract_features(texts: list[str], metadata: pa.Array) -> Features:
     """The features of texts with lists of hashed metadata. A text's words have length 1 in all."""
     batch = Texts(texts)
     spans = batch.runs(batch.has(LETTER | MARK | DIGIT))
-    words = Ragged(batch.spell(spans).hashes(), spans.offsets)
+    words = Ragged(batch.hashes(spans), spans.offsets)
     facts = Ragged.from_arrow(metadata)
     slots, uses = Ragged(words.values & _HASHED_SLOTS - 1, words.offsets).tally()
     amounts = np.sqrt(uses / words.lengths[slots.owners])

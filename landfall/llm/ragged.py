@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,9 @@ from numpy.typing import ArrayLike
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
+# An odd number, and so one with an inverse modulo 2 ** 64.
+BASE = 0x2545F4914F6CDD1D
+_LONGEST_POLYNOMIAL = 128
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
@@ -31,7 +35,9 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 def offsets_of(lengths: ArrayLike) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
+    return offsets
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -41,6 +47,33 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+@lru_cache(maxsize=16)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64)).view(np.int64)
+
+
+class SliceHasher:
+    """64-bit hashes of any slices of an array of integers. Equal slices hash alike in any array.
+
+    A slice is read as a polynomial, whose value follows from two prefix sums. Long slices can be
+    built to collide that way, so they get a digest of their own.
+    """
+
+    def __init__(self, values: np.ndarray) -> None:
+        count = 1 << len(values).bit_length()
+        self._values = values
+        self._sums = offsets_of(values * _powers(BASE, count)[: len(values)])
+        self._inverses = _powers(pow(BASE, -1, 1 << 64), count)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        lengths = ends - starts
+        hashes = (self._sums[ends] - self._sums[starts]) * self._inverses[starts] * BASE + lengths
+        for long in np.flatnonzero(lengths > _LONGEST_POLYNOMIAL):
+            digest = hashlib.blake2b(self._values[starts[long] : ends[long]], digest_size=8)
+            hashes[long] = int.from_bytes(digest.digest(), signed=True)
+        return scramble(hashes)
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``. Rows may be empty."""
@@ -106,7 +139,7 @@ class Ragged:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each row of integers, which depends on their order."""
-        return scramble(self.sums(scramble(self.values + (self.positions() << 32))))
+        return SliceHasher(self.values)(self.offsets[:-1], self.offsets[1:])
 
     def tally(self) -> tuple[Ragged, np.ndarray]:
         """Each row's distinct values in ascending order, and how often each occurs there."""

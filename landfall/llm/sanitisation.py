@@ -11,9 +11,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from landfall.sinks.scratch import stage_as_table
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _STEM_LENGTH = 3
+_SLICES_PER_COUNT = 160
 
 
 class _Terms:
@@ -44,7 +45,7 @@ class _Terms:
         batch = Texts(texts)
         words = batch.runs(batch.has(LETTER | MARK | DIGIT))
         stems = words._replace(ends=np.minimum(words.ends, words.starts + _STEM_LENGTH))
-        own, general = batch.spell(words).hashes(), scramble(batch.spell(stems).hashes())
+        own, general = batch.hashes(words), scramble(batch.hashes(stems))
         origins = batch.offsets[words.owners()]
         self.forms = np.column_stack([own, general])
         self.starts, self.ends = words.starts - origins, words.ends - origins
@@ -91,12 +92,11 @@ def _contexts(texts: list[str], rows: pa.RecordBatch, reach: int) -> Iterator[Co
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many texts of each batch a term occurs, so that no term sends more than a row."""
-    for batch in batches:
-        slices = (_Terms(texts).distinct().values for texts, _ in text_slices(batch))
-        partial_counts = [pd.Series(terms).value_counts(sort=False) for terms in slices]
-        counts = pd.concat(partial_counts).groupby(level=0, sort=False).sum()
-        yield {"term": counts.index.to_numpy(), "term_docs": counts.to_numpy()}
+    """In how many texts a term occurs, summed in the task so that a common one sends few rows."""
+    slices = (_Terms(texts).distinct().values for batch in batches for texts, _ in text_slices(batch))
+    for some in batched(slices, _SLICES_PER_COUNT):
+        terms, counts = np.unique(np.concatenate(some), return_counts=True)
+        yield {"term": terms, "term_docs": counts}
 
 
 def _term_lists(texts: list[str], rows: pa.RecordBatch) -> Iterator[Columns]:

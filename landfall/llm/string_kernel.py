@@ -5,6 +5,7 @@ letter costs a factor (Lodhi et al., "Text classification using string kernels",
 ``idiiot`` and ``idxiot`` stay close to ``idiot``.
 """
 
+import math
 from collections.abc import Iterator
 from functools import cache
 from itertools import combinations
@@ -12,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 
-from landfall.llm.ragged import Ragged
+from landfall.llm.ragged import Ragged, run_starts
 
 SUBSEQUENCE_LENGTH = 3
 MOST_SKIPS = 3
@@ -22,6 +23,7 @@ DEGREE = 3
 _WORD_EDGE = ord(" ")
 _CODE_BITS = 20
 _WORDS_AT_ONCE = 256
+_PICKS_AT_ONCE = 512
 
 
 @cache
@@ -48,14 +50,14 @@ def _subsequences(words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 def _norms(codes: np.ndarray, skips: np.ndarray) -> np.ndarray:
     """The length of each word's feature vector, in which equal subsequences add up."""
-    ordered = np.sort(codes * (MOST_SKIPS + 1) + skips, axis=1)
-    names, gaps = np.divmod(ordered, MOST_SKIPS + 1)
-    first = np.ones(names.shape, bool)
-    first[:, 1:] = names[:, 1:] != names[:, :-1]
-    starts = np.flatnonzero(first)
+    skip_bits = MOST_SKIPS.bit_length()
+    ordered = np.sort(codes << skip_bits | skips, axis=1).ravel()
+    first = run_starts(ordered >> skip_bits)
+    first[:: len(skips)] = True
     factors = SKIP_FACTOR ** np.arange(MOST_SKIPS + 1)
-    totals = np.bincount(np.cumsum(first) - 1, factors[gaps.ravel()])
-    return np.sqrt(np.bincount(starts // names.shape[1], totals**2))
+    runs = np.cumsum(first) - 1
+    totals = np.bincount(runs, factors.take(ordered & (1 << skip_bits) - 1))
+    return np.sqrt(np.add.reduceat(totals**2, runs[:: len(skips)]))
 
 
 class Landmarks:
@@ -81,10 +83,13 @@ class Landmarks:
 
     def _kernel_rows(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, codes, weights in _subsequences(words):
-            cosines = np.zeros((len(rows), self._profiles.shape[1]), np.float32)
-            for known, weight in zip(self._look_up(codes).T, weights.T.astype(np.float32)):
-                cosines += self._profiles.take(known, axis=0) * weight[:, None]
-            yield rows, cosines**DEGREE
+            known, factors = self._look_up(codes), weights[:, None].astype(np.float32)
+            step = 1 + _PICKS_AT_ONCE // known.shape[1]
+            products = [
+                factors[at : at + step] @ self._profiles.take(known[at : at + step], axis=0)
+                for at in range(0, len(rows), step)
+            ]
+            yield rows, math.prod([np.concatenate(products)[:, 0]] * DEGREE)
 
     def similarities(self, words: Ragged) -> np.ndarray:
         """The kernel between each non-empty word and each landmark."""

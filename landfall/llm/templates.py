@@ -59,7 +59,7 @@ class Templates:
         digit, capital = batch.has(DIGIT), batch.has(UPPER)
         numeral = digit | (batch.among(".,") & np.roll(digit, 1) & np.roll(digit, -1))
         tokens = batch.runs(batch.has(LETTER | MARK) + 2 * numeral.astype(np.uint8))
-        self.values = batch.spell(tokens).hashes()
+        self.values = batch.hashes(tokens)
 
         def listed(*word_list: str | tuple[str, ...]) -> np.ndarray:
             return _word_list(*word_list).get_indexer(self.values) >= 0

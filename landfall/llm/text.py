@@ -1,14 +1,13 @@
 """A batch of texts as one array of code points, to find and hash words without a loop over them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import regex
 
-from landfall.llm.ragged import Ragged, offsets_of, run_starts, scramble
+from landfall.llm.ragged import BASE, Ragged, SliceHasher, offsets_of, run_starts, scramble
 
 LETTER, MARK, DIGIT, UPPER, SPACE = 1, 2, 4, 8, 16
 _CLASS_PATTERNS = {
@@ -62,6 +61,10 @@ class Texts:
         """The code points in lower case, one for one."""
         return _unicode_tables()[1].take(self.codes)
 
+    @cached_property
+    def _hasher(self) -> SliceHasher:
+        return SliceHasher(self.lowered)
+
     def has(self, flags: int) -> np.ndarray:
         """Whether each character is of any of these classes."""
         return (self._classes & flags) != 0
@@ -81,6 +84,10 @@ class Texts:
         starts = edges[wanted]
         return Spans(starts, edges[wanted + 1], np.searchsorted(starts, self.offsets))
 
+    def hashes(self, spans: Spans) -> np.ndarray:
+        """The hash of each span's lower-case spelling."""
+        return self._hasher(spans.starts, spans.ends)
+
     def spell(self, spans: Spans) -> Ragged:
         """The lower-case code points of each span."""
         return Ragged.cut(self.lowered, spans.starts, spans.ends)
@@ -92,12 +99,33 @@ def spell(words: Sequence[str]) -> Ragged:
     return Ragged.cut(batch.lowered, batch.offsets[:-1], batch.offsets[1:] - 1)
 
 
-def distinct_words(words: Ragged) -> tuple[Ragged, np.ndarray]:
-    """Each spelling once, and the number of every word among these."""
-    numbers, hashes = pd.factorize(words.hashes())
-    examples = np.empty(len(hashes), np.int64)
-    examples[numbers] = np.arange(len(numbers))
-    return words.take(examples), numbers
+class WordMemo:
+    """A costly function of a word, remembered in a table of fixed size.
+
+    ``compute`` takes words and returns ``width`` numbers for each. A word has one place in the
+    table, where it replaces any other.
+    """
+
+    _NUMBERS = 1 << 21
+
+    def __init__(self, compute: Callable[[Ragged], np.ndarray], width: int = 1) -> None:
+        places = self._NUMBERS >> (width - 1).bit_length()
+        self._compute, self._width = compute, width
+        self._known, self._remembered = np.zeros(places, np.int64), np.zeros((places, width))
+
+    def __call__(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The function's numbers for each of some slices of an array of code points."""
+        known, remembered = self._known, self._remembered
+        hashes = SliceHasher(codes)(starts, ends)
+        places = hashes & len(known) - 1
+        results = remembered.take(places, axis=0)
+        missed = np.flatnonzero(known[places] != hashes)
+        _, first, numbers = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[first]
+        computed = self._compute(Ragged.cut(codes, starts[new], ends[new]))
+        results[missed] = computed.reshape(len(new), self._width)[numbers]
+        known[places[new]], remembered[places[new]] = hashes[new], results[new]
+        return results
 
 
 def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
@@ -105,5 +133,6 @@ def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
     count = max(len(items) - width + 1, 0)
     hashes = np.full(count, width << 32)
     for shift in range(width):
-        hashes = scramble(hashes + items[shift : shift + count])
-    return hashes
+        hashes += items[shift : shift + count]
+        hashes *= BASE
+    return scramble(hashes)

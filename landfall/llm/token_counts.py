@@ -1,12 +1,13 @@
 """Exact BPE token counts by rank-synchronous merging.
 
-The distinct pre-tokens of a batch are held as one ragged array of symbols. In each pass every
+The new pre-tokens of a batch are held as one ragged array of symbols. In each pass every
 sequence applies its own lowest-ranked pair, all at the same time, and those with no pair left
 retire. What survives is counted; token ids are never put together per text.
 """
 
+from itertools import chain, filterfalse
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from landfall.llm.batches import SLICE_BYTES, annotate
 from landfall.llm.ragged import Ragged, offsets_of
 from landfall.llm.vocabulary import NO_MERGE, Vocabulary
 
+_REMEMBERED_PRE_TOKENS = 300_000
+
 
 def _first_symbols(pre_tokens: list[bytes], vocabulary: Vocabulary) -> Ragged:
     raw = np.frombuffer(b"".join(pre_tokens), np.uint8)
@@ -58,20 +61,24 @@ def _surviving_symbols(sequences: Ragged, vocabulary: Vocabulary) -> np.ndarray:
     return survivors
 
 
-def tokens_in(texts: list[str], vocabulary: Vocabulary) -> np.ndarray:
-    """The number of tokens in each text of a batch."""
-    pre_tokens, offsets, specials = [], [0], []
-    for text in texts:
-        stretches = list(vocabulary.split(text))
-        for stretch in stretches:
-            pre_tokens += stretch
-        offsets.append(len(pre_tokens))
-        specials.append(len(stretches) - 1)
-    encoded = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_pylist()
-    counts = _surviving_symbols(_first_symbols(distinct, vocabulary), vocabulary)
-    by_text = Ragged(encoded.indices.to_numpy(), np.array(offsets))
-    return by_text.sums(counts[by_text.values]) + np.array(specials, np.int64)
+class TokenCounter:
+    """Counts the tokens of one batch of texts after another, remembering recent pre-tokens."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._known: dict[str, int] = {}
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        known = self._known
+        if len(known) > _REMEMBERED_PRE_TOKENS:
+            known.clear()
+        split = [list(self._vocabulary.split(text)) for text in texts]
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(chain(*split)))))
+        sequences = _first_symbols([pre_token.encode() for pre_token in new], self._vocabulary)
+        known.update(zip(new, _surviving_symbols(sequences, self._vocabulary).tolist()))
+        ordinary = [sum(map(known.__getitem__, chain(*stretches))) for stretches in split]
+        special = [len(stretches) - 1 for stretches in split]
+        return np.array([ordinary, special], np.int64).sum(axis=0)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,10 +88,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     counts as that one token. NULL and empty texts have 0 of both. Repeated rows stay, and input
     columns with these two names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(vocabulary))
     return annotate(
         docs.withColumn("n_bytes", F.expr("bigint(coalesce(octet_length(text), 0))")),
-        lambda texts: {"n_tokens": tokens_in(texts, shared.value)},
+        lambda texts: {"n_tokens": counter.value(texts)},
         "n_tokens bigint",
-        slice_bytes=4 * SLICE_BYTES,
+        slice_bytes=2 * SLICE_BYTES,
     )

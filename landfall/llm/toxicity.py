@@ -9,19 +9,19 @@ Tsochantaridis and Hofmann, "Support vector machines for multiple-instance learn
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from landfall.llm.batches import SLICE_BYTES, Columns, annotate, struct_lists, text_slices
 from landfall.llm.linear import fit_logistic, fit_svm, sigmoid
-from landfall.llm.ragged import Ragged, offsets_of, run_starts, scramble
+from landfall.llm.ragged import Ragged, SliceHasher, offsets_of, run_starts
 from landfall.llm.sampling import SampleBound, labelled_sample, sample_weights
 from landfall.llm.string_kernel import Landmarks
-from landfall.llm.text import LETTER, SPACE, Texts, distinct_words
+from landfall.llm.text import LETTER, SPACE, Texts, WordMemo
 
 _RESULT = "score double, toxic_sentences array<struct<start: int, end: int, margin: double>>"
 _LONGEST_SPELLING = 24
@@ -33,13 +33,12 @@ _NEGATIVES_PER_PASS = 3000
 _COST = 10.0
 _DISGUISE_COST = 1.0
 _DISGUISES = 1000
-_REMEMBERED_MARGINS = 1 << 20
 
 
 class _Spellings:
     """The ``sentences`` of a batch of texts, and their spellings in lower-case letters.
 
-    ``distinct`` has each spelling once. Each occurrence has its ``number`` among those, its
+    Each spelling is the ``letters`` from one of ``starts`` to one of ``ends``, and has its
     ``sentence`` and its ``text``. Overlong spellings are read in overlapping windows.
     """
 
@@ -65,10 +64,10 @@ class _Spellings:
         starts, ends = letters.offsets[first], letters.offsets[np.concatenate(lasts)]
         stride = _LONGEST_SPELLING // 2
         windows = Ragged.ranges(0 * starts, np.maximum((ends - starts - 1) // stride, 1))
-        starts = starts[windows.owners] + stride * windows.values
-        ends = np.minimum(starts + _LONGEST_SPELLING, ends[windows.owners])
 
-        self.distinct, self.number = distinct_words(Ragged.cut(letters.values, starts, ends))
+        self.letters = letters.values
+        self.starts = starts[windows.owners] + stride * windows.values
+        self.ends = np.minimum(self.starts + _LONGEST_SPELLING, ends[windows.owners])
         self.sentence = sentence[first[windows.owners]]
         self.text = self.sentences.owners()[self.sentence]
 
@@ -87,6 +86,11 @@ class KernelMachine:
             return np.full(len(spellings), self.bias)
         return self.landmarks.weighted_sums(spellings, self.coefficients) + self.bias
 
+    @cached_property
+    def remembered_margins(self) -> WordMemo:
+        """``margins`` for slices of a text's letters, computed once per spelling."""
+        return WordMemo(self.margins)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -110,17 +114,24 @@ def _worst_margins(texts: np.ndarray, margins: np.ndarray, count: int) -> np.nda
 
 def _read_sample(sample: pa.Table) -> tuple[Ragged, pd.DataFrame]:
     """The sample's distinct spellings, and the ``text``, ``sentence`` and ``number`` of each use."""
-    known: dict[bytes, int] = {}
+    known: dict[int, int] = {}
+    letters, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
     uses, texts_before, sentences_before = [np.empty((0, 3), np.int32)], 0, 0
     for texts, _ in (part for batch in sample.to_batches() for part in text_slices(batch)):
         found = _Spellings(texts)
-        numbers = [known.setdefault(row.tobytes(), len(known)) for row in found.distinct]
-        columns = [found.text + texts_before, found.sentence + sentences_before]
-        uses.append(np.column_stack([*columns, np.take(numbers, found.number)]).astype(np.int32))
+        hashes = SliceHasher(found.letters)(found.starts, found.ends)
+        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        known_before = len(known)
+        numbers = np.array([known.setdefault(each, len(known)) for each in distinct.tolist()], int)
+        new = first[numbers >= known_before]
+        added = Ragged.cut(found.letters, found.starts[new], found.ends[new])
+        letters.append(added.values)
+        lengths.append(added.lengths)
+        columns = [found.text + texts_before, found.sentence + sentences_before, numbers[inverse]]
+        uses.append(np.column_stack(columns).astype(np.int32))
         texts_before += len(texts)
         sentences_before += len(found.sentences.starts)
-    letters = np.frombuffer(b"".join(known), "<u4")
-    spellings = Ragged(letters, offsets_of([len(row) // letters.itemsize for row in known]))
+    spellings = Ragged(np.concatenate(letters), offsets_of(np.concatenate(lengths)))
     return spellings, pd.DataFrame(np.concatenate(uses), columns=["text", "sentence", "number"])
 
 
@@ -128,9 +139,9 @@ def _cues(spellings: Ragged) -> Iterator[np.ndarray]:
     """Ways to group spellings that may share a meaning: as they are, and by their first letters."""
     starts, ends = spellings.offsets[:-1], spellings.offsets[1:]
     yield np.arange(len(spellings))
+    hashes_of = SliceHasher(spellings.values)
     for length in _STEM_LENGTHS:
-        stems = Ragged.cut(spellings.values, starts, np.minimum(starts + length, ends))
-        yield pd.factorize(scramble(stems.hashes()))[0]
+        yield pd.factorize(hashes_of(starts, np.minimum(starts + length, ends)))[0]
 
 
 def _suspicion(spellings: Ragged, uses: pd.DataFrame, labels: np.ndarray) -> np.ndarray:
@@ -227,38 +238,23 @@ def fit_toxicity_model(
     return ToxicityModel(machine, *fit_logistic(worst, truth, sample_weights(sample)))
 
 
-class _Scorer:
-    """Scores one slice after another, remembering the margins of the spellings it has met."""
-
-    def __init__(self, shared: Broadcast) -> None:
-        self._shared = shared
-        self._met = pd.Series([], pd.Index([], np.int64), np.float64)
-
-    def _margins(self, spellings: Ragged) -> np.ndarray:
-        margins = self._met.reindex(spellings.hashes())
-        new = np.flatnonzero(margins.isna())
-        margins.iloc[new] = self._shared.value.machine.margins(spellings.take(new))
-        if len(self._met) < _REMEMBERED_MARGINS:
-            self._met = pd.concat([self._met, margins.iloc[new]])
-        return margins.to_numpy()
-
-    def __call__(self, texts: list[str]) -> Columns:
-        model, found = self._shared.value, _Spellings(texts)
-        margins = self._margins(found.distinct)[found.number]
-        worst = _worst_margins(found.text, margins, len(texts))
-        by_sentence = np.zeros(len(found.sentences.starts))
-        np.maximum.at(by_sentence, found.sentence, margins)
-        toxic = np.flatnonzero(by_sentence)
-        origins = found.origins[found.sentences.owners()[toxic]]
-        return {
-            "score": sigmoid((worst * model.slopes).sum(axis=1) + model.intercept),
-            "toxic_sentences": struct_lists(
-                np.searchsorted(toxic, found.sentences.offsets),
-                start=found.sentences.starts[toxic] - origins,
-                end=found.sentences.ends[toxic] - origins,
-                margin=by_sentence[toxic],
-            ),
-        }
+def _score_texts(texts: list[str], model: ToxicityModel) -> Columns:
+    found = _Spellings(texts)
+    (margins,) = model.machine.remembered_margins(found.letters, found.starts, found.ends).T
+    worst = _worst_margins(found.text, margins, len(texts))
+    by_sentence = np.zeros(len(found.sentences.starts))
+    np.maximum.at(by_sentence, found.sentence, margins)
+    toxic = np.flatnonzero(by_sentence)
+    origins = found.origins[found.sentences.owners()[toxic]]
+    return {
+        "score": sigmoid((worst * model.slopes).sum(axis=1) + model.intercept),
+        "toxic_sentences": struct_lists(
+            np.searchsorted(toxic, found.sentences.offsets),
+            start=found.sentences.starts[toxic] - origins,
+            end=found.sentences.ends[toxic] - origins,
+            margin=by_sentence[toxic],
+        ),
+    }
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -268,5 +264,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     the score of a text without anything suspect. Equal texts get equal scores, repeated rows stay,
     and input columns with these two names are replaced.
     """
-    scorer = _Scorer(docs.sparkSession.sparkContext.broadcast(model))
-    return annotate(docs, scorer, _RESULT, slice_bytes=2 * SLICE_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return annotate(
+        docs, lambda texts: _score_texts(texts, shared.value), _RESULT, slice_bytes=2 * SLICE_BYTES
+    )

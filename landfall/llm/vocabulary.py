@@ -17,9 +17,27 @@ NO_MERGE = np.iinfo(np.int32).max
 
 # The pattern by which a byte-level pre-tokenizer splits, unless the file names one of its own.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Anything but Latin letters, basic Cyrillic and common punctuation, which all Unicode versions
-# classify, compose and lower-case alike.
-_VERSION_DEPENDENT = re.compile("[^\t-\r -ſЀ-џ‐-‧€]")
+# Characters that all Unicode versions classify, compose and lower-case alike, and that normalising
+# turns into none but each other.
+_STABLE_RANGES = (
+    (0x0009, 0x000D),  # white space
+    (0x0020, 0x012F),  # Latin, up to the dotted capital I
+    (0x0131, 0x017F),  # Latin, after it
+    (0x0400, 0x045F),  # Cyrillic
+    (0x2010, 0x2027),  # dashes and quotation marks
+    (0x20AC, 0x20AC),  # the euro sign
+)
+_STABLE = "".join(chr(code) for first, last in _STABLE_RANGES for code in range(first, last + 1))
+_VERSION_DEPENDENT = re.compile(f"[^{re.escape(_STABLE)}]")
+
+
+def _for_stable_text(pattern: str) -> re.Pattern:
+    """A pattern with its character classes spelled out, which matches twice as fast."""
+
+    def spelled_out(character_class: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(character_class[0], _STABLE)))}]"
+
+    return re.compile(re.sub(r"\[(?:\\.|[^\]\\])+\]|\\p\{\w+\}", spelled_out, pattern))
 
 
 def _byte_characters() -> list[str]:
@@ -34,8 +52,8 @@ def _steps(section: dict | None, members: str) -> list[dict]:
 
 def _normaliser(step: dict) -> Callable[[str], str]:
     match step:
-        case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
-            return partial(unicodedata.normalize, form)
+        case {"type": "NFC"}:
+            return partial(unicodedata.normalize, "NFC")
         case {"type": "Lowercase"}:
             return str.lower
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
@@ -81,7 +99,7 @@ class Vocabulary:
         self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._normalisers = list(map(_normaliser, _steps(definition["normalizer"], "normalizers")))
         splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
-        self._pre_token = regex.compile(_split_pattern(splitters))
+        self._pre_token = _for_stable_text(_split_pattern(splitters))
         without_merges = {"type": "BPE", "vocab": {}, "merges": []}
         self._front_end = json.dumps({**definition, "added_tokens": [], "model": without_merges})
 
