@@ -174,13 +174,25 @@ def _sole_owners(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.
     return owners, distinct
 
 
-def _count_lone_shingles(tiles: pa.Table) -> Columns:
-    set_ids, lengths, shingles = (
-        Ragged.from_arrow(tiles[name]).values for name in ("set_ids", "lengths", "shingles")
-    )
+def _flat(tiles: pa.Table, *names: str) -> list[np.ndarray]:
+    return [Ragged.from_arrow(tiles[name]).values for name in names]
+
+
+def _count_lone_shingles(tiles: pa.Table, row_ranges: int) -> Columns:
+    """How many of a block's columns each row has to itself, as one tile per range of rows."""
+    set_ids, lengths, shingles = _flat(tiles, "set_ids", "lengths", "shingles")
     owners, _ = _sole_owners(np.repeat(set_ids, lengths), shingles)
     set_ids, lone = np.unique(owners[owners != 0], return_counts=True)
-    return {"set_id": set_ids, "lone": lone}
+    ranges = ((set_ids >> 32) + 2**31) * row_ranges >> 32
+    edges = np.append(np.flatnonzero(run_starts(ranges)), len(ranges))
+    packed = {"set_ids": Ragged(set_ids, edges).to_arrow(), "lone": Ragged(lone, edges).to_arrow()}
+    return {"row_range": ranges[edges[:-1]], **packed}
+
+
+def _sum_lone_shingles(tiles: pa.Table) -> Columns:
+    set_ids, lone = _flat(tiles, "set_ids", "lone")
+    numbers, distinct = pd.factorize(set_ids)
+    return {"set_id": distinct, "lone": np.bincount(numbers, lone).astype(np.int64)}
 
 
 def _linkable_sets(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -195,15 +207,20 @@ def _linkable_sets(texts: DataFrame, members: DataFrame, settings: JoinSettings)
         ),
         "column_block int, set_ids array<bigint>, lengths array<int>, shingles array<int>",
     )
-    lone = map_tiles(tiles, ["column_block"], _count_lone_shingles, "set_id bigint, lone int")
-    crowded_out = lone.groupBy("set_id").agg(F.expr("sum(lone) AS lone"))
+    by_block = map_tiles(
+        tiles,
+        ["column_block"],
+        partial(_count_lone_shingles, row_ranges=column_blocks),
+        "row_range int, set_ids array<bigint>, lone array<int>",
+    )
+    lone = map_tiles(by_block, ["row_range"], _sum_lone_shingles, "set_id bigint, lone bigint")
     sets = (
         members.where("n_shingles > 0")
         .groupBy("set_id", "n_shingles")
         .agg(F.expr("count(*) AS copies"), F.expr("min(text_key) AS text_key"))
     )
     return (
-        sets.join(crowded_out, "set_id", "left")
+        sets.join(lone, "set_id", "left")
         .where(f"coalesce(lone, 0) <= {settings.spare_shingles}")
         .drop("lone")
     )
