@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_text(value: str) -> str:
+    """A string literal for use in SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def workspace_id(url: Column | str) -> Column:
     """The canonical form of a workspace URL: a ``/`` is appended unless it ends with one."""
     slash = F.lit("/")

@@ -25,16 +25,17 @@ def union_inventories(spark: SparkSession, frames: Iterable[DataFrame], schema:
 def numbered_copies(rows: DataFrame, count: str, number: str, chunk: int = 100_000) -> DataFrame:
     """Each row as often as the SQL expression ``count`` says, numbered from 0 in ``number``.
 
-    Counts are cut into chunks that are spread over the cluster first, so a row with a huge count
-    neither builds a huge array nor occupies a single task.
+    A count above ``chunk`` is cut into chunks that are spread over the cluster first, so it neither
+    builds a huge array nor occupies a single task. Other rows stay where they are.
     """
-    chunks = (
-        rows.selectExpr("*", f"CAST({count} AS bigint) AS _copies")
-        .where("_copies > 0")
-        .selectExpr("*", f"explode(sequence(0L, _copies - 1, {chunk}L)) AS _first")
+    counted = rows.selectExpr("*", f"CAST({count} AS bigint) AS _copies")
+    small = counted.where(f"_copies BETWEEN 1 AND {chunk}").selectExpr("*", "0L AS _first")
+    chunks = counted.where(f"_copies > {chunk}").selectExpr(
+        "*", f"explode(sequence(0L, _copies - 1, {chunk}L)) AS _first"
     )
     numbers = f"explode(sequence(_first, least(_first + {chunk}, _copies) - 1)) AS {number}"
-    return spread(chunks, chunks.columns).selectExpr("* EXCEPT (_copies, _first)", numbers)
+    every = small.union(spread(chunks, chunks.columns))
+    return every.selectExpr("* EXCEPT (_copies, _first)", numbers)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -7,10 +7,10 @@ there a pass per level. Cycles are allowed everywhere.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import join_skewed
@@ -135,6 +135,113 @@ def longest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
+def reached_marks(edges: DataFrame, marks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` with every ``mark`` that it is or leads to, and the fewest ``hops`` there.
+
+    ``marks`` lists some nodes as ``node``. Only these are carried along the edges, so unlike in
+    ``reachable_pairs`` there are never more rows than edges and results together.
+    """
+    start = edges.where("tail != head").selectExpr(*scope, "tail", "head", "false AS arrived", "1L")
+    paths = stage(
+        start.union(marks.selectExpr(*scope, "node", "node", "true", "0L"))
+        .toDF(*scope, "tail", "head", "arrived", "length")
+        .distinct()
+    )
+    for pass_no in itertools.count(1):
+        open_paths, complete = paths.where("NOT arrived"), paths.where("arrived")
+        onward = (
+            open_paths.groupBy(*scope, "tail")
+            .agg(
+                F.expr("IF(count(*) = 1, max(head), tail)"),
+                F.lit(False),
+                F.expr("IF(count(*) = 1, max(length), 0)"),
+            )
+            .union(complete.select(*scope, "tail", "head", "arrived", "length"))
+            .toDF(*scope, "middle", "head", "arrived", "further")
+        )
+        so_far = open_paths.selectExpr(*scope, "tail", "head AS middle", "length")
+        stepped = (
+            join_skewed(so_far, onward, [*scope, "middle"])
+            .where("tail != head")
+            .withColumn("length", F.expr(f"least(length + further, {_ENDLESS})"))
+        )
+        known = complete.withColumn("before", F.col("length"))
+        paths = _keep(
+            stepped.unionByName(known, allowMissingColumns=True)
+            .groupBy(*scope, "tail", "head", "arrived")
+            .agg(F.expr("min(length) AS length"), F.expr("max(before) AS before")),
+            pass_no,
+        )
+        improved = "arrived AND NOT length <=> before"
+        if not all(paths.selectExpr("bool_or(NOT arrived)", f"bool_or({improved})").first()):
+            return paths.where("arrived").selectExpr(
+                *scope, "tail AS node", "head AS mark", "int(length) AS hops"
+            )
+
+
+def _tree_totals(
+    nodes: DataFrame, totals: Mapping[str, Column], scope: Sequence[str]
+) -> DataFrame:
+    """Each ``node`` with the ``top`` of its tree and the totals of its subtree, given ``parent``.
+
+    In pass k a node hands what it has to its ancestor 2 ** k levels up, and so doubles the depth
+    that every total covers. Parents that run in a circle are cut at the node with the least hash.
+    """
+    key = [*scope, "node"]
+    rows = stage(
+        nodes.selectExpr(*key, "parent AS above", "node AS top", "xxhash64(node) AS least", *totals)
+    )
+    is_least = "above IS NOT NULL AND least = xxhash64(node)"
+    before = None
+    for pass_no in itertools.count(1):
+        state = rows.selectExpr("count(above)", f"count_if({is_least})").first()
+        if not state[0]:
+            return rows.select(*key, "top", *totals)
+        if state == before:
+            cuts = rows.where(is_least).selectExpr(*key, "true AS cut")
+            parent = F.expr("IF(cut, NULL, parent)")
+            cut = join_skewed(nodes, cuts, key, "left").withColumn("parent", parent).drop("cut")
+            return _tree_totals(cut, totals, scope)
+        before, climbing = state, rows.where("above IS NOT NULL")
+        ahead = rows.selectExpr(*scope, "node AS above", "struct(above, top, least) AS next")
+        moved = join_skewed(climbing, ahead, [*scope, "above"]).selectExpr(
+            *key, "next.above", "next.top", "least(least, next.least) AS least", *totals
+        )
+        handed_up = climbing.selectExpr(*scope, "above AS node", *totals)
+        settled = rows.where("above IS NULL")
+        merged = moved.unionByName(settled).unionByName(handed_up, allowMissingColumns=True)
+        pointers = [F.max(name).alias(name) for name in ("above", "top", "least")]
+        rows = _keep(merged.groupBy(*key).agg(*pointers, *totals.values()), pass_no)
+
+
+def reach_totals(
+    edges: DataFrame,
+    values: DataFrame,
+    functions: Mapping[str, Literal["sum", "max"]],
+    scope: Sequence[str] = (),
+) -> DataFrame:
+    """Each ``node`` with totals over itself and every node that it leads to, each counted once.
+
+    ``values`` has a row for every ``node``, with the columns that ``functions`` names. Nodes with a
+    single way in form trees, whose totals simply add up. Only the tops of the other trees can be
+    reached twice, so only they are tracked one by one.
+    """
+    key = [*scope, "node"]
+    totals = {name: F.expr(f"{function}({name}) AS {name}") for name, function in functions.items()}
+    links = stage(edges.where("tail != head").select(*scope, "tail", "head").distinct())
+    parents = links.groupBy(*scope, F.expr("head AS node")).agg(
+        F.expr("IF(count(*) = 1, max(tail), NULL) AS parent")
+    )
+    trees = _tree_totals(join_skewed(values, parents, key, "left"), totals, scope)
+    shared = stage(join_skewed(trees.where("node = top"), parents, key, "left_semi"))
+    if shared.isEmpty():
+        return trees.drop("top")
+    entered = reached_marks(links, shared, scope).selectExpr(*key, "mark AS top")
+    whole_trees = join_skewed(entered, shared.drop("node"), [*scope, "top"])
+    own_subtrees = join_skewed(trees, entered, [*key, "top"], "left_anti")
+    return whole_trees.unionByName(own_subtrees).groupBy(*key).agg(*totals.values())
+
+
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Each ``node`` linked to another, with a member that stands for its whole ``component``.
 

@@ -4,11 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 BROADCAST_ROWS_SETTING = "spark.landfall.broadcastRows"
+BROADCAST_BYTES_SETTING = "spark.landfall.broadcastBytes"
 SALTS_SETTING = "spark.landfall.salts"
 _DEFAULT_BROADCAST_ROWS = "200000"
+_DEFAULT_BROADCAST_BYTES = str(32 << 20)
 _DEFAULT_SALTS = "64"
+# A screen is broadcast as at most this many 64-bit words, whatever the number of keys.
+_SCREEN_WORDS = 1 << 21
 
 
 def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,10 +25,24 @@ def spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
+def _width(column: StructField) -> str:
+    """SQL for about how many bytes a value takes."""
+    name = f"`{column.name.replace('`', '``')}`"
+    if isinstance(column.dataType, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({name}), 0)"
+    if isinstance(column.dataType, AtomicType):
+        return "8L"
+    return f"8L + octet_length(to_json(array({name})))"
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows is small enough to send to every executor. Runs a job."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
-    return rows.offset(limit).isEmpty()
+    """Whether a table has few enough rows and bytes to send to every executor. Runs a job."""
+    settings = rows.sparkSession.conf
+    most_rows = int(settings.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
+    most_bytes = int(settings.get(BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES))
+    widths = rows.selectExpr(f"{' + '.join(map(_width, rows.schema))} AS width")
+    count, size = widths.limit(most_rows + 1).selectExpr("count(*)", "sum(width)").first()
+    return count <= most_rows and (size or 0) <= most_bytes
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -31,6 +50,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def screen(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add the column ``flag``, true for all rows that have one of the keys and for few others.
+
+    The keys are condensed into a Bloom filter of fixed size, so the rows are never shuffled. The
+    more keys there are, the more other rows pass.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"{digest} >> 18 & {_SCREEN_WORDS - 1}")
+    bits = " | ".join(f"shiftleft(1L, int({digest} >> {shift} & 63))" for shift in (0, 6, 12))
+    words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    joined = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return joined.selectExpr("* EXCEPT (_word, _bits)", f"({bits}) & ~_bits <=> 0 AS {flag}")
+
+
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", *, small: bool
 ) -> DataFrame:

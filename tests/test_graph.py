@@ -57,6 +57,44 @@ def test_reachable_pairs(edges):
     assert_rows(graph.reachable_pairs(edges, ["graph"]), expected)
 
 
+def test_reached_marks(spark, edges):
+    marks = spark.range(len(GRAPHS)).selectExpr("int(id) AS graph", "explode(array('1', '4')) AS node")
+    expected = [
+        (number, node, mark, hops)
+        for number, each in enumerate(GRAPHS)
+        for node in _nodes(each) | {"1", "4"}
+        for mark, hops in _distances(each, [node]).items()
+        if mark in ("1", "4")
+    ]
+    assert_rows(graph.reached_marks(edges, marks, ["graph"]), expected)
+
+
+def test_reach_totals_count_each_node_once(edges):
+    nodes = edges.selectExpr("graph", "explode(array(tail, head)) AS node").distinct()
+    values = nodes.selectExpr("*", "shiftleft(1L, int(node)) AS bits", "int(node) AS greatest")
+    reached = [
+        (number, node, list(map(int, _distances(each, [node]))))
+        for number, each in enumerate(GRAPHS)
+        for node in _nodes(each)
+    ]
+    expected = [(number, node, sum(1 << n for n in found), max(found)) for number, node, found in reached]
+    totals = graph.reach_totals(edges, values, {"bits": "sum", "greatest": "max"}, ["graph"])
+    assert_rows(totals, expected)
+
+
+def test_stars_merge_into_one_around_the_least_node_of_each_component(edges):
+    named = edges.selectExpr(
+        "graph || ':' || greatest(tail, head) AS node", "graph || ':' || least(tail, head) AS root"
+    )
+    expected = [
+        (f"{number}:{node}", f"{number}:{least}")
+        for number, each in enumerate(GRAPHS)
+        for node in _nodes(each)
+        if (least := min(_distances([*each, *(edge[::-1] for edge in each)], [node]))) != node
+    ]
+    assert_rows(graph.merge_stars(named), expected)
+
+
 def test_depths_from_several_roots(edges):
     expected = [
         (number, node, depth)

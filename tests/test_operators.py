@@ -9,7 +9,7 @@ from hypothesis import settings as example_settings
 from hypothesis import strategies as st
 
 from landfall.operators import bags
-from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed
+from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed, screen
 from landfall.operators.ordered import Total, running, totals_as_of, with_previous
 from tests.support import AS_IF_LARGE, assert_rows, bag, plan_of, settings
 
@@ -63,6 +63,18 @@ def test_a_dimension_too_large_to_broadcast_is_salted(spark, skewed):
         assert _largest_share(joined) < 0.4 < _largest_share(skewed.join(dimension, "key"))
 
 
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    with settings(spark, {"spark.landfall.broadcastBytes": "10000"}):
+        assert fits_broadcast(spark.range(100))
+        for wide in ("repeat('x', 100)", "array_repeat(id, 100)"):
+            assert not fits_broadcast(spark.range(100).selectExpr(wide))
+
+
+def test_a_screen_passes_every_key_and_little_else(spark):
+    passed = screen(spark.range(20_000), spark.range(0, 20_000, 4), "known").where("known")
+    assert passed.where("id % 4 = 0").count() == 5000 and passed.count() < 5010
+
+
 def test_a_hot_key_is_split_even_when_the_other_side_is_aggregated_on_it(spark, skewed):
     small_is_large = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
