@@ -2,30 +2,32 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import Any, Literal, Unpack, get_args, get_origin, get_type_hints
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.jobs import JOBS
 from landfall.plans.checks.soundness import UnusableListingError
 from landfall.session import build_session
 from landfall.sinks.folders import FileFormat, read_back, write_report
 from landfall.sinks.report import ReportExistsError
+from landfall.sources.listings import IngestMismatchError, with_ingest
 
 _PREVIEW_ROWS = 20
 
 
 def _job_options(job: Callable) -> dict[str, Any]:
-    """The names and types of a job's keyword arguments."""
+    """The names and types of a job's keyword arguments, but for those that take a DataFrame."""
     options = {}
     for name, hint in get_type_hints(job).items():
         if get_origin(hint) is Unpack:
             options.update(get_type_hints(get_args(hint)[0]))
-        elif name not in ("spark", "data_dir", "return"):
+        elif name not in ("spark", "data_dir", "return") and DataFrame not in get_args(hint):
             options[name] = hint
     return options
 
@@ -53,6 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="the folder of raw tables")
+        command.add_argument("--ingest-dir", help="read the first crawl, parsed, from this ingest")
         command.add_argument("--save", metavar="PATH", help="write the result to this new path")
         command.add_argument("--format", default="parquet", choices=get_args(FileFormat))
         for option, hint in _job_options(job).items():
@@ -66,9 +69,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name, path, file_format = options.pop("job"), options.pop("save"), options.pop("format")
     spark = SparkSession.getActiveSession() or build_session(f"landfall {name}")
+    logging.basicConfig(format="landfall: %(message)s")
+    logging.getLogger("landfall").setLevel(logging.INFO)
     try:
+        if ingest_dir := options.pop("ingest_dir"):
+            options["data_dir"] = with_ingest(spark, options["data_dir"], ingest_dir)
         result = JOBS[name](spark, **options)
-    except (ReportExistsError, UnusableListingError) as refusal:
+    except (IngestMismatchError, ReportExistsError, UnusableListingError) as refusal:
         print(f"landfall: {refusal}", file=sys.stderr)
         return 1
     if path is not None:

@@ -4,6 +4,7 @@ The functions take and return SQL text, for ``selectExpr`` and ``expr``. A resou
 hundreds of nodes, and text crosses to the JVM in one call.
 """
 
+import secrets
 from collections.abc import Mapping
 
 # The field in which ``from_json`` returns the text of a value that doesn't fit its schema.
@@ -13,6 +14,10 @@ _STRICT = f"""
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
         'columnNameOfCorruptRecord', '{MISFIT}')"""
 
+# A number that no text can know, and so none can imitate the frame that it is parsed in.
+_SEAL = secrets.randbits(62)
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def struct_type(types: Mapping[str, str]) -> str:
     """The nested struct type that has these SQL types at these dotted paths."""
@@ -24,7 +29,7 @@ def struct_type(types: Mapping[str, str]) -> str:
     return f"struct<{', '.join(f'`{key}`: {sql_type}' for key, sql_type in fields.items())}>"
 
 
-def _with_value(name: str, value: str, expression: str) -> str:
+def with_value(name: str, value: str, expression: str) -> str:
     """``expression``, in which ``name`` stands for a costly value that is computed once.
 
     SQL has no such construct, but a fold over nothing hands its start value to its last step.
@@ -36,41 +41,66 @@ def parse_object(text: str, types: Mapping[str, str]) -> str:
     """The declared fields of a JSON object; NULL if the text is anything else or doesn't fit them.
 
     Spark's parser stops after the first complete value and ignores what follows. The text is
-    therefore parsed inside a frame whose end is only reached if nothing trails the value.
+    therefore parsed in an array between two seals, where it must make exactly one entry.
     """
-    framed = f"""concat('{{"root":', {text}, ',"end":true}}')"""
-    schema = struct_type({"root": struct_type(types), "end": "boolean", MISFIT: "string"})
+    seal = f'{{"_seal":{_SEAL}}}'
+    framed = f"""concat('{{"frame":[{seal},', {text}, ',{seal}]}}')"""
+    entry = struct_type({**types, "_seal": "string"})
+    schema = struct_type({"frame": f"array<{entry}>", MISFIT: "string"})
+    sealed = " AND ".join(f"get(read.frame, {place})._seal = '{_SEAL}'" for place in (0, 2))
+    fits = f"{sealed} AND read.{MISFIT} IS NULL"
     parsed = f"from_json({framed}, '{schema}', {_STRICT})"
-    fits = f"frame.end AND frame.{MISFIT} IS NULL"
-    return _with_value("frame", parsed, guarded(fits, "frame.root"))
+    return with_value("read", parsed, guarded(fits, "read.frame[1]"))
+
+
+def parse_entry(text: str, types: Mapping[str, str]) -> str:
+    """As much of a valid JSON value as fits the fields. If not all does, ``MISFIT`` has its text."""
+    return f"from_json({text}, '{struct_type({**types, MISFIT: 'string'})}', {_STRICT})"
 
 
-def array_under(text: str, key: str, entry_type: str) -> str:
-    """The array under a key of a JSON object, empty if the key is absent or null.
+def array_under(text: str, path: str, entry_type: str) -> str:
+    """The array at a dotted path of a JSON object, empty if that is absent or null.
 
     It is NULL if the text is no JSON object, or the value no array of entries of that type.
     """
-    root = parse_object(text, {key: f"array<{entry_type}>"})
-    entries = f"coalesce({optional_field('root', key)}, array())"
-    return _with_value("root", root, guarded("root IS NOT NULL", entries))
+    root = parse_object(text, {path: f"array<{entry_type}>"})
+    entries = f"coalesce({optional_field('root', path)}, array())"
+    return with_value("root", root, guarded("root IS NOT NULL", entries))
 
 
-def objects_under(text: str, key: str, types: Mapping[str, str]) -> str:
-    """Like ``array_under``, for objects with declared fields of which some may not fit.
+def _without_strings(text: str) -> str:
+    """JSON text with every string emptied, which leaves its shape."""
+    return f"""regexp_replace({text}, r'{_STRING_TOKEN}', '""')"""
 
-    An entry that doesn't fit is NULL or has its text in ``MISFIT``. The array is read in a single
-    pass if every entry fits, and else entry by entry, so that a bad one can't harm its neighbours.
+
+def texts_under(text: str, path: str) -> str:
+    """Like ``array_under``, with each entry as its JSON text, whatever it holds.
+
+    Read as text, a string loses its quotes and can pass for an object, so the strings are found
+    from the array's shape. A VARIANT would keep the types, but refuses any repeated key.
     """
-    entry_type = struct_type({**types, MISFIT: "string"})
-    # Taken as text, a string that holds an object looks like that object. Where the text may have
-    # such strings, entries that aren't objects are put in brackets to keep them from passing.
-    shapes = f"try_variant_get(try_parse_json({text}), '$.{key}', 'array<struct<>>')"
-    suspect = guarded(rf"""{text} RLIKE r'"\s*[{{\\]'""", f"transform({shapes}, s -> s IS NULL)")
-    one_by_one = f"""
-        zip_with({array_under(text, key, "string")}, coalesce({suspect}, array()),
-                 (entry, no_object) -> from_json(IF(no_object, to_json(array(entry)), entry),
-                                                 '{entry_type}', {_STRICT}))"""
-    return f"coalesce({array_under(text, key, entry_type)}, {one_by_one})"
+    array = optional_field(parse_entry(text, {path: "string"}), path)
+    shapes = f"from_json({_without_strings(array)}, 'array<string>')"
+    exact = "IF(shape = '', btrim(to_json(array(entry)), '[]'), coalesce(entry, 'null'))"
+    quoted = f"IF(size(entries) > 0, zip_with(entries, {shapes}, (entry, shape) -> {exact}), entries)"
+    return with_value("entries", array_under(text, path, "string"), quoted)
+
+
+def member_types(text: str) -> str:
+    """The ``key`` and ``json_type`` of each member of a JSON object. Of a repeated key, the last.
+
+    The types are string, number, boolean, object, array and null.
+    """
+    keys = f"reverse(map_keys(from_json({text}, 'map<string, string>')))"
+    shapes = f"reverse(map_values(from_json({_without_strings(text)}, 'map<string, string>')))"
+    json_type = """
+        decode(left(shape, 1), NULL, 'null', '', 'string', '{', 'object', '[', 'array',
+               't', 'boolean', 'f', 'boolean', 'number')"""
+    member = f"named_struct('key', key, 'json_type', {json_type})"
+    members = f"zip_with(keys, {shapes}, (key, shape) -> {member})"
+    return with_value(
+        "keys", keys, f"filter({members}, (each, n) -> array_position(keys, each.key) = n + 1)"
+    )
 
 
 def exact_integer(variant: str) -> str:
@@ -78,19 +108,6 @@ def exact_integer(variant: str) -> str:
     return guarded(f"schema_of_variant({variant}) = 'BIGINT'", f"try_cast({variant} AS bigint)")
 
 
-def json_type(variant: str) -> str:
-    """The JSON type of a VARIANT: string, number, boolean, object, array or null."""
-    return f"""
-        CASE substring_index(schema_of_variant({variant}), '<', 1)
-            WHEN 'STRING' THEN 'string'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'OBJECT' THEN 'object'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'VOID' THEN 'null'
-            ELSE 'number'
-        END"""
-
-
 def guarded(condition: str, value: str, default: str = "NULL") -> str:
     """``value`` where the condition holds, else ``default``."""
     return f"IF({condition}, {value}, {default})"

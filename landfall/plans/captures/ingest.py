@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans.captures.inventories import inventory
+from landfall.sinks.folders import fingerprint
 from landfall.sinks.report import Report
-from landfall.sources.listings import INGESTED_TABLE, Capture, clean_responses
+from landfall.sources.listings import (
+    INGEST_ORIGIN_TABLE,
+    INGESTED_TABLE,
+    Capture,
+    clean_responses,
+    listings_fingerprint,
+)
 from landfall.sources.resources import ALL_DETAILS, ALL_RESOURCES
 from landfall.sources.tables import SCHEMAS, read_table
 
@@ -30,12 +37,16 @@ def ingest_listing_files(
     The JSON-lines files are read from ``landing_dir``; without one, the listings table is landed
     in that form first. Whatever is not a record goes to the ``quarantine`` table. The returned
     counts are taken from the tables as written. Other jobs can read the parsed ``entries`` instead
-    of parsing again; see ``read_listings``.
+    of parsing again; see ``with_ingest``. Files from ``landing_dir`` can stand in for the listings
+    only in a data folder that has none of its own.
     """
-    report = Report(spark, landing_dir or data_dir, output_dir, replace)
+    landed = [landing_dir] if landing_dir else []
+    report = Report(spark, data_dir, output_dir, replace, reads=["listings"], other_inputs=landed)
     if landing_dir is None:
+        origin = listings_fingerprint(spark, data_dir)
         responses = report.write("landed", read_table(spark, data_dir, "listings"), "json")
     else:
+        origin = fingerprint(spark, [])
         responses = read_response_files(spark, landing_dir)
     entries = Capture.parse(clean_responses(responses), details=ALL_DETAILS).entries
     capture = Capture(report.write(INGESTED_TABLE, entries, partition_by=["resource"]))
@@ -60,4 +71,5 @@ def ingest_listing_files(
             F.expr("count_if(item = 'bad element') AS bad_elements"),
         )
     )
-    return report.publish("counts", counts)
+    made_from = spark.range(1, numPartitions=1).select(F.lit(origin).alias("listings"))
+    return report.publish("counts", counts, **{INGEST_ORIGIN_TABLE: made_from})

@@ -66,14 +66,14 @@ def normalize_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every current page as JSON text, valid or not, to query any field."""
     elements = scan_listing(clean_responses(read_table(spark, data_dir, "listings")))
-    return elements.selectExpr(*LISTING, "page", "position", "to_json(element) AS element")
+    return elements.select(*LISTING, "page", "position", "element")
 
 
 def union_inventories(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Publish the id and name of every record of every crawl as one searchable ``inventory``."""
-    report = Report(spark, data_dir, output_dir, replace)
+    report = Report(spark, data_dir, output_dir, replace, reads=["listings", "relistings"])
     first = read_capture(spark, data_dir).records().selectExpr("*", "0 AS round_no")
     later = Capture.parse(clean_responses(read_table(spark, data_dir, "relistings"))).records()
     stacked = bags.union_inventories(spark, [first, later], STACKED_SCHEMA)

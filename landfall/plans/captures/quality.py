@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.json import json_type
+from landfall.functions.json import member_types
 from landfall.operators.bags import numbered_copies
 from landfall.operators.joins import join_skewed
 from landfall.sinks.report import Report
@@ -36,15 +36,15 @@ def element_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level fields and JSON types the elements really carry, to reveal API changes."""
     elements = scan_listing(clean_responses(read_table(spark, data_dir, "listings")))
     return (
-        elements.lateralJoin(spark.tvf.variant_explode(F.col("element").outer()))
+        elements.where("startswith(element, '{')")
+        .selectExpr("workspace", "resource", f"inline_outer({member_types('element')})")
         .where("key IS NOT NULL")
-        .selectExpr("resource", "key AS field", f"{json_type('value')} AS json_type", "workspace")
-        .groupBy("resource", "field", "json_type")
+        .groupBy("resource", F.expr("key AS field"), "json_type")
         .agg(F.expr("count(*) AS elements"), F.expr("count(DISTINCT workspace) AS workspaces"))
     )
 
 
-def _expected_listings(capture: Capture, migrations: Migrations) -> DataFrame:
+def expected_listings(capture: Capture, migrations: Migrations) -> DataFrame:
     """For each side of any migration: every resource, every root and every known directory."""
     always = [f"'{each.kind}', string(NULL)" for each in FLAT_RESOURCES]
     always += [f"'objects', '{root}'" for root in tree.ROOTS]
@@ -68,7 +68,7 @@ def capture_gaps(
     """
     report = Report(spark, data_dir, output_dir, replace)
     capture = read_capture(spark, data_dir).staged()
-    expected = _expected_listings(capture, read_migrations(spark, data_dir))
+    expected = expected_listings(capture, read_migrations(spark, data_dir))
     extents = (
         expected.selectExpr("*", "true AS expected")
         .unionByName(capture.pages(), allowMissingColumns=True)

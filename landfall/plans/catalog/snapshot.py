@@ -34,7 +34,7 @@ def catalog_snapshot(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
     """Publish every catalog entry, temporary ones too, as the typed table ``catalog``."""
-    report = Report(spark, data_dir, output_dir, replace)
+    report = Report(spark, data_dir, output_dir, replace, reads=["table_info"])
     snapshot = scan_catalog(read_table(spark, data_dir, "table_info")).select(
         "table_id",
         "workspace",

@@ -65,6 +65,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The path with its scheme and host."""
+        file_system, path = self._open()
+        return file_system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         file_system, path = self._open()
@@ -75,13 +80,15 @@ class Folder:
         file_system, path = self._open()
         return file_system.isFile(path)
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files and of bytes beneath this path."""
-        if not self.exists():
-            return 0, 0
+    def size(self) -> int:
+        """The number of bytes beneath this path."""
         file_system, path = self._open()
-        summary = file_system.getContentSummary(path)
-        return summary.getFileCount(), summary.getLength()
+        return file_system.getContentSummary(path).getLength()
+
+    def modified_millis(self) -> int:
+        """When the file at this path was last written, in epoch milliseconds."""
+        file_system, path = self._open()
+        return file_system.getFileStatus(path).getModificationTime()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths beneath this one that match a pattern."""
@@ -94,7 +101,21 @@ class Folder:
         file_system, path = self._open()
         with closing(file_system.create(path, False)) as stream:
             stream.write(content)
-        return file_system.makeQualified(path).toUri().toString()
+        return self.uri()
+
+    def publish(self, content: bytes) -> None:
+        """Like ``create``, but the file appears whole or not at all."""
+        draft = Folder(self.spark, f"{self.path}.{uuid.uuid4().hex[:12]}.draft")
+        draft.create(content)
+        file_system, path = self._open()
+        if file_system.exists(path) or not file_system.rename(draft._open()[1], path):
+            raise FileExistsError(self.path)
+
+    def read(self) -> bytes:
+        """The content of the small file at this path."""
+        file_system, path = self._open()
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def finished_writes(self) -> dict[str, str]:
         """The path of each complete write, by label."""
@@ -114,6 +135,15 @@ class Folder:
         return path
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of the data files under some paths."""
+    if not paths:
+        return "none"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    total = "sum(CAST(xxhash64(path, length, modificationTime) AS decimal(38)))"
+    return files.selectExpr(f"concat_ws(':', count(*), {total})").first()[0]
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows. The limit lets the optimizer see that, and drop joins with it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -7,17 +7,21 @@ Layout under the output folder::
 """
 
 import hashlib
+import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.sinks.folders import FORMAT_OPTIONS, FileFormat, Folder, read_back
+from landfall.sinks.folders import FORMAT_OPTIONS, FileFormat, Folder, fingerprint, read_back
 from landfall.sinks.scratch import output_folder
+from landfall.sources.tables import table_paths
 
 _FINISHED = "_finished"
 
+_log = logging.getLogger(__name__)
+
 
 class ReportExistsError(FileExistsError):
     """The output folder holds a finished report, and replacing it was not asked for."""
@@ -28,8 +32,9 @@ class Report:
 
     A finished report is only superseded with ``replace``, and stays readable until the new edition
     is complete. A restarted run keeps the tables that the stopped one finished, provided that it
-    has the same ``options`` and that ``data_dir`` holds as many files and bytes as before.
-    Without ``output_dir`` the report goes to scratch space.
+    has the same ``options`` and that no file has changed in the raw tables that it ``reads`` or
+    under its ``other_inputs``. Without ``output_dir`` the report goes to scratch space; the path
+    is logged either way.
     """
 
     def __init__(
@@ -39,6 +44,9 @@ class Report:
         output_dir: str | None = None,
         replace: bool = False,
         options: Sequence[object] = (),
+        *,
+        reads: Sequence[str] = ("migrations", "listings"),
+        other_inputs: Sequence[str] = (),
     ) -> None:
         self.folder = output_folder(spark, output_dir)
         editions, inputs = [], None
@@ -46,7 +54,8 @@ class Report:
             editions = _finished_editions(self.folder)
             if editions and not replace:
                 raise ReportExistsError(f"{output_dir} holds a finished report; ask to replace it")
-            inputs = (str(data_dir), Folder(spark, str(data_dir)).extent(), tuple(options))
+            paths = [*table_paths(spark, data_dir, reads), *other_inputs]
+            inputs = (paths, fingerprint(spark, paths), tuple(options))
         digest = hashlib.sha256(repr(inputs).encode()).hexdigest()[:8]
         self._edition = f"{len(editions) + 1:06d}-{digest}"
 
@@ -64,12 +73,22 @@ class Report:
             path = table.write(self._edition, rows, file_format, partition_by)
         return read_back(rows, path, file_format)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write independent tables side by side, so that small ones don't idle the cluster."""
+    def write_all(
+        self, tables: Mapping[str, DataFrame], **partition_by: Sequence[str]
+    ) -> dict[str, DataFrame]:
+        """Write independent tables side by side, so that small ones don't idle the cluster.
+
+        Keyword arguments give the partition columns of the tables that they name.
+        """
         in_callers_job_group = inheritable_thread_target(self.folder.spark)
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = {
-                name: pool.submit(in_callers_job_group(self.write), name, rows)
+                name: pool.submit(
+                    in_callers_job_group(self.write),
+                    name,
+                    rows,
+                    partition_by=partition_by.get(name, ()),
+                )
                 for name, rows in tables.items()
             }
         return {name: write.result() for name, write in writes.items()}
@@ -77,6 +96,7 @@ class Report:
     def finish(self) -> None:
         """Make this edition the one that readers see."""
         (self.folder / _FINISHED / self._edition).create()
+        _log.info("Published a report in %s", self.folder.path)
 
     def publish(self, name: str, rows: DataFrame, **side_tables: DataFrame) -> DataFrame:
         """Write the main table and any others, finish, and return the main table as read back."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import workspace_id
 from landfall.operators.joins import join_skewed
-from landfall.sources.tables import read_table
+from landfall.sources.tables import of_workspaces, read_table
 
 DEFAULT_CATALOG = "hive_metastore"
 TABLE_NAME = ("catalog", "database", "table")
@@ -21,6 +21,27 @@ def table_property(name: str) -> Column:
     return F.expr(f"nullif(regexp_extract(information, '(?dm)^{name}: (.*)$', 1), '')")
 
 
+def mentioned_tables(view_text: str) -> Column:
+    """Each ``database.table`` that follows the word FROM or JOIN in a column of view texts."""
+    return F.regexp_extract_all(view_text, F.lit(r"(?i)(?<!\w)(?:FROM|JOIN)\s+(\w+\.\w+)"))
+
+
+def as_table_info(shown: DataFrame, workspace: str, catalog: str = DEFAULT_CATALOG) -> DataFrame:
+    """The output of Spark's ``SHOW TABLE EXTENDED`` in the shape of ``table_info``.
+
+    It has no ids, so a table's ``table_id`` is a hash of its full name.
+    """
+    named = shown.select(
+        workspace_id(F.lit(workspace)).alias("workspace"),
+        F.lit(catalog).alias("catalog_name"),
+        F.expr("namespace AS database_name"),
+        F.expr("tableName AS table_name"),
+        F.expr("isTemporary AS is_temporary"),
+        "information",
+    )
+    return named.select(F.xxhash64(*named.columns[:-1]).alias("table_id"), "*")
+
+
 def scan_catalog(table_info: DataFrame, **properties: str) -> DataFrame:
     """One typed row per catalog entry; keyword arguments name more properties to add as columns."""
     size = F.regexp_extract(table_property("Statistics"), "^[0-9]+", 0).try_cast("bigint")
@@ -48,9 +69,12 @@ def classify_table_format(catalog_tables: DataFrame) -> DataFrame:
     return catalog_tables.where("provider IS NOT NULL").withColumn("delta_format", F.expr(IS_DELTA))
 
 
-def read_tables(spark: SparkSession, data_dir: str, catalog: str | None = None) -> DataFrame:
-    """The persistent tables of one catalog, or of all."""
-    tables = persistent_tables(scan_catalog(read_table(spark, data_dir, "table_info")))
+def read_tables(
+    spark: SparkSession, data_dir: str, catalog: str | None = None, workspace: str | None = None
+) -> DataFrame:
+    """The persistent tables of one catalog or of all, in one ``workspace`` URL or in all."""
+    table_info = of_workspaces(read_table(spark, data_dir, "table_info"), workspace)
+    tables = persistent_tables(scan_catalog(table_info))
     return tables if catalog is None else tables.where(F.col("catalog") == catalog)
 
 

@@ -10,21 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.json import array_under, guarded
+from landfall.functions.json import array_under, guarded, texts_under
 from landfall.functions.text import workspace_id
 from landfall.operators.ordered import latest
+from landfall.sinks.folders import fingerprint
 from landfall.sinks.report import read_report
-from landfall.sinks.scratch import stage
+from landfall.sinks.scratch import stage_as_table
 from landfall.sources.resources import ALL_DETAILS, ALL_RESOURCES, OBJECTS, Resource
-from landfall.sources.tables import read_table
+from landfall.sources.tables import of_workspaces, read_table, table_paths
 
-INGESTED_SETTING = "spark.landfall.ingestedListings"
 INGESTED_TABLE = "entries"
+INGEST_ORIGIN_TABLE = "origin"
 
 LISTING = ("workspace", "resource", "request_path")
 RECENCY = ("captured_at", "response_id")
@@ -87,14 +87,19 @@ def open_pages(pages: DataFrame, elements: str) -> DataFrame:
     return opened.selectExpr("*", f"{state} AS state")
 
 
-def raw_elements(resources: Sequence[Resource], as_type: Literal["string", "variant"]) -> str:
-    """SQL for ``open_pages`` that takes the elements as they are, valid or not."""
-    return by_resource(resources, lambda each: array_under("body", each.envelope, as_type))
+def raw_elements(resources: Sequence[Resource]) -> str:
+    """SQL for ``open_pages`` that takes the elements, valid or not, only to count them."""
+    return by_resource(resources, lambda each: array_under("body", each.envelope, "string"))
+
+
+def element_texts(resources: Sequence[Resource]) -> str:
+    """SQL for ``open_pages`` that takes each element, valid or not, as its JSON text."""
+    return by_resource(resources, lambda each: texts_under("body", each.envelope))
 
 
 def scan_listing(responses: DataFrame, resources: Sequence[Resource] = ALL_RESOURCES) -> DataFrame:
-    """One row per element of each current page, as the VARIANT ``element`` at ``position``."""
-    pages = open_pages(current_pages(responses), raw_elements(resources, "variant"))
+    """One row per element of each current page, as the JSON text ``element`` at ``position``."""
+    pages = open_pages(current_pages(responses), element_texts(resources))
     # A plain posexplode makes Spark test for empty arrays first, which parses each body again.
     each_element = "posexplode_outer(elements) AS (position, element)"
     return pages.selectExpr(*_listing_key(pages), "page", each_element).dropna(subset="position")
@@ -126,7 +131,7 @@ class Capture:
         entries = by_resource(resources, lambda each: each.entries("body", details))
         # For the quarantine, a page with invalid elements is read again without a schema.
         has_invalid = "exists(elements, each -> each.problem IS NOT NULL)"
-        originals = f"coalesce({guarded(has_invalid, raw_elements(resources, 'variant'))}, array())"
+        originals = f"coalesce({guarded(has_invalid, element_texts(resources))}, array())"
         page_problem = "decode(state, 'FAILED', 'BAD_STATUS', 'MALFORMED', 'MALFORMED')"
         return cls(
             open_pages(current_pages(responses), entries)
@@ -136,15 +141,14 @@ class Capture:
                 *(name for name in responses.columns if name not in _OF_THE_RESPONSE_ONLY),
                 "position",
                 f"coalesce(entry.parsed.problem, {page_problem}) AS problem",
-                "nvl2(entry.parsed.problem, coalesce(to_json(entry.original), 'null'), NULL)"
-                " AS rejected_text",
+                "nvl2(entry.parsed.problem, entry.original, NULL) AS rejected_text",
                 "entry.parsed.* EXCEPT (problem)",
             )
         )
 
     def staged(self) -> Capture:
-        """The same capture, parsed once and kept."""
-        return Capture(stage(self.entries))
+        """The same capture, parsed once and kept in a form whose columns readers can prune."""
+        return Capture(stage_as_table(self.entries))
 
     def only(self, *resources: Resource) -> Capture:
         """The part of the capture that is about these resources."""
@@ -197,15 +201,42 @@ class Capture:
         )
 
 
+def listings_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """What identifies the files of a data folder's first crawl."""
+    return fingerprint(spark, table_paths(spark, data_dir, ["listings"]))
+
+
+class _IngestedFolder(str):
+    """The path of a data folder, together with that of the ingest of its first crawl."""
+
+    ingest_dir: str
+
+
+class IngestMismatchError(ValueError):
+    """An ingest was not made from the listings that it is to stand in for."""
+
+
+def with_ingest(spark: SparkSession, data_dir: str, ingest_dir: str) -> str:
+    """A ``data_dir`` for any job, whose first crawl is read from the ingest job's output.
+
+    Parsing is a job's largest cost, and this way it is paid once. The ingest must have been made
+    from the very files that the folder's listings are now.
+    """
+    (origin,) = read_report(spark, ingest_dir, INGEST_ORIGIN_TABLE).first()
+    if origin != listings_fingerprint(spark, data_dir):
+        raise IngestMismatchError(f"{ingest_dir} was not made from the listings in {data_dir}")
+    folder = _IngestedFolder(data_dir)
+    folder.ingest_dir = ingest_dir
+    return folder
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first crawl, to be narrowed by workspace, resource or directory and then parsed.
 
-    Parsing is a job's largest cost. To pay for it once, point ``INGESTED_SETTING`` at the output
-    folder of the ingest job: its typed, columnar entries are then read in place of the responses.
+    For a folder from ``with_ingest``, the typed, columnar entries stand in for the responses.
     """
-    ingested = spark.conf.get(INGESTED_SETTING, None)
-    if ingested:
-        return read_report(spark, ingested, INGESTED_TABLE)
+    if isinstance(data_dir, _IngestedFolder):
+        return read_report(spark, data_dir.ingest_dir, INGESTED_TABLE)
     return read_table(spark, data_dir, "listings")
 
 
@@ -214,17 +245,30 @@ def read_capture(
     data_dir: str,
     resources: Sequence[Resource] = ALL_RESOURCES,
     details: Sequence[str] = (),
+    *,
+    workspace: str | None = None,
 ) -> Capture:
-    """The first crawl of the fleet."""
-    responses = clean_responses(read_listings(spark, data_dir), resources)
+    """The first crawl of the fleet, or of one ``workspace`` URL."""
+    listings = of_workspaces(read_listings(spark, data_dir), workspace)
+    responses = clean_responses(listings, resources)
     return Capture.parse(responses, resources, details)
 
 
-def read_all_crawls(spark: SparkSession, data_dir: str, resources: Sequence[Resource]) -> Capture:
-    """Every crawl, told apart by ``round_no``; the first has number 0."""
+def read_crawl_responses(
+    spark: SparkSession, data_dir: str, resources: Sequence[Resource], *urls: str | None
+) -> DataFrame:
+    """The clean responses of every crawl, told apart by ``round_no``; the first has number 0.
+
+    With ``urls`` only those workspaces are read.
+    """
     first = read_table(spark, data_dir, "listings").selectExpr("*", "0 AS round_no")
-    responses = first.unionByName(read_table(spark, data_dir, "relistings"))
-    return Capture.parse(clean_responses(responses, resources), resources)
+    crawls = first.unionByName(read_table(spark, data_dir, "relistings"))
+    return clean_responses(of_workspaces(crawls, *urls), resources)
+
+
+def read_all_crawls(spark: SparkSession, data_dir: str, resources: Sequence[Resource]) -> Capture:
+    """Every crawl, parsed."""
+    return Capture.parse(read_crawl_responses(spark, data_dir, resources), resources)
 
 
 def crawl_numbers(spark: SparkSession, data_dir: str) -> list[int]:

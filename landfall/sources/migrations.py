@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import workspace_id
 from landfall.operators.joins import fits_broadcast, join_dimension
-from landfall.sources.tables import read_table, table_location
+from landfall.sources.tables import of_workspaces, read_table, table_location
 
 UNREGISTERED_ID = 0
 
@@ -50,10 +50,7 @@ class Migrations:
 
     def prefilter(self, raw: DataFrame) -> DataFrame:
         """For a single pair, skip other workspaces already in the scan of a raw table."""
-        if not self._urls:
-            return raw
-        bare = [url.removesuffix("/") for url in self._urls]
-        return raw.where(F.col("workspace").isin(*bare, *(f"{url}/" for url in bare)))
+        return of_workspaces(raw, *self._urls)
 
     def involved(self, facts: DataFrame, *, sources_only: bool = False) -> DataFrame:
         """The rows whose ``workspace`` takes part in some migration, each once."""

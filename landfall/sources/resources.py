@@ -5,7 +5,7 @@ parsed record has a ``name`` and ``settings``, the array of its other compared v
 lets one scan and one shuffle serve every resource.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from landfall.functions.json import (
     MISFIT,
+    array_under,
     enum_flag,
-    exact_integer,
     guarded,
-    objects_under,
     optional_field,
+    parse_entry,
+    struct_type,
+    texts_under,
+    with_value,
 )
 from landfall.functions.text import base_name
 
@@ -55,24 +58,31 @@ class Field:
 
 @dataclass(frozen=True)
 class Detail:
-    """An optional field that is never compared. What doesn't fit its type counts as absent."""
+    """An optional field that is never compared. What doesn't fit its type counts as absent.
+
+    With ``entry_paths`` it is an array of objects that have text at those dotted paths.
+    """
 
     column: str
     path: str
-    type: str = "string"
+    scalar_type: str = "string"
+    entry_paths: tuple[str, ...] = ()
 
     @property
-    def parsed_type(self) -> str:
-        """A type that any JSON value fits, so that a detail can't make its element invalid."""
-        return "string" if self.type == "string" else "variant"
+    def _entry_type(self) -> str:
+        return struct_type(dict.fromkeys(self.entry_paths, "string"))
 
     @property
-    def value(self) -> str:
-        """SQL for the field of a parsed ``element``, in its declared type."""
-        value = optional_field("element", self.path)
-        if self.type == "bigint":
-            return exact_integer(value)
-        return f"try_cast({value} AS {self.type})"
+    def type(self) -> str:
+        """The field's SQL type."""
+        return f"array<{self._entry_type}>" if self.entry_paths else self.scalar_type
+
+    def read_apart(self, element_text: str) -> str:
+        """SQL that reads the field by itself, so that a misfit can't make its element invalid."""
+        if not self.entry_paths:
+            return optional_field(parse_entry(element_text, {self.path: self.type}), self.path)
+        entry = guarded("startswith(item, '{')", f"from_json(item, '{self._entry_type}')")
+        return f"transform({texts_under(element_text, self.path)}, item -> {entry})"
 
 
 @dataclass(frozen=True)
@@ -100,23 +110,39 @@ class Resource:
         """SQL for the elements of a response, in a struct type that is the same for all resources.
 
         It has the ``problem``, if any, that keeps an element from being a record; its id, name and
-        settings; and the named details, NULL if this resource lacks them.
+        settings; and the named details, NULL if this resource lacks them. The array is read in a
+        single pass if all of it fits, and else entry by entry, so that a bad one harms no other.
         """
-        own = {each.column: each for each in self.details if each.column in details}
-        types = {
+        own = [each for each in self.details if each.column in details]
+        fallible = [each for each in own if each.type != "string"]
+        safe = {
             self.id_path: "string",
-            **{each.path: each.type for each in self.fields},
-            **{each.path: each.parsed_type for each in own.values()},
+            **{each.path: each.type for each in (*self.fields, *own) if each not in fallible},
         }
+        every = {**safe, **{each.path: each.type for each in fallible}, MISFIT: "string"}
+        values = {each.column: optional_field("element", each.path) for each in own}
+        at_once = array_under(body, self.envelope, struct_type(every))
+        texts, element = texts_under(body, self.envelope), parse_entry("text", safe)
+        entry = self._entry(details, values)
+        if not fallible:
+            elements = f"coalesce({at_once}, transform({texts}, text -> {element}))"
+            return f"transform({elements}, element -> {entry})"
+        apart = {each.column: each.read_apart("text") for each in fallible}
+        careful = with_value("element", element, self._entry(details, values | apart))
+        return f"""
+            coalesce(transform({at_once}, element -> {entry}),
+                     transform({texts}, text -> {careful}))"""
+
+    def _entry(self, details: Sequence[str], values: Mapping[str, str]) -> str:
+        """SQL for the entry of a parsed ``element``, given SQL for the details that it has."""
         parts = {
             "problem": self._problem,
             "record_id": optional_field("element", self.id_path),
             "name": self.name.text,
             "settings": f"CAST(array({', '.join(s.text for s in self.settings)}) AS array<string>)",
-            **{name: own[name].value if name in own else "NULL" for name in details},
+            **{name: values.get(name, "NULL") for name in details},
         }
-        entry = ", ".join(f"{sql} AS {name}" for name, sql in parts.items())
-        return f"transform({objects_under(body, self.envelope, types)}, element -> struct({entry}))"
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in parts.items())})"
 
     @property
     def _problem(self) -> str:
@@ -153,10 +179,7 @@ class Resource:
 
 _IN_KEY_VAULT = "element.backend_type = 'AZURE_KEYVAULT'"
 _SCHEDULED = "element.settings.schedule IS NOT NULL"
-_TASK = (
-    "struct<task_key: string, notebook_task: struct<notebook_path: string>, "
-    "existing_cluster_id: string, run_job_task: struct<job_id: string>>"
-)
+_TASK = ("task_key", "notebook_task.notebook_path", "existing_cluster_id", "run_job_task.job_id")
 
 SECRET_SCOPES = Resource(
     kind="secret_scopes",
@@ -203,7 +226,7 @@ CLUSTERS = Resource(
         Detail("owner", "creator_user_name"),
         Detail("pool_id", "instance_pool_id"),
         Detail("num_workers", "num_workers", "bigint"),
-        Detail("init_scripts", "init_scripts", "array<struct<destination: string>>"),
+        Detail("init_scripts", "init_scripts", entry_paths=("destination",)),
     ),
 )
 JOBS = Resource(
@@ -222,7 +245,7 @@ JOBS = Resource(
     details=(
         Detail("owner", "creator_user_name"),
         Detail("pause_status", "settings.schedule.pause_status"),
-        Detail("tasks", "settings.tasks", f"array<{_TASK}>"),
+        Detail("tasks", "settings.tasks", entry_paths=_TASK),
     ),
 )
 GROUPS = Resource(
@@ -231,7 +254,7 @@ GROUPS = Resource(
     id_path="id",
     name_column="displayName",
     fields=(Field("displayName", "displayName"),),
-    details=(Detail("members", "members", "array<struct<value: string, type: string>>"),),
+    details=(Detail("members", "members", entry_paths=("value", "type")),),
 )
 USERS = Resource(
     kind="users",

@@ -1,6 +1,9 @@
 """The raw input tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.sinks.folders import Folder
 
@@ -16,6 +19,7 @@ SCHEMAS = {
     ),
     "listings": _RESPONSES,
     "relistings": f"{_RESPONSES}, round_no int",
+    "folder_relistings": _RESPONSES,
     "pool_creations": (
         "request_id bigint, migration_id bigint, source_pool_id string, sent_at timestamp, "
         "status int, body string"
@@ -45,11 +49,24 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, str(data_dir)) / f"{name}.parquet"
 
 
+def table_paths(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[str]:
+    """The paths of those of some raw tables that exist."""
+    locations = [table_location(spark, data_dir, name) for name in names]
+    return [location.path for location in locations if location.exists()]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
 
 
+def of_workspaces(raw: DataFrame, *urls: str | None) -> DataFrame:
+    """A raw table's rows for some workspaces, by a filter that reaches the scan. All without any."""
+    canonical = [url if url.endswith("/") else f"{url}/" for url in urls if url is not None]
+    bare = [url[:-1] for url in canonical if not url.endswith("//")]
+    return raw.where(F.col("workspace").isin(*canonical, *bare)) if canonical else raw
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

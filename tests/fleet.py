@@ -44,6 +44,7 @@ _COLUMNS = {
     },
     "listings": _RESPONSE,
     "relistings": {**_RESPONSE, "round_no": _INT},
+    "folder_relistings": _RESPONSE,
     "pool_creations": {
         "request_id": _LONG,
         "migration_id": _LONG,
@@ -180,6 +181,11 @@ class Fleet:
         }
         self.add("relistings" if more.get("round_no") else "listings", **(response | more))
 
+    def folder_relisting(self, workspace, elements, path, **more):
+        """A response from the second capture of the directories."""
+        self.listing(workspace, "objects", elements, path, **more)
+        self.rows["folder_relistings"].append(self.rows["listings"].pop())
+
     def empty_workspace(self, workspace):
         """Sound, empty listings for all eight checks."""
         for resource in ENVELOPES:
@@ -204,6 +210,7 @@ class Fleet:
         for line_no, (key, value) in enumerate(lines if described else ()):
             line = {"line_no": line_no, "col_name": key, "data_type": value}
             self.add("table_descriptions", table_id=table_id, **line)
+        return table_id
 
     def commit(self, location, version, at, **more):
         row = {"location": location, "version": version, "committed_at": at, "exported_at": at}

@@ -185,6 +185,18 @@ def _add_commits(fleet, dice, location):
         )
 
 
+def _add_second_capture_and_table_types(fleet, dice):
+    again = Fleet(fleet.folder)
+    for workspace, path in itertools.product(WORKSPACES, DIRECTORIES[::2]):
+        _add_listing(again, dice, workspace, "objects", path, 1)
+    fleet.rows["folder_relistings"] = again.rows["relistings"] + again.rows["relistings"][::5]
+    types = {}
+    for row in fleet.rows["table_info"]:
+        if row["information"] and row["table_id"] not in types:
+            types[row["table_id"]] = dice.choice(["MANAGED", "EXTERNAL", "managed", ""])
+            row["information"] += f"Type: {types[row['table_id']]}\n"
+
+
 def damaged_fleet(folder, seed, workspaces=400):
     """Many workspaces with one short page per resource, in which most elements are damaged."""
     dice, fleet = _Dice(seed), Fleet(folder)
@@ -236,4 +248,5 @@ def messy_fleet(folder, seed):
     for table, rows in fleet.rows.items():
         rows += [] if table == "migrations" else dice.choices(rows, k=len(rows) // 5)
         dice.shuffle(rows)
+    _add_second_capture_and_table_types(fleet, dice)
     return fleet

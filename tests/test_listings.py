@@ -8,9 +8,9 @@ from landfall.jobs import JOBS
 from landfall.plans.captures import inventories, quality
 from landfall.plans.captures.ingest import ingest_listing_files
 from landfall.sinks.report import read_report
-from landfall.sources.listings import INGESTED_SETTING
+from landfall.sources.listings import IngestMismatchError, read_capture, with_ingest
 from landfall.sources.resources import ALL_RESOURCES
-from tests.fleet import NEW, OLD, job, pool, schedule, user, utc
+from tests.fleet import NEW, OLD, entry, job, pool, schedule, user, utc
 from tests.messy_fleet import damaged_fleet
 from tests.support import COMPILED, assert_as_defined, assert_rows, bag, defined_rows, settings
 
@@ -39,6 +39,9 @@ def test_bad_pages_are_rejected_and_empty_ones_are_reported(spark, fleet):
         "/array": (200, "[]", "MALFORMED"),
         "/cut off": (200, '{"objects": [{"path": "/a", "object_type": "FILE"}', "MALFORMED"),
         "/trailing": (200, '{"objects": []}}', "MALFORMED"),
+        "/trailing member": (200, '{"objects": []},"x":1', "MALFORMED"),
+        "/two objects": (200, '{"objects": []},{}', "MALFORMED"),
+        "/reopened": (200, '{}],"frame":[{},{"objects": []}', "MALFORMED"),
         "/single quotes": (200, "{'objects': []}", "MALFORMED"),
         "/text envelope": (200, '{"objects": "[]"}', "MALFORMED"),
         "/object envelope": (200, '{"objects": {}}', "MALFORMED"),
@@ -91,6 +94,40 @@ def test_a_record_reads_the_same_whether_or_not_its_page_has_bad_elements(spark,
     assert_rows(users, [(OLD, '{"b":1}', "14.0", True)] * 4)
 
 
+def test_a_repeated_key_loses_no_page_and_its_last_value_counts(spark, fleet):
+    repeating = '{"userName":"ann","active":true,"k":1,"k":"two"}'
+    fleet.listing(OLD, "users", f'{{"Resources": [{repeating}, {json.dumps(repeating)}, 7]}}')
+    data_dir = fleet.write()
+    texts = [(repeating,), (json.dumps(repeating),), ("7",)]
+    assert_rows(inventories.normalize_users(spark, data_dir), [("ann",)], "userName")
+    assert_rows(inventories.listed_elements(spark, data_dir), texts, "element")
+    assert_rows(quality.rejected_records(spark, data_dir), texts[1:], "element")
+    fields = [("userName", "string", 1), ("active", "boolean", 1), ("k", "string", 1)]
+    profile = quality.element_field_profile(spark, data_dir)
+    assert_rows(profile, fields, "field", "json_type", "elements")
+
+
+def test_being_a_record_never_depends_on_the_details_that_are_read(spark, fleet):
+    task = '{"task_key": "a", "task_key": "b"}'
+    task_lists = {
+        f"[{task}]": ["b"],
+        f'[7, {task}, {json.dumps(task)}, {{"notebook_task": 1, "task_key": "c"}}]': (
+            [None, "b", None, "c"]
+        ),
+        json.dumps(f"[{task}]"): None,
+        task: None,
+    }
+    for page, tasks in enumerate(task_lists):
+        settings_text = f'{{"tasks": {tasks}, "name": "n", "format": "X"}}'
+        fleet.listing(OLD, "jobs", f'{{"jobs": [{{"settings": {settings_text}}}]}}', page=page)
+    sizes = [5, "5", 5.5, 2**70, {"a": 1}]
+    fleet.listing(OLD, "objects", [entry("/f", size=size) for size in sizes], "/")
+    records = read_capture(spark, fleet.write(), details=["tasks", "size"]).records()
+    found = records.orderBy("resource", "page", "position").select("tasks.task_key", "size").collect()
+    assert [row.task_key for row in found[:4]] == list(task_lists.values())
+    assert [row.size for row in found[4:]] == [5, None, None, None, None]
+
+
 def test_vault_fields_are_read_for_vaults_only(spark, fleet):
     vault = {"resource_id": "/vault", "dns_name": "kv.example"}
     scopes = [("vault", "AZURE_KEYVAULT", vault), ("bad", "AZURE_KEYVAULT", "hidden")]
@@ -184,8 +221,13 @@ def test_ingested_inventories_match_their_definitions(spark, messy_dir, ingested
     "name", ["migration_strict_run", "broken_references", "empty_listings", "normalize_jobs"]
 )
 def test_jobs_give_the_same_result_from_ingested_listings(spark, messy_dir, ingested, name):
-    with settings(spark, {INGESTED_SETTING: ingested}):
-        result = JOBS[name](spark, messy_dir)
+    result = JOBS[name](spark, with_ingest(spark, messy_dir, ingested))
     assert not any("listings.parquet" in path for path in result.inputFiles())
     assert bag(result)
     assert_as_defined(result, name, messy_dir)
+
+
+def test_an_ingest_of_other_listings_is_refused(spark, fleet, ingested):
+    fleet.listing(OLD, "users", [user("of another fleet")])
+    with pytest.raises(IngestMismatchError):
+        with_ingest(spark, fleet.write(), ingested)
