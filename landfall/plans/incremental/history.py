@@ -6,51 +6,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.times import utc_date
+from landfall.operators.joins import broadcast_if_small, join_skewed
+from landfall.plans.incremental.arrivals import Arrivals
 from landfall.sinks.keyed_table import KeyedTable
-from landfall.sinks.scratch import output_folder, stage
-from landfall.sources.commits import read_commits, read_logged_commits
+from landfall.sinks.scratch import output_folder, stage, stage_as_table
+from landfall.sources.commits import distinct_commits, parse_commit_files
 
-LAST_USED_SCHEMA = "location string, last_commit_at timestamp, commits bigint, advanced_in date"
+LAST_USED_SCHEMA = (
+    "location string, last_commit_at timestamp, commits bigint, advanced_in date, "
+    "quarters array<struct<quarter: date, newest: timestamp, commits: bigint>>"
+)
 HISTORY_SCHEMA = (
     "location string, version bigint, committed_at timestamp, operation string, "
     "user_name string, origin string"
 )
 
 
+def _touched_summaries(exports: Arrivals) -> DataFrame:
+    """Summarise anew each location and quarter that the new exports say anything about.
+
+    A commit that comes again has the same export time, so it meets its twin within the quarter.
+    """
+    quarter = F.trunc(utc_date("exported_at"), "quarter")
+    touched = stage(exports.rows().select("location", quarter.alias("quarter")).distinct())
+    start = f"TIMESTAMP '{touched.selectExpr('min(quarter)').first()[0]} 00:00:00Z'"
+    recent = exports.table.where(f"exported_at >= {start}").withColumn("quarter", quarter)
+    affected = join_skewed(recent, broadcast_if_small(touched), touched.columns, "left_semi")
+    return (
+        distinct_commits(affected, "quarter")
+        .groupBy(*touched.columns)
+        .agg(F.expr("max(committed_at) AS newest"), F.expr("count(*) AS commits"))
+    )
+
+
+def _merge_quarter(table: KeyedTable, summaries: DataFrame) -> None:
+    """Put one quarter's summaries in place of the stored ones, so a replay changes nothing."""
+    stored = table.read(matching=summaries.select("location")).select("location", "quarters")
+    others = "filter(coalesce(quarters, array()), stored -> stored.quarter != quarter)"
+    revised = (
+        summaries.join(stored, "location", "left")
+        .selectExpr(
+            "*", f"array_sort(array_append({others}, struct(quarter, newest, commits))) AS revised"
+        )
+        .where("NOT revised <=> quarters")
+        .selectExpr("location", "revised AS quarters", "array_max(revised.newest) AS last_commit_at")
+    )
+    table.merge_next(
+        revised.selectExpr(
+            "*",
+            "aggregate(quarters.commits, 0L, (total, more) -> total + more) AS commits",
+            "filter(quarters, each -> each.newest = last_commit_at)[0].quarter AS advanced_in",
+        )
+    )
+
+
 def last_used_incremental(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
     """Each location's last commit time and commit count, maintained without rescanning history.
 
     Exports are merged one UTC quarter at a time, and ``advanced_in`` is the quarter that brought
-    the last commit. A batch is recorded under the time of its latest export, and only later
-    exports are read again. So no commit counts twice, and a quarter that was merged while still
-    running is continued by the next run. Exports must land whole and in order.
+    the last commit. The table keeps a summary per location and quarter, and a run computes again
+    only those that new files touch. So rows may be late or repeated, and no commit counts twice.
     """
-    folder = output_folder(spark, state_dir) / "last_used"
-    table = KeyedTable(folder, LAST_USED_SCHEMA, ["location"])
-    commits = read_commits(spark, data_dir, "exported_at")
-    if merged := table.batches():
-        commits = commits.where(f"exported_at > timestamp_micros({merged[-1]})")
-    exported_in = F.trunc(utc_date("exported_at"), "quarter").alias("quarter")
-    summaries = stage(
-        commits.groupBy("location", exported_in).agg(
-            F.expr("max(committed_at) AS newest"),
-            F.expr("count(*) AS added"),
-            F.expr("unix_micros(max(exported_at)) AS batch"),
-        )
-    )
-    quarters = summaries.groupBy("quarter").agg(F.expr("max(batch)"))
-    for quarter, batch in sorted(quarters.collect()):
-        joined = summaries.where(F.col("quarter") == quarter).join(table.read(), "location", "left")
-        updated = joined.selectExpr(
-            "location",
-            "greatest(last_commit_at, newest) AS last_commit_at",
-            "coalesce(commits, 0) + added AS commits",
-            "IF(last_commit_at >= newest, advanced_in, quarter) AS advanced_in",
-        )
-        table.merge(batch, updated)
-    return table.read()
+    state = output_folder(spark, state_dir) / "last_used"
+    table = KeyedTable(state, LAST_USED_SCHEMA, ["location"])
+    if exports := Arrivals(state, data_dir, "table_history"):
+        summaries = stage_as_table(_touched_summaries(exports), partition_by=["quarter"])
+        for (quarter,) in sorted(summaries.select("quarter").distinct().collect()):
+            _merge_quarter(table, summaries.where(F.col("quarter") == quarter))
+        exports.acknowledge()
+    return table.read().drop("quarters")
 
 
 def _merge_commits(
@@ -58,10 +84,12 @@ def _merge_commits(
 ) -> None:
     """Upsert commits from one origin. Exported values win, and logs fill in what they lack."""
     columns = ("committed_at", "operation", "user_name", "origin")
-    incoming = commits.selectExpr(
+    incoming = stage(commits).selectExpr(
         *table.key, f"struct(committed_at, operation, user_name, '{origin}' AS origin) AS incoming"
     )
-    stored = table.read().selectExpr(*table.key, f"struct({', '.join(columns)}) AS stored")
+    stored = table.read(matching=incoming.select("location")).selectExpr(
+        *table.key, f"struct({', '.join(columns)}) AS stored"
+    )
     first, second = ("incoming", "stored") if origin == "HISTORY" else ("stored", "incoming")
     merged = incoming.join(stored, list(table.key), "left").selectExpr(
         *table.key,
@@ -77,10 +105,15 @@ def merge_history_sources(
 ) -> DataFrame:
     """The exported history, brought up to date with the commits found in log files.
 
-    ``origin`` says whether a commit is known from the HISTORY, a LOG or BOTH.
+    ``origin`` says whether a commit is known from the HISTORY, a LOG or BOTH. A run reads only the
+    files that landed since the last one.
     """
-    folder = output_folder(spark, state_dir) / "history"
-    table = KeyedTable(folder, HISTORY_SCHEMA, ["location", "version"])
-    _merge_commits(table, read_commits(spark, data_dir, "operation", "user_name"), "HISTORY")
-    _merge_commits(table, read_logged_commits(spark, data_dir), "LOG")
+    state = output_folder(spark, state_dir) / "history"
+    table = KeyedTable(state, HISTORY_SCHEMA, ["location", "version"], bucket_by=["location"])
+    if exports := Arrivals(state, data_dir, "table_history"):
+        _merge_commits(table, distinct_commits(exports.rows(), "operation", "user_name"), "HISTORY")
+        exports.acknowledge()
+    if logs := Arrivals(state, data_dir, "commit_logs"):
+        _merge_commits(table, parse_commit_files(logs.rows()).distinct(), "LOG")
+        logs.acknowledge()
     return table.read()

@@ -1,19 +1,23 @@
 """Inventories that follow successive crawls.
 
 A record's absence only counts if the listing is sound, so a bad capture never reads as deletions.
-A crawl is merged once, so it has to have landed whole before the job runs.
+Each merge notes the last crawl that the table reflects, and where a digest of every workspace's
+responses in each crawl is kept. If responses arrive late for a crawl that is merged already, their
+workspace's digest changes, and its crawls are replayed from the first.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.bags import bag_digests
 from landfall.operators.joins import fits_broadcast, join_dimension
-from landfall.sinks.keyed_table import KeyedTable
-from landfall.sinks.scratch import output_folder, stage
-from landfall.sources.listings import Capture, crawl_numbers, read_all_crawls
+from landfall.sinks.folders import empty_table, read_back
+from landfall.sinks.keyed_table import KeyedTable, upserted
+from landfall.sinks.scratch import output_folder, stage, stage_as_table
+from landfall.sources.listings import Capture, read_crawl_responses
 from landfall.sources.resources import CLUSTERS, JOBS, Resource
 
 JOB_INVENTORY_SCHEMA = (
@@ -49,6 +53,23 @@ class _Crawl:
         return flagged.where("seen IS NOT NULL OR sound")
 
 
+def _crawls(responses: DataFrame, resource: Resource) -> Iterator[_Crawl]:
+    """The crawls among some responses, in order. They are parsed together and read apart."""
+    entries = Capture.parse(responses, [resource]).entries
+    capture = Capture(stage_as_table(entries, partition_by=["round_no"]))
+    listings = stage(capture.listings())
+    few_workspaces = fits_broadcast(listings.select("workspace"))
+    columns = ["workspace", F.expr(f"record_id AS {resource.id_path}"), *resource.columns()]
+    for (number,) in sorted(listings.select("round_no").distinct().collect()):
+        sound = listings.where(f"round_no = {number} AND flaw IS NULL")
+        yield _Crawl(
+            number,
+            capture.keyed_records().where(f"round_no = {number}").select(columns),
+            sound.selectExpr("workspace", "true AS sound"),
+            few_workspaces,
+        )
+
+
 def _merge_new_crawls(
     spark: SparkSession,
     data_dir: str,
@@ -56,24 +77,31 @@ def _merge_new_crawls(
     table: KeyedTable,
     upserts_for: Callable[[DataFrame, _Crawl], DataFrame],
 ) -> DataFrame:
-    """Merge the crawls since the table's last, one batch each, and return the table."""
-    last_merged = max(table.batches(), default=-1)
-    pending = [number for number in crawl_numbers(spark, data_dir) if number > last_merged]
-    if not pending:
+    """Replay the workspaces with late responses, merge each new crawl, and return the table."""
+    responses = read_crawl_responses(spark, data_dir, [resource])
+    answered = responses.select("workspace", "round_no", "response_id").distinct()
+    digests = stage(bag_digests(answered, ["workspace", "round_no"], ["response_id"]))
+    unmerged, merged = digests, "false"
+    if progress := table.note():
+        unmerged = digests.subtract(read_back(digests, (table.folder / progress["digests"]).path))
+        merged = f"round_no <= {progress['crawl']}"
+    late, new = unmerged.selectExpr(f"bool_or({merged})", f"bool_or(NOT {merged})").first()
+    if not (late or new):
         return table.read()
-    entries = read_all_crawls(spark, data_dir, [resource]).entries
-    capture = Capture(entries.where(F.col("round_no").isin(pending))).staged()
-    sound = stage(capture.listings().where("flaw IS NULL"))
-    few_workspaces = fits_broadcast(sound)
-    columns = ["workspace", F.expr(f"record_id AS {resource.id_path}"), *resource.columns()]
-    for number in pending:
-        crawl = _Crawl(
-            number,
-            capture.keyed_records().where(f"round_no = {number}").select(columns),
-            sound.where(f"round_no = {number}").selectExpr("workspace", "true AS sound"),
-            few_workspaces,
-        )
-        table.merge(number, upserts_for(table.read(), crawl))
+    kept_as = table.folder.write("digests", digests).rpartition("/")[2]
+
+    if late:
+        workspaces = stage(unmerged.where(merged).select("workspace").distinct())
+        few = fits_broadcast(workspaces)
+        theirs = join_dimension(responses, workspaces, ["workspace"], "left_semi", small=few)
+        rebuilt = empty_table(spark, table.schema)
+        for crawl in _crawls(theirs.where(merged), resource):
+            rebuilt = stage(upserted(rebuilt, stage(upserts_for(rebuilt, crawl)), table.key))
+        table.synchronize(rebuilt, matching=workspaces, note={**progress, "digests": kept_as})
+    if new:
+        for crawl in _crawls(responses.where(f"NOT {merged}"), resource):
+            note = {"crawl": crawl.number, "digests": kept_as}
+            table.merge_next(upserts_for(table.read(), crawl), note=note)
     return table.read()
 
 

@@ -2,15 +2,17 @@
 
 Layout under the table's folder::
 
-    snapshot_<batch>.<attempt>/   the whole table after that batch
-    changes_<batch>.<attempt>/    the rows that the batch wrote or deleted
+    rows/<label>.<attempt>/_bucket=<n>/   the rows of one write that fall into one bucket
+    versions/<number>.json                the writes that make up each bucket after a batch
 
-A merge writes only its changes, so its output follows the size of the batch, not of the table.
+A merge writes its changes and compacts only the buckets in which they have piled up, and a lookup
+opens only the buckets of its keys. So a batch costs what it touches, not what the table holds.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -19,113 +21,199 @@ from landfall.operators.ordered import latest
 from landfall.sinks.folders import Folder, empty_table
 from landfall.sinks.scratch import stage
 
+_FIRST_BUCKETS = 8
+_GROWTH = 4
 
-class _Write(NamedTuple):
-    batch: int
-    kind: str
-    path: str
 
+@dataclass(frozen=True)
+class _Version:
+    """A state of the table. ``layers`` has each bucket's writes, oldest first, with their bytes."""
+
+    number: int = -1
+    batch: int = -1
+    buckets: int = _FIRST_BUCKETS
+    layers: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    note: Any = None
 
-def _still_needed(writes: list[_Write]) -> list[_Write]:
-    """The last snapshot among some writes, and the changes after it."""
-    snapshots = [place for place, write in enumerate(writes) if write.kind == "snapshot"]
-    return writes[snapshots[-1] :] if snapshots else []
+    def size(self) -> int:
+        return sum(size for writes in self.layers.values() for size in writes.values())
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, changed by numbered batches in rising order.
 
-    A batch is one write, so it is applied wholly or not at all, and it is recorded by that same
-    write, so repeating it changes nothing. After ``max_change_sets`` batches a fresh snapshot is
-    written, which bounds the work of reading. A table has one writer at a time.
+    A batch takes effect when its version file appears, so it is applied wholly or not at all, and
+    repeating it changes nothing. Rows are bucketed by ``bucket_by``, by default the whole key. The
+    buckets multiply whenever they outgrow ``bucket_bytes`` on average, and one with more than
+    ``max_change_sets`` is compacted. A table has one writer at a time.
     """
 
     folder: Folder
     schema: str
     key: Sequence[str]
+    bucket_by: Sequence[str] = ()
     max_change_sets: int = 16
-
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for label, path in self.folder.finished_writes().items():
-            kind, batch = label.split("_")
-            writes.append(_Write(int(batch), kind, path))
-        return sorted(writes)
-
-    def batches(self) -> list[int]:
-        """The numbers of the batches merged so far, in order."""
-        return [write.batch for write in self._writes()]
+    bucket_bytes: int = 128 << 20
+
+    def _version_file(self, number: int) -> Folder:
+        return self.folder / "versions" / f"{number}.json"
+
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(self._version_file(number).read())) if number >= 0 else _Version()
+
+    def _version(self, before: int | None = None) -> _Version:
+        """The last version, or the last before a batch. Found by bisection, without a listing."""
+        present, absent = -1, 0
+        while self._version_file(absent).exists():
+            present, absent = absent, 2 * absent + 1
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if self._version_file(middle).exists():
+                present = middle
+            else:
+                absent = middle
+        version = self._load(present)
+        while before is not None and version.number >= 0 and version.batch >= before:
+            version = self._load(version.number - 1)
+        return version
+
+    def note(self) -> Any:
+        """What was noted with the last batch; None until something is merged."""
+        return self._version().note
+
+    def _path(self, write: str, bucket: str) -> str:
+        return (self.folder / "rows" / write / f"_bucket={bucket}").path
 
     def superseded_paths(self) -> list[str]:
         """Folders that neither readers nor a replay of the last batch need, for retention jobs."""
-        earlier = self._writes()[:-1]
-        needed = _still_needed(earlier)
-        return [write.path for write in earlier if write not in needed]
+
+        def paths(numbers: Iterable[int]) -> set[str]:
+            layers = (item for number in numbers for item in self._load(number).layers.items())
+            return {self._path(write, bucket) for bucket, writes in layers for write in writes}
+
+        last = self._version().number
+        return sorted(paths(range(last)) - paths([last - 1, last]))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's own types, on which a key's hash depends."""
+        types = dict(empty_table(self.folder.spark, self.schema).dtypes)
+        return rows.withColumns({c: rows[c].cast(types[c]) for c in rows.columns if c in types})
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64({', '.join(self.bucket_by or self.key)}), {buckets}) AS _bucket"
 
     def read(self, before: int | None = None, *, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch. Empty until something is merged.
 
-        ``matching`` has some of the key columns and picks the rows to read. If a count shows that
-        it picks few, the rest of the table is dropped in the scan and never shuffled.
+        ``matching`` has some of the key columns and picks the rows to read. If these include the
+        bucket columns, no other bucket is opened.
         """
+        version = self._version(before)
+        if matching is None or not version.layers:
+            return self._read(version.layers)
+        wanted = stage(self._typed(matching).distinct())
+        layers = version.layers
+        if set(self.bucket_by or self.key) <= set(wanted.columns):
+            found = wanted.selectExpr(self._bucket(version.buckets)).distinct().collect()
+            touched = {str(bucket) for (bucket,) in found}
+            layers = {bucket: writes for bucket, writes in layers.items() if bucket in touched}
+        return self._read(layers, broadcast_if_small(wanted))
+
+    def _read(
+        self, layers: Mapping[str, Mapping[str, int]], wanted: DataFrame | None = None
+    ) -> DataFrame:
         spark = self.folder.spark
-        writes = [write for write in self._writes() if before is None or write.batch < before]
-        if not writes:
+        stacks = [[self._path(write, bucket) for write in layers[bucket]] for bucket in layers]
+        if not stacks:
             return empty_table(spark, self.schema)
-        wanted = None if matching is None else broadcast_if_small(matching.distinct())
-
-        def scan(schema: str, *paths: str) -> DataFrame:
-            rows = spark.read.schema(schema).parquet(*paths)
-            if wanted is None:
-                return rows
-            return join_skewed(rows, wanted, wanted.columns, "left_semi")
-
-        snapshot, *changes = (write.path for write in _still_needed(writes))
-        if not changes:
-            return scan(self.schema, snapshot)
-        changed = scan(f"{self.schema}, _batch bigint, _deleted boolean", *changes)
-        if len(changes) > 1:
-            changed = latest(changed, self.key, ["_batch"])
-        return self._apply(scan(self.schema, snapshot), changed)
-
-    def _apply(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        untouched = join_skewed(rows, changed, self.key, "left_anti")
-        return untouched.unionByName(changed.where("NOT _deleted").drop("_batch", "_deleted"))
-
-    def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Insert or replace ``upserts`` and remove the keys in ``deletes``; no key is in both."""
-        writes = self._writes()
-        if any(write.batch == batch for write in writes):
-            return
-        if writes and batch < writes[-1].batch:
+
+        def scan(paths: list[str]) -> DataFrame:
+            reader = spark.read.schema(f"{self.schema}, _batch bigint, _deleted boolean")
+            rows = reader.parquet(*paths)
+            return rows if wanted is None else join_skewed(rows, wanted, wanted.columns, "left_semi")
+
+        rows = scan([stack[0] for stack in stacks])
+        if later := [path for stack in stacks for path in stack[1:]]:
+            changed = scan(later)
+            if max(map(len, stacks)) > 2:
+                changed = latest(changed, self.key, ["_batch"])
+            rows = upserted(rows, changed, self.key)
+        return rows.where("NOT _deleted").drop("_batch", "_deleted")
+
+    def _write(self, label: str, rows: DataFrame, buckets: int) -> dict[str, dict[str, int]]:
+        bucketed = self._typed(rows).selectExpr("*", self._bucket(buckets))
+        gathered = bucketed.hint("rebalance", "_bucket")
+        path = (self.folder / "rows").write(label, gathered, partition_by=["_bucket"])
+        written = Folder(self.folder.spark, path)
+        names = [found.rpartition("=")[2] for found in written.glob("_bucket=*")]
+        write = path.rpartition("/")[2]
+        return {bucket: {write: (written / f"_bucket={bucket}").size()} for bucket in names}
+
+    def _compacted(self, version: _Version) -> _Version:
+        buckets = version.buckets
+        while version.size() > buckets * self.bucket_bytes:
+            buckets *= _GROWTH
+        due = {
+            bucket: writes
+            for bucket, writes in version.layers.items()
+            if buckets > version.buckets or len(writes) > 1 + self.max_change_sets
+        }
+        if not due:
+            return version
+        rows = self._read(due).selectExpr("*", f"{version.batch}L AS _batch", "false AS _deleted")
+        kept = {bucket: writes for bucket, writes in version.layers.items() if bucket not in due}
+        rewritten = self._write(f"compacted_{version.batch}", rows, buckets)
+        return replace(version, buckets=buckets, layers=kept | rewritten)
+
+    def merge(
+        self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None, note: Any = None
+    ) -> None:
+        """Insert or replace ``upserts`` and remove the keys in ``deletes``; no key is in both.
+
+        ``note`` is any small JSON value. It is stored in the same step, so it can record progress.
+        """
+        last = self._version()
+        if batch <= last.batch:
+            if self._version(before=batch + 1).batch == batch:
+                return
             raise ValueError(f"Batch {batch} is older than the last one in {self.folder.path}")
         changed = upserts.selectExpr("*", f"{batch}L AS _batch", "false AS _deleted")
         if deletes is not None:
             removed = deletes.selectExpr(*self.key, f"{batch}L AS _batch", "true AS _deleted")
             changed = changed.unionByName(removed, allowMissingColumns=True)
-        if 0 < len(_still_needed(writes)) <= self.max_change_sets:
-            self.folder.write(f"changes_{batch}", changed)
-        else:
-            self.folder.write(f"snapshot_{batch}", self._apply(self.read(), changed))
-
-    def merge_next(self, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Merge as the next batch, unless the table exists and there is nothing to merge."""
-        merged = self.batches()
-        if not merged:
-            self.merge(0, upserts)
+        layers = dict(last.layers)
+        for bucket, write in self._write(f"changes_{batch}", changed, last.buckets).items():
+            layers[bucket] = {**layers.get(bucket, {}), **write}
+        version = self._compacted(_Version(last.number + 1, batch, last.buckets, layers, note))
+        self._version_file(version.number).publish(json.dumps(asdict(version)).encode())
+
+    def merge_next(
+        self, upserts: DataFrame, deletes: DataFrame | None = None, note: Any = None
+    ) -> None:
+        """Merge as the next batch, unless the table exists and there is nothing to merge or note."""
+        last = self._version()
+        if last.number >= 0 and note is None:
+            upserts, deletes = stage(upserts), deletes and stage(deletes)
+            if upserts.isEmpty() and (deletes is None or deletes.isEmpty()):
+                return
+        self.merge(last.batch + 1, upserts, deletes, note)
+
+    def synchronize(
+        self, wanted: DataFrame, *, matching: DataFrame | None = None, note: Any = None
+    ) -> None:
+        """Make the table, or its ``matching`` rows, equal to ``wanted`` by merging what differs."""
+        if not self._version().layers:
+            self.merge_next(wanted, note=note)
             return
-        changes = [stage(rows) for rows in (upserts, deletes) if rows is not None]
-        if not all(rows.isEmpty() for rows in changes):
-            self.merge(merged[-1] + 1, *changes)
-
-    def synchronize(self, wanted: DataFrame) -> None:
-        """Make the table equal to ``wanted`` by merging only what differs."""
-        if not self.batches():
-            self.merge(0, wanted)
-            return
-        wanted, stored = stage(wanted), self.read()
+        wanted, stored = stage(wanted), self.read(matching=matching)
         self.merge_next(
             join_skewed(wanted, stored, stored.columns, "left_anti"),
             join_skewed(stored, wanted, self.key, "left_anti"),
+            note,
         )
+
+
+def upserted(rows: DataFrame, upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows, with those of ``upserts`` added or in place of the ones with their keys."""
+    return join_skewed(rows, upserts, key, "left_anti").unionByName(upserts)

@@ -11,7 +11,6 @@ from landfall.sources.listings import (
     IS_FAILED,
     LISTING,
     RECENCY,
-    Capture,
     clean_responses,
     current_pages,
     open_pages,
@@ -19,12 +18,15 @@ from landfall.sources.listings import (
 )
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import ALL_RESOURCES, JOBS
-from landfall.sources.tables import SCHEMAS
 from landfall.streaming.runner import StreamOptions, StreamRun
 
 _PAGE = [*LISTING, "page"]
 _JOB = ["name", "settings"]
 _JOB_SCHEMA = "name string, settings array<string>"
+_PAGE_SCHEMA = (
+    "workspace string, resource string, request_path string, page int, captured_at timestamp, "
+    f"response_id bigint, jobs array<struct<{_JOB_SCHEMA}>>"
+)
 
 
 def stream_listing_ingest(
@@ -36,7 +38,7 @@ def stream_listing_ingest(
     """
     run = StreamRun(spark, data_dir, **options)
     current = (
-        open_pages(clean_responses(run.source("listings")), raw_elements(ALL_RESOURCES, "string"))
+        open_pages(clean_responses(run.source("listings")), raw_elements(ALL_RESOURCES))
         .withColumn("elements", F.expr("coalesce(array_size(elements), 0L)"))
         .groupBy(*_PAGE)
         .agg(F.expr(f"max(struct({', '.join(RECENCY)}, state, elements)) AS newest"))
@@ -79,14 +81,18 @@ class _MissingJobs:
 
     def __init__(self, run: StreamRun, migrations: Migrations) -> None:
         self.migrations = migrations
-        self.pages = run.table("pages", SCHEMAS["listings"], _PAGE)
+        self.pages = run.table("pages", _PAGE_SCHEMA, _PAGE)
         self.counts = run.table(
-            "counts", f"workspace string, {_JOB_SCHEMA}, copies bigint", ["workspace", *_JOB]
+            "counts",
+            f"workspace string, {_JOB_SCHEMA}, copies bigint",
+            ["workspace", *_JOB],
+            bucket_by=_JOB,
         )
         self.findings = run.table(
             "findings",
             f"migration_id bigint, {_JOB_SCHEMA}, missing_count bigint",
             ["migration_id", *_JOB],
+            bucket_by=_JOB,
         )
 
     def __call__(self, responses: DataFrame, batch: int) -> None:
@@ -95,19 +101,24 @@ class _MissingJobs:
         self._update_findings(changes.select(_JOB), batch)
 
     def _replace_pages(self, responses: DataFrame, batch: int) -> DataFrame:
-        """Store the responses that beat the current page; return the ``change`` in each count."""
+        """Store the jobs of responses that beat the current page; return each count's ``change``."""
         recency = f"struct({', '.join(RECENCY)})"
         stored = self.pages.read(before=batch, matching=responses.select(_PAGE))
         to_beat = stored.selectExpr(*_PAGE, f"{recency} AS to_beat")
+        winners = join_skewed(current_pages(responses), to_beat, _PAGE, "left").where(
+            f"to_beat IS NULL OR {recency} > to_beat"
+        )
+        records = "filter(elements, each -> each.problem IS NULL)"
+        job = "struct(j.name AS name, j.settings AS settings)"
         newer = stage(
-            join_skewed(current_pages(responses), to_beat, _PAGE, "left")
-            .where(f"to_beat IS NULL OR {recency} > to_beat")
-            .drop("to_beat")
+            open_pages(winners, JOBS.entries("body", details=())).selectExpr(
+                *_PAGE, *RECENCY, f"transform({records}, j -> {job}) AS jobs"
+            )
         )
         self.pages.merge(batch, newer)
 
         def jobs_of(pages: DataFrame, sign: int) -> DataFrame:
-            return Capture.parse(pages, [JOBS]).records().selectExpr("*", f"{sign} AS sign")
+            return pages.selectExpr("workspace", "inline(jobs)", f"{sign} AS sign")
 
         withdrawn = jobs_of(join_skewed(stored, newer, _PAGE, "left_semi"), -1)
         signed = jobs_of(newer, 1).unionByName(withdrawn).groupBy("workspace", *_JOB)

@@ -71,8 +71,8 @@ def stream_pool_confirmations(
     )
     for crawl in ("listings", "relistings"):
         events = events.unionByName(_sightings(run.source(crawl)), allowMissingColumns=True)
-    requests = run.table("requests", _REQUEST_SCHEMA, ["request_id"])
-    sightings = run.table("sightings", _EVENT_SCHEMA, [*_POOL, "micros"])
+    requests = run.table("requests", _REQUEST_SCHEMA, [*_POOL, "request_id"], bucket_by=_POOL)
+    sightings = run.table("sightings", _EVENT_SCHEMA, [*_POOL, "micros"], bucket_by=_POOL)
     run.each_batch(events, lambda rows, batch: _confirm(requests, sightings, rows, batch))
     return requests.read().selectExpr(
         "request_id", "migration_id", "pool_id AS created_pool_id", "confirmed_at"

@@ -70,9 +70,11 @@ class StreamRun:
         """A raw table as a stream."""
         return stream_table(self._spark, self._data_dir, name, self._files_per_batch)
 
-    def table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
+    def table(
+        self, name: str, schema: str, key: Sequence[str], bucket_by: Sequence[str] = ()
+    ) -> KeyedTable:
         """A stored table that belongs to this job."""
-        return KeyedTable(self._folder / name, schema, key)
+        return KeyedTable(self._folder / name, schema, key, bucket_by)
 
     def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Call ``handle`` with each micro-batch and its number, again if a stop interrupted it."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.times import MICROS_PER_MINUTE, period_number
 from landfall.operators.bags import missing_members
-from landfall.operators.joins import fits_broadcast, join_dimension
+from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed
 from landfall.sinks.keyed_table import KeyedTable
 from landfall.sinks.scratch import stage
 from landfall.sources.catalog import read_delta_locations, read_tables
@@ -38,8 +38,9 @@ def stream_last_commit(
 def _merge_sessions(sessions: KeyedTable, commits: DataFrame, batch: int) -> None:
     """Fold new commits into the stored sessions, which they may extend or join together.
 
-    Commits in the same half hour always share a session, so they are summed first. The window then
-    sees at most two rows per half hour of a location's history, however busy the location is.
+    Commits in the same half hour always share a session, so they are summed first, and only the
+    sessions within reach of the new commits take part. The window then sees at most two rows per
+    half hour that the batch spans, however busy the location is and however long its history.
     """
     slots = commits.groupBy("location", period_number("committed_at", SESSION_GAP_MICROS)).agg(
         F.expr("min(committed_at) AS session_start"),
@@ -47,7 +48,16 @@ def _merge_sessions(sessions: KeyedTable, commits: DataFrame, batch: int) -> Non
         F.expr("count(*) AS commits"),
         F.expr("sum(rows_written) AS rows_written"),
     )
-    stored = sessions.read(before=batch, matching=commits.select("location"))
+    spans = commits.groupBy("location").agg(
+        F.expr(f"unix_micros(min(committed_at)) - {SESSION_GAP_MICROS} AS earliest"),
+        F.expr(f"unix_micros(max(committed_at)) + {SESSION_GAP_MICROS} AS latest"),
+    )
+    stored = (
+        sessions.read(before=batch, matching=commits.select("location"))
+        .transform(join_skewed, spans, ["location"])
+        .where("unix_micros(session_end) >= earliest AND unix_micros(session_start) <= latest")
+        .drop("earliest", "latest")
+    )
     in_order = "PARTITION BY location ORDER BY session_start, is_new"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     reach = f"max(unix_micros(session_end)) OVER ({earlier})"
@@ -79,7 +89,7 @@ def stream_write_sessions(
     They show when a table is busy and when it is safe to copy.
     """
     run = StreamRun(spark, data_dir, **options)
-    sessions = run.table("sessions", SESSION_SCHEMA, ["location", "session_start"])
+    sessions = run.table("sessions", SESSION_SCHEMA, ["location", "session_start"], ["location"])
     commits = (
         run.source("table_history")
         .selectExpr("location", "version", "committed_at", ROWS_WRITTEN)

@@ -148,3 +148,38 @@ def test_stored_tables_resume_and_then_merge_nothing_twice(
     files = set((tmp_path / "state").rglob("*"))
     assert_as_defined(JOBS[name](spark, data_dir, state_dir=state_dir), name, data_dir)
     assert set((tmp_path / "state").rglob("*")) == files
+
+
+@pytest.mark.parametrize("stored_table", JOBS_BY_SUBJECT["Stored tables"])
+def test_stored_tables_take_in_rows_that_land_in_random_thirds(
+    spark, tmp_path, state_dir, stop_after_next_merge, stored_table
+):
+    fleet = messy_fleet(tmp_path / "data", seed=4)
+    rows = {table: fleet.rows[table] for table in STREAMED_TABLES}
+
+    def land_and_run(third):
+        fleet.rows.update({table: each[third::3] for table, each in rows.items()})
+        return stored_table(spark, fleet.write(), state_dir=state_dir)
+
+    land_and_run(0)
+    stop_after_next_merge()
+    with pytest.raises(InterruptedError):
+        land_and_run(1)
+    assert_as_defined(land_and_run(2), stored_table.__name__, fleet.folder)
+
+    files = set((tmp_path / "state").rglob("*"))
+    stored_table(spark, fleet.write(), state_dir=state_dir)
+    assert set((tmp_path / "state").rglob("*")) == files
+
+
+def test_a_late_page_undoes_the_deletion_that_its_absence_suggested(spark, fleet, state_dir):
+    def inventory():
+        stored = JOBS["job_inventory_upsert"](spark, fleet.write(), state_dir=state_dir)
+        return stored.select("job_name", "first_round", "last_round", "deleted")
+
+    fleet.listing(OLD, "jobs", [job("a", 1), job("b", 2)])
+    fleet.listing(OLD, "jobs", [job("a", 1)], round_no=1)
+    assert_rows(inventory(), [("a", 0, 1, False), ("b", 0, 0, True)])
+    fleet.listing(OLD, "jobs", [job("b", 2)], round_no=1, page=1)
+    fleet.listing(NEW, "jobs", [job("c", 3)], round_no=1)
+    assert_rows(inventory(), [("a", 0, 1, False), ("b", 0, 1, False), ("c", 1, 1, False)])

@@ -1,5 +1,7 @@
 """Reports, stored tables and scratch space."""
 
+import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -46,6 +48,17 @@ def test_a_restart_reuses_tables_only_for_the_same_options_and_input(spark, flee
     assert [rows_after_restart(1), rows_after_restart(2), rows_after_restart(3, "x")] == [1, 1, 3]
     fleet.migration()
     assert rows_after_restart(4) == 4
+    fleet.commit("a table that the report doesn't read", 0, utc("2024-01-01"))
+    assert rows_after_restart(5) == 4
+    os.utime(next(fleet.folder.glob("migrations.parquet/*")))
+    assert rows_after_restart(6) == 6
+
+
+def test_the_place_of_a_report_is_logged(spark, fleet, caplog):
+    report = Report(spark, fleet.write())
+    with caplog.at_level("INFO", "landfall"):
+        report.publish("numbers", spark.range(1))
+    assert report.folder.path in caplog.text
 
 
 def test_a_stored_table_follows_its_batches_through_replays_and_snapshots(spark, tmp_path):
@@ -62,17 +75,49 @@ def test_a_stored_table_follows_its_batches_through_replays_and_snapshots(spark,
     assert_rows(table.read(before=40), list(states[3].items()))
     assert table.read(before=10).isEmpty()
     assert_rows(table.read(matching=spark.range(4, 7)), [(5, 5), (6, 6)])
-    assert table.batches() == [10, 20, 30, 40, 50, 60]
-    assert len(table.superseded_paths()) == 3
+    needed = [*table.read().inputFiles(), *table.read(before=60).inputFiles()]
+    superseded = table.superseded_paths()
+    assert superseded and not any(f"{path}/" in file for path in superseded for file in needed)
     with pytest.raises(ValueError, match="Batch 15"):
         table.merge(15, table.read())
 
 
-def test_an_unfinished_merge_is_invisible_and_can_be_repeated(spark, tmp_path):
+def _buckets(files):
+    return {Path(file).parent.name for file in files}
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint, n int", ["id"], max_change_sets=1)
+    table.merge(0, spark.range(200).selectExpr("id", "0 AS n"))
+    before, key = set(tmp_path.rglob("*.parquet")), spark.range(7, 8)
+    for batch in (1, 2):
+        table.merge(batch, key.selectExpr("id", f"{batch} AS n"), note={"through": batch})
+    written = set(tmp_path.rglob("*.parquet")) - before
+    assert len(_buckets(before)) == 8 and len(_buckets(written)) == 1
+    assert any("compacted" in str(path) for path in written)
+
+    monkeypatch.delattr(Folder, "glob")
+    found = table.read(matching=key.selectExpr("int(id) AS id"))
+    assert_rows(found, [(7, 2)])
+    assert _buckets(found.inputFiles()) == _buckets(written)
+    assert table.read().count() == 200 and table.note() == {"through": 2}
+
+
+def test_buckets_multiply_as_a_table_grows(spark, tmp_path):
+    table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint", ["id"], bucket_bytes=4000)
+    table.merge(0, spark.range(10))
+    table.merge(1, spark.range(5, 10_000), deletes=spark.range(2))
+    assert len(_buckets(table.read().inputFiles())) == 32 and table.read().count() == 9998
+    assert_rows(table.read(matching=spark.range(4)), [(2,), (3,)])
+    assert_rows(table.read(before=1, matching=spark.range(2)), [(0,), (1,)])
+
+
+def test_an_unfinished_merge_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
     table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint", ["id"])
     table.merge(0, spark.range(1))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(5).write.options(**unmarked).parquet(str(tmp_path / "changes_1.stopped"))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Folder, "publish")
+        table.merge(1, spark.range(5))
     assert_rows(table.read(), [(0,)])
     table.merge(1, spark.range(2))
     assert_rows(table.read(), [(0,), (1,)])
