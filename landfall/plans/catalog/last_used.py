@@ -16,6 +16,7 @@ from landfall.sinks.report import Report
 from landfall.sinks.scratch import stage
 from landfall.sources.catalog import DEFAULT_CATALOG, IS_DELTA, described_storage, read_tables
 from landfall.sources.commits import TimeSource, last_commit_times, read_logged_commits
+from landfall.sources.log_folders import with_resolved_location
 from landfall.sources.tables import read_table
 
 _IDENTITY = ("table_id", "workspace", "database", "table")
@@ -35,7 +36,7 @@ def dated_tables(
     return attach_last_used(tables, read_table(spark, data_dir, "table_history"))
 
 
-def _audit(tables: DataFrame, history: DataFrame) -> DataFrame:
+def audit_tables(tables: DataFrame, history: DataFrame) -> DataFrame:
     """Each table with its last use or, as ``reason``, why it has to be left out."""
     reason = f"""
         CASE WHEN provider IS NULL THEN 'NO_PROVIDER'
@@ -43,6 +44,7 @@ def _audit(tables: DataFrame, history: DataFrame) -> DataFrame:
         END"""
     return attach_last_used(tables, history).select(
         *_IDENTITY,
+        "last_commit_at",
         F.expr(f"{IS_DELTA} AS delta_format"),
         F.coalesce(timestamp_text("last_commit_at"), F.lit("UNKNOWN")).alias("last_used_timestamp"),
         F.expr(f"{reason} AS reason"),
@@ -52,17 +54,22 @@ def _audit(tables: DataFrame, history: DataFrame) -> DataFrame:
 def _audit_described(spark: SparkSession, data_dir: str, tables: DataFrame) -> DataFrame:
     storage = described_storage(read_table(spark, data_dir, "table_descriptions"))
     described = tables.select(*_IDENTITY).join(storage, "table_id", "left")
-    return _audit(described, read_table(spark, data_dir, "table_history"))
+    return audit_tables(described, read_table(spark, data_dir, "table_history"))
 
 
-def _left_out(audit: DataFrame) -> DataFrame:
+def audited(audit: DataFrame) -> DataFrame:
+    """The tables of an audit that have a last use, or a format that keeps none."""
+    return audit.where("reason IS NULL").drop("reason", "last_commit_at")
+
+
+def left_out(audit: DataFrame) -> DataFrame:
+    """The other tables of an audit, each with the ``reason``."""
     return audit.where("reason IS NOT NULL").select(*_IDENTITY, "reason")
 
 
 def _publish(report: Report, audit: DataFrame) -> DataFrame:
     audit = stage(audit)
-    dated = audit.where("reason IS NULL").drop("reason")
-    return report.publish("last_used", dated, skipped=_left_out(audit))
+    return report.publish("last_used", audited(audit), skipped=left_out(audit))
 
 
 def table_last_used(
@@ -70,6 +77,7 @@ def table_last_used(
     data_dir: str,
     *,
     catalog: str = DEFAULT_CATALOG,
+    workspace: str | None = None,
     max_databases: int | None = None,
     output_dir: str | None = None,
     replace: bool = False,
@@ -77,10 +85,13 @@ def table_last_used(
     """Publish the format and last modification of a catalog's persistent tables as ``last_used``.
 
     Formats other than Delta keep no history and get UNKNOWN. A table that can't be dated doesn't
-    stop the audit: it goes to the ``skipped`` table, with the reason.
+    stop the audit: it goes to the ``skipped`` table, with the reason. A ``workspace`` URL limits
+    the audit to that workspace.
     """
-    report = Report(spark, data_dir, output_dir, replace, (catalog, max_databases))
-    tables = read_tables(spark, data_dir, catalog)
+    options = (catalog, workspace, max_databases)
+    reads = ["table_info", "table_descriptions", "table_history"]
+    report = Report(spark, data_dir, output_dir, replace, options, reads=reads)
+    tables = read_tables(spark, data_dir, catalog, workspace)
     if max_databases is not None:
         tables = limit_databases(tables, max_databases)
     return _publish(report, _audit_described(spark, data_dir, tables))
@@ -116,14 +127,21 @@ def table_last_used_from_logs(
     output_dir: str | None = None,
     replace: bool = False,
 ) -> DataFrame:
-    """The audit without an exported history: from real ``log_dirs``, or the copied log files."""
-    report = Report(spark, data_dir, output_dir, replace, (catalog, *log_dirs, time_source))
+    """The audit without an exported history: from real ``log_dirs``, or the copied log files.
+
+    A real folder belongs to the tables whose Location names it, however that is spelled.
+    """
+    inputs = {"reads": ["table_info", "commit_logs"], "other_inputs": log_dirs}
+    report = Report(spark, data_dir, output_dir, replace, (catalog, time_source), **inputs)
+    tables = read_tables(spark, data_dir, catalog)
     commits = read_logged_commits(spark, data_dir, log_dirs, time_source)
-    return _publish(report, _audit(read_tables(spark, data_dir, catalog), commits))
+    if log_dirs:
+        tables, commits = with_resolved_location(tables), with_resolved_location(commits)
+    return _publish(report, audit_tables(tables, commits))
 
 
 def skipped_tables(
     spark: SparkSession, data_dir: str, *, catalog: str = DEFAULT_CATALOG
 ) -> DataFrame:
     """The tables that the audit leaves out: NO_PROVIDER, as for views, or NO_HISTORY."""
-    return _left_out(_audit_described(spark, data_dir, read_tables(spark, data_dir, catalog)))
+    return left_out(_audit_described(spark, data_dir, read_tables(spark, data_dir, catalog)))

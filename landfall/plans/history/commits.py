@@ -11,6 +11,7 @@ from landfall.operators.ordered import consecutive_rows
 from landfall.sinks.report import Report
 from landfall.sources.catalog import IS_DELTA, TABLE_NAME, read_tables
 from landfall.sources.commits import TimeSource, read_commits, read_logged_commits
+from landfall.sources.log_folders import with_resolved_location
 from landfall.sources.tables import read_table
 
 
@@ -24,7 +25,8 @@ def scan_commit_logs(
     replace: bool = False,
 ) -> DataFrame:
     """Publish the ``history`` held in real ``log_dirs`` or, without any, the copied log files."""
-    report = Report(spark, data_dir, output_dir, replace, (*log_dirs, time_source))
+    inputs = {"reads": ["commit_logs"], "other_inputs": log_dirs}
+    report = Report(spark, data_dir, output_dir, replace, [time_source], **inputs)
     return report.publish("history", read_logged_commits(spark, data_dir, log_dirs, time_source))
 
 
@@ -39,6 +41,8 @@ def delta_table_history(
     """The logged commits of every Delta table by name, in one scan instead of a query per table."""
     tables = read_tables(spark, data_dir, catalog).where(IS_DELTA)
     commits = read_logged_commits(spark, data_dir, log_dirs, time_source)
+    if log_dirs:
+        tables, commits = with_resolved_location(tables), with_resolved_location(commits).distinct()
     return join_skewed(commits, tables, ["location"]).select(
         "table_id", "workspace", *TABLE_NAME, "version", "committed_at", "operation", "user_name"
     )

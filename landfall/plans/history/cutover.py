@@ -84,8 +84,8 @@ def tables_losing_writers(spark: SparkSession, data_dir: str, *, days: int = 90)
 
     place = ["migration_id", "location"]
     writers = history.where("job_id IS NOT NULL").select("location", "job_id").distinct()
-    written = join_skewed(writers, lost.select("migration_id", "job_id"), ["job_id"])
-    at_risk = written.join(tables.select(*place, "cutover").distinct(), place)
+    written = join_skewed(writers, tables.select(*place, "cutover").distinct(), ["location"])
+    at_risk = join_skewed(written, lost, ["migration_id", "job_id"], "left_semi")
     recent = (
         _recent_commits(at_risk, history, days)
         .where("commits > 0")

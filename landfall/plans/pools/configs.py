@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.text import config_file_name
+from landfall.functions.text import config_file_name, workspace_id
 from landfall.sinks.report import Report
-from landfall.sources.listings import read_capture
+from landfall.sources.listings import Capture, read_capture
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import INSTANCE_POOLS
 
@@ -42,22 +42,33 @@ def pool_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_pool_configs(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, replace: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    workspace: str | None = None,
+    output_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Publish the configuration of every source workspace's pools as JSON records, ``configs``.
 
-    The file name stays a column, since pool names repeat and may hold slashes. The report also
-    has the ``quarantine`` and the ``sources_without_pools``.
+    With a ``workspace`` URL only that one's pools are exported, and no migration is needed. The
+    file name stays a column, since pool names repeat and may hold slashes. The report also has the
+    ``quarantine`` and the ``sources_without_pools``.
     """
-    report = Report(spark, data_dir, output_dir, replace)
-    migrations = read_migrations(spark, data_dir)
-    capture = read_capture(spark, data_dir, [INSTANCE_POOLS]).staged()
-    pools = migrations.involved(capture.records(), sources_only=True)
+    report = Report(spark, data_dir, output_dir, replace, [workspace])
+    capture = read_capture(spark, data_dir, [INSTANCE_POOLS], workspace=workspace)
+    if workspace is None:
+        migrations = read_migrations(spark, data_dir)
+        capture = Capture(migrations.involved(capture.entries, sources_only=True))
+        sources = migrations.rows.selectExpr("source_workspace AS workspace")
+    else:
+        sources = spark.range(1).select(workspace_id(F.lit(workspace)).alias("workspace"))
+    capture = capture.staged()
+    pools = capture.records()
     configs = report.write("configs", config_documents(pools), "json")
-    sources = migrations.rows.selectExpr("source_workspace AS workspace")
     written = report.write_all(
         {
-            "quarantine": migrations.involved(capture.rejected(), sources_only=True),
+            "quarantine": capture.rejected(),
             "sources_without_pools": sources.subtract(pools.select("workspace").distinct()),
         }
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.json import exact_integer, parse_object
+from landfall.sources.log_folders import read_log_folders
 from landfall.sources.tables import read_table
 
 TimeSource = Literal["commit", "file"]
@@ -82,18 +83,11 @@ def parse_commit_files(files: DataFrame, time_source: TimeSource = "commit") ->
 def scan_table_history(
     spark: SparkSession, log_dirs: Sequence[str], time_source: TimeSource = "commit"
 ) -> DataFrame:
-    """The commits in real ``_delta_log`` folders, given as paths or patterns, in one scan.
+    """The commits in real ``_delta_log`` folders, given as paths or patterns.
 
-    Locations come out as the file system spells them, with their scheme. Spark's file sources
-    pass over files of length 0.
+    Locations come out with the scheme and host as ``log_dirs`` spell them, or without any.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(list(log_dirs))
-    as_copied = files.selectExpr(
-        "path AS file_path",
-        "modificationTime AS modified_at",
-        "make_valid_utf8(CAST(content AS string)) AS content",
-    )
-    return parse_commit_files(as_copied, time_source).distinct()
+    return parse_commit_files(read_log_folders(spark, log_dirs), time_source).distinct()
 
 
 def read_logged_commits(

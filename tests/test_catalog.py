@@ -9,7 +9,7 @@ from landfall.plans.catalog.last_used import (
     table_last_used_first_databases,
     table_last_used_from_logs,
 )
-from landfall.plans.history.commits import history_anomalies, scan_commit_logs
+from landfall.plans.history.commits import delta_table_history, history_anomalies, scan_commit_logs
 from landfall.sinks.report import read_report
 from tests.fleet import commit_file, utc
 from tests.support import assert_rows
@@ -71,6 +71,29 @@ def test_real_log_folders_are_read_by_commit_time_or_by_file_time(spark, fleet,
     assert_rows(audit, [("2025-01-15 00:00:00",)], "last_used_timestamp")
 
 
+def test_real_log_folders_date_tables_however_they_are_spelled(spark, fleet, tmp_path):
+    written_at = utc("2025-01-15")
+    spellings = {"bare": "", "short": "file:", "long 100%+é": "file://"}
+    locations = [f"{prefix}{tmp_path}/{name}" for name, prefix in spellings.items()]
+    for name, location in zip(spellings, locations):
+        (tmp_path / name / "_delta_log").mkdir(parents=True)
+        for version, content in enumerate(['{"commitInfo": {"timestamp": 0}}', ""]):
+            Path(commit_file(tmp_path / name, version)).write_text(content)
+            os.utime(commit_file(tmp_path / name, version), (written_at.timestamp(),) * 2)
+        fleet.table(f"db.{name}", Provider="delta", Location=location)
+    data_dir = fleet.write()
+
+    as_given = scan_commit_logs(spark, data_dir, log_dirs=[f"{at}/_delta_log" for at in locations])
+    commits = [(0, utc("1970-01-01")), (1, written_at)]
+    expected = [(location, *commit) for location in locations for commit in commits]
+    assert_rows(as_given, expected, "location", "version", "committed_at")
+    log_dirs = [f"file://{tmp_path}/*/_delta_log"]
+    output = str(tmp_path / "out")
+    audit = table_last_used_from_logs(spark, data_dir, log_dirs=log_dirs, output_dir=output)
+    assert_rows(audit, [("2025-01-15 00:00:00",)] * 3, "last_used_timestamp")
+    assert delta_table_history(spark, data_dir, log_dirs=log_dirs).count() == 6
+
+
 def test_anomalies_are_found_across_the_blocks_that_a_history_is_cut_into(spark, fleet):
     seconds = {7: "05", 8: "05", 4095: "06", 4096: "04.5", 2**40: "07"}
     for version, second in seconds.items():
