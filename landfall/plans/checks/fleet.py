@@ -44,14 +44,17 @@ def migration_report(
     migrations = read_migrations(spark, data_dir, source, target)
     entries = _capture(spark, data_dir, migrations).entries.drop("record_id")
     capture = Capture(report.write("parsed", entries))
-    # Records that arrived are only counted, so their values needn't be written.
-    only_if_missing = {c: F.expr(f"IF(missing_count > 0, {c}, NULL)") for c in ("name", "settings")}
+    # Records that arrived are only counted, so they are summed into one row per migration and check.
+    values = [F.expr(f"IF(missing_count > 0, {c}, NULL) AS {c}") for c in ("name", "settings")]
+    counts = [F.expr(f"sum({name}) AS {name}") for name in ("source_count", "missing_count")]
+    each_record = rules.compare(capture, migrations, ALL_CHECKS)
     first = report.write_all(
         {
-            "compared": rules.compare(capture, migrations, ALL_CHECKS).withColumns(only_if_missing),
+            "compared": each_record.groupBy("migration_id", "check_name", *values).agg(*counts),
             "quarantine": migrations.involved(capture.rejected()),
             "warnings": side_warnings(capture, migrations, ALL_CHECKS),
-        }
+        },
+        compared=["check_name"],
     )
     if doubtful := first["warnings"].count():
         _log.warning("%d checks ran on an uncaptured or empty side; see 'warnings'", doubtful)
@@ -86,11 +89,10 @@ def export_differences(
     """
     report = Report(spark, data_dir, output_dir, replace, [file_format])
     migrations = read_migrations(spark, data_dir)
-    resources = ", ".join(f"'{check.name}', '{check.resource.kind}'" for check in ALL_CHECKS)
     findings = (
         rules.compare(_capture(spark, data_dir, migrations), migrations, ALL_CHECKS)
         .where("missing_count > 0")
-        .selectExpr("*", f"decode(check_name, {resources}) AS resource")
+        .selectExpr("*", rules.resource_of_check())
         .selectExpr("migration_id", "check_name", "name", settings_json(), "missing_count")
     )
     written = report.write("differences", findings, file_format, partition_by=["check_name"])

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.text import sql_text
 from landfall.operators.bags import repeat_rows, verdict
 from landfall.plans.sides import count_in_target
 from landfall.sources import resources, tree
@@ -20,11 +21,15 @@ from landfall.sources.resources import OBJECTS, Resource
 
 @dataclass(frozen=True)
 class Check:
-    """A comparison that starts from one listing of each side: a resource, or a directory."""
+    """A comparison that starts from one listing of each side: a resource, or a directory.
+
+    With ``in_homes`` it compares the files in the directory's subdirectories, not its own entries.
+    """
 
     name: str
     resource: Resource
     directory: str | None = None
+    in_homes: bool = False
 
     @property
     def starts_from(self) -> str:
@@ -32,24 +37,34 @@ class Check:
         of_resource = f"resource = '{self.resource.kind}'"
         if self.directory is None:
             return of_resource
-        return f"({of_resource} AND request_path = '{self.directory}')"
+        return f"({of_resource} AND request_path = {sql_text(self.directory)})"
 
     @property
     def takes(self) -> str:
         """SQL for whether the check compares a record of ``capture_for_checks``."""
-        if self is HOME_FILES:
+        if self.in_homes:
             return f"in_home AND {OBJECTS.value('file_type')} != 'DIRECTORY'"
         return self.starts_from
 
 
+def init_scripts_check(path: str = tree.INIT_SCRIPTS_ROOT) -> Check:
+    """The check of a folder's direct entries."""
+    return Check("init_scripts", OBJECTS, path)
+
+
+def home_files_check(root: str = tree.USERS_ROOT) -> Check:
+    """The check of the files that lie directly in a subdirectory of a root."""
+    return Check("home_files", OBJECTS, root, in_homes=True)
+
+
 SECRET_SCOPES = Check("secret_scopes", resources.SECRET_SCOPES)
 INSTANCE_POOLS = Check("instance_pools", resources.INSTANCE_POOLS)
 CLUSTERS = Check("clusters", resources.CLUSTERS)
 JOBS = Check("jobs", resources.JOBS)
 GROUPS = Check("groups", resources.GROUPS)
 USERS = Check("users", resources.USERS)
-INIT_SCRIPTS = Check("init_scripts", OBJECTS, tree.INIT_SCRIPTS_ROOT)
-HOME_FILES = Check("home_files", OBJECTS, tree.USERS_ROOT)
+INIT_SCRIPTS = init_scripts_check()
+HOME_FILES = home_files_check()
 
 # In the order in which a strict run takes them.
 ALL_CHECKS = (
@@ -77,18 +92,21 @@ def each_check_name(checks: Sequence[Check]) -> str:
     return f"explode(array({', '.join(repr(check.name) for check in checks)})) AS check_name"
 
 
+def resource_of_check() -> str:
+    """SQL for the column ``resource``: what a row's ``check_name`` is about."""
+    pairs = ", ".join(f"'{check.name}', '{check.resource.kind}'" for check in ALL_CHECKS)
+    return f"decode(check_name, {pairs}) AS resource"
+
+
 def capture_for_checks(listings: DataFrame, checks: Sequence[Check]) -> Capture:
     """Parse only the listings that the checks read. Those of homes are flagged ``in_home``."""
     kinds = tuple(dict.fromkeys(check.resource for check in checks))
     is_start = " OR ".join(check.starts_from for check in checks)
-    responses = clean_responses(listings.where(is_start), kinds)
-    if HOME_FILES not in checks:
-        return Capture.parse(responses, kinds)
-    wanted = tree.flag_homes(listings).where(f"in_home OR {is_start}")
-    if len(kinds) > 1:
-        others = responses.where("resource != 'objects'")
-        wanted = wanted.unionByName(others, allowMissingColumns=True)
-    return Capture.parse(wanted, kinds)
+    root = next((check.directory for check in checks if check.in_homes), None)
+    if root is None:
+        return Capture.parse(clean_responses(listings.where(is_start), kinds), kinds)
+    homes = tree.listed_homes(listings, root)
+    return tree.parse_homes(clean_responses(listings, kinds), homes, kinds, also=is_start)
 
 
 def checked_records(capture: Capture, checks: Sequence[Check]) -> DataFrame:

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.text import sql_text
 from landfall.operators.joins import join_skewed
-from landfall.plans.checks.rules import HOME_FILES, Check, checked_records
+from landfall.plans.checks.rules import Check, checked_records
 from landfall.sources import tree
 from landfall.sources.listings import LISTING, Capture
 from landfall.sources.migrations import Migrations
@@ -23,7 +24,7 @@ def _starting_listings(migrations: Migrations, checks: Sequence[Check]) -> DataF
     """The listing that each check starts from in each workspace; ``step`` is the check's place."""
     rows = ", ".join(
         f"{step}, '{check.name}', '{check.resource.kind}', "
-        + (f"'{check.directory}'" if check.directory else "string(NULL)")
+        + (sql_text(check.directory) if check.directory else "string(NULL)")
         for step, check in enumerate(checks)
     )
     return migrations.workspaces().selectExpr(
@@ -36,16 +37,12 @@ def unusable_listings(
 ) -> DataFrame:
     """The listings that a check reads and that are not sound, with step, check_name and flaw."""
     needed = _starting_listings(migrations, checks)
-    if HOME_FILES in checks:
-        needed = needed.unionByName(
-            tree.homes(tree.tree_entries(capture.records())).selectExpr(
-                "workspace",
-                f"{checks.index(HOME_FILES)} AS step",
-                f"'{HOME_FILES.name}' AS check_name",
-                "'objects' AS resource",
-                "home AS request_path",
+    for step, check in enumerate(checks):
+        if check.in_homes:
+            homes = tree.homes(tree.tree_entries(capture.records()), check.directory)
+            needed = needed.union(
+                homes.selectExpr("workspace", str(step), f"'{check.name}'", "'objects'", "home")
             )
-        )
     flaw = "IF(elements IS NULL, 'NOT_CAPTURED', flaw) AS flaw"
     found = join_skewed(needed, capture.listings(), LISTING, "left")
     return found.selectExpr(*LISTING, "step", "check_name", flaw).where("flaw IS NOT NULL")

@@ -9,6 +9,7 @@ from landfall.plans.checks.soundness import require_usable, unusable_listings
 from landfall.sinks.report import Report
 from landfall.sources.listings import read_listings
 from landfall.sources.migrations import read_migrations
+from landfall.sources.tree import INIT_SCRIPTS_ROOT, USERS_ROOT
 
 
 class CheckOptions(TypedDict, total=False):
@@ -37,7 +38,8 @@ def run_check(
     Bad pages and invalid elements give no records. With ``strict`` they stop the run instead, as
     does a side that was never captured.
     """
-    report = Report(spark, data_dir, output_dir, replace, (check.name, source, target))
+    options = (check.name, check.directory, source, target)
+    report = Report(spark, data_dir, output_dir, replace, options)
     migrations = read_migrations(spark, data_dir, source, target)
     listings = migrations.prefilter(read_listings(spark, data_dir))
     capture = rules.capture_for_checks(listings, [check]).staged()
@@ -89,14 +91,18 @@ def validate_users(
 
 
 def validate_init_scripts(
-    spark: SparkSession, data_dir: str, **options: Unpack[CheckOptions]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    path: str = INIT_SCRIPTS_ROOT,
+    **options: Unpack[CheckOptions],
 ) -> DataFrame:
     """The entries of the init script folder that are missing or of another type in the target."""
-    return run_check(spark, data_dir, rules.INIT_SCRIPTS, **options)
+    return run_check(spark, data_dir, rules.init_scripts_check(path), **options)
 
 
 def validate_home_files(
-    spark: SparkSession, data_dir: str, **options: Unpack[CheckOptions]
+    spark: SparkSession, data_dir: str, *, root: str = USERS_ROOT, **options: Unpack[CheckOptions]
 ) -> DataFrame:
     """The top-level files of user homes that are missing or of another type in the target."""
-    return run_check(spark, data_dir, rules.HOME_FILES, **options)
+    return run_check(spark, data_dir, rules.home_files_check(root), **options)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.bags import bag_difference, missing_members, select_side
-from landfall.plans.sides import count_on_both_sides
+from landfall.operators.bags import missing_members, repeat_rows, select_side
+from landfall.plans.sides import count_in_target, count_on_both_sides
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import read_capture, settings_json
 from landfall.sources.migrations import read_migrations
@@ -35,8 +35,14 @@ def side_inventories(
 
 def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per source record, of any resource and directory, without an equal in the target."""
-    sides = stage(side_inventories(spark, data_dir))
-    return bag_difference(sides.where("side = 'source'"), sides.where("side = 'target'"), ["side"])
+    records, migrations = read_capture(spark, data_dir).records(), read_migrations(spark, data_dir)
+    surplus = (
+        count_in_target(records, migrations, ["resource", "name", "settings"])
+        .selectExpr("*", "source_count - target_count AS surplus")
+        .where("surplus > 0")
+        .selectExpr("migration_id", "resource", "name", settings_json(), "surplus")
+    )
+    return repeat_rows(stage(surplus), "surplus")
 
 
 def missing_names(spark: SparkSession, data_dir: str) -> DataFrame:

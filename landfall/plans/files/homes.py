@@ -7,28 +7,29 @@ from landfall.functions.text import base_name, parent_path, path_prefixes
 from landfall.operators.joins import join_skewed
 from landfall.plans.files.trees import list_files
 from landfall.plans.sides import lost_and_new
-from landfall.sinks.scratch import stage
 from landfall.sources import tree
-from landfall.sources.listings import Capture, read_capture, read_listings
+from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
 from landfall.sources.resources import OBJECTS, USERS
 
 
-def _capture_homes(listings: DataFrame) -> Capture:
+def _capture_homes(listings: DataFrame, homes: DataFrame) -> Capture:
     """The homes' own listings, without anything deeper."""
-    return Capture.parse(tree.flag_homes(listings).where("in_home"), [OBJECTS])
+    return tree.parse_homes(clean_responses(listings, [OBJECTS]), homes, [OBJECTS])
 
 
-def home_directories(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_directories(
+    spark: SparkSession, data_dir: str, *, root: str = tree.USERS_ROOT
+) -> DataFrame:
     """Every home, whether its listing was ``captured``, and the counts of its direct children."""
     listings = read_listings(spark, data_dir)
-    capture = _capture_homes(listings)
+    homes = tree.listed_homes(listings, root)
+    capture = _capture_homes(listings, homes)
     file_type = f"IF(problem IS NULL, {OBJECTS.value('file_type')}, NULL)"
     children = capture.entries.groupBy("workspace", F.expr("request_path AS home")).agg(
         F.expr(f"count_if({file_type} != 'DIRECTORY') AS files"),
         F.expr(f"count_if({file_type} = 'DIRECTORY') AS directories"),
     )
-    homes = tree.listed_homes(listings)
     return homes.join(children, ["workspace", "home"], "left").selectExpr(
         "workspace",
         "home AS file_path",
@@ -38,9 +39,11 @@ def home_directories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def home_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_files(spark: SparkSession, data_dir: str, *, root: str = tree.USERS_ROOT) -> DataFrame:
     """The files that lie directly in a home, which are the ones that the home check compares."""
-    children = tree.tree_entries(_capture_homes(read_listings(spark, data_dir)).records())
+    listings = read_listings(spark, data_dir)
+    capture = _capture_homes(listings, tree.listed_homes(listings, root))
+    children = tree.tree_entries(capture.records())
     return tree.non_directories(children).select(
         "workspace",
         F.expr("request_path AS home"),
@@ -56,7 +59,7 @@ def missing_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``owner_in_target`` tells a forgotten home from one whose user was left behind on purpose.
     """
     migrations = read_migrations(spark, data_dir)
-    homes = stage(tree.listed_homes(read_listings(spark, data_dir)))
+    homes = tree.listed_homes(read_listings(spark, data_dir))
     sums = [F.expr("sum(files) AS files"), F.expr("sum(total_bytes) AS total_bytes")]
     beneath = (
         list_files(spark, data_dir)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import fits_broadcast, join_skewed, screen
+from landfall.sinks.scratch import stage
 from landfall.sources.listings import Capture, clean_responses
-from landfall.sources.resources import OBJECTS
+from landfall.sources.resources import OBJECTS, Resource
 
 USERS_ROOT = "/Users"
 INIT_SCRIPTS_ROOT = "/FileStore/scripts"
@@ -37,26 +38,35 @@ def non_directories(entries: DataFrame) -> DataFrame:
     return entries.where(f"NOT {IS_DIRECTORY}")
 
 
-def homes(entries: DataFrame) -> DataFrame:
+def homes(entries: DataFrame, root: str = USERS_ROOT) -> DataFrame:
     """Each ``workspace`` with each distinct ``home``: a directory listed in the users' root."""
-    directories = list_children(entries, [USERS_ROOT]).where(IS_DIRECTORY)
+    directories = list_children(entries, [root]).where(IS_DIRECTORY)
     return directories.selectExpr("workspace", "file_path AS home").distinct()
 
 
-def listed_homes(listings: DataFrame) -> DataFrame:
-    """Like ``homes``, from unparsed listings. Only the users' root is read and parsed."""
-    users_root = list_children(clean_responses(listings, [OBJECTS]), [USERS_ROOT])
-    return homes(tree_entries(Capture.parse(users_root, [OBJECTS]).records()))
+def listed_homes(listings: DataFrame, root: str = USERS_ROOT) -> DataFrame:
+    """Like ``homes``, from unparsed listings, and staged. Only the root is read and parsed."""
+    users_root = list_children(clean_responses(listings, [OBJECTS]), [root])
+    return stage(homes(tree_entries(Capture.parse(users_root, [OBJECTS]).records()), root))
 
 
-def flag_homes(listings: DataFrame) -> DataFrame:
-    """The clean responses for objects, with ``in_home`` true for those that list a home.
+def parse_homes(
+    responses: DataFrame, homes: DataFrame, resources: Sequence[Resource], also: str = "false"
+) -> Capture:
+    """Parse the listings of ``listed_homes``, flagged ``in_home``, and those that meet ``also``.
 
-    Most captured bytes are deeper directories. Jobs about homes use this to drop them unparsed.
+    Most captured bytes are deeper directories, which are dropped here before any shuffle. If the
+    homes are too many to broadcast, a screen does that, and the exact join follows on parsed rows.
     """
     directory = ["workspace", "request_path"]
-    flags = listed_homes(listings).toDF(*directory).withColumn("in_home", F.lit(True))
-    return join_skewed(clean_responses(listings, [OBJECTS]), flags, directory, "left")
+    keys, wanted = homes.toDF(*directory), f"in_home OR {also}"
+    flags = keys.withColumn("in_home", F.lit(True))
+    if fits_broadcast(keys):
+        flagged = responses.join(F.broadcast(flags), directory, "left")
+        return Capture.parse(flagged.where(wanted), resources)
+    screened = screen(responses, keys, "in_home").where(wanted).drop("in_home")
+    entries = Capture.parse(screened, resources).entries
+    return Capture(join_skewed(entries, flags, directory, "left").where(wanted))
 
 
 def directory_links(entries: DataFrame) -> DataFrame:

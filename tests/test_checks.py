@@ -7,9 +7,10 @@ from landfall.plans.checks.burndown import remediation_burndown
 from landfall.plans.checks.fleet import migration_report, migration_strict_run
 from landfall.plans.checks.rules import ALL_CHECKS
 from landfall.plans.checks.soundness import UnusableListingError
+from landfall.plans.files.homes import home_directories, home_files
 from landfall.sinks import folders
 from landfall.sinks.report import ReportExistsError, read_report
-from tests.fleet import NEW, OLD, cluster, entry, group, job, user
+from tests.fleet import NEW, OLD, cluster, entry, group, job, pool, user
 from tests.support import assert_as_defined, assert_rows
 
 
@@ -30,6 +31,60 @@ def test_groups_are_compared_by_membership(spark, fleet):
     assert_rows(validate.validate_groups(spark, fleet.write()), [(1, "b"), (1, "b")])
 
 
+def test_scopes_are_compared_by_backend_and_by_vault_only_if_they_are_in_one(spark, fleet):
+    def scope(name, backend, host="a.example"):
+        vault = {"resource_id": "/vault", "dns_name": host}
+        return {"name": name, "backend_type": backend, "keyvault_metadata": vault}
+
+    fleet.migration()
+    backends = {"own": "PLATFORM", "odd": "ONE", "vault": "AZURE_KEYVAULT", "moved": "PLATFORM"}
+    fleet.listing(OLD, "secret_scopes", [scope(*each) for each in backends.items()])
+    backends |= {"odd": "ANOTHER", "moved": "AZURE_KEYVAULT"}
+    fleet.listing(NEW, "secret_scopes", [scope(*each, "b.example") for each in backends.items()])
+    assert_rows(
+        validate.validate_secret_scopes(spark, fleet.write()),
+        [
+            (1, "vault", "false", "true", "/vault", "a.example"),
+            (1, "moved", "true", "false", None, None),
+        ],
+    )
+
+
+def test_pools_are_compared_by_their_six_portable_attributes(spark, fleet):
+    fleet.migration()
+    fleet.listing(OLD, "instance_pools", [pool(name, "1") for name in ("same", "rigid", "two", "two")])
+    arrived = [pool("same", "9", state="x"), pool("rigid", enable_elastic_disk=False), pool("two")]
+    fleet.listing(NEW, "instance_pools", arrived)
+    expected = [(1, name, 0, "small", 60, "SPOT", True) for name in ("rigid", "two")]
+    assert_rows(validate.validate_instance_pools(spark, fleet.write()), expected)
+
+
+def test_scripts_are_the_direct_entries_of_their_folder_whatever_their_type(spark, fleet):
+    folder = "/FileStore/scripts"
+    fleet.migration()
+    scripts = [entry(f"{folder}/a", size=1), entry(f"{folder}/b"), entry(f"{folder}/d", "DIRECTORY")]
+    fleet.listing(OLD, "objects", scripts, folder)
+    fleet.listing(OLD, "objects", [entry(f"{folder}/d/deep")], f"{folder}/d")
+    fleet.listing(NEW, "objects", [entry(f"{folder}/a"), entry(f"{folder}/b", "NOTEBOOK")], folder)
+    expected = [(1, "b", f"{folder}/b", "FILE"), (1, "d", f"{folder}/d", "DIRECTORY")]
+    assert_rows(validate.validate_init_scripts(spark, fleet.write()), expected)
+
+
+def test_the_file_checks_take_any_folder(spark, fleet):
+    root = "/Ann's \\teams"
+    fleet.migration()
+    fleet.listing(OLD, "objects", [entry(f"{root}/a", "DIRECTORY")], root)
+    fleet.listing(OLD, "objects", [entry(f"{root}/a/f")], f"{root}/a")
+    fleet.listing(NEW, "objects", [], root)
+    data_dir = fleet.write()
+    scripts = validate.validate_init_scripts(spark, data_dir, path=root, strict=True)
+    assert_rows(scripts, [(f"{root}/a",)], "file_path")
+    files = validate.validate_home_files(spark, data_dir, root=root, strict=True)
+    assert_rows(files, [(f"{root}/a/f",)], "file_path")
+    assert_rows(home_files(spark, data_dir, root=root), [(f"{root}/a/f",)], "file_path")
+    assert_rows(home_directories(spark, data_dir, root=root), [(OLD, f"{root}/a", True, 1, 0)])
+
+
 def test_fields_that_are_not_compared_make_no_difference(spark, fleet):
     fleet.migration()
     fleet.listing(OLD, "clusters", [cluster("a", "1", num_workers=2, cluster_source="UI")])
@@ -134,6 +189,7 @@ def test_a_stopped_report_is_completed_by_the_next_run(spark, messy_dir, tmp_pat
         missing = read_report(spark, output, f"missing_{check.name}")
         assert_as_defined(missing, f"validate_{check.name}", messy_dir)
     assert len(list((tmp_path / "out" / "parsed").iterdir())) == 1
+    assert len(list(tmp_path.glob("out/compared/*/check_name=*"))) == len(ALL_CHECKS)
     with pytest.raises(ReportExistsError):
         migration_report(spark, messy_dir, output_dir=output)
 

@@ -6,10 +6,12 @@ import pytest
 
 from landfall.jobs import JOBS
 from landfall.plans.checks import rules
-from landfall.sources.listings import read_listings
+from landfall.sources.catalog import read_tables
+from landfall.sources.listings import read_capture, read_listings
 from landfall.sources.migrations import read_migrations
+from landfall.sources.resources import INSTANCE_POOLS
 from tests.fleet import NEW, OLD
-from tests.support import plan_of
+from tests.support import AS_IF_LARGE, plan_of, settings
 
 
 def _parses(plan):
@@ -34,8 +36,23 @@ def test_source_and_target_share_one_parse(spark, sample_dir, name):
     result = JOBS[name](spark, sample_dir)
     result.collect()
     executed = plan_of(result).partition("== Initial Plan ==")[0]
-    finds_homes_first = name == "check_verdicts"
-    assert _parses(executed) == 1 + finds_homes_first
+    assert _parses(executed) == 1
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_only_the_bodies_of_homes_are_shuffled_and_only_once(spark, sample_dir, session):
+    with settings(spark, session):
+        capture = rules.capture_for_checks(read_listings(spark, sample_dir), [rules.HOME_FILES])
+        plan = plan_of(capture.entries)
+    from_parse_to_scan = plan[plan.index("< 400)") : plan.index("FileScan")]
+    steps = re.findall(r"\b(Exchange|BroadcastHashJoin|Filter(?=.*(?:in_home|_bits)))", from_parse_to_scan)
+    assert steps == ["Exchange", "Filter", "BroadcastHashJoin"]
+
+
+def test_one_workspace_is_filtered_in_the_scan(spark, sample_dir):
+    pools = read_capture(spark, sample_dir, [INSTANCE_POOLS], workspace=OLD).entries
+    for rows in (pools, read_tables(spark, sample_dir, workspace=OLD)):
+        assert "In(workspace" in re.search(r"PushedFilters: (.*), ReadSchema", plan_of(rows))[1]
 
 
 def test_a_single_pair_and_directory_are_filtered_in_the_scan(spark, sample_dir):
