@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import qualified_name
-from landfall.operators.graph import reachable_pairs
-from landfall.operators.joins import join_skewed
+from landfall.operators.graph import reach_totals
 from landfall.plans.catalog.last_used import attach_last_used
 from landfall.sinks.scratch import stage
-from landfall.sources.catalog import persistent_tables, scan_catalog
+from landfall.sources.catalog import mentioned_tables, persistent_tables, scan_catalog
 from landfall.sources.tables import read_table
 
-# A database and table that follow the word FROM or JOIN.
-_TABLE_MENTION = r"(?i)(?<!\w)(?:FROM|JOIN)\s+(\w+\.\w+)"
 _SCOPE = ("workspace", "catalog")
 
 
@@ -20,7 +17,7 @@ def view_last_used(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each view: its base tables at any depth, their last commit, and whether it is broken.
 
     A name in a view's text stands for every table of that name in the same workspace and catalog,
-    so the graph is one of names, and a name that many tables share is still a single node.
+    so a view leads to names, and a name to the views that bear it. Its other tables are just counted.
     """
     entries = scan_catalog(read_table(spark, data_dir, "table_info"), view_text="View Text")
     history = read_table(spark, data_dir, "table_history")
@@ -30,25 +27,24 @@ def view_last_used(spark: SparkSession, data_dir: str) -> DataFrame:
             "table_id",
             "last_commit_at",
             qualified_name("database", "table").alias("name"),
-            F.regexp_extract_all("view_text", F.lit(_TABLE_MENTION)).alias("mentions"),
+            mentioned_tables("view_text").alias("mentions"),
         )
     )
-    by_name = tables.groupBy(*_SCOPE, "name").agg(
-        F.expr("count_if(mentions IS NULL) AS base_tables"),
-        F.expr("max(last_commit_at) AS last_commit_at"),
-    )
-    views = tables.where("mentions IS NOT NULL")
-    direct = views.selectExpr(*_SCOPE, "table_id", "explode_outer(mentions) AS name")
-    edges = views.selectExpr(*_SCOPE, "name AS tail", "explode(mentions) AS head")
-    beneath = reachable_pairs(edges, _SCOPE).withColumnRenamed("tail", "name")
-    indirect = join_skewed(direct, beneath, [*_SCOPE, "name"])
-    reached = direct.union(indirect.select(*_SCOPE, "table_id", "head")).distinct()
-    return (
-        join_skewed(reached, by_name, [*_SCOPE, "name"], "left")
-        .groupBy("table_id")
+    views = tables.where("mentions IS NOT NULL").selectExpr("*", "string(table_id) AS node")
+    reads = views.selectExpr(*_SCOPE, "node AS tail", "explode(mentions) AS head")
+    edges = reads.union(views.select(*_SCOPE, "name", "node"))
+    values = (
+        tables.selectExpr(*_SCOPE, "name AS node", "mentions IS NULL AS is_base", "last_commit_at")
+        .union(views.selectExpr(*_SCOPE, "node", "false", "NULL"))
+        .union(reads.selectExpr(*_SCOPE, "head", "NULL", "NULL"))
+        .groupBy(*_SCOPE, "node")
         .agg(
-            F.expr("coalesce(sum(base_tables), 0) AS base_tables"),
+            F.expr("count_if(is_base) AS base_tables"),
             F.expr("max(last_commit_at) AS last_commit_at"),
-            F.expr("bool_or(name IS NOT NULL AND base_tables IS NULL) AS broken"),
+            F.expr("count(is_base) = 0 AS broken"),
         )
     )
+    functions = {"base_tables": "sum", "last_commit_at": "max", "broken": "max"}
+    totals = reach_totals(edges, values, functions, _SCOPE)
+    asked = views.select(*_SCOPE, "node", "table_id")
+    return asked.join(totals, [*_SCOPE, "node"]).select("table_id", *functions)

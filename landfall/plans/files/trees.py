@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.text import parent_path
 from landfall.operators.bags import missing_members
-from landfall.operators.graph import depths_from, reachable_pairs
+from landfall.operators.graph import depths_from, reach_totals
 from landfall.operators.joins import broadcast_if_small, join_skewed
-from landfall.sinks.scratch import stage
+from landfall.operators.ordered import with_previous
+from landfall.sinks.scratch import stage, stage_as_table
 from landfall.sources import tree
 from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
@@ -21,6 +21,8 @@ from landfall.sources.resources import OBJECTS
 
 _DIRECTORY = ["workspace", "request_path"]
 _ROOT_LIST = ", ".join(map(repr, tree.ROOTS))
+# What tells a directory's node in a graph from a file's.
+_FOLDER = "folder "
 
 
 def directory_children(
@@ -44,15 +46,19 @@ def deep_tree_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     ``depth`` is the number of listings opened to find an entry. It is ``topmost`` if its directory
     did arrive, so that copying the topmost entries restores everything.
     """
-    entries = stage(tree.tree_entries(read_capture(spark, data_dir, [OBJECTS]).records()))
-    depths = depths_from(tree.directory_links(entries), tree.ROOTS, ["workspace"])
+    parsed = tree.tree_entries(read_capture(spark, data_dir, [OBJECTS]).records())
+    entries = stage_as_table(
+        parsed.selectExpr("*", f"{tree.IS_DIRECTORY} AS is_directory"), partition_by=["is_directory"]
+    )
+    links = tree.directory_links(entries.where("is_directory"))
+    depths = depths_from(links, tree.ROOTS, ["workspace"])
 
     def with_depth_of_directory(rows: DataFrame, column: str) -> DataFrame:
         known = depths.toDF(*_DIRECTORY, column)
         depth = F.expr(f"IF(request_path IN ({_ROOT_LIST}), 0, {column})")
         return join_skewed(rows, known, _DIRECTORY, "left").withColumn(column, depth)
 
-    visible = stage(with_depth_of_directory(entries, "own_depth").where("own_depth IS NOT NULL"))
+    visible = with_depth_of_directory(entries, "own_depth").where("own_depth IS NOT NULL")
     expected = read_migrations(spark, data_dir).expected_in_target(visible)
     lost = missing_members(expected, visible, ["workspace", "file_path", "file_type"])
     return (
@@ -62,64 +68,84 @@ def deep_tree_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _subtrees(capture: Capture) -> DataFrame:
-    """Each reached ``directory`` with itself and each directory beneath it, as ``request_path``."""
-    links = tree.directory_links(tree.tree_entries(capture.records()))
-    beneath = reachable_pairs(links, ["workspace"]).selectExpr(
-        "workspace", "tail AS directory", "head AS request_path"
-    )
-    workspaces = capture.entries.select("workspace").distinct()
-    reached = (
-        workspaces.selectExpr("workspace", f"explode(array({_ROOT_LIST})) AS directory")
-        .union(beneath.where(f"directory IN ({_ROOT_LIST})").select(*_DIRECTORY))
-        .distinct()
-    )
-    proper = join_skewed(beneath, reached, ["workspace", "directory"], "left_semi")
-    return proper.unionByName(reached.selectExpr("*", "directory AS request_path"))
+def _shared_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Graph edges and nodes for paths that are in several listings, so that each counts once.
 
+    Each size of a path is a node that adds its excess over the next smaller size, and leads to it.
+    Whichever of them a subtree holds, they come to one file of the greatest of those sizes.
+    """
 
-def directory_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files, bytes and subdirectories beneath each reached directory, to size and split a copy.
+    def node(size: str) -> str:
+        return f"'file ' || {size} || ' ' || file_path"
 
-    The figures are ``complete`` if every listing beneath the directory is sound. Files are summed
-    per listing before they are rolled up. Only a path that is listed outside its own folder can be
-    in several listings, so only such a path is carried along by itself, to count it once.
-    """
-    capture = read_capture(spark, data_dir, [OBJECTS], ["size"]).staged()
-    subtrees = stage(_subtrees(capture))
+    path = ["workspace", "file_path"]
+    sizes = stage(with_previous(files.select(*path, "size").distinct(), path, ["size"]))
+    listed = files.selectExpr("workspace", f"'{_FOLDER}' || request_path", node("size"))
+    smaller = sizes.dropna().selectExpr("workspace", node("size"), node("previous.size"))
+    return listed.union(smaller), sizes.selectExpr(
+        "workspace",
+        f"{node('size')} AS node",
+        "bigint(previous IS NULL) AS files",
+        "size - coalesce(previous.size, 0) AS total_bytes",
+    )
+
+
+def _weighted_tree(capture: Capture, links: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of the file trees, and their nodes with what each directory holds by itself."""
     path = ["workspace", "file_path"]
     files = stage(
         tree.non_directories(tree.tree_entries(capture.records(), "size"))
+        .where("request_path IS NOT NULL")
         .groupBy(*path, "request_path")
         .agg(F.expr("max(coalesce(size, 0)) AS size"))
     )
-    listed_elsewhere = ~parent_path("file_path").eqNullSafe(F.col("request_path"))
-    strays = broadcast_if_small(stage(files.where(listed_elsewhere).select(path).distinct()))
-    sound = capture.listings().where("flaw IS NULL").selectExpr(*_DIRECTORY, "true AS sound")
-    per_listing = (
-        join_skewed(files, strays, path, "left_anti")
+    repeated = stage(files.groupBy(*path).count().where("count > 1").select(path))
+    sound = capture.listings().where("request_path IS NOT NULL").selectExpr(
+        *_DIRECTORY, "flaw IS NULL AS sound"
+    )
+    edges = links.selectExpr("workspace", f"'{_FOLDER}' || tail AS tail", f"'{_FOLDER}' || head AS head")
+    nodes = (
+        roots.union(links.select("workspace", "head"))
         .unionByName(sound, allowMissingColumns=True)
-        .groupBy(*_DIRECTORY)
+        .unionByName(join_skewed(files, repeated, path, "left_anti"), allowMissingColumns=True)
+        .groupBy("workspace", F.expr(f"'{_FOLDER}' || request_path AS node"))
         .agg(
             F.expr("count(size) AS files"),
-            F.expr("sum(size) AS size"),
-            F.expr("bool_or(sound) AS sound"),
+            F.expr("coalesce(sum(size), 0) AS total_bytes"),
+            F.expr("1L AS directories"),
+            F.expr("1 - count_if(sound) AS unsound"),
         )
     )
-    per_stray_path = (
-        join_skewed(subtrees, join_skewed(files, strays, path, "left_semi"), _DIRECTORY)
-        .groupBy(*path, "directory")
-        .agg(F.expr("1L AS files"), F.expr("max(size) AS size"))
-    )
+    if repeated.isEmpty():
+        return edges, nodes
+    file_edges, file_nodes = _shared_files(join_skewed(files, repeated, path, "left_semi"))
+    return edges.union(file_edges), nodes.unionByName(file_nodes, allowMissingColumns=True)
+
+
+def directory_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files, bytes and subdirectories beneath each reached directory, to size and split a copy.
+
+    The figures are ``complete`` if every listing beneath the directory is sound. Files are summed
+    per listing, and the sums are rolled up the tree in a number of passes that grows with the
+    logarithm of its depth.
+    """
+    capture = read_capture(spark, data_dir, [OBJECTS], ["size"]).staged()
+    links = stage(tree.directory_links(tree.tree_entries(capture.records())))
+    workspaces = capture.entries.select("workspace").distinct()
+    roots = workspaces.selectExpr("workspace", f"explode(array({_ROOT_LIST})) AS request_path")
+    reached = roots.union(depths_from(links, tree.ROOTS, ["workspace"]).drop("depth"))
+    sums = dict.fromkeys(["files", "total_bytes", "directories", "unsound"], "sum")
+    totals = reach_totals(*_weighted_tree(capture, links, roots), sums, ["workspace"])
     return (
-        join_skewed(subtrees, per_listing, _DIRECTORY, "left")
-        .unionByName(per_stray_path, allowMissingColumns=True)
-        .groupBy("workspace", "directory")
-        .agg(
-            F.expr("coalesce(sum(files), 0) AS files"),
-            F.expr("coalesce(sum(size), 0) AS total_bytes"),
-            F.expr("count(request_path) - 1 AS subdirectories"),
-            F.expr("count(sound) = count(request_path) AS complete"),
+        reached.withColumn("node", F.expr(f"'{_FOLDER}' || request_path"))
+        .join(totals, ["workspace", "node"])
+        .selectExpr(
+            "workspace",
+            "request_path AS directory",
+            "files",
+            "total_bytes",
+            "directories - 1 AS subdirectories",
+            "unsound = 0 AS complete",
         )
     )
 
@@ -127,17 +153,13 @@ def directory_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick screen of every captured directory for entries that the target lacks.
 
-    The target takes part only as one 64-bit hash per entry. A collision can hide a missing entry,
-    but nothing that arrived is ever reported.
+    Both sides are compared as one 64-bit hash per entry, and only the paths of missing hashes are
+    fetched. A collision can hide a missing entry, but nothing that arrived is ever reported.
     """
     records = read_capture(spark, data_dir, [OBJECTS]).records()
-    entries = stage(tree.tree_entries(records).drop("request_path"))
+    entries = stage_as_table(tree.tree_entries(records).drop("request_path"))
     digest = "xxhash64(workspace, file_path, file_type) AS digest"
-    return (
-        read_migrations(spark, data_dir)
-        .expected_in_target(entries)
-        .selectExpr("migration_id", "file_path", "file_type", digest)
-        .transform(missing_members, entries.selectExpr(digest), ["digest"])
-        .drop("digest")
-        .distinct()
-    )
+    expected = read_migrations(spark, data_dir).expected_in_target(entries).selectExpr("*", digest)
+    lost = stage(expected.select("digest").distinct().subtract(entries.selectExpr(digest).distinct()))
+    found = join_skewed(expected, broadcast_if_small(lost), ["digest"], "left_semi")
+    return found.select("migration_id", "file_path", "file_type").distinct()

@@ -1,4 +1,4 @@
--- uses: migration_lineage, check_order, records, home_files
+-- uses: moves, migration_lineage, check_order, records, home_files
 WITH held AS (
     SELECT *, count(*) AS copies
     FROM (SELECT workspace, resource AS check_name, vals FROM records
@@ -6,10 +6,22 @@ WITH held AS (
                     WHERE request_path = '/FileStore/scripts'
           UNION ALL SELECT workspace, 'home_files', [file_path, file_type] FROM home_files)
     GROUP BY ALL
+), reach AS (
+    SELECT workspace, reached_workspace, hops FROM migration_lineage
+    UNION SELECT source, source, 0 FROM moves
+), last_targets AS (
+    SELECT workspace, target AS reached_workspace
+    FROM reach JOIN moves ON source = reach.reached_workspace
+    WHERE workspace NOT IN (SELECT workspace FROM migration_lineage WHERE is_final)
+    QUALIFY row_number() OVER (PARTITION BY workspace
+                               ORDER BY cutover_at DESC NULLS LAST, migration_id DESC) = 1
+), ends AS (
+    SELECT workspace, reached_workspace, hops FROM migration_lineage WHERE is_final
+    UNION ALL SELECT * FROM last_targets JOIN reach USING (workspace, reached_workspace)
 ), compared AS (
     SELECT c.*, coalesce(s.copies, 0) AS m, coalesce(t.copies, 0) AS n
     FROM (SELECT *, unnest((SELECT list(check_name) FROM check_order)) AS check_name
-          FROM migration_lineage WHERE is_final) AS c
+          FROM ends) AS c
     LEFT JOIN held AS s ON s.workspace = c.workspace AND s.check_name = c.check_name
     LEFT JOIN held AS t ON t.workspace = c.reached_workspace AND t.check_name = c.check_name
                        AND t.vals IS NOT DISTINCT FROM s.vals

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.edit_distance import nearest_within
-from landfall.operators.graph import reachable_pairs
+from landfall.operators.graph import reach_totals, reachable_pairs, reached_marks
 from landfall.operators.joins import join_skewed
 from landfall.operators.set_similarity import similar_sets
 from landfall.plans.checks.fleet import run_all_checks
@@ -30,20 +30,41 @@ def migration_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _chain_ends(migrations: Migrations) -> DataFrame:
+    """Each source with every ``target_workspace`` in which its chains end, and the ``hops``."""
+    moves = stage(migrations.rows.selectExpr("*", "source_workspace AS tail", "target_workspace AS head"))
+    departures = moves.selectExpr("tail AS node", "struct(cutover_at, migration_id, head) AS move")
+    workspaces = stage(
+        departures.unionByName(moves.selectExpr("head AS node"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("count_if(move.head != node) = 0 AS dead_end"), F.expr("max(move) AS last_move"))
+    )
+    outlooks = reach_totals(moves, workspaces, {"dead_end": "max", "last_move": "max"})
+    goals = stage(
+        join_skewed(outlooks, departures.select("node").distinct(), ["node"], "left_semi").selectExpr(
+            "node", "IF(dead_end, NULL, last_move.head) AS last_target"
+        )
+    )
+    dead_ends = workspaces.where("dead_end").select("node", "dead_end")
+    marks = dead_ends.select("node").union(goals.select("last_target").dropna())
+    return (
+        join_skewed(reached_marks(moves, marks), goals, ["node"])
+        .transform(join_skewed, dead_ends.withColumnRenamed("node", "mark"), ["mark"], "left")
+        .where("IF(last_target IS NULL, dead_end, mark = last_target)")
+        .selectExpr("node AS source_workspace", "mark AS target_workspace", "hops")
+    )
+
+
 def validate_final_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight verdicts for each source against every workspace where its chain of moves ends.
 
     A record lost in the first of two moves is not missed by the checks of the second, but it is
-    by these.
+    by these. A chain ends where nothing moves on. If all of a source's chains run in circles, as
+    after a move back, they end in the target of their latest cutover, which can be the source itself.
     """
     # A chain is checked like a single migration. It has no id, so its description stands in.
     chain = "struct(source_workspace, target_workspace AS final_workspace, hops)"
-    ends = (
-        migration_lineage(spark, data_dir)
-        .where("is_final")
-        .toDF("source_workspace", "target_workspace", "hops", "is_final")
-        .selectExpr("*", f"{chain} AS migration_id")
-    )
+    ends = _chain_ends(read_migrations(spark, data_dir)).selectExpr("*", f"{chain} AS migration_id")
     verdicts = run_all_checks(spark, data_dir, Migrations(stage(ends)))
     return verdicts.selectExpr("migration_id.*", "* EXCEPT (migration_id)")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.graph import reachable_pairs
+from landfall.operators.graph import reached_marks
 from landfall.operators.joins import join_skewed
 from landfall.plans.sides import absent_from_target
 from landfall.sinks.scratch import stage
@@ -15,24 +15,27 @@ from landfall.sources.resources import GROUPS, USERS
 def _memberships(principals: DataFrame) -> DataFrame:
     """Each group_name and user_name that belong together, with the fewest ``links`` between.
 
-    Nesting is resolved among the groups alone; the far more numerous users are attached once.
+    Nesting is resolved among the groups alone, and only those with users of their own are carried
+    upwards. The far more numerous users are attached once.
     """
     groups = principals.where("resource = 'groups'")
     users = principals.where("resource = 'users'")
     links = groups.selectExpr("workspace", "record_id AS tail", "inline(members) AS (head, type)")
-    nested = reachable_pairs(links.where("type = 'Group'"), ["workspace"])
-    names = groups.selectExpr("workspace", "record_id AS tail", "name AS group_name")
+    direct = stage(
+        join_skewed(
+            links.where("type = 'User'"),
+            users.selectExpr("workspace", "record_id AS head", "name AS user_name"),
+            ["workspace", "head"],
+        ).select("workspace", "tail", "user_name")
+    )
+    with_users = direct.selectExpr("workspace", "tail AS node")
+    nested = reached_marks(links.where("type = 'Group'"), with_users, ["workspace"])
+    names = groups.selectExpr("workspace", "record_id AS node", "name AS group_name")
     contained = (
-        join_skewed(nested, names, ["workspace", "tail"])
-        .unionByName(names.selectExpr("*", "tail AS head", "0 AS hops"))
-        .groupBy("workspace", "group_name", F.expr("head AS tail"))
+        join_skewed(nested, names, ["workspace", "node"])
+        .groupBy("workspace", "group_name", F.expr("mark AS tail"))
         .agg(F.expr("min(hops) AS hops"))
     )
-    direct = join_skewed(
-        links.where("type = 'User'"),
-        users.selectExpr("workspace", "record_id AS head", "name AS user_name"),
-        ["workspace", "head"],
-    )
     return (
         join_skewed(direct, contained, ["workspace", "tail"])
         .groupBy("workspace", "group_name", "user_name")
