@@ -1,5 +1,6 @@
 """The binary classifier that the scoring jobs share."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # Sums in training depend on task order in their last bits. Rounding keeps that out of the output.
 SCORE_DIGITS = 6
 
+_log = logging.getLogger(__name__)
+
 
 def feature_array(features: Mapping[str, str]) -> str:
     """SQL for the column ``features``, from named SQL expressions. NULL counts as 0."""
@@ -30,6 +33,7 @@ def with_score(training: DataFrame, rows: DataFrame) -> DataFrame:
     labelled = training.where("label IS NOT NULL").selectExpr("features", "double(label) AS label")
     examples, positives = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, examples):
+        _log.warning("The %d training labels don't vary; all rows get the same score", examples)
         return rows.withColumn("score", F.lit((positives + 1) / (examples + 2)))
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(as_vectors(labelled))
     score = F.round(vector_to_array("probability")[1], SCORE_DIGITS)

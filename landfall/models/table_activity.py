@@ -4,7 +4,7 @@ The predictive models train by backtesting: they describe each table as it was a
 and learn from what followed. Nothing from ``as_of`` on reaches a feature or a training label.
 """
 
-from collections.abc import Sequence
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -21,6 +21,8 @@ DORMANCY_AS_OF = date(2024, 10, 3)
 FORECAST_AS_OF = date(2024, 12, 4)
 SEGMENTS = 4
 
+_log = logging.getLogger(__name__)
+
 _REWEIGHTINGS = 2
 _DORMANCY_FEATURES = {
     "idle time": "ln(idle_days)",
@@ -47,16 +49,20 @@ def _daily_commits(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame
     return by_day.agg(F.expr("count(*) AS commits"))
 
 
-def _backtests(daily: DataFrame, horizon: int, periods_back: Sequence[int]) -> DataFrame:
-    """Each location as it was a number of horizons ``back``, and the commits that came next."""
+def _backtests(daily: DataFrame, horizon: int) -> DataFrame:
+    """Each location as it was every number of horizons ``back``, and the commits that came next.
+
+    The periods reach back to a location's first commit.
+    """
     if horizon < 1:
         raise ValueError(f"The horizon is at least a day, not {horizon}")
 
     def commits_between(nearest: int, farthest: int) -> str:
         return f"sum(IF(age BETWEEN {nearest} AND {farthest}, commits, 0))"
 
+    last_relevant = f"greatest(ceil(days_ago / {horizon}), 0)"
     return stage(
-        daily.selectExpr("*", f"explode(array({', '.join(map(str, periods_back))})) AS back")
+        daily.selectExpr("*", f"explode(sequence(0L, {last_relevant})) AS back")
         .selectExpr("*", f"days_ago - back * {horizon} AS age")
         .groupBy("location", "back")
         .agg(
@@ -79,7 +85,7 @@ def table_dormancy_model(
 
     ``dormant`` is what really happened, as far as the history reaches.
     """
-    states = _backtests(_daily_commits(spark, data_dir, as_of), days, [0, 1, 2]).selectExpr(
+    states = _backtests(_daily_commits(spark, data_dir, as_of), days).selectExpr(
         "location", "back", "next_commits = 0 AS label", feature_array(_DORMANCY_FEATURES)
     )
     scored = with_score(states.where("back > 0"), states.where("back = 0"))
@@ -110,13 +116,14 @@ def commit_volume_forecast(
     The model is linear in recent counts, so it scales to tables busier than any it has seen. With
     no activity to learn from, the forecast is the previous period's count.
     """
-    backtests = _backtests(_daily_commits(spark, data_dir, as_of), days, range(7))
+    backtests = _backtests(_daily_commits(spark, data_dir, as_of), days)
     states = as_vectors(backtests.selectExpr("*", feature_array(_VOLUME_FEATURES)))
     training = states.where("back > 0 AND previous_commits > 0")
     current = states.where("back = 0")
     if training.selectExpr("min(next_commits) < max(next_commits)").first()[0]:
         predicted = _fit_absolute_error(training).transform(current)
     else:
+        _log.warning("The history has no variation to learn from; repeating the previous period")
         predicted = current.selectExpr("*", "double(previous_commits) AS prediction")
     return predicted.selectExpr(
         "location",

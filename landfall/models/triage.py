@@ -9,24 +9,30 @@ which its members really were fixed as the fleet provides examples.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.text import parent_path
 from landfall.operators.joins import join_skewed
 from landfall.operators.ordered import Total, running
+from landfall.plans.checks import rules
 from landfall.plans.checks.burndown import missing_by_crawl
 from landfall.plans.drift.fields import SETTING_NAMES
 from landfall.plans.drift.names import respelled_names
+from landfall.plans.files.homes import moved_files
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import Capture, crawl_numbers, read_all_crawls
-from landfall.sources.migrations import read_migrations
+from landfall.sources import tree
+from landfall.sources.listings import LISTING, Capture, crawl_numbers, read_all_crawls, read_listings
+from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import FLAT_RESOURCES, USERS
 
-_DIFFERENCE = ["migration_id", "resource", "name"]
-_LISTING = ["workspace", "resource"]
+_NAME = ["migration_id", "resource", "name"]
 
 # Each kind of evidence with its condition and the prior chance of an accident. The first that
 # applies counts.
 _EVIDENCE = (
     ("RESPELLED_NAME", "respelled", 0.9),
     ("SPARE_COPY", "partly_there", 0.2),
+    ("CHANGED_TYPE", "resource = 'objects' AND target_settings IS NOT NULL", 0.85),
+    ("MOVED_FILE", "moved", 0.25),
+    ("LOST_HOME", "home_is_lost", 0.65),
     ("SWEEPING_CHANGE", "array_size(changes) > 0 AND changed_alike >= 3", 0.2),
     ("LONE_CHANGE", "target_settings IS NOT NULL", 0.7),
     ("BAD_CAPTURE", "first_is_sound IS NOT TRUE", 0.8),
@@ -37,75 +43,111 @@ _EVIDENCE = (
 _PRIOR_WEIGHT = 50
 
 
-def _differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names reported at the first crawl, with their context and whether they were ``fixed``."""
-    migrations = read_migrations(spark, data_dir)
-    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged()
-    first = Capture(capture.entries.where("round_no = 0"))
-    reported = (
-        missing_by_crawl(capture, migrations, crawl_numbers(spark, data_dir))
-        .where("missing[0] > 0")
-        .groupBy(*_DIFFERENCE, "workspace")
+def _reported(capture: Capture, migrations: Migrations) -> DataFrame:
+    """The names that the eight checks report. ``workspace`` is the target."""
+    return (
+        rules.compare(capture, migrations, rules.ALL_CHECKS)
+        .where("missing_count > 0")
+        .groupBy("migration_id", "check_name", "name")
         .agg(
-            F.expr("sum(missing[0]) AS missing_count"),
-            F.expr("sum(element_at(missing, -1)) AS still_missing"),
-            F.expr("bool_and(missing[0] < source_copies[0]) AS partly_there"),
+            F.expr("bool_and(missing_count < source_count) AS partly_there"),
+            F.expr("sum(missing_count) AS missing_count"),
             F.expr("min(settings) AS settings"),
         )
+        .transform(join_skewed, migrations.sides().where("NOT is_source"), ["migration_id"])
+        .selectExpr("* EXCEPT (is_source)", rules.resource_of_check())
+        .withColumn("request_path", F.when(F.expr("resource = 'objects'"), parent_path("name")))
     )
-    respelled = respelled_names(first, migrations).selectExpr(
+
+
+def _with_context(reported: DataFrame, capture: Capture, migrations: Migrations) -> DataFrame:
+    """Add what the first crawl of the target shows around each difference."""
+    respelled = respelled_names(capture, migrations).selectExpr(
         "migration_id", "resource", "source_name AS name", "true AS respelled"
     )
-    namesakes = (
-        first.records().groupBy(*_LISTING, "name").agg(F.expr("min(settings) AS target_settings"))
+    named = ["workspace", "resource", "name"]
+    namesakes = capture.records().groupBy(*named).agg(F.expr("min(settings) AS target_settings"))
+    sound = stage(
+        capture.listings().where("flaw IS NULL").selectExpr(*LISTING, "true AS first_is_sound")
     )
-    listings = (
-        capture.listings()
-        .groupBy(*_LISTING)
-        .agg(
-            F.expr("bool_or(round_no = 0 AND flaw IS NULL) AS first_is_sound"),
-            F.expr("bool_or(round_no > 0 AND flaw IS NULL) AS seen_again"),
-        )
+    root_is_sound = tree.list_children(sound, [tree.USERS_ROOT]).selectExpr(
+        "workspace", "true AS homes_are_known"
+    )
+    homes = tree.homes(tree.tree_entries(capture.records())).selectExpr(
+        "workspace", "home AS request_path", "true AS has_home"
     )
     changes = f"""
         filter(transform(target_settings,
                          (value, place) -> struct(get({SETTING_NAMES}, place) AS field, value)),
                (change, place) -> NOT change.value <=> settings[place])"""
     return (
-        reported.join(respelled, _DIFFERENCE, "left")
-        .transform(join_skewed, namesakes, [*_LISTING, "name"], "left")
-        .transform(join_skewed, listings, _LISTING, "left")
+        reported.join(respelled, _NAME, "left")
+        .transform(join_skewed, namesakes, named, "left")
+        .transform(join_skewed, sound, LISTING, "left")
+        .transform(join_skewed, root_is_sound, ["workspace"], "left")
+        .transform(join_skewed, homes, ["workspace", "request_path"], "left")
         .selectExpr(
             "*",
             f"{changes} AS changes",
-            "IF(seen_again, still_missing < missing_count, NULL) AS fixed",
+            "check_name = 'home_files' AND homes_are_known AND has_home IS NULL AS home_is_lost",
         )
     )
 
 
+def _outcomes(spark: SparkSession, data_dir: str, migrations: Migrations) -> DataFrame:
+    """Whether each name was ``fixed``, where its target was soundly captured again."""
+    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged()
+    seen_again = capture.listings().where("round_no > 0 AND flaw IS NULL")
+    return (
+        missing_by_crawl(capture, migrations, crawl_numbers(spark, data_dir))
+        .where("missing[0] > 0")
+        .transform(join_skewed, seen_again, ["workspace", "resource"], "left_semi")
+        .groupBy(*_NAME)
+        .agg(F.expr("sum(element_at(missing, -1)) < sum(missing[0]) AS fixed"))
+    )
+
+
 def difference_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each migration's differences by how likely they are accidents, to look at those first.
 
-    ``evidence`` and ``changed_fields`` say what the ``score`` rests on. ``fixed`` is what happened
-    if the target was soundly captured again, and NULL for the differences that await attention.
+    All eight checks take part. ``evidence`` and ``changed_fields`` say what the ``score`` rests on,
+    and a difference's own outcome never counts towards it. ``fixed`` is what happened if the target
+    was soundly captured again. It is NULL for the others, and so for all files.
     """
-    differences = stage(_differences(spark, data_dir))
-    change = ["migration_id", "resource", "changes"]
+    migrations = read_migrations(spark, data_dir)
+    capture = rules.capture_for_checks(read_listings(spark, data_dir), rules.ALL_CHECKS).staged()
+    moves = moved_files(spark, data_dir).selectExpr(
+        "migration_id", "'objects' AS resource", "source_path AS name", "true AS moved"
+    )
+    differences = stage(
+        _with_context(_reported(capture, migrations), capture, migrations)
+        .join(moves.distinct(), _NAME, "left")
+        .join(_outcomes(spark, data_dir, migrations), _NAME, "left")
+    )
+    change = ["migration_id", "check_name", "changes"]
     alike = differences.groupBy(*change).agg(F.expr("count(*) AS changed_alike"))
     cases = [f"WHEN {test} THEN struct('{name}', {prior}D)" for name, test, prior in _EVIDENCE]
     classed = stage(
         join_skewed(differences, alike, change).selectExpr(
-            *_DIFFERENCE,
+            "migration_id",
+            "check_name",
+            "name",
             "missing_count",
             f"inline(array(CASE {' '.join(cases)} END)) AS (evidence, prior)",
             "nullif(array_join(changes.field, ', '), '') AS changed_fields",
             "fixed",
         )
     )
-    kind = ["resource", "evidence", "changed_fields"]
-    accidents = f"count_if(fixed) + {_PRIOR_WEIGHT} * max(prior)"
-    score = F.expr(f"({accidents}) / (count(fixed) + {_PRIOR_WEIGHT}) AS score")
-    scores = classed.groupBy(*kind).agg(score)
-    scored = join_skewed(classed, scores, kind).selectExpr("* EXCEPT (prior)", "-score AS falling")
-    order = ["falling", "resource", "name"]
+    kind = ["check_name", "evidence", "changed_fields"]
+    tallies = classed.groupBy(*kind).agg(
+        F.expr("count_if(fixed) AS fixes"), F.expr("count(fixed) AS outcomes")
+    )
+    accidents = f"fixes - int(fixed IS TRUE) + {_PRIOR_WEIGHT} * prior"
+    examples = f"outcomes - int(fixed IS NOT NULL) + {_PRIOR_WEIGHT}"
+    scored = join_skewed(classed, tallies, kind).selectExpr(
+        "* EXCEPT (prior, fixes, outcomes)",
+        f"({accidents}) / ({examples}) AS score",
+        "-score AS falling",
+    )
+    order = ["falling", "check_name", "name"]
     return running(scored, ["migration_id"], order, {"rank": Total("sum", "1L")}).drop("falling")

@@ -10,7 +10,7 @@ from landfall.models import table_activity
 from landfall.models.job_match import job_match_model
 from landfall.models.triage import difference_triage
 from landfall.sources.tables import SCHEMAS, read_table
-from tests.fleet import NEW, OLD, cluster, group, job, user, utc
+from tests.fleet import NEW, OLD, cluster, entry, group, job, user, utc
 from tests.support import COMPILED, assert_as_defined, assert_rows, defined_rows, settings
 
 
@@ -87,7 +87,7 @@ def test_segments_are_tight_and_numbered_by_idleness(spark, larger_sample_dir):
     assert list(idleness.index) == [0, 1, 2, 3] and idleness.is_monotonic_increasing
 
 
-def test_a_history_too_thin_to_learn_from_still_gets_answers(spark, fleet):
+def test_a_history_too_thin_to_learn_from_still_gets_answers(spark, fleet, caplog):
     for location in ("a", "a", "b"):
         fleet.commit(location, 0, utc("2024-10-01"))
     fleet.commit("too late", 0, utc("2025-01-01"))
@@ -95,6 +95,7 @@ def test_a_history_too_thin_to_learn_from_still_gets_answers(spark, fleet):
     dormancy = table_activity.table_dormancy_model(spark, data_dir)
     assert_rows(dormancy, [("a", True, 0.5), ("b", True, 0.5)])
     assert_rows(table_activity.commit_volume_forecast(spark, data_dir), [(0.0,)] * 2, "forecast")
+    assert "labels don't vary" in caplog.text and "no variation" in caplog.text
     assert_rows(table_activity.table_activity_segments(spark, data_dir), [(0,)] * 2, "segment")
     fleet.commit("recent", 0, utc("2024-12-31 23:59:59"))
     segments = table_activity.table_activity_segments(spark, fleet.write())
@@ -125,6 +126,37 @@ def test_triage_starts_from_the_evidence(spark, fleet):
     )
 
 
+def test_triage_tells_lost_homes_from_moved_and_retyped_files(spark, fleet):
+    fleet.migration()
+    homes = [entry(f"/Users/{name}", "DIRECTORY") for name in ("u", "lost")]
+    fleet.listing(OLD, "objects", homes, "/Users")
+    fleet.listing(NEW, "objects", homes[:1], "/Users")
+    fleet.listing(OLD, "objects", [entry("/Users/lost/f")], "/Users/lost")
+    fleet.listing(OLD, "objects", [entry(f"/Users/u/{name}") for name in "abc"], "/Users/u")
+    fleet.listing(NEW, "objects", [entry("/Users/u/a", "NOTEBOOK")], "/Users/u")
+    fleet.listing(NEW, "objects", [entry("/Users/u/old/b")], "/Users/u/old")
+    fleet.listing(OLD, "objects", [entry("/FileStore/scripts/s")], "/FileStore/scripts")
+    assert_rows(
+        difference_triage(spark, fleet.write()).select("rank", "name", "evidence"),
+        [
+            (1, "/Users/u/a", "CHANGED_TYPE"),
+            (2, "/FileStore/scripts/s", "BAD_CAPTURE"),
+            (3, "/Users/lost/f", "LOST_HOME"),
+            (4, "/Users/u/c", "ABSENT"),
+            (5, "/Users/u/b", "MOVED_FILE"),
+        ],
+    )
+
+
+def test_a_differences_own_outcome_is_no_part_of_its_score(spark, fleet):
+    fleet.migration()
+    fleet.listing(OLD, "jobs", [job("fixed"), job("left")])
+    fleet.listing(NEW, "jobs", [])
+    fleet.listing(NEW, "jobs", [job("fixed")], round_no=1)
+    expected = [("fixed", True, round(30 / 51, 9)), ("left", False, round(31 / 51, 9))]
+    assert_rows(difference_triage(spark, fleet.write()), expected, "name", "fixed", "score")
+
+
 def test_triage_carries_what_people_fixed_over_to_a_migration_not_yet_looked_at(spark, fleet):
     names = [str(number) for number in range(60)]
     original = [cluster(name) for name in names]
@@ -138,7 +170,7 @@ def test_triage_carries_what_people_fixed_over_to_a_migration_not_yet_looked_at(
     fleet.listing(NEW, "clusters", original, round_no=1)
     ranked = difference_triage(spark, fleet.write()).where("migration_id = 1")
     assert_rows(
-        ranked.selectExpr("resource", "rank <= 60", "score > 0.5", "fixed"),
+        ranked.selectExpr("check_name", "rank <= 60", "score > 0.5", "fixed"),
         [("clusters", True, True, None), ("jobs", False, False, None)] * 60,
     )
 
@@ -146,9 +178,8 @@ def test_triage_carries_what_people_fixed_over_to_a_migration_not_yet_looked_at(
 def test_triage_ranks_exactly_what_the_checks_report(spark, messy_dir):
     reported = Counter()
     for migration_id, check, name, _, count in defined_rows("export_differences", messy_dir):
-        if check not in ("init_scripts", "home_files"):
-            reported[migration_id, check, name] += count
+        reported[migration_id, check, name] += count
     with settings(spark, COMPILED):
         ranked = difference_triage(spark, messy_dir)
         expected = [(*difference, count) for difference, count in reported.items()]
-        assert_rows(ranked, expected, "migration_id", "resource", "name", "missing_count")
+        assert_rows(ranked, expected, "migration_id", "check_name", "name", "missing_count")
