@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.operators.graph import depths_from, longest_paths
 from landfall.operators.joins import join_skewed
+from landfall.operators.ordered import Total, running
 from landfall.plans.drift.ids import match_ids
 from landfall.plans.pools.configs import POOL_CONFIG
-from landfall.plans.workloads.dependencies import CALLED_JOBS, with_creation_stage
+from landfall.plans.sides import tally
 from landfall.sinks.report import Report
 from landfall.sinks.scratch import stage
-from landfall.sources.listings import by_resource, read_capture
-from landfall.sources.migrations import read_migrations
+from landfall.sources.listings import Capture, by_resource, is_one_of, read_capture
+from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import (
     CLUSTERS,
     FLAT_RESOURCES,
@@ -24,6 +26,10 @@ from landfall.sources.resources import (
 _RECORD = ["migration_id", "resource", "source_id"]
 _DETAILS = sorted({detail.column for each in FLAT_RESOURCES for detail in each.details})
 _FIRST_JOB_STEP = 2
+_ITSELF = "resource || ':' || source_id"
+# A workspace takes each name of these resources only once.
+_NAME_IS_UNIQUE = is_one_of([SECRET_SCOPES, GROUPS, USERS])
+_NO_ID = "#"
 
 _MEMBERS = "filter(members, each -> each.type IN ('User', 'Group') AND each.value IS NOT NULL)"
 _TASKS = "array_compact(tasks)"
@@ -42,7 +48,11 @@ _MEMBERS_BODY = f"""
     to_json(named_struct('members', transform({_MEMBERS}, (member, n) -> named_struct(
         'value', new_ids[n],
         'type', member.type))))"""
-_CREATE_BODIES = {
+# A job's id is a number, but the placeholder for one is text.
+_CALLED_ID = """
+    coalesce(CAST(try_cast(new_ids[2 * n + 1] AS bigint) AS variant),
+             CAST(new_ids[2 * n + 1] AS variant))"""
+_BODIES = {
     INSTANCE_POOLS: POOL_CONFIG,
     GROUPS: "to_json(named_struct('displayName', name))",
     USERS: f"""
@@ -85,85 +95,144 @@ _CREATE_BODIES = {
                     'notebook_task', task.notebook_task,
                     'existing_cluster_id', new_ids[2 * n],
                     'run_job_task', IF(task.run_job_task.job_id IS NULL, NULL,
-                                       named_struct('job_id', new_ids[2 * n + 1])))))))""",
+                                       named_struct('job_id', {_CALLED_ID})))))))""",
 }
 
 
-def _resolve_links(missing: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Per record: ``new_ids`` or placeholders for its links, and the links left ``unresolved``.
+def _identified_records(capture: Capture) -> DataFrame:
+    """The keyed records, and those without an id under a stand-in made of page and position."""
+    stand_in = F.expr(f"'{_NO_ID}' || page || '.' || position")
+    nameless = capture.records().where("record_id IS NULL").withColumn("record_id", stand_in)
+    return capture.keyed_records().unionByName(nameless.drop("page", "position"))
 
-    Only one record's own links are collected, so a group is no larger than the page it came from.
+
+def _fates(records: DataFrame, migrations: Migrations) -> DataFrame:
+    """Each migration's source records, with the ``action`` they need and their ``new_id``.
+
+    Equal records are numbered, and those beyond the target's count of them are missing. Where a
+    name is unique, all records that bear it count as equal, and the first acts for them all.
     """
-    links = by_resource(FLAT_RESOURCES, _LINKS.get)
-    wanted = missing.selectExpr(*_RECORD, f"posexplode({links}) AS (place, link)")
-    known = id_map.selectExpr(
-        "migration_id", "resource || ':' || source_id AS link", "target_id", "match_rule"
+    likeness = ["workspace", "resource", "name", "likeness"]
+    numbered = running(
+        records.selectExpr("*", f"IF({_NAME_IS_UNIQUE}, array(), settings) AS likeness"),
+        likeness,
+        ["record_id"],
+        {"copy_no": Total("sum", "1L"), "first_id": Total("min", "record_id")},
     )
-    placed = "struct(place, coalesce(target_id, '<' || link || '>') AS new_id)"
-    hopeless = "match_rule IS NULL OR match_rule = 'AMBIGUOUS'"
+    named = ["workspace", "resource", "name"]
+    real_id = f"IF(startswith(record_id, '{_NO_ID}'), NULL, record_id)"
+    namesakes = records.groupBy(*named).agg(F.expr(f"min({real_id}) AS namesake_id"))
+    action = f"""
+        CASE WHEN copy_no <= copies OR (copy_no > 1 AND {_NAME_IS_UNIQUE}) THEN NULL
+             WHEN match_rule = 'NAME' OR (match_rule != 'MISSING' AND {_NAME_IS_UNIQUE})
+                 THEN 'UPDATE'
+             ELSE 'CREATE'
+        END"""
+    new_id = f"""
+        CASE WHEN {_NAME_IS_UNIQUE} AND match_rule != 'MISSING' THEN namesake_id
+             WHEN {_NAME_IS_UNIQUE} THEN '<' || resource || ':' || first_id || '>'
+             WHEN action = 'CREATE' THEN '<' || {_ITSELF} || '>'
+             WHEN NOT startswith(target_id, '{_NO_ID}') THEN target_id
+        END"""
     return (
-        join_skewed(wanted, known, ["migration_id", "link"], "left")
-        .groupBy(*_RECORD)
-        .agg(
-            F.expr(f"sort_array(collect_list({placed})).new_id AS new_ids"),
-            F.expr(f"sort_array(collect_set(link) FILTER (WHERE {hopeless})) AS unresolved"),
+        migrations.expected_in_target(numbered.withColumnRenamed("record_id", "source_id"))
+        .join(match_ids(records, migrations), _RECORD)
+        .transform(join_skewed, tally(records, [*named[1:], "settings"]), [*named, "settings"], "left")
+        .transform(join_skewed, namesakes, named, "left")
+        .selectExpr(
+            *_RECORD, "name", "settings", *_DETAILS, f"{action} AS action", f"{new_id} AS new_id"
         )
     )
 
 
+def _links(pending: DataFrame, fates: DataFrame) -> DataFrame:
+    """Each ``link`` of each record, by ``place``, with the id or placeholder that it ``becomes``."""
+    links = by_resource(FLAT_RESOURCES, _LINKS.get)
+    wanted = pending.selectExpr(*_RECORD, f"posexplode({links}) AS (place, link)")
+    known = fates.selectExpr("migration_id", f"{_ITSELF} AS link", "new_id AS becomes")
+    return join_skewed(wanted, known, ["migration_id", "link"], "left")
+
+
+def _waits(links: DataFrame) -> DataFrame:
+    """For each ``node`` that waits: the ``length`` of its longest chain, and if that is ``blocked``.
+
+    Only jobs wait for each other at length. Members are added after every group is created, so no
+    request waits for those.
+    """
+    scope = ["migration_id"]
+    awaited = "IF(becomes IS NULL, 'nothing', substr(becomes, 2, length(becomes) - 2))"
+    edges = stage(
+        links.where("resource != 'groups' AND link IS NOT NULL")
+        .where("becomes IS NULL OR startswith(becomes, '<')")
+        .selectExpr(*scope, f"{_ITSELF} AS tail", f"{awaited} AS head")
+    )
+    chains = longest_paths(edges.where("startswith(head, 'jobs:')"), scope)
+    blocked = depths_from(edges.toDF(*scope, "head", "tail"), ["nothing"], scope)
+    return chains.selectExpr("*", "length IS NULL AS in_cycle").join(
+        blocked.selectExpr(*scope, "node", "true AS blocked"), [*scope, "node"], "full"
+    )
+
+
 def remediation_requests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Publish the ``requests`` that create each source record whose name the target lacks.
+    """Publish the ``requests`` that give the target each source record that it lacks.
 
-    Send them by rising ``step``: users, groups, scopes and pools, then clusters and the members of
-    the new groups, then jobs after the jobs they call. Groups get their members separately because
-    they may contain each other. References are rewritten to target ids. One that an earlier step
-    creates reads ``<resource:source id>``, for the sender to fill in.
+    A record that is there under its name but with other settings gets an UPDATE of ``target_id``,
+    any other a CREATE; a user, group or scope is created once per name. Send them by rising
+    ``step``: users, groups, scopes and pools, then clusters and the members of the new groups, then
+    jobs after the jobs they call. Groups get their members separately because they may contain each
+    other. References are rewritten to target ids. One that an earlier step creates reads
+    ``<resource:source id>``, for the sender to fill in. A record without an id has ``#`` and its
+    page and position as ``source_id``.
 
     A request is READY unless it is part of a CYCLE of calls, and has no step, or is UNRESOLVED: it
-    has references, listed in ``unresolved``, that dangle in the source or are ambiguous.
+    has references, listed in ``unresolved``, that dangle in the source or are ambiguous. A request
+    that waits for such a one, at any remove, is BLOCKED.
     """
     report = Report(spark, data_dir, output_dir, replace)
-    migrations = read_migrations(spark, data_dir)
-    records = stage(read_capture(spark, data_dir, FLAT_RESOURCES, _DETAILS).keyed_records())
-    id_map = stage(match_ids(records, migrations))
-    in_source = migrations.of_source(records.withColumnRenamed("record_id", "source_id"))
-    missing = stage(in_source.join(id_map.where("match_rule = 'MISSING'"), _RECORD, "left_semi"))
-    jobs = missing.where("resource = 'jobs'").selectExpr(
-        *_RECORD, "source_id AS node", f"{CALLED_JOBS} AS calls"
+    capture = read_capture(spark, data_dir, FLAT_RESOURCES, _DETAILS).staged()
+    fates = stage(_fates(stage(_identified_records(capture)), read_migrations(spark, data_dir)))
+    pending = fates.where("action IS NOT NULL OR (resource = 'groups' AND startswith(new_id, '<'))")
+    links = stage(_links(pending, fates))
+    # Only one record's own links are collected, so a list is no longer than the page it came from.
+    placed = "struct(place, coalesce(becomes, '<' || link || '>') AS id)"
+    rewritten = links.groupBy(*_RECORD).agg(
+        F.expr(f"sort_array(collect_list({placed})).id AS new_ids"),
+        F.expr("sort_array(collect_set(link) FILTER (WHERE becomes IS NULL)) AS unresolved"),
     )
-    job_stages = with_creation_stage(jobs, ["migration_id"]).select(*_RECORD, "stage")
-
-    create_step = f"decode(resource, 'jobs', {_FIRST_JOB_STEP} + stage, 'clusters', 1, 0)"
+    job_step = f"IF(in_cycle, NULL, {_FIRST_JOB_STEP} + coalesce(length, 0))"
     each_request = f"""
         stack(2,
-              {create_step}, 'CREATE', {by_resource(FLAT_RESOURCES, _CREATE_BODIES.get)},
-              IF(resource = 'groups', NULL, unresolved),
-              1, 'ADD_MEMBERS',
-              IF(array_size({_MEMBERS}) > 0, {_MEMBERS_BODY}, NULL),
-              unresolved
-        ) AS (step, action, request_json, unresolved)"""
+              decode(resource, 'jobs', {job_step}, 'clusters', 1, 0), action,
+              {by_resource(FLAT_RESOURCES, _BODIES.get)}, IF(resource = 'groups', NULL, unresolved),
+              1, IF(array_size({_MEMBERS}) > 0, 'ADD_MEMBERS', NULL),
+              {_MEMBERS_BODY}, unresolved
+        ) AS (step, request, request_json, dangling)"""
     status = """
         CASE WHEN step IS NULL THEN 'CYCLE'
-             WHEN array_size(unresolved) > 0 THEN 'UNRESOLVED'
+             WHEN array_size(dangling) > 0 THEN 'UNRESOLVED'
+             WHEN request = 'UPDATE' AND new_id IS NULL THEN 'UNRESOLVED'
+             WHEN blocked THEN 'BLOCKED'
              ELSE 'READY'
         END"""
     requests = (
-        missing.join(_resolve_links(missing, id_map), _RECORD, "left")
-        .join(job_stages, _RECORD, "left")
-        .selectExpr(*_RECORD, "name", each_request)
-        .where("request_json IS NOT NULL")
+        pending.join(rewritten, _RECORD, "left")
+        .withColumn("node", F.expr(_ITSELF))
+        .join(_waits(links), ["migration_id", "node"], "left")
+        .selectExpr("*", each_request)
+        .where("request IS NOT NULL")
         .selectExpr(
             "migration_id",
             "step",
-            "action",
+            "request AS action",
             "resource",
             "source_id",
+            "IF(request = 'CREATE', NULL, new_id) AS target_id",
             "name",
             "request_json",
             f"{status} AS status",
-            "nullif(array_join(unresolved, ', '), '') AS unresolved",
+            "nullif(array_join(dangling, ', '), '') AS unresolved",
         )
     )
     return report.publish("requests", requests)

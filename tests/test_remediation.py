@@ -13,7 +13,7 @@ def test_references_are_rewritten_deferred_or_flagged(spark, fleet):
     fleet.listing(OLD, "users", [user("ann", "u1"), user("bob", "u2")])
     fleet.listing(NEW, "users", [user("ann", "u9")])
     fleet.listing(OLD, "groups", [group("team", "g1", ["u1", "u2"], ["g1"])])
-    callees = {1: [], 2: [1], 3: [2], 4: [404], 5: [6], 6: [5]}
+    callees = {1: [], 2: [1], 3: [2], 4: [404], 5: [6], 6: [5], 7: [4], 8: [7, 2]}
     jobs = [job(f"job {n}", n, tasks=calls(*ids)) for n, ids in callees.items()]
     fleet.listing(OLD, "jobs", jobs)
     fleet.listing(NEW, "jobs", [job("job 1", 91, timeout_seconds=5)])
@@ -22,19 +22,34 @@ def test_references_are_rewritten_deferred_or_flagged(spark, fleet):
         ("bob", "CREATE"): (0, "READY", None),
         ("team", "CREATE"): (0, "READY", None),
         ("team", "ADD_MEMBERS"): (1, "READY", None),
+        ("job 1", "UPDATE"): (2, "READY", None),
         ("job 2", "CREATE"): (2, "READY", None),
         ("job 3", "CREATE"): (3, "READY", None),
         ("job 4", "CREATE"): (2, "UNRESOLVED", "jobs:404"),
         ("job 5", "CREATE"): (None, "CYCLE", None),
         ("job 6", "CREATE"): (None, "CYCLE", None),
+        ("job 7", "CREATE"): (3, "BLOCKED", None),
+        ("job 8", "CREATE"): (4, "BLOCKED", None),
     }
+    addressed = {(row.name, row.target_id) for row in rows if row.action != "CREATE"}
+    assert addressed == {("job 1", "91"), ("team", "<groups:g1>")}
     bodies = {(row.name, row.action): json.loads(row.request_json) for row in rows}
     members = [member["value"] for member in bodies["team", "ADD_MEMBERS"]["members"]]
     assert members == ["u9", "<users:u2>", "<groups:g1>"]
-    for name, callee in (("job 2", "91"), ("job 3", "<jobs:2>")):
+    for name, callee in (("job 2", 91), ("job 3", "<jobs:2>")):
         assert bodies[name, "CREATE"]["settings"]["tasks"][0]["run_job_task"] == {"job_id": callee}
 
 
+def test_namesakes_are_created_once_and_all_their_ids_lead_there(spark, fleet):
+    fleet.migration()
+    fleet.listing(OLD, "users", [user("ann", "u1"), user("ann", "u2", active=False)])
+    fleet.listing(OLD, "groups", [group("team", "g1", ["u1"]), group("team", "g2", ["u2"])])
+    rows = remediation_requests(spark, fleet.write()).collect()
+    assert sorted(row.source_id for row in rows if row.action == "CREATE") == ["g1", "u1"]
+    added = [(row.target_id, json.loads(row.request_json)) for row in rows if row.action != "CREATE"]
+    assert added == [("<groups:g1>", {"members": [{"value": "<users:u1>", "type": "User"}]})] * 2
+
+
 def test_each_task_gets_its_own_cluster_and_each_cluster_its_pool(spark, fleet):
     fleet.migration()
     fleet.listing(OLD, "instance_pools", [pool("shared", "p1")])
@@ -64,28 +79,34 @@ def test_a_target_built_from_the_requests_passes_every_check(spark, fleet):
         "groups": [group("a", "g")],
         "users": [user("a", "u", active=False) | {"displayName": ""}],
     }
+    source["users"].append(user("without an id"))
+    source["jobs"] += [job("Untitled", 3), job("Untitled", 4), job("Untitled", timeout_seconds=9)]
+    arrived = {"jobs": [job("Untitled", 93)]}
     fleet.migration()
     for resource, elements in source.items():
         fleet.listing(OLD, resource, elements)
+        fleet.listing(NEW, resource, arrived.get(resource, []))
     requests = remediation_requests(spark, fleet.write()).collect()
+    assert len(requests) == 11
     for resource in source:
         created = [json.loads(row.request_json) for row in requests if row.resource == resource]
-        fleet.listing(NEW, resource, created)
+        fleet.listing(NEW, resource, created, page=1)
     totals = check_verdicts(spark, fleet.write()).selectExpr("sum(source_count)", "every(matches)")
-    assert tuple(totals.first()) == (8, True)
+    assert tuple(totals.first()) == (12, True)
 
 
 def test_every_placeholder_is_filled_by_an_earlier_step_or_reported(spark, messy_dir):
     rows = remediation_requests(spark, messy_dir).collect()
     created = {
-        (row.migration_id, f"{row.resource}:{row.source_id}"): row.step
+        (row.migration_id, f"{row.resource}:{row.source_id}"): row
         for row in rows
         if row.action == "CREATE"
     }
     waits = [
-        (created[row.migration_id, link], row.step)
+        (created[row.migration_id, link], row)
         for row in rows
-        for link in re.findall(r"<(\w+:\w+)>", row.request_json)
+        for link in re.findall(r"<(\w+:[^>]+)>", f"{row.request_json} {row.target_id}")
         if row.status != "CYCLE" and link not in (row.unresolved or "").split(", ")
     ]
-    assert waits and all(earlier < later for earlier, later in waits)
+    assert waits and all(earlier.step < later.step for earlier, later in waits)
+    assert all(earlier.status == "READY" for earlier, later in waits if later.status == "READY")
