@@ -3,13 +3,14 @@
 from landfall.models import job_match, table_activity, triage
 from landfall.plans.captures import ingest, inventories, quality
 from landfall.plans.catalog import age, compare, last_used, snapshot, views
+from landfall.plans.catalog.recreate import catalog_recreate_plan
 from landfall.plans.checks import burndown, fleet, validate
-from landfall.plans.drift import fields, ids, names, records
-from landfall.plans.files import copying, homes, trees
+from landfall.plans.drift import fields, ids, names, records, resync
+from landfall.plans.files import copying, homes, signoff, sizes, trees
 from landfall.plans.history import activity, commits, cutover, estimates
 from landfall.plans.incremental import history, inventory
 from landfall.plans.pools import configs, recreate
-from landfall.plans.topology import workspaces
+from landfall.plans.topology import assessment, retirement, workspaces
 from landfall.plans.workloads import dependencies, links, memberships, remediation, schedules
 from landfall.streaming import crawl, pools, writes
 
@@ -67,6 +68,7 @@ JOBS_BY_SUBJECT = {
         names.near_miss_names,
         names.renamed_job_candidates,
         ids.resource_id_map,
+        resync.resync_plan,
     ),
     "File trees": (
         homes.home_directories,
@@ -79,6 +81,8 @@ JOBS_BY_SUBJECT = {
         trees.directory_subtree_totals,
         trees.approx_missing_objects,
         copying.file_copy_batches,
+        sizes.resized_files,
+        signoff.folder_signoff,
     ),
     "Workloads": (
         links.orphaned_resources,
@@ -97,6 +101,8 @@ JOBS_BY_SUBJECT = {
         workspaces.mistyped_workspaces,
         workspaces.consolidation_conflicts,
         workspaces.approx_similar_workspaces,
+        assessment.workspace_assessment,
+        retirement.source_retirement_gate,
     ),
     "Catalog": (
         snapshot.catalog_snapshot,
@@ -116,6 +122,7 @@ JOBS_BY_SUBJECT = {
         compare.table_schema_drift,
         compare.lagging_table_copies,
         views.view_last_used,
+        catalog_recreate_plan,
     ),
     "Commit history": (
         commits.scan_commit_logs,

@@ -16,6 +16,8 @@ from landfall.sources.resources import JOBS
 _CRON = JOBS.value("cron_schedule")
 _ZONE = JOBS.value("timezone")
 
+IS_LIVE = f"{_CRON} IS NOT NULL AND NOT pause_status <=> 'PAUSED'"
+
 
 def lost_jobs(capture: Capture, migrations: Migrations) -> DataFrame:
     """Each migration's keyed source jobs whose name no target job bears, with its cutover."""
@@ -29,11 +31,7 @@ def double_scheduled_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``same_schedule`` says whether some two of them even fire at the same moments.
     """
-    live = (
-        read_capture(spark, data_dir, [JOBS], ["pause_status"])
-        .keyed_records()
-        .where(f"{_CRON} IS NOT NULL AND NOT pause_status <=> 'PAUSED'")
-    )
+    live = read_capture(spark, data_dir, [JOBS], ["pause_status"]).keyed_records().where(IS_LIVE)
     # Each job counts under its own schedule and under the empty one, which stands for any.
     own_and_any = f"array(array({_CRON}, {_ZONE}), array())"
     scheduled = live.selectExpr("*", f"explode({own_and_any}) AS schedule")

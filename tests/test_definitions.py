@@ -9,7 +9,7 @@ import pytest
 
 from landfall.jobs import JOBS
 from landfall.sql_definitions import defined_names
-from tests.support import AS_IF_LARGE, COMPILED, assert_as_defined, settings
+from tests.support import AS_IF_LARGE, COMPILED, assert_as_defined, defined_rows, settings
 
 DEFINITIONS = {name: name for name in JOBS if name in defined_names()}
 DEFINITIONS["migration_report"] = "check_verdicts"
@@ -21,7 +21,8 @@ def comparisons(request, spark):
     """Starts the selected comparisons side by side, since each alone leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
     selected = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    compared = [item for item in selected if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in compared)
 
     def compare(name):
         assert_as_defined(JOBS[name](spark, data_dir), DEFINITIONS[name], data_dir)
@@ -34,3 +35,8 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_job_matches_its_definition(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("definition", sorted(set(DEFINITIONS.values())))
+def test_every_comparison_has_rows_to_compare(sample_dir, messy_dir, definition):
+    assert defined_rows(definition, messy_dir) or defined_rows(definition, sample_dir)

@@ -1,7 +1,11 @@
 """File trees whose listings don't form a tidy tree."""
 
+from landfall.plans.files.copying import file_copy_batches
 from landfall.plans.files.homes import missing_homes, moved_files
+from landfall.plans.files.signoff import folder_signoff
+from landfall.plans.files.sizes import resized_files
 from landfall.plans.files.trees import deep_tree_difference, directory_subtree_totals
+from landfall.sinks.report import read_report
 from tests.fleet import NEW, OLD, entry, user
 from tests.support import assert_rows
 
@@ -56,3 +60,53 @@ def test_a_missing_home_holds_only_the_files_beneath_its_own_path(spark, fleet):
     fleet.listing(NEW, "users", [user("ann", active=False)])
     homes = missing_homes(spark, fleet.write())
     assert_rows(homes, [(1, "/Users/ann", 0, 0, True), (1, "/Users/anna", 1, 3, False)])
+
+
+def test_copy_batches_count_a_megabyte_extra_for_each_missing_file(spark, fleet):
+    fleet.migration()
+    megabytes = {"/a": 2, "/b": None, "/c": 9, "/d": 0, "/arrived": 50}
+    files = [entry(path, size=size and size << 20) for path, size in megabytes.items()]
+    fleet.listing(OLD, "objects", [*files, _directory("/e")], "/")
+    fleet.listing(NEW, "objects", files[-1:], "/")
+    batches = file_copy_batches(spark, fleet.write(), batch_megabytes=4)
+    assert_rows(batches, [("/a", 0), ("/b", 0), ("/c", 1), ("/d", 3)], "file_path", "batch_no")
+
+
+def test_sizes_come_from_the_second_capture_only_where_that_is_sound(spark, fleet):
+    def files(folder, **sizes):
+        return [entry(f"{folder}/{name}", size=size) for name, size in sizes.items()]
+
+    fleet.migration()
+    fleet.listing(OLD, "objects", files("/a", cut=9, mended=5, unknown=1, deleted=2), "/a")
+    fleet.listing(NEW, "objects", files("/a", cut=9, mended=4, unknown=2, deleted=3), "/a")
+    fleet.folder_relisting(NEW, files("/a", cut=0, mended=5, unknown="2"), "/a")
+    fleet.listing(OLD, "objects", files("/b", grown=1) + files("/b", grown=3), "/b")
+    fleet.listing(NEW, "objects", files("/b", grown=2**40), "/b")
+    fleet.folder_relisting(NEW, [*files("/b", grown=3), {}], "/b")
+    expected = [(1, "/a/cut", "FILE", 9, 0), (1, "/b/grown", "FILE", 3, 2**40)]
+    assert_rows(resized_files(spark, fleet.write()), expected)
+
+
+def test_a_folder_is_signed_off_with_all_that_lies_beneath_it(spark, fleet, tmp_path):
+    fleet.migration()
+    folders = [_directory(f"/Shared/{name}") for name in ("a", "ab", "unlisted")]
+    for workspace in (OLD, NEW):
+        fleet.empty_workspace(workspace)
+        fleet.listing(workspace, "objects", folders, "/Shared")
+        fleet.listing(workspace, "objects", [entry("/Shared/a/f")] * 2, "/Shared/a")
+    fleet.listing(OLD, "objects", [entry("/Shared/ab/lost")], "/Shared/ab")
+    data_dir, output = fleet.write(), str(tmp_path / "out")
+    verdicts = [
+        (1, "/Shared", 5, 1, 1, "MISMATCH"),
+        (1, "/Shared/a", 1, 0, 0, "PASSED"),
+        (1, "/Shared/ab", 1, 1, 0, "MISMATCH"),
+        (1, "/Shared/unlisted", 0, 0, 1, "UNPROVEN"),
+        (1, "/Users", 0, 0, 0, "PASSED"),
+        (1, "/FileStore/scripts", 0, 0, 0, "PASSED"),
+    ]
+    assert_rows(folder_signoff(spark, data_dir), verdicts)
+    asked = {"folder": "/Shared", "script_folder": "/Shared/ab", "home_root": "/Shared"}
+    one = folder_signoff(spark, data_dir, source=OLD, target=NEW, output_dir=output, **asked)
+    assert_rows(one, verdicts[:1])
+    for name in ("missing_init_scripts", "missing_home_files"):
+        assert_rows(read_report(spark, output, name), [("/Shared/ab/lost",)], "file_path")
