@@ -21,7 +21,7 @@ from landfall.llm.linear import fit_logistic, fit_svm, sigmoid
 from landfall.llm.ragged import Ragged, SliceHasher, offsets_of, run_starts
 from landfall.llm.sampling import SampleBound, labelled_sample, sample_weights
 from landfall.llm.string_kernel import Landmarks
-from landfall.llm.text import LETTER, SPACE, Texts, WordMemo
+from landfall.llm.text import LETTER, SPACE, Texts, WordMemo, window_hashes
 
 _RESULT = "score double, toxic_sentences array<struct<start: int, end: int, margin: double>>"
 _LONGEST_SPELLING = 24
@@ -33,6 +33,7 @@ _NEGATIVES_PER_PASS = 3000
 _COST = 10.0
 _DISGUISE_COST = 1.0
 _DISGUISES = 1000
+_LONE_SENTENCE_WEIGHT = 0.25
 
 
 class _Spellings:
@@ -145,14 +146,20 @@ def _cues(spellings: Ragged) -> Iterator[np.ndarray]:
 
 
 def _suspicion(spellings: Ragged, uses: pd.DataFrame, labels: np.ndarray) -> np.ndarray:
-    """How strongly each spelling, or its stem, is confined to toxic texts: a log-likelihood ratio."""
+    """How strongly each spelling, or its stem, is confined to toxic texts: a log-likelihood ratio.
+
+    A use between the same two neighbours counts against it only once. Otherwise every rare word of
+    a much-copied toxic document would be suspect.
+    """
     strongest = np.zeros(len(spellings))
-    once = uses[["number", "text"]].drop_duplicates()
+    usual = labels[uses["text"]].mean()
+    contexts = window_hashes(np.pad(uses["number"], 1), 3)
+    telling = ~pd.Series(contexts).duplicated() | (labels[uses["text"]] == 0)
+    once = uses.loc[telling, ["number", "text"]].drop_duplicates()
     numbers, texts = once["number"].to_numpy(), once["text"].to_numpy()
-    usual = labels[texts].mean()
     for cues in _cues(spellings):
         cue, text = np.divmod(pd.unique(cues[numbers] * len(labels) + texts), len(labels))
-        toxic, clean = np.bincount(cue, labels[text]), np.bincount(cue, 1 - labels[text])
+        clean, toxic = (np.bincount(cue, labels[text] == label, len(cues)) for label in (0, 1))
         # The alternative is that a clean text is at least this much less likely to hold the cue.
         confined = usual / (usual + (1 - usual) / 50)
         ratio = toxic * np.log(confined / usual) + clean * np.log((1 - confined) / (1 - usual))
@@ -221,6 +228,23 @@ def _train(
     return machine, margins
 
 
+def _calibrate(
+    worst: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The logistic curve over the texts' worst margins.
+
+    A toxic text also counts with its worst spelling alone, since that sentence is toxic by itself.
+    Otherwise a corpus whose toxic texts all hold several insults would teach that one is harmless.
+    """
+    explained = (labels == 1) & (worst[:, 0] > 1)
+    alone = worst[explained] * (np.arange(_WORST_SPELLINGS) == 0)
+    return fit_logistic(
+        np.concatenate([worst, alone]),
+        np.concatenate([labels, labels[explained]]),
+        np.concatenate([weights, _LONE_SENTENCE_WEIGHT * weights[explained]]),
+    )
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, *, bound: SampleBound = SampleBound(), landmarks: int = 256
 ) -> ToxicityModel:
@@ -235,7 +259,7 @@ def fit_toxicity_model(
     spellings, uses = _read_sample(sample)
     machine, margins = _train(spellings, uses, truth, landmarks)
     worst = _worst_margins(uses["text"].to_numpy(), margins[uses["number"]], len(sample))
-    return ToxicityModel(machine, *fit_logistic(worst, truth, sample_weights(sample)))
+    return ToxicityModel(machine, *_calibrate(worst, truth, sample_weights(sample)))
 
 
 def _score_texts(texts: list[str], model: ToxicityModel) -> Columns:
