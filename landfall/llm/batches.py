@@ -93,7 +93,7 @@ def text_key() -> Column:
 def text_slices(
     batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[list[str], pa.RecordBatch]]:
-    """Cut a batch between rows into slices of about so much ``text``: their texts and their rows."""
+    """Cut a batch between rows into slices of about so much ``text``: their texts and rows."""
     raw = batch["text"].fill_null("").cast(pa.large_binary())
     ends = offsets_of(pc.binary_length(raw).to_numpy() + 1)[1:]
     edges = [*np.flatnonzero(run_starts(ends // slice_bytes)).tolist(), len(batch)]

@@ -22,7 +22,7 @@ _FORMATTED = (
 )
 _DIGESTS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_tokens bigint, n_attachments bigint"
+    "formatted_chars bigint, n_tokens bigint, n_media bigint"
 )
 _TRAINED_ROLE = "assistant"
 _TAGS_PER_TURN = 2
@@ -58,8 +58,8 @@ def format_turns(
     A part is a struct with a ``type`` and those of ``text``, ``uri``, ``width``, ``height``,
     ``seconds`` and ``pages`` that it needs. Added, or replaced, are the ``formatted`` turn, the
     ``loss_spans`` around an assistant's texts, the ``attachments`` in the order of their
-    placeholders, and ``n_tokens``: those of the texts, of the expanded attachments, and one per tag.
-    A NULL role, text or list of parts is empty, and a NULL part is skipped.
+    placeholders, and ``n_tokens``: those of the texts, of the expanded attachments, and one per
+    tag. A NULL role, text or list of parts is empty, and a NULL part is skipped.
     """
     counter = turns.sparkSession.sparkContext.broadcast(TokenCounter(vocabulary))
     described = annotate(
@@ -102,7 +102,8 @@ def _join_turns(turns: list[dict]) -> dict:
     located, shift = {"loss_spans": [], "attachments": []}, 0
     for turn in turns:
         for name, spans in located.items():
-            spans += [{**s, "start": s["start"] + shift, "end": s["end"] + shift} for s in turn[name]]
+            for span in turn[name]:
+                spans.append({**span, "start": span["start"] + shift, "end": span["end"] + shift})
         shift += len(turn["text"])
     formatted = "".join(turn["text"] for turn in turns)
     return {"formatted": formatted, "n_tokens": sum(turn["n_tokens"] for turn in turns), **located}
@@ -146,12 +147,13 @@ def format_conversations(
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text", "attachments")
     )
     place = f"conv_id {dict(own.dtypes)['conv_id']}, section bigint, piece int"
-    return map_batches(ordered, partial(_assemble, piece_chars=piece_chars), f"{place}, {_FORMATTED}")
+    assemble = partial(_assemble, piece_chars=piece_chars)
+    return map_batches(ordered, assemble, f"{place}, {_FORMATTED}")
 
 
 def _digest(pieces: Iterable[dict]) -> dict:
     said, learned = hashlib.sha256(), hashlib.sha256()
-    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_tokens", "n_attachments"], 0)
+    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "n_tokens": 0, "n_media": 0}
     for piece in pieces:
         for role, text in read_turns(piece["text"]):
             said.update(f"{role}\n{text}\n".encode())
@@ -162,7 +164,7 @@ def _digest(pieces: Iterable[dict]) -> dict:
             counts["loss_chars"] += len(text)
         counts["formatted_chars"] += len(piece["text"])
         counts["n_tokens"] += piece["n_tokens"]
-        counts["n_attachments"] += len(piece["attachments"])
+        counts["n_media"] += len(piece["attachments"])
     return {**counts, "turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}
 
 
@@ -180,7 +182,8 @@ def audit_conversations(
     Per ``conv_id`` there are the number of turns and a SHA-256 of their roles and contents, each
     followed by a line feed, the length and SHA-256 of the unescaped text under the loss mask, and
     the sizes of the output. A SHA-256 can't be computed in parts, so a conversation's pieces pass
-    through one task, but only one at a time; formatting and counting tokens come before the shuffle.
+    through one task, but only one at a time; formatting and counting tokens come before the
+    shuffle.
     """
     pieces = format_conversations(turns, vocabulary, costs, section_turns=None)
     return map_batches(

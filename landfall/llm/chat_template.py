@@ -1,8 +1,8 @@
 """The chat template: typed content parts, the visitor that flattens them, and reading text back.
 
 A turn is ``<turn role=NAME>``, a line feed, its content, ``</turn>`` and a line feed. An attachment
-is a placeholder such as ``<image tokens=256/>``. Where a text itself holds the start of one of these
-tags, a backslash is put after the ``<``; nothing else is ever changed.
+is a placeholder such as ``<image tokens=256/>``. Where a text itself holds the start of one of
+these tags, a backslash is put after the ``<``; nothing else is ever changed.
 """
 
 import math
@@ -56,7 +56,7 @@ _PART_TYPES = {"text": Text, "image": Image, "audio": Audio, "document": Documen
 
 
 def read_part(values: dict) -> Part:
-    """The part in a struct. Without a known ``type`` it is a document if it has a URI, else text."""
+    """The part in a struct. One of an unknown ``type`` is a document if it has a URI, else text."""
     kind = _PART_TYPES.get(values.get("type"), Document if values.get("uri") else Text)
     return kind(*(values.get(field.name) for field in fields(kind)))
 

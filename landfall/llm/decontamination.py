@@ -193,10 +193,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``end`` in the text, the ``matched_tokens`` and their ``coverage`` of the item, the number of
     ``changed_slots`` (0 in a plain copy) and the ``slot_consistency``; leaks are in that order.
 
-    Only windows that pass a Bloom filter of the benchmark leave their task, and copies of a text are
-    checked once. NULL and empty texts leak nothing and are leaked by nothing; long ones are searched
-    whole. Items with one text are all reported, a repeated item once. Repeated documents stay, and
-    an input column named ``leaks`` is replaced.
+    Only windows that pass a Bloom filter of the benchmark leave their task, and copies of a text
+    are checked once. NULL and empty texts leak nothing and are leaked by nothing; long ones are
+    searched whole. Items with one text are all reported, a repeated item once. Repeated documents
+    stay, and an input column named ``leaks`` is replaced.
     """
     key = spare_name(docs, "text_key")
     leak = "struct(item_id, start, end, matched_tokens, coverage, changed_slots, slot_consistency)"

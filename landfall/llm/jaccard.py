@@ -119,7 +119,8 @@ def shingle_sets(texts: list[str], width: int) -> Ragged:
     counts = np.diff(spans.offsets)
     padded = offsets_of(np.where(counts > 0, np.maximum(counts, width), 0))
     words = np.zeros(padded[-1], np.int64)
-    words[Ragged.ranges(padded[:-1], counts).values] = SliceHasher(lowered)(spans.starts, spans.ends)
+    places = Ragged.ranges(padded[:-1], counts).values
+    words[places] = SliceHasher(lowered)(spans.starts, spans.ends)
     ends = np.maximum(padded[1:] - width + 1, padded[:-1])
     return Ragged.cut(window_hashes(words, width), padded[:-1], ends).distinct()
 
@@ -166,7 +167,7 @@ def _screen_tiles(
 
 
 def _sole_owners(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column once, with its only row or 0 if it has several. A hot shingle thus stays small."""
+    """Each column once, with its only row or 0 if it has several. So a hot shingle stays small."""
     numbers, distinct = pd.factorize(columns)
     owners = np.empty(len(distinct), np.int64)
     owners[numbers] = rows
@@ -196,7 +197,7 @@ def _sum_lone_shingles(tiles: pa.Table) -> Columns:
 
 
 def _linkable_sets(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The distinct sets that the screen can't rule out, with a ``text_key`` and their ``copies``."""
+    """The distinct sets that the screen can't rule out, with a ``text_key`` and ``copies``."""
     share = min(1.0, _SCREEN_MARGIN * (1 - settings.threshold) + 1 / 256)
     entries = members.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
     column_blocks = max(1, math.ceil(entries * share / _COLUMN_BLOCK_ENTRIES))
@@ -333,7 +334,8 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per row: ``doc_id``, ``text_key``, ``n_shingles``, ``n_links`` and its class's ``leader``."""
     texts = docs.select("doc_id", "text", text_key().alias("text_key"))
     identify = partial(_identify_sets, width=settings.shingle_words)
-    members = stage_as_table(annotate(texts, identify, "set_id bigint, n_shingles bigint").drop("text"))
+    identified = annotate(texts, identify, "set_id bigint, n_shingles bigint")
+    members = stage_as_table(identified.drop("text"))
     matrix = stage_as_table(_incidence_matrix(texts.drop("doc_id"), members, settings))
     forests = stage_as_table(
         map_tiles(

@@ -72,7 +72,7 @@ class LanguageModel:
 
     @cached_property
     def remembered_emissions(self) -> WordMemo:
-        """``emissions`` for slices of a text, computed once per spelling. Not for use in training."""
+        """The trained ``emissions`` for slices of a text, computed once per spelling."""
         return WordMemo(lambda words: self.emissions(*self.features(words)), len(self.languages))
 
 
@@ -167,8 +167,8 @@ def _label_texts(texts: list[str], model: LanguageModel) -> Columns:
     batch = Texts(texts)
     spans = _find_words(batch)
     if not model.languages or not len(spans.starts):
-        count = len(texts)
-        return {"lang_pred": [UNDETERMINED] * count, "score": [0] * count, "lang_spans": [[]] * count}
+        unknown = {"lang_pred": UNDETERMINED, "score": 0, "lang_spans": []}
+        return {name: [value] * len(texts) for name, value in unknown.items()}
     owners = spans.owners()
     first = run_starts(owners)
     emissions = model.remembered_emissions(batch.lowered, spans.starts, spans.ends)

@@ -14,7 +14,9 @@ def _with_constant(features: np.ndarray) -> np.ndarray:
     return np.column_stack([features, np.ones(len(features), features.dtype)])
 
 
-def fit_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_svm(
+    features: np.ndarray, labels: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The weights and bias of a support vector machine with squared hinge loss.
 
     Each step solves a least-squares problem over the rows inside the margin, until those stay the

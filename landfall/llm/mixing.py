@@ -1,10 +1,10 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
 Each source's documents are shuffled and cut into blocks, and the mix plays one block per slot.
-Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` and is due before slot
-``ceil((j + 1) / w)``. Playing the released block with the earliest deadline meets every deadline, so
-after any number of slots each source is less than one block from its share (Baruah, Cohen, Plaxton
-and Varvel, "Proportionate progress", Algorithmica 15, 1996).
+Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` and is due before
+slot ``ceil((j + 1) / w)``. Playing the released block with the earliest deadline meets every
+deadline, so after any number of slots each source is less than one block from its share (Baruah,
+Cohen, Plaxton and Varvel, "Proportionate progress", Algorithmica 15, 1996).
 
 With whole-number shares the order repeats after as many slots as the shares add up to. Only that
 one cycle is worked out in sequence; every document finds its own slot from it by arithmetic.
@@ -90,7 +90,8 @@ def mix_sources(
     or once every document has been played, or just before the first would be played again.
 
     A row is one reading: its ``position`` from 0, ``doc_id``, ``source``, ``epoch``, the source's
-    ``weight`` in effect, and its ``block`` with that block's ``release``, ``slot`` and ``deadline``.
+    ``weight`` in effect, and its ``block`` with that block's ``release``, ``slot`` and
+    ``deadline``.
 
     A document is a distinct ``source`` and ``doc_id``, so repeated rows count once; NULL is a value
     like any other in both, and no other column is read or kept. The weight of a source without

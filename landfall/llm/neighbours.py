@@ -89,7 +89,8 @@ def _choose_buckets(
 ) -> Iterator[Columns]:
     for rows in _parts(batches, math.ceil(_PROBES_AT_ONCE / probes)):
         vectors = _vectors(rows, dimension)
-        buckets = [family.probe(vectors, t, probes) + t * family.buckets for t in range(family.tables)]
+        tables = range(family.tables)
+        buckets = [family.probe(vectors, no, probes) + no * family.buckets for no in tables]
         yield _with_buckets(rows, np.hstack(buckets))
 
 
@@ -131,7 +132,7 @@ class CosineIndex:
     sample_recall: float
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """The nearest ``neighbours`` found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each query's nearest neighbours, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Queries have the columns of the indexed table, and the same rows take no part. A query never
         finds its own id. Ranks count from 1, and ties go to the smaller id; an id with several
@@ -155,7 +156,7 @@ class CosineIndex:
         """Crowded buckets are cut into a grid of tiles, by blocks of their vectors and queries."""
         sides = [(self.rows, "false"), (probing, "true")]
         vectors, queries = (
-            rows.selectExpr("vec_id", "embedding", "explode(buckets) AS bucket", f"{flag} AS asking")
+            rows.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket", f"{flag} AS asking")
             for rows, flag in sides
         )
         entries = vectors.union(queries)
@@ -206,7 +207,8 @@ def _tune_probes(
     while probes > depth:
         depth *= 4
         needed = np.full(len(truth), math.inf)
-        for rows in np.array_split(np.arange(len(truth)), 1 + len(truth) * depth // _PROBES_AT_ONCE):
+        portions = 1 + len(truth) * depth // _PROBES_AT_ONCE
+        for rows in np.array_split(np.arange(len(truth)), portions):
             for table in range(family.tables if len(rows) else 0):
                 hits = family.probe(queries[asker[rows]], table, depth) == homes[rows, table, None]
                 place = np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, math.inf)

@@ -40,7 +40,7 @@ def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main language, its share of the words, and how often the language switches."""
+    """Each document's main language, its share of the words, and the number of switches."""
     held_out = in_fold(2, 4)
     model = fit_language_model(read_corpus(spark, data_dir, "documents").where(~held_out))
     return identify_languages(on_all_cores(_texts(spark, data_dir)), model).select(

@@ -19,7 +19,7 @@ class SampleBound:
 
 
 def draw_per_class(rows: DataFrame, key: str, rows_per_class: int) -> DataFrame:
-    """At most ``rows_per_class`` distinct rows per ``label`` on average, chosen by a hash of ``key``.
+    """On average at most ``rows_per_class`` distinct rows per ``label``, by a hash of ``key``.
 
     Small classes are taken whole. The added ``turn`` estimates a row's rank in its class, and
     ``class_size`` the distinct keys there. Only the drawn rows are shuffled.

@@ -1,10 +1,10 @@
 """Information-theoretic sanitisation of personal data.
 
 Masking an identifier is not enough if the words around it give it away. An entity ``c`` carries
-``IC(c) = -log p(c)`` of information, and a term ``t`` discloses ``PMI(c; t) = log p(c|t) / p(c)`` of
-that, with probabilities counted over all documents. Terms that disclose ``IC(c) / strictness`` or
-more are generalised to their stem, or removed if the stem discloses too much as well (Sanchez and
-Batet, "C-sanitized: a privacy model for document redaction and sanitization", JASIST 67, 2016).
+``IC(c) = -log p(c)`` of information, and a term ``t`` discloses ``PMI(c; t) = log p(c|t) / p(c)``
+of that, with probabilities counted over all documents. Terms that disclose ``IC(c) / strictness``
+or more are generalised to their stem, or removed if the stem discloses too much as well (Sanchez
+and Batet, "C-sanitized: a privacy model for document redaction and sanitization", JASIST 67, 2016).
 """
 
 import re
@@ -67,7 +67,8 @@ def _read_spans(column: pa.Array) -> list[list[Span]]:
 
 def _find_entities(texts: list[str], protected: re.Pattern | None) -> Columns:
     def entities(text: str) -> list[Span]:
-        named = [Span("protected", *m.span()) for m in protected.finditer(text)] if protected else []
+        matches = protected.finditer(text) if protected else ()
+        named = [Span("protected", *match.span()) for match in matches]
         return find_identifiers(text) + named
 
     return {"pii_spans": [entities(text) for text in texts]}
@@ -93,7 +94,8 @@ def _contexts(texts: list[str], rows: pa.RecordBatch, reach: int) -> Iterator[Co
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """In how many texts a term occurs, summed in the task so that a common one sends few rows."""
-    slices = (_Terms(texts).distinct().values for batch in batches for texts, _ in text_slices(batch))
+    sliced = (texts for batch in batches for texts, _ in text_slices(batch))
+    slices = (_Terms(texts).distinct().values for texts in sliced)
     for some in batched(slices, _SLICES_PER_COUNT):
         terms, counts = np.unique(np.concatenate(some), return_counts=True)
         yield {"term": terms, "term_docs": counts}
@@ -138,7 +140,8 @@ def _rewrite(text: str, spans: list[Span]) -> str:
     for kind, start, end in spans:
         if end > done:
             stem = text[start : start + _STEM_LENGTH]
-            pieces += [text[done:start], f"{stem}*" if kind == "generalised" else f"[{kind.upper()}]"]
+            mask = f"{stem}*" if kind == "generalised" else f"[{kind.upper()}]"
+            pieces += [text[done:start], mask]
             done = end
     return "".join([*pieces, text[done:]])
 

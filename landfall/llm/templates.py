@@ -15,10 +15,10 @@ _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion dozen"""
-# Units of length, mass, volume, time, speed, money and proportion, a line each. The plural in -s
-# is implied.
+# Units of length, mass, volume, time, speed, money and proportion. A plural in -s is implied.
 _UNIT_WORDS = """
-    mm cm m km millimeter centimeter meter kilometer metre kilometre inch inches ft foot feet yard mile
+    mm cm m km millimeter centimeter meter kilometer metre kilometre
+    inch inches ft foot feet yard mile
     mg g kg gram kilogram ton tonne oz ounce lb pound
     ml l milliliter liter litre cup pint quart gallon
     ms sec second min minute h hr hour day week month year
@@ -70,7 +70,8 @@ class Templates:
         number = digit[tokens.starts] | listed(_NUMBER_WORDS)
         unit = np.roll(number, 1) & (self.places > 0) & listed(_UNIT_WORDS, ("", "s"))
         name = capital[tokens.starts] & ~capital[tokens.ends - 1] & ~listed(_OPENERS)
-        self.slots = np.select([number, unit, name], [Slot.NUMBER, Slot.UNIT, Slot.NAME], Slot.FIXED)
+        kinds = [Slot.NUMBER, Slot.UNIT, Slot.NAME]
+        self.slots = np.select([number, unit, name], kinds, Slot.FIXED)
         origins = batch.offsets[self.owners]
         self.starts, self.ends = tokens.starts - origins, tokens.ends - origins
 

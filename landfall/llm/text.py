@@ -34,7 +34,7 @@ def _unicode_tables() -> tuple[np.ndarray, np.ndarray]:
 
 
 class Spans(NamedTuple):
-    """Stretches of a batch. Those of text ``i`` are numbers ``offsets[i]`` up to the next offset."""
+    """Stretches of a batch. Text ``i`` has those from ``offsets[i]`` up to the next offset."""
 
     starts: np.ndarray
     ends: np.ndarray

@@ -1,10 +1,11 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-The machine is trained on labelled sentences. A sentence is as toxic as its worst *spelling*: a word,
-or letters that punctuation or spaces have pulled apart, as in ``id.i.ot`` and ``i d i o t``. So one
-insult weighs the same in a long text as in a short one, and the kernel tolerates letters put into it.
-A clean sentence must have all its spellings outside the margin, a toxic one only one (Andrews,
-Tsochantaridis and Hofmann, "Support vector machines for multiple-instance learning", NeurIPS 2002).
+The machine is trained on labelled sentences. A sentence is as toxic as its worst *spelling*: a
+word, or letters that punctuation or spaces have pulled apart, as in ``id.i.ot`` and ``i d i o t``.
+So one insult weighs the same in a long text as in a short one, and the kernel tolerates letters put
+into it. A clean sentence must have all its spellings outside the margin, a toxic one only one
+(Andrews, Tsochantaridis and Hofmann, "Support vector machines for multiple-instance learning",
+NeurIPS 2002).
 """
 
 from collections.abc import Iterator
@@ -114,7 +115,7 @@ def _worst_margins(texts: np.ndarray, margins: np.ndarray, count: int) -> np.nda
 
 
 def _read_sample(sample: pa.Table) -> tuple[Ragged, pd.DataFrame]:
-    """The sample's distinct spellings, and the ``text``, ``sentence`` and ``number`` of each use."""
+    """The sample's distinct spellings, and each use's ``text``, ``sentence`` and ``number``."""
     known: dict[int, int] = {}
     letters, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
     uses, texts_before, sentences_before = [np.empty((0, 3), np.int32)], 0, 0
@@ -209,7 +210,7 @@ def _fit_machine(
 def _train(
     spellings: Ragged, uses: pd.DataFrame, labels: np.ndarray, landmarks: int
 ) -> tuple[KernelMachine, np.ndarray]:
-    """The machine and its margins. Each pass adds the clean spellings that the last one got worst."""
+    """The machine and its margins. Each pass adds the clean spellings that scored worst before."""
     in_toxic = labels[uses["text"]] == 1
     machine = KernelMachine()
     if in_toxic.all() or not in_toxic.any():

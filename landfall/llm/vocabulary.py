@@ -120,7 +120,7 @@ class Vocabulary:
 
     def _pre_tokens(self, text: str) -> list[str]:
         if _VERSION_DEPENDENT.search(text):
-            # The library's Unicode tables differ from Python's, and its reading is the one to match.
+            # The library's Unicode tables differ from Python's, and its reading has to be matched.
             if self._normalisers:
                 text = self._splitter.normalizer.normalize_str(text)
             pieces = self._splitter.pre_tokenizer.pre_tokenize_str(text)

@@ -54,7 +54,8 @@ def test_a_sample_is_bounded_repeatable_and_keeps_a_rare_class_whole(spark):
     sample = labelled_sample(docs, labels, SampleBound(100))
     counts = Counter(sample["label"].to_pylist())
     assert counts[1] == 20 and 60 < counts[0] <= 180
-    assert np.average(sample["label"], weights=sample_weights(sample)) == pytest.approx(1 / 150, 0.2)
+    weighted_share = np.average(sample["label"], weights=sample_weights(sample))
+    assert weighted_share == pytest.approx(1 / 150, 0.2)
     assert labelled_sample(docs.repartition(5), labels.repartition(2), SampleBound(100)) == sample
     assert len(labelled_sample(docs, labels, SampleBound(100, text_bytes=1000))) == 10
 
@@ -64,7 +65,7 @@ def test_unusable_labels_are_ignored_and_repeated_ones_count_once(spark):
     given_labels = [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (3, 7), (4, 0), (None, 1), (9, 1)]
     labels = table(spark, given_labels, "doc_id bigint, label int")
     sample = labelled_sample(docs.union(docs), labels, SampleBound())
-    assert sorted(zip(*sample.select(["text", "label"]).to_pydict().values())) == [("", 0), ("a", 1)]
+    assert sorted((row["text"], row["label"]) for row in sample.to_pylist()) == [("", 0), ("a", 1)]
 
 
 def test_labels_with_too_many_classes_are_refused(spark):

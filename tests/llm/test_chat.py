@@ -60,7 +60,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     turns = table(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)], TYPED_TURNS)
     (row,) = format_conversations(turns, vocabulary).collect()
     assert row.formatted == (
-        "<turn role=user>\nwhat is<image tokens=6/><audio tokens=38/><document tokens=512/></turn>\n"
+        "<turn role=user>\nwhat is"
+        "<image tokens=6/><audio tokens=38/><document tokens=512/></turn>\n"
         "<turn role=assistant>\na cat<image tokens=1/>yes</turn>\n"
     )
     assert [item.uri for item in row.attachments] == ["cat.png", "purr.wav", "vet.pdf", None]

@@ -60,7 +60,7 @@ def _tangled_corpus(seed):
 
 def test_a_block_product_counts_rare_and_common_columns_alike():
     rng = random.Random(0)
-    sets = [{*rng.sample(range(8), 5), *rng.sample(range(3000), rng.randrange(40))} for _ in range(150)]
+    sets = [{*rng.sample(range(8), 5), *rng.sample(range(3000), no % 40)} for no in range(150)]
     left, right = [set(), *sets[:80]], sets[80:]
     blocks = (Ragged.from_arrow(pa.array(map(list, side))) for side in (left, right))
     assert overlap_counts(*blocks).tolist() == [[len(a & b) for b in right] for a in left]

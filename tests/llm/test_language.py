@@ -51,7 +51,8 @@ def test_staying_in_a_language_is_learned_to_be_likelier_than_switching(model):
 
 
 def test_code_switched_text_is_labelled_stretch_by_stretch(spark, model):
-    stretches = [(prose(count, 99, name), name) for count, name in ((30, "ka"), (6, "vö"), (4, "лю"))]
+    lengths = {"ka": 30, "vö": 6, "лю": 4}
+    stretches = [(prose(count, 99, name), name) for name, count in lengths.items()]
     text = ", ".join(stretch for stretch, _ in stretches)
     row = identify_languages(documents(spark, [text]), model).first()
     assert [(text[span.start : span.end], span.lang) for span in row.lang_spans] == stretches

@@ -61,7 +61,7 @@ def test_clustered_vectors_need_few_probes_and_a_crowded_bucket_loses_nothing(sp
 
 
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
-    usable = [(0, [1, 0]), (1, [-1e300, 0]), (2, [0, 1e-300]), (2, [0, 1e-300]), (3, [2]), (3, [-1])]
+    usable = [(0, [1, 0]), (1, [-1e300, 0]), *[(2, [0, 1e-300])] * 2, (3, [2]), (3, [-1])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = [*usable, *enumerate(unusable, 50), (None, [1, 0])]
     embeddings = with_clashing_columns(table(spark, rows, SCHEMA), "buckets", "score", "rank")

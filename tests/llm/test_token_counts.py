@@ -63,7 +63,8 @@ def test_a_tokenizer_that_would_be_counted_wrongly_is_refused():
 
 
 def test_odd_rows(spark, vocabulary):
-    rows = annotate_odd_rows(spark, lambda docs: count_tokens(docs, vocabulary), "n_bytes", "n_tokens")
+    results = ("n_bytes", "n_tokens")
+    rows = annotate_odd_rows(spark, lambda docs: count_tokens(docs, vocabulary), *results)
     assert [row.n_tokens for row in rows.values()] == _library_counts(rows)
     assert all(row.n_bytes == len((text or "").encode()) for text, row in rows.items())
 

@@ -62,7 +62,8 @@ def test_the_solvers_reach_a_point_without_slope():
     labels = (features[:, 0] + random.normal(0, 0.3, 200) > 0.5).astype(int)
     rows, signs = np.column_stack([features, np.ones(200)]), 2 * labels - 1
     weights = np.append(*fit_svm(features, labels, costs))
-    assert weights == pytest.approx(rows.T @ (costs * signs * (1 - signs * (rows @ weights)).clip(0)))
+    shortfalls = (1 - signs * (rows @ weights)).clip(0)
+    assert weights == pytest.approx(rows.T @ (costs * signs * shortfalls))
     weights = np.append(*fit_logistic(features, labels, costs))
     assert weights == pytest.approx(rows.T @ (costs * (labels - sigmoid(rows @ weights))))
 
@@ -70,7 +71,8 @@ def test_the_solvers_reach_a_point_without_slope():
 def test_gapped_and_padded_insults_are_caught_and_kind_words_are_not(spark, model):
     rude = ["IDIOT", "i d i o t", "i.d.i.o.t", "num*bskull", "idiiot", "blockxhead", "nummbskull"]
     kind = ["pilot", "idea", "number", "block of flats", "good person"]
-    rows = by_id(score_toxicity(documents(spark, [f"So, you {w} there." for w in rude + kind]), model))
+    docs = documents(spark, [f"So, you {word} there." for word in rude + kind])
+    rows = by_id(score_toxicity(docs, model))
     assert [word for no, word in enumerate(rude + kind) if rows[no].score >= 0.5] == rude
 
 
@@ -79,7 +81,8 @@ def test_one_sentence_is_found_at_the_end_of_a_long_text(spark, model):
     texts = [f"{clean} What a blockhead you are.\nBye", clean]
     rows = by_id(score_toxicity(documents(spark, texts), model))
     assert rows[0].score > 0.5 > rows[1].score and rows[1].toxic_sentences == []
-    assert [texts[0][s.start : s.end] for s in rows[0].toxic_sentences] == ["What a blockhead you are."]
+    (found,) = rows[0].toxic_sentences
+    assert texts[0][found.start : found.end] == "What a blockhead you are."
 
 
 def test_odd_rows(spark, model):
