@@ -83,8 +83,9 @@ def _merge_new_crawls(
     digests = stage(bag_digests(answered, ["workspace", "round_no"], ["response_id"]))
     unmerged, merged = digests, "false"
     if progress := table.note():
-        unmerged = digests.subtract(read_back(digests, (table.folder / progress["digests"]).path))
         merged = f"round_no <= {progress['crawl']}"
+        noted = read_back(digests, (table.folder / progress["digests"]).path)
+        unmerged = digests.subtract(noted.where(merged))
     late, new = unmerged.selectExpr(f"bool_or({merged})", f"bool_or(NOT {merged})").first()
     if not (late or new):
         return table.read()
