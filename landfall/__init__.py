@@ -4,4 +4,4 @@ Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. Batch
 ``landfall.plans``, streams in ``landfall.streaming`` and trained models in ``landfall.models``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
