@@ -54,7 +54,7 @@ def parse_object(text: str, types: Mapping[str, str]) -> str:
 
 
 def parse_entry(text: str, types: Mapping[str, str]) -> str:
-    """As much of a valid JSON value as fits the fields. If not all does, ``MISFIT`` has its text."""
+    """As much of a valid JSON value as fits the fields. If not all does, ``MISFIT`` is its text."""
     return f"from_json({text}, '{struct_type({**types, MISFIT: 'string'})}', {_STRICT})"
 
 
@@ -82,7 +82,8 @@ def texts_under(text: str, path: str) -> str:
     array = optional_field(parse_entry(text, {path: "string"}), path)
     shapes = f"from_json({_without_strings(array)}, 'array<string>')"
     exact = "IF(shape = '', btrim(to_json(array(entry)), '[]'), coalesce(entry, 'null'))"
-    quoted = f"IF(size(entries) > 0, zip_with(entries, {shapes}, (entry, shape) -> {exact}), entries)"
+    zipped = f"zip_with(entries, {shapes}, (entry, shape) -> {exact})"
+    quoted = guarded("size(entries) > 0", zipped, "entries")
     return with_value("entries", array_under(text, path, "string"), quoted)
 
 

@@ -19,7 +19,13 @@ from landfall.plans.drift.names import respelled_names
 from landfall.plans.files.homes import moved_files
 from landfall.sinks.scratch import stage
 from landfall.sources import tree
-from landfall.sources.listings import LISTING, Capture, crawl_numbers, read_all_crawls, read_listings
+from landfall.sources.listings import (
+    LISTING,
+    Capture,
+    crawl_numbers,
+    read_all_crawls,
+    read_listings,
+)
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import FLAT_RESOURCES, USERS
 

@@ -287,7 +287,8 @@ def merge_stars(edges: DataFrame) -> DataFrame:
     edges = edges.where("root < node").select("node", "root")
     for pass_no in itertools.count(1):
         ends = edges.selectExpr("stack(2, node, root, root, root) AS (node, root)")
-        if ends.groupBy("node").agg(F.expr("min(root) < max(root) AS torn")).where("torn").isEmpty():
+        nodes = ends.groupBy("node").agg(F.expr("min(root) < max(root) AS torn"))
+        if nodes.where("torn").isEmpty():
             return edges.distinct()
         lifted = join_skewed(edges, least(edges, "root"), ["root"], "left").selectExpr(
             "node", "coalesce(least, root) AS root"

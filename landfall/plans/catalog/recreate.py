@@ -48,7 +48,7 @@ def _statement() -> str:
 
 
 def _awaited(missing: DataFrame, tables: DataFrame) -> DataFrame:
-    """Graph edges from each table to those it has to wait for. One that can't be made awaits itself."""
+    """Graph edges from each table to those it awaits. One that can't be made awaits itself."""
     read = missing.select(
         "migration_id",
         "workspace",
@@ -92,7 +92,8 @@ def catalog_recreate_plan(
             "*", "string(table_id) AS node", f"{_ACTION} AS action"
         )
     )
-    waits = longest_paths(_awaited(missing, tables), ["migration_id"]).selectExpr("*", "true AS linked")
+    chains = longest_paths(_awaited(missing, tables), ["migration_id"])
+    waits = chains.selectExpr("*", "true AS linked")
     plan = missing.join(waits, ["migration_id", "node"], "left").selectExpr(
         "migration_id",
         "table_id",

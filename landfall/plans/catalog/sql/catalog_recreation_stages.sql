@@ -1,7 +1,8 @@
 -- The catalog plan without its statements.
 -- uses: moves, lasting_tables, table_types
 WITH RECURSIVE named AS (
-    SELECT *, "database" || '.' || "table" AS name FROM lasting_tables JOIN table_types USING (table_id)
+    SELECT *, "database" || '.' || "table" AS name
+    FROM lasting_tables JOIN table_types USING (table_id)
     QUALIFY table_id = max(table_id) OVER (PARTITION BY workspace, "catalog", "database", "table")
 ), missing AS (
     SELECT migration_id, target, s.*,
@@ -16,7 +17,8 @@ WITH RECURSIVE named AS (
     SELECT v.migration_id, v.table_id, m.table_id AS awaited
     FROM (SELECT *, unnest(regexp_extract_all(view_text, '(?i)\b(?:FROM|JOIN)\s+(\w+\.\w+)', 1))
                         AS mention FROM missing) AS v
-    ANTI JOIN named AS t ON t.workspace = v.target AND t."catalog" = v."catalog" AND t.name = mention
+    ANTI JOIN named AS t ON t.workspace = v.target AND t."catalog" = v."catalog"
+                        AND t.name = mention
     LEFT JOIN missing AS m ON m.migration_id = v.migration_id AND m."catalog" = v."catalog"
                           AND m.name = mention
 ), walk AS (

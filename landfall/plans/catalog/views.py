@@ -17,7 +17,8 @@ def view_last_used(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each view: its base tables at any depth, their last commit, and whether it is broken.
 
     A name in a view's text stands for every table of that name in the same workspace and catalog,
-    so a view leads to names, and a name to the views that bear it. Its other tables are just counted.
+    so a view leads to names, and a name to the views that bear it. Its other tables are just
+    counted.
     """
     entries = scan_catalog(read_table(spark, data_dir, "table_info"), view_text="View Text")
     history = read_table(spark, data_dir, "table_history")

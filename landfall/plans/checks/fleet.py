@@ -44,7 +44,7 @@ def migration_report(
     migrations = read_migrations(spark, data_dir, source, target)
     entries = _capture(spark, data_dir, migrations).entries.drop("record_id")
     capture = Capture(report.write("parsed", entries))
-    # Records that arrived are only counted, so they are summed into one row per migration and check.
+    # Records that arrived are only counted, so they make one row per migration and check.
     values = [F.expr(f"IF(missing_count > 0, {c}, NULL) AS {c}") for c in ("name", "settings")]
     counts = [F.expr(f"sum({name}) AS {name}") for name in ("source_count", "missing_count")]
     each_record = rules.compare(capture, migrations, ALL_CHECKS)

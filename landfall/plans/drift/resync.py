@@ -58,13 +58,14 @@ def resync_plan(
     responses = read_crawl_responses(spark, data_dir, FLAT_RESOURCES, source, target)
     states = stage_as_table(_states(Capture.parse(responses, FLAT_RESOURCES).staged()))
     changed = migrations.expected_in_target(states.where("NOT first <=> present"))
-    change = "CASE WHEN first IS NULL THEN 'ADDED' WHEN present IS NULL THEN 'REMOVED' ELSE 'EDITED' END"
+    change = "IF(first IS NULL, 'ADDED', IF(present IS NULL, 'REMOVED', 'EDITED'))"
     action = """
         CASE WHEN in_target <=> present THEN 'NONE'
              WHEN in_target <=> first THEN 'APPLY'
              ELSE 'CONFLICT'
         END"""
-    plan = changed.join(states.selectExpr(*_NAME, "present AS in_target"), _NAME, "left").selectExpr(
+    targets = states.selectExpr(*_NAME, "present AS in_target")
+    plan = changed.join(targets, _NAME, "left").selectExpr(
         "migration_id", "resource", "name", f"{change} AS change", f"{action} AS action"
     )
     return report.publish("plan", plan)

@@ -32,7 +32,9 @@ def _within(path: str, folder: str | None) -> Column:
 def _folder_verdicts(capture: Capture, migrations: Migrations, folder: str | None) -> DataFrame:
     entries = tree.tree_entries(capture.records()).where(_within("file_path", folder))
     pairs = stage_as_table(entries.drop("request_path").distinct())
-    listed = capture.listings().selectExpr("workspace", "request_path AS folder", "flaw IS NULL AS sound")
+    listed = capture.listings().selectExpr(
+        "workspace", "request_path AS folder", "flaw IS NULL AS sound"
+    )
     named = pairs.where(tree.IS_DIRECTORY).selectExpr("workspace", "file_path", "false")
     roots = migrations.workspaces().select("*", F.explode(F.lit(list(tree.ROOTS))), F.lit(False))
     folders = stage(
@@ -82,9 +84,9 @@ def folder_signoff(
 ) -> DataFrame:
     """Publish ``verdicts`` on all that lies beneath each source folder, or beneath one ``folder``.
 
-    The ``outcome`` is MISMATCH if the target lacks an entry at any depth, UNPROVEN if a folder there
-    has no sound listing in the source, and else PASSED. What lies beneath a folder goes by the
-    spelling of paths. With a ``script_folder`` or a ``home_root``, the report also has what the
+    The ``outcome`` is MISMATCH if the target lacks an entry at any depth, UNPROVEN if a folder
+    there has no sound listing in the source, and else PASSED. What lies beneath a folder goes by
+    the spelling of paths. With a ``script_folder`` or a ``home_root``, the report also has what the
     init script check or the home file check finds there, as ``missing_<check>``.
     """
     options = (source, target, folder, script_folder, home_root)
@@ -95,6 +97,7 @@ def folder_signoff(
     asked = ((rules.init_scripts_check, script_folder), (rules.home_files_check, home_root))
     differences = {}
     for check in (check_of(path) for check_of, path in asked if path is not None):
-        compared = rules.compare(rules.capture_for_checks(capture.entries, [check]), migrations, [check])
+        checked = rules.capture_for_checks(capture.entries, [check])
+        compared = rules.compare(checked, migrations, [check])
         differences[f"missing_{check.name}"] = rules.differences(compared, check)
     return report.publish("verdicts", _folder_verdicts(capture, migrations, folder), **differences)

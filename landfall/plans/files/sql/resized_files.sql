@@ -15,7 +15,8 @@ WITH pages AS (
        AND len([e FOR e IN elements IF ((e ->> 'path') || (e ->> 'object_type')) IS NULL]) = 0
 ), files AS (
     SELECT workspace, file_path, file_type, size FROM tree_entries AS t
-    ANTI JOIN sound AS s ON s.url = t.workspace AND s.request_path IS NOT DISTINCT FROM t.request_path
+    ANTI JOIN sound AS s
+      ON s.url = t.workspace AND s.request_path IS NOT DISTINCT FROM t.request_path
     UNION ALL
     SELECT url, e ->> 'path', e ->> 'object_type',
            if(json_type(e, 'size') IN ('BIGINT', 'UBIGINT'), TRY_CAST(e ->> 'size' AS BIGINT), NULL)

@@ -48,7 +48,7 @@ def deep_tree_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parsed = tree.tree_entries(read_capture(spark, data_dir, [OBJECTS]).records())
     entries = stage_as_table(
-        parsed.selectExpr("*", f"{tree.IS_DIRECTORY} AS is_directory"), partition_by=["is_directory"]
+        parsed.withColumn("is_directory", F.expr(tree.IS_DIRECTORY)), partition_by=["is_directory"]
     )
     links = tree.directory_links(entries.where("is_directory"))
     depths = depths_from(links, tree.ROOTS, ["workspace"])
@@ -90,7 +90,9 @@ def _shared_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _weighted_tree(capture: Capture, links: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _weighted_tree(
+    capture: Capture, links: DataFrame, roots: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The edges of the file trees, and their nodes with what each directory holds by itself."""
     path = ["workspace", "file_path"]
     files = stage(
@@ -103,7 +105,7 @@ def _weighted_tree(capture: Capture, links: DataFrame, roots: DataFrame) -> tupl
     sound = capture.listings().where("request_path IS NOT NULL").selectExpr(
         *_DIRECTORY, "flaw IS NULL AS sound"
     )
-    edges = links.selectExpr("workspace", f"'{_FOLDER}' || tail AS tail", f"'{_FOLDER}' || head AS head")
+    edges = links.withColumns({end: F.expr(f"'{_FOLDER}' || {end}") for end in ("tail", "head")})
     nodes = (
         roots.union(links.select("workspace", "head"))
         .unionByName(sound, allowMissingColumns=True)
@@ -160,6 +162,7 @@ def approx_missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = stage_as_table(tree.tree_entries(records).drop("request_path"))
     digest = "xxhash64(workspace, file_path, file_type) AS digest"
     expected = read_migrations(spark, data_dir).expected_in_target(entries).selectExpr("*", digest)
-    lost = stage(expected.select("digest").distinct().subtract(entries.selectExpr(digest).distinct()))
+    held = entries.selectExpr(digest)
+    lost = stage(missing_members(expected.select("digest"), held, ["digest"]).distinct())
     found = join_skewed(expected, broadcast_if_small(lost), ["digest"], "left_semi")
     return found.select("migration_id", "file_path", "file_type").distinct()

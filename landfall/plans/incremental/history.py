@@ -49,7 +49,8 @@ def _merge_quarter(table: KeyedTable, summaries: DataFrame) -> None:
             "*", f"array_sort(array_append({others}, struct(quarter, newest, commits))) AS revised"
         )
         .where("NOT revised <=> quarters")
-        .selectExpr("location", "revised AS quarters", "array_max(revised.newest) AS last_commit_at")
+        .selectExpr("location", "revised AS quarters")
+        .selectExpr("*", "array_max(quarters.newest) AS last_commit_at")
     )
     table.merge_next(
         revised.selectExpr(

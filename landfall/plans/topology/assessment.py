@@ -69,7 +69,8 @@ def workspace_assessment(
     of Spark's ``SHOW TABLE EXTENDED``.
     """
     if table_list is None:
-        table_info, given = of_workspaces(read_table(spark, data_dir, "table_info"), workspace), None
+        table_info = of_workspaces(read_table(spark, data_dir, "table_info"), workspace)
+        given = None
     elif workspace is None:
         raise ValueError("A table list names no workspace, so give the one that it comes from")
     else:

@@ -20,7 +20,7 @@ from landfall.sources.tables import read_table
 
 
 def _sole_copies(capture: Capture, migrations: Migrations) -> DataFrame:
-    """The names that no successor has. Most are in a direct target, and aren't looked for further."""
+    """The names that no successor has. Most are in a direct target, which ends their search."""
     record = ["workspace", "resource", "item"]
     names = stage_as_table(capture.records().select("workspace", "resource", "name").distinct())
     names = names.toDF(*record)
@@ -39,10 +39,13 @@ def _sole_copies(capture: Capture, migrations: Migrations) -> DataFrame:
 def _dependent_tables(table_info: DataFrame, migrations: Migrations) -> DataFrame:
     """Each source with the ids of other workspaces' tables that lie in its managed storage."""
     tables = persistent_tables(scan_catalog(table_info, table_type="Type"))
-    located = stage(tables.select("table_id", "workspace", "location", "table_type").dropna(subset="location"))
+    stored = tables.where("location IS NOT NULL")
+    located = stage(stored.select("table_id", "workspace", "location", "table_type"))
     storage = located.where("table_type = 'MANAGED'").select("workspace", "location").distinct()
     enclosing = located.select(
-        "table_id", F.expr("workspace AS owner"), F.explode(path_prefixes("location")).alias("location")
+        "table_id",
+        F.expr("workspace AS owner"),
+        F.explode(path_prefixes("location")).alias("location"),
     )
     return (
         join_skewed(enclosing, migrations.involved(storage, sources_only=True), ["location"])
@@ -57,8 +60,9 @@ def source_retirement_gate(
 ) -> DataFrame:
     """Publish ``verdicts`` on whether each source is ``ready`` to be deleted, and the ``blockers``.
 
-    A source is held back by names that none of its successors has, by jobs still scheduled in it, by
-    other workspaces' tables in its managed storage, and by listings too flawed to rule these out.
+    A source is held back by names that none of its successors has, by jobs still scheduled in it,
+    by other workspaces' tables in its managed storage, and by listings too flawed to rule these
+    out.
     """
     reads = ["migrations", "listings", "table_info"]
     report = Report(spark, data_dir, output_dir, replace, reads=reads)
@@ -67,10 +71,11 @@ def source_retirement_gate(
     expected = expected_listings(capture, migrations).distinct()
     sound = capture.listings().where("flaw IS NULL")
     live = capture.only(JOBS).keyed_records().where(IS_LIVE)
+    table_info = read_table(spark, data_dir, "table_info")
     found = {
         "sole_copies": _sole_copies(capture, migrations),
         "live_jobs": live.select("workspace", "resource", "record_id"),
-        "dependent_tables": _dependent_tables(read_table(spark, data_dir, "table_info"), migrations),
+        "dependent_tables": _dependent_tables(table_info, migrations),
         "unsound_listings": join_skewed(expected, sound, LISTING, "left_anti"),
     }
     labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in found.items())

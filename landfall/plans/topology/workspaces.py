@@ -32,16 +32,19 @@ def migration_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _chain_ends(migrations: Migrations) -> DataFrame:
     """Each source with every ``target_workspace`` in which its chains end, and the ``hops``."""
-    moves = stage(migrations.rows.selectExpr("*", "source_workspace AS tail", "target_workspace AS head"))
+    edge = {"source_workspace": "tail", "target_workspace": "head"}
+    moves = stage(migrations.rows.withColumnsRenamed(edge))
     departures = moves.selectExpr("tail AS node", "struct(cutover_at, migration_id, head) AS move")
     workspaces = stage(
         departures.unionByName(moves.selectExpr("head AS node"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.expr("count_if(move.head != node) = 0 AS dead_end"), F.expr("max(move) AS last_move"))
+        .agg(
+            F.expr("count_if(move.head != node) = 0 AS dead_end"), F.expr("max(move) AS last_move")
+        )
     )
     outlooks = reach_totals(moves, workspaces, {"dead_end": "max", "last_move": "max"})
     goals = stage(
-        join_skewed(outlooks, departures.select("node").distinct(), ["node"], "left_semi").selectExpr(
+        outlooks.join(workspaces.dropna(), "node", "left_semi").selectExpr(
             "node", "IF(dead_end, NULL, last_move.head) AS last_target"
         )
     )
@@ -58,9 +61,9 @@ def _chain_ends(migrations: Migrations) -> DataFrame:
 def validate_final_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight verdicts for each source against every workspace where its chain of moves ends.
 
-    A record lost in the first of two moves is not missed by the checks of the second, but it is
-    by these. A chain ends where nothing moves on. If all of a source's chains run in circles, as
-    after a move back, they end in the target of their latest cutover, which can be the source itself.
+    A record lost in the first of two moves is not missed by the checks of the second, but it is by
+    these. A chain ends where nothing moves on. If all of a source's chains run in circles, as after
+    a move back, they end in the target of their latest cutover, which can be the source itself.
     """
     # A chain is checked like a single migration. It has no id, so its description stands in.
     chain = "struct(source_workspace, target_workspace AS final_workspace, hops)"

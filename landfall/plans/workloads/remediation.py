@@ -120,6 +120,7 @@ def _fates(records: DataFrame, migrations: Migrations) -> DataFrame:
         {"copy_no": Total("sum", "1L"), "first_id": Total("min", "record_id")},
     )
     named = ["workspace", "resource", "name"]
+    equals = tally(records, ["resource", "name", "settings"])
     real_id = f"IF(startswith(record_id, '{_NO_ID}'), NULL, record_id)"
     namesakes = records.groupBy(*named).agg(F.expr(f"min({real_id}) AS namesake_id"))
     action = f"""
@@ -137,7 +138,7 @@ def _fates(records: DataFrame, migrations: Migrations) -> DataFrame:
     return (
         migrations.expected_in_target(numbered.withColumnRenamed("record_id", "source_id"))
         .join(match_ids(records, migrations), _RECORD)
-        .transform(join_skewed, tally(records, [*named[1:], "settings"]), [*named, "settings"], "left")
+        .transform(join_skewed, equals, [*named, "settings"], "left")
         .transform(join_skewed, namesakes, named, "left")
         .selectExpr(
             *_RECORD, "name", "settings", *_DETAILS, f"{action} AS action", f"{new_id} AS new_id"
@@ -146,7 +147,7 @@ def _fates(records: DataFrame, migrations: Migrations) -> DataFrame:
 
 
 def _links(pending: DataFrame, fates: DataFrame) -> DataFrame:
-    """Each ``link`` of each record, by ``place``, with the id or placeholder that it ``becomes``."""
+    """Each ``link`` of each record, by ``place``, with the id or placeholder it ``becomes``."""
     links = by_resource(FLAT_RESOURCES, _LINKS.get)
     wanted = pending.selectExpr(*_RECORD, f"posexplode({links}) AS (place, link)")
     known = fates.selectExpr("migration_id", f"{_ITSELF} AS link", "new_id AS becomes")
@@ -154,7 +155,7 @@ def _links(pending: DataFrame, fates: DataFrame) -> DataFrame:
 
 
 def _waits(links: DataFrame) -> DataFrame:
-    """For each ``node`` that waits: the ``length`` of its longest chain, and if that is ``blocked``.
+    """Each ``node`` that waits, the ``length`` of its longest chain, and whether it is ``blocked``.
 
     Only jobs wait for each other at length. Members are added after every group is created, so no
     request waits for those.

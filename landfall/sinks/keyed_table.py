@@ -60,7 +60,9 @@ class KeyedTable:
         return self.folder / "versions" / f"{number}.json"
 
     def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._version_file(number).read())) if number >= 0 else _Version()
+        if number < 0:
+            return _Version()
+        return _Version(**json.loads(self._version_file(number).read()))
 
     def _version(self, before: int | None = None) -> _Version:
         """The last version, or the last before a batch. Found by bisection, without a listing."""
@@ -131,7 +133,9 @@ class KeyedTable:
         def scan(paths: list[str]) -> DataFrame:
             reader = spark.read.schema(f"{self.schema}, _batch bigint, _deleted boolean")
             rows = reader.parquet(*paths)
-            return rows if wanted is None else join_skewed(rows, wanted, wanted.columns, "left_semi")
+            if wanted is None:
+                return rows
+            return join_skewed(rows, wanted, wanted.columns, "left_semi")
 
         rows = scan([stack[0] for stack in stacks])
         if later := [path for stack in stacks for path in stack[1:]]:
@@ -191,7 +195,7 @@ class KeyedTable:
     def merge_next(
         self, upserts: DataFrame, deletes: DataFrame | None = None, note: Any = None
     ) -> None:
-        """Merge as the next batch, unless the table exists and there is nothing to merge or note."""
+        """Merge as the next batch, unless the table exists and there is no change and no note."""
         last = self._version()
         if last.number >= 0 and note is None:
             upserts, deletes = stage(upserts), deletes and stage(deletes)

@@ -23,7 +23,8 @@ def _empty_files(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     as_scanned = r"regexp_replace(url_decode(replace(uri, '+', '%2B')), '^([^:]+):///', '$1:/')"
-    skipped = uris.selectExpr(f"{as_scanned} AS path").join(files.select("path"), "path", "left_anti")
+    listed = uris.selectExpr(f"{as_scanned} AS path")
+    skipped = listed.join(files.select("path"), "path", "left_anti")
     paths = skipped.toArrow()["path"]
     times = [Folder(spark, path).modified_millis() for path in paths.to_pylist()]
     found = spark.createDataFrame(pa.table({"path": paths, "millis": pa.array(times, pa.int64())}))

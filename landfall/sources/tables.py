@@ -61,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def of_workspaces(raw: DataFrame, *urls: str | None) -> DataFrame:
-    """A raw table's rows for some workspaces, by a filter that reaches the scan. All without any."""
+    """A raw table's rows for some workspaces, filtered in the scan. With no URL, all its rows."""
     canonical = [url if url.endswith("/") else f"{url}/" for url in urls if url is not None]
     bare = [url[:-1] for url in canonical if not url.endswith("//")]
     return raw.where(F.col("workspace").isin(*canonical, *bare)) if canonical else raw

@@ -101,7 +101,7 @@ class _MissingJobs:
         self._update_findings(changes.select(_JOB), batch)
 
     def _replace_pages(self, responses: DataFrame, batch: int) -> DataFrame:
-        """Store the jobs of responses that beat the current page; return each count's ``change``."""
+        """Store the jobs of responses that beat the current page; return each count's change."""
         recency = f"struct({', '.join(RECENCY)})"
         stored = self.pages.read(before=batch, matching=responses.select(_PAGE))
         to_beat = stored.selectExpr(*_PAGE, f"{recency} AS to_beat")

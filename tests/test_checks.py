@@ -52,7 +52,8 @@ def test_scopes_are_compared_by_backend_and_by_vault_only_if_they_are_in_one(spa
 
 def test_pools_are_compared_by_their_six_portable_attributes(spark, fleet):
     fleet.migration()
-    fleet.listing(OLD, "instance_pools", [pool(name, "1") for name in ("same", "rigid", "two", "two")])
+    original = [pool(name, "1") for name in ("same", "rigid", "two", "two")]
+    fleet.listing(OLD, "instance_pools", original)
     arrived = [pool("same", "9", state="x"), pool("rigid", enable_elastic_disk=False), pool("two")]
     fleet.listing(NEW, "instance_pools", arrived)
     expected = [(1, name, 0, "small", 60, "SPOT", True) for name in ("rigid", "two")]
@@ -62,7 +63,8 @@ def test_pools_are_compared_by_their_six_portable_attributes(spark, fleet):
 def test_scripts_are_the_direct_entries_of_their_folder_whatever_their_type(spark, fleet):
     folder = "/FileStore/scripts"
     fleet.migration()
-    scripts = [entry(f"{folder}/a", size=1), entry(f"{folder}/b"), entry(f"{folder}/d", "DIRECTORY")]
+    scripts = [entry(f"{folder}/a", size=1), entry(f"{folder}/b")]
+    scripts.append(entry(f"{folder}/d", "DIRECTORY"))
     fleet.listing(OLD, "objects", scripts, folder)
     fleet.listing(OLD, "objects", [entry(f"{folder}/d/deep")], f"{folder}/d")
     fleet.listing(NEW, "objects", [entry(f"{folder}/a"), entry(f"{folder}/b", "NOTEBOOK")], folder)

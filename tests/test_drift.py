@@ -47,7 +47,8 @@ def test_ids_are_mapped_by_values_then_by_name_and_never_by_guessing(spark, flee
 
 def test_edits_are_carried_over_unless_the_target_changed_too(spark, fleet):
     fleet.migration()
-    original = _jobs((1, "apply", 1), (2, "done", 1), (3, "clash", 1), (4, "old", 1), (5, "kept", 1))
+    names = ["apply", "done", "clash", "old", "kept"]
+    original = _jobs(*((job_id, name, 1) for job_id, name in enumerate(names, 1)))
     for workspace in (OLD, NEW):
         fleet.listing(workspace, "jobs", original)
     edited = _jobs((1, "apply", 2), (2, "done", 2), (3, "clash", 2), (4, "renamed", 1))

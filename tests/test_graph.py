@@ -58,7 +58,8 @@ def test_reachable_pairs(edges):
 
 
 def test_reached_marks(spark, edges):
-    marks = spark.range(len(GRAPHS)).selectExpr("int(id) AS graph", "explode(array('1', '4')) AS node")
+    numbers = spark.range(len(GRAPHS))
+    marks = numbers.selectExpr("int(id) AS graph", "explode(array('1', '4')) AS node")
     expected = [
         (number, node, mark, hops)
         for number, each in enumerate(GRAPHS)
@@ -77,7 +78,7 @@ def test_reach_totals_count_each_node_once(edges):
         for number, each in enumerate(GRAPHS)
         for node in _nodes(each)
     ]
-    expected = [(number, node, sum(1 << n for n in found), max(found)) for number, node, found in reached]
+    expected = [(*start, sum(1 << n for n in found), max(found)) for *start, found in reached]
     totals = graph.reach_totals(edges, values, {"bits": "sum", "greatest": "max"}, ["graph"])
     assert_rows(totals, expected)
 

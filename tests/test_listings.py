@@ -123,7 +123,8 @@ def test_being_a_record_never_depends_on_the_details_that_are_read(spark, fleet)
     sizes = [5, "5", 5.5, 2**70, {"a": 1}]
     fleet.listing(OLD, "objects", [entry("/f", size=size) for size in sizes], "/")
     records = read_capture(spark, fleet.write(), details=["tasks", "size"]).records()
-    found = records.orderBy("resource", "page", "position").select("tasks.task_key", "size").collect()
+    in_order = records.orderBy("resource", "page", "position")
+    found = in_order.select("tasks.task_key", "size").collect()
     assert [row.task_key for row in found[:4]] == list(task_lists.values())
     assert [row.size for row in found[4:]] == [5, None, None, None, None]
 

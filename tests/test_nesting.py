@@ -51,7 +51,8 @@ def test_a_view_counts_each_table_beneath_it_once(spark, fleet):
 def test_lost_memberships_are_traced_through_nested_groups_to_their_cause(spark, fleet):
     fleet.migration()
     fleet.listing(OLD, "users", [user("ann", "u1"), user("bob", "u2"), user("cy", "u3")])
-    fleet.listing(OLD, "groups", [group("all", "g1", ["u1"], ["g2"]), group("ops", "g2", ["u2", "u3"], ["g1"])])
+    nested = [group("all", "g1", ["u1"], ["g2"]), group("ops", "g2", ["u2", "u3"], ["g1"])]
+    fleet.listing(OLD, "groups", nested)
     fleet.listing(NEW, "users", [user("ann", "u7"), user("bob", "u8")])
     fleet.listing(NEW, "groups", [group("all", "g9", ["u7"])])
     assert_rows(
@@ -69,7 +70,8 @@ def test_lost_memberships_are_traced_through_nested_groups_to_their_cause(spark,
 def test_a_chain_of_directories_is_totalled_in_linear_space(spark, fleet, staged_rows):
     paths = ["/Shared", *(f"/d{level}" for level in range(DEPTH))]
     for parent, child in zip(paths, paths[1:]):
-        fleet.listing(OLD, "objects", [entry(child, "DIRECTORY"), entry(f"{parent}/f", size=2)], parent)
+        children = [entry(child, "DIRECTORY"), entry(f"{parent}/f", size=2)]
+        fleet.listing(OLD, "objects", children, parent)
     totals = directory_subtree_totals(spark, fleet.write()).where("files > 0")
     expected = [(path, left, 2 * left, left) for path, left in zip(paths, range(DEPTH, 0, -1))]
     assert_rows(totals, expected, "directory", "files", "total_bytes", "subdirectories")

@@ -45,7 +45,8 @@ def test_only_the_bodies_of_homes_are_shuffled_and_only_once(spark, sample_dir,
         capture = rules.capture_for_checks(read_listings(spark, sample_dir), [rules.HOME_FILES])
         plan = plan_of(capture.entries)
     from_parse_to_scan = plan[plan.index("< 400)") : plan.index("FileScan")]
-    steps = re.findall(r"\b(Exchange|BroadcastHashJoin|Filter(?=.*(?:in_home|_bits)))", from_parse_to_scan)
+    of_interest = r"\b(Exchange|BroadcastHashJoin|Filter(?=.*(?:in_home|_bits)))"
+    steps = re.findall(of_interest, from_parse_to_scan)
     assert steps == ["Exchange", "Filter", "BroadcastHashJoin"]
 
 

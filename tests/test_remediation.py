@@ -46,7 +46,7 @@ def test_namesakes_are_created_once_and_all_their_ids_lead_there(spark, fleet):
     fleet.listing(OLD, "groups", [group("team", "g1", ["u1"]), group("team", "g2", ["u2"])])
     rows = remediation_requests(spark, fleet.write()).collect()
     assert sorted(row.source_id for row in rows if row.action == "CREATE") == ["g1", "u1"]
-    added = [(row.target_id, json.loads(row.request_json)) for row in rows if row.action != "CREATE"]
+    added = [(r.target_id, json.loads(r.request_json)) for r in rows if r.action != "CREATE"]
     assert added == [("<groups:g1>", {"members": [{"value": "<users:u1>", "type": "User"}]})] * 2
 
 

@@ -69,7 +69,8 @@ def test_a_copy_lags_by_the_data_written_since_its_own_last_change(spark, fleet)
         fleet.commit("s://old", month, at, operation=operation, metrics={"num_rows": month})
     fleet.commit("s://new", 0, utc("2024-02-01"), operation="WRITE")
     fleet.commit("s://new", 1, utc("2024-09-01"), operation="OPTIMIZE")
-    assert_rows(lagging_table_copies(spark, fleet.write()), [(1, source, copy, utc("2024-02-01"), 2, 8)])
+    lagging = lagging_table_copies(spark, fleet.write())
+    assert_rows(lagging, [(1, source, copy, utc("2024-02-01"), 2, 8)])
 
 
 def test_a_source_is_ready_to_retire_only_without_any_blocker(spark, fleet, tmp_path):
@@ -81,7 +82,8 @@ def test_a_source_is_ready_to_retire_only_without_any_blocker(spark, fleet, tmp_
     fleet.listing(NEW, "objects", [], "/Shared")
     nightly = schedule("0 0 2 * * ?")
     paused = nightly | {"pause_status": "PAUSED"}
-    fleet.listing(OLD, "jobs", [job("moved on", 1, schedule=nightly), job("sole", 2, schedule=paused)])
+    jobs = [job("moved on", 1, schedule=nightly), job("sole", 2, schedule=paused)]
+    fleet.listing(OLD, "jobs", jobs)
     fleet.listing(last, "jobs", [job("moved on")])
     fleet.table("db.managed", Type="MANAGED", Location="s://t")
     fleet.table("db.external", NEW, Type="EXTERNAL", Location="s://t_other")
