@@ -10,6 +10,8 @@ only computed where such bounds allow a link:
    all pairs similarity search", WWW 2007). Those shingles assign rows to neighbourhoods.
 4. Each neighbourhood is cut into blocks of bounded size, and each pair of blocks is multiplied in
    one task. It reports link counts and a spanning forest, never the pairs themselves.
+5. In a crowded neighbourhood, the rows close to its consensus all link with each other by the
+   triangle inequality. Their blocks aren't multiplied, so a flood of near copies takes linear work.
 
 Shingles and sets are known by 64-bit hashes; nothing else is approximate.
 """
@@ -42,6 +44,7 @@ from landfall.llm.ragged import Ragged, SliceHasher, offsets_of, run_starts, scr
 from landfall.llm.text import Texts, window_hashes
 from landfall.operators.graph import merge_stars
 from landfall.operators.joins import broadcast_if_small, join_skewed
+from landfall.sinks.folders import empty_table
 from landfall.sinks.scratch import stage_as_table
 
 # What ``jaccard_classes`` returns by default for a table with unique ids, in DuckDB's dialect.
@@ -106,6 +109,12 @@ class JoinSettings:
         wanted, out_of = self.ratio
         return f"n_shingles * {out_of - wanted} DIV {out_of}"
 
+    def blocks_for(self, condition: str = "true") -> str:
+        """SQL for how many blocks the rows of a group that meet a condition fill."""
+        by_rows = f"count_if({condition}) / {self.block_rows}"
+        by_entries = f"sum(IF({condition}, n_shingles, 0)) / {self.block_entries}"
+        return f"int(ceil(greatest({by_rows}, {by_entries})))"
+
 
 def shingle_sets(texts: list[str], width: int) -> Ragged:
     """The sorted hashes of each text's distinct runs of ``width`` words, or of all its words.
@@ -246,12 +255,13 @@ def _incidence_matrix(texts: DataFrame, members: DataFrame, settings: JoinSettin
 
 
 def _neighbourhoods(matrix: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each ``set_id`` with its ``hubs``, such that linked sets have a hub in common.
+    """Each ``set_id`` and its size with its ``hubs``, such that linked sets have a hub in common.
 
     A prefix shingle points to the least set that has it, and on to the least set that this one
     shares a prefix shingle with. So near copies gather at one hub instead of one per shingle, yet
     no neighbourhood grows along chains of unrelated documents.
     """
+    sized = ["set_id", "n_shingles"]
     entries = matrix.selectExpr("set_id", "explode(shingles) AS shingle")
     shared = entries.groupBy("shingle").agg(F.expr("count(*) AS sets")).where("sets > 1")
     ranked = (
@@ -262,8 +272,8 @@ def _neighbourhoods(matrix: DataFrame, settings: JoinSettings) -> DataFrame:
     # Shingles that no other set has come first in a prefix, and use up that much of it.
     left_over = f"int(greatest({settings.spare_shingles} + 1 - n_shingles + size(rarest_first), 0))"
     prefixes = stage_as_table(
-        ranked.join(matrix.select("set_id", "n_shingles"), "set_id").selectExpr(
-            "set_id", f"explode(slice(rarest_first, 1, {left_over})) AS shingle"
+        ranked.join(matrix.select(sized), "set_id").selectExpr(
+            *sized, f"explode(slice(rarest_first, 1, {left_over})) AS shingle"
         )
     )
     homes = (
@@ -271,28 +281,77 @@ def _neighbourhoods(matrix: DataFrame, settings: JoinSettings) -> DataFrame:
         .agg(F.expr("min(set_id) AS home"), F.expr("count(*) AS sets"))
         .where("sets > 1")
     )
-    at_home = join_skewed(prefixes, homes, ["shingle"]).select("set_id", "home").distinct()
+    at_home = join_skewed(prefixes, homes, ["shingle"]).select(*sized, "home").distinct()
     hubs = at_home.groupBy("set_id").agg(F.expr("min(home) AS hub"))
     return (
         join_skewed(at_home, hubs.selectExpr("set_id AS home", "hub"), ["home"])
-        .groupBy("set_id")
+        .groupBy(*sized)
         .agg(F.expr("collect_set(hub) AS hubs"))
     )
 
 
-def _product_tiles(matrix: DataFrame, hubs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The rows of each tile, which is a ``hub`` and two of its blocks, ``low`` and ``high``."""
-    fill = f"greatest(count(*) / {settings.block_rows}, sum(n_shingles) / {settings.block_entries})"
-    placed = hubs.selectExpr("*", "explode(hubs) AS hub")
-    extents = (
-        placed.join(matrix.select("set_id", "n_shingles"), "set_id")
+def _cores(matrix: DataFrame, placed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The sets, with their ``copies``, in the ``core`` of a neighbourhood of several blocks.
+
+    They are within half the linking distance of the shingles that most of the neighbourhood has.
+    """
+    crowded = stage_as_table(
+        placed.groupBy("hub")
+        .agg(F.expr("count(*) AS sets"), F.expr(f"{settings.blocks_for()} AS blocks"))
+        .where("blocks > 1")
+    )
+    if crowded.isEmpty():
+        return empty_table(matrix.sparkSession, "set_id bigint, copies bigint, core bigint")
+    rows = join_skewed(placed.select("set_id", "hub"), crowded, ["hub"]).join(matrix, "set_id")
+    centres = (
+        rows.selectExpr("hub", "sets", "explode(shingles) AS shingle")
+        .groupBy("hub", "sets", "shingle")
+        .count()
+        .where("2 * count > sets")
         .groupBy("hub")
-        .agg(F.expr(f"int(ceil({fill})) AS blocks"))
+        .agg(F.expr("collect_list(shingle) AS centre"))
+    )
+    wanted, out_of = settings.ratio
+    either = "n_shingles + size(centre) - both"
+    return stage_as_table(
+        join_skewed(rows, centres, ["hub"])
+        .selectExpr("*", "bigint(size(array_intersect(shingles, centre))) AS both")
+        .where(f"both * {2 * out_of} >= ({either}) * {wanted + out_of}")
+        .groupBy("set_id", "copies")
+        .agg(F.expr("min(hub) AS core"))
+    )
+
+
+def _core_forests(cores: DataFrame) -> DataFrame:
+    """What ``_multiply_tile`` would report for the pairs within each core."""
+    totals = cores.groupBy("core").agg(F.expr("min(set_id) AS root"), F.expr("sum(copies) AS docs"))
+    return join_skewed(cores, totals, ["core"]).selectExpr(
+        "set_id AS node", "root", "docs - copies AS links"
+    )
+
+
+def _product_tiles(
+    matrix: DataFrame, placed: DataFrame, cores: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The rows of each tile, which is a ``hub`` and two of its blocks, ``low`` and ``high``.
+
+    The blocks of the core come last, and meet only those of the fringe.
+    """
+    marked = placed.join(cores.drop("copies"), "set_id", "left").selectExpr(
+        "*", "core <=> hub AS in_core"
+    )
+    extents = marked.groupBy("hub").agg(
+        F.expr(f"{settings.blocks_for('in_core')} AS central"),
+        F.expr(f"{settings.blocks_for('NOT in_core')} AS fringe"),
     )
     return (
-        join_skewed(placed, extents, ["hub"])
-        .join(matrix, "set_id")
-        .selectExpr("*", "pmod(set_id, blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+        join_skewed(marked, extents.where("fringe > 0"), ["hub"])
+        .join(matrix.drop("n_shingles"), "set_id")
+        .selectExpr(
+            "*",
+            "IF(in_core, fringe + pmod(set_id, central), pmod(set_id, fringe)) AS own",
+            "explode(sequence(0, fringe - 1 + IF(in_core, 0, central))) AS other",
+        )
         .selectExpr(
             "hub",
             "least(own, other) AS low",
@@ -301,15 +360,19 @@ def _product_tiles(matrix: DataFrame, hubs: DataFrame, settings: JoinSettings) -
             "set_id",
             "copies",
             "shingles",
+            "coalesce(core, 0) AS core",
             "filter(hubs, earlier -> earlier < hub) AS earlier_hubs",
         )
     )
 
 
 def _multiply_tile(tile: pa.Table, ratio: tuple[int, int]) -> Columns:
-    """Each linked set of a tile, with the documents it links to and the least set it reaches."""
+    """Each linked set of a tile, with the documents it links to and the least set it reaches.
+
+    A pair is left to its core if it shares one, and else to the first hub that it shares.
+    """
     tile = tile.sort_by("set_id")
-    set_ids, copies, own = (tile[name].to_numpy() for name in ("set_id", "copies", "own"))
+    set_ids, copies, own, cores = (tile[c].to_numpy() for c in ("set_id", "copies", "own", "core"))
     low, high = (np.flatnonzero(own == tile[side][0].as_py()) for side in ("low", "high"))
     sets, earlier = Ragged.from_arrow(tile["shingles"]), Ragged.from_arrow(tile["earlier_hubs"])
 
@@ -318,6 +381,8 @@ def _multiply_tile(tile: pa.Table, ratio: tuple[int, int]) -> Columns:
     linked = overlap_counts(sets.take(low), sets.take(high)) * (wanted + out_of) >= wanted * sizes
     if np.array_equal(low, high):
         linked = np.triu(linked, 1)
+    if cores.any():
+        linked &= np.not_equal.outer(cores[low], cores[high]) | (cores[high] == 0)
     if len(earlier.values):
         linked &= overlap_counts(earlier.take(low), earlier.take(high)) == 0
 
@@ -337,14 +402,16 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     identified = annotate(texts, identify, "set_id bigint, n_shingles bigint")
     members = stage_as_table(identified.drop("text"))
     matrix = stage_as_table(_incidence_matrix(texts.drop("doc_id"), members, settings))
-    forests = stage_as_table(
-        map_tiles(
-            _product_tiles(matrix, stage_as_table(_neighbourhoods(matrix, settings)), settings),
-            ["hub", "low", "high"],
-            partial(_multiply_tile, ratio=settings.ratio),
-            "node bigint, root bigint, links bigint",
-        )
+    hubs = stage_as_table(_neighbourhoods(matrix, settings))
+    placed = hubs.selectExpr("*", "explode(hubs) AS hub")
+    cores = _cores(matrix, placed, settings)
+    multiplied = map_tiles(
+        _product_tiles(matrix, placed, cores, settings),
+        ["hub", "low", "high"],
+        partial(_multiply_tile, ratio=settings.ratio),
+        "node bigint, root bigint, links bigint",
     )
+    forests = stage_as_table(multiplied.union(_core_forests(cores)))
     linked = (
         forests.groupBy("node")
         .agg(F.expr("sum(links) AS links"))

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from landfall.llm import jaccard
 from landfall.llm.jaccard import (
     NEAR_DUPLICATE_CLASSES_SQL,
     JoinSettings,
@@ -85,6 +86,17 @@ def test_classes_and_links_are_those_of_all_pairs(spark, rule, session):
         assert_rows(jaccard_classes(documents(spark, texts), rule), _all_pairs(texts, rule))
 
 
+def test_a_flood_of_near_copies_takes_linear_work(spark, monkeypatch):
+    tiles, build = [], jaccard._product_tiles
+    monkeypatch.setattr(jaccard, "_product_tiles", lambda *a: tiles.append(build(*a)) or tiles[0])
+    page = words(100, 1)
+    flood = [" ".join([*page[: no % 100], str(no), *page[no % 100 + 1 :]]) for no in range(4000)]
+    docs = documents(spark, [*flood, " ".join(page + words(14, 2))])
+    found = jaccard_classes(docs, JoinSettings(block_rows=50))
+    assert_rows(found, [(0, 4000)] * 4001, "component_id", "n_links")
+    assert 4000 < tiles[0].count() < 4200
+
+
 def test_ties_short_texts_case_spacing_and_length(spark):
     long_words = words(120_000, 1)
     cases = [
