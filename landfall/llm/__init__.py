@@ -8,4 +8,7 @@ Unless its docstring says otherwise, an operator on documents keeps to these rul
 * It keeps the input's columns. One that is named like a result column is replaced by it.
 * Offsets count code points from 0, and ends are exclusive.
 * An empty table gives an empty result with the usual columns.
+
+To bound memory, the operators lower ``spark.sql.execution.arrow.maxBytesPerBatch`` in a session
+that hasn't set it.
 """

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.llm.ragged import offsets_of, run_starts
+from landfall.session import apply_defaults
 from landfall.sinks.scratch import output_folder
 
 # The working arrays for this much text stay in a processor's cache.
@@ -24,6 +25,8 @@ SLICE_BYTES = 1 << 17
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
+# Both the JVM and Python hold a few copies of each batch that travels between them.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _SEND_BYTES = 1 << 20
 _ARCHIVE_NAME = "landfall-code.zip"
 _shipping = threading.Lock()
@@ -53,6 +56,7 @@ def _ship_code(spark: SparkSession) -> None:
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """Prepare the executors, and return a function that gives named columns their types."""
     _ship_code(spark)
+    apply_defaults(spark, _SMALL_BATCHES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(values: Sequence | np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
