@@ -30,7 +30,7 @@ from landfall.llm.batches import (
 from landfall.llm.identifiers import Span, canonical_value, find_identifiers
 from landfall.llm.ragged import Ragged, scramble
 from landfall.llm.text import DIGIT, LETTER, MARK, Texts, spell
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import broadcast_if_small, join_skewed
 from landfall.sinks.scratch import stage_as_table
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -108,7 +108,10 @@ def _term_lists(texts: list[str], rows: pa.RecordBatch) -> Iterator[Columns]:
 def _disclosing_terms(
     docs: DataFrame, mentions: DataFrame, strictness: float, min_support: int
 ) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` whose mutual information reaches the threshold."""
+    """The pairs of ``entity`` and ``term`` whose mutual information reaches the threshold.
+
+    ``recurs`` says whether the entity is in more than one text.
+    """
     entities = (
         mentions.groupBy("entity")
         .agg(F.expr("sum(copies) AS entity_docs"), F.expr("count(*) AS texts"))
@@ -116,8 +119,8 @@ def _disclosing_terms(
     )
     pairs = (
         join_skewed(mentions, entities, ["entity"])
-        .selectExpr("entity", "entity_docs", "copies", "explode(near) AS term")
-        .groupBy("entity", "entity_docs", "term")
+        .selectExpr("*", "texts > 1 AS recurs", "explode(near) AS term")
+        .groupBy("entity", "entity_docs", "recurs", "term")
         .agg(F.expr("sum(copies) AS both_docs"), F.expr("count(*) AS texts"))
         .where(f"texts >= {min_support}")
     )
@@ -131,7 +134,26 @@ def _disclosing_terms(
         .withColumn("information", F.expr(f"log2({docs.count()} / entity_docs)"))
         .withColumn("disclosed", F.expr("information + log2(both_docs / term_docs)"))
         .where(f"disclosed > 0 AND disclosed * {float(strictness)}D >= information")
-        .select("entity", "term")
+        .select("entity", "term", "recurs")
+    )
+
+
+def _terms_to_hide(texts: DataFrame, mentions: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """Each ``text_key`` with those of its ``terms`` that disclose an entity that it mentions.
+
+    A term far from the mention can only be one of them if another text has the two together.
+    """
+    recurring = disclosing.where("recurs").select("entity").distinct()
+    at_risk = join_skewed(mentions, recurring, ["entity"], "left_semi")
+    affected = join_skewed(texts, at_risk, ["text_key"], "left_semi")
+    anywhere = map_texts(affected, _term_lists, "text_key binary, terms array<bigint>")
+    in_question = anywhere.union(mentions.select("text_key", "near"))
+    return (
+        in_question.selectExpr("text_key", "explode(terms) AS term")
+        .transform(join_skewed, broadcast_if_small(disclosing), ["term"])
+        .transform(join_skewed, mentions, ["text_key", "entity"], "left_semi")
+        .groupBy("text_key")
+        .agg(F.expr("collect_set(term) AS terms"))
     )
 
 
@@ -169,7 +191,7 @@ def sanitise(
     protected_terms: Sequence[str] = (),
     *,
     strictness: float = 1.1,
-    min_support: int = 3,
+    min_support: int = 1,
     context_words: int = 20,
 ) -> DataFrame:
     """Add ``pii_spans`` (kind, start, end; by start) and the ``sanitised_text``.
@@ -179,9 +201,10 @@ def sanitise(
     and ``[PROTECTED]``. Anywhere in a document that mentions an entity, the terms that disclose it
     are ``generalised`` (``Quillby`` to ``Qui*``) or ``removed`` (``[REMOVED]``).
 
-    A term occurs with an entity if it is within ``context_words`` of it. That must be so in
-    ``min_support`` different texts, or every rare word would pass for a give-away. With
-    ``strictness`` 1 only terms that never occur apart from the entity go; higher values take more.
+    A term occurs with an entity if it is within ``context_words`` of it. With ``strictness`` 1 only
+    terms that never occur apart from the entity go, such as a rare surname beside an address;
+    higher values take more. A small corpus has many rare words, which ``min_support`` spares by
+    asking that a term occur with the entity in so many different texts.
 
     Documents without an entity are never shuffled and keep their text, be it NULL or empty, with no
     span. Texts of any length are searched whole. Repeated rows stay, and count as documents but not
@@ -203,18 +226,7 @@ def sanitise(
     )
     mentions = stage_as_table(contexts.groupBy(contexts.columns).agg(F.expr("count(*) AS copies")))
     disclosing = stage_as_table(_disclosing_terms(docs, mentions, strictness, min_support))
-
-    at_risk = join_skewed(mentions, disclosing.select("entity").distinct(), ["entity"], "left_semi")
-    affected = join_skewed(keyed.drop("pii_spans"), at_risk, ["text_key"], "left_semi")
-    their_terms = map_texts(affected, _term_lists, "text_key binary, terms array<bigint>")
-    suspects = join_skewed(
-        their_terms.selectExpr("text_key", "explode(terms) AS term"), disclosing, ["term"]
-    )
-    to_hide = (
-        join_skewed(suspects, mentions, ["text_key", "entity"], "left_semi")
-        .groupBy(F.col("text_key").alias(key))
-        .agg(F.collect_set("term").alias(risky))
-    )
+    to_hide = _terms_to_hide(keyed.drop("pii_spans"), mentions, disclosing).toDF(key, risky)
     rewritten = annotate(
         join_skewed(exposed, to_hide, [key], "left"),
         _sanitise_texts,

@@ -1,8 +1,10 @@
 """Personal data. All addresses, numbers and names here are made up for the tests."""
 
 import hashlib
+import math
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -60,7 +62,7 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     others = [f"write to me in quiet hours near {prose(60, seed)}" for seed in range(60)]
     bystander, stranger = "a trip to Quillby", "Quillby news from bob@mail.example in Oddplace"
     texts = [*signed, bystander, stranger, *others]
-    rows = by_id(sanitise(documents(spark, texts), strictness=1.5))
+    rows = by_id(sanitise(documents(spark, texts), strictness=1.5, min_support=3))
     assert rows[0].sanitised_text == f"Qui* {prose(60, 0)} write to [EMAIL] in Qui* near [REMOVED]"
     assert [(span.kind, texts[0][span.start : span.end]) for span in rows[0].pii_spans] == [
         ("generalised", "Quillby"),
@@ -72,7 +74,7 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert all(rows[no].sanitised_text == texts[no] for no in (4, *range(6, len(texts))))
 
     # Quillby is in two more documents, so it discloses 3.46 of the address's 4.04 bits.
-    lenient = by_id(sanitise(documents(spark, texts), strictness=1))
+    lenient = by_id(sanitise(documents(spark, texts), strictness=1, min_support=3))
     assert lenient[0].sanitised_text.endswith("[EMAIL] in Quillby near [REMOVED]")
 
 
@@ -82,12 +84,56 @@ def test_named_entities_are_protected_too_and_copies_give_no_support(spark):
     overlapping = "pay +4111 1111 1111 14 or 4111111111111111@bank.example"
     others = [f"{prose(5, seed % 3)} has and takes {seed}" for seed in range(30)]
     docs = documents(spark, [*cases, *copies, overlapping, *others])
-    rows = by_id(sanitise(docs, ["blue fever"]))
+    rows = by_id(sanitise(docs, ["blue fever"], min_support=3))
     assert rows[0].sanitised_text == f"{prose(5, 0)} has [PROTECTED], takes [REMOVED]"
     assert rows[3].sanitised_text == "call [PHONE] or [IP] about gizmos"
     assert not re.search("[0-9@]|bank", rows[8].sanitised_text)
 
 
+def _spans_by_definition(texts, strictness, reach):
+    """The hidden terms of texts of plain words, from probabilities counted one by one."""
+
+    def forms(words):
+        return {form for word in words for form in (word, f"{word[:3]}*")}
+
+    docs = [text.split() for text in texts]
+    with_term = Counter(form for text in texts for form in forms(re.findall(r"\w+", text)))
+    with_entity, together = Counter(), Counter()
+    for words in docs:
+        for at, entity in ((at, word) for at, word in enumerate(words) if "@" in word):
+            with_entity[entity] += 1
+            near = forms(words[max(at - reach, 0) : at] + words[at + 1 : at + 1 + reach])
+            together.update((entity, form) for form in near)
+
+    def discloses(form, words):
+        return any(
+            strictness * math.log(together[c, form] / with_term[form] / (count / len(docs)))
+            >= -math.log(count / len(docs))
+            for c, count in with_entity.items()
+            if c in words and together[c, form]
+        )
+
+    def fate(word, words):
+        return "removed" if len(word) <= 3 or discloses(f"{word[:3]}*", words) else "generalised"
+
+    return [[(fate(w, words), w) for w in words if discloses(w, words)] for words in docs]
+
+
+def test_hidden_terms_are_those_of_the_definition(spark):
+    texts = [prose(30, seed) for seed in range(150)]
+    for no in range(60):
+        address = f"p{no * no % 41}@mail.example"
+        texts.append(f"{prose(9, no % 7)} z{no % 4} {address} {prose(12, 200 + no)} z{no % 3}")
+    texts += texts[-5:]
+    expected = _spans_by_definition(texts, strictness=1.7, reach=6)
+    rows = by_id(sanitise(documents(spark, texts), strictness=1.7, context_words=6))
+    found = [
+        [(s.kind, text[s.start : s.end]) for s in rows[no].pii_spans if s.kind != "email"]
+        for no, text in enumerate(texts)
+    ]
+    assert found == expected and sum(map(len, expected)) > 100
+
+
 def test_odd_rows(spark):
     rows = annotate_odd_rows(
         spark, lambda docs: sanitise(docs, ["twice", "no id"]), "pii_spans", "sanitised_text"
