@@ -16,7 +16,7 @@ def hadamard(vectors: np.ndarray) -> np.ndarray:
     count, length = vectors.shape
     columns = np.array(vectors.T, order="C")
     for level in range(length.bit_length() - 1):
-        upper, lower = columns.reshape(length >> level + 1, 2, count << level).swapaxes(0, 1)
+        upper, lower = columns.reshape(length >> (level + 1), 2, count << level).swapaxes(0, 1)
         upper[:], lower[:] = upper + lower, upper - lower
     return columns.T / np.sqrt(length)
 
@@ -33,7 +33,7 @@ class CrossPolytopeHash:
         self.tables, self.buckets = tables, 1 << bits
         self._length = 1 << (dimension - 1).bit_length()
         whole, rest = divmod(bits, self._length.bit_length())
-        self._axes = [self._length] * whole + ([1 << rest - 1] if rest else [])
+        self._axes = [self._length] * whole + ([1 << (rest - 1)] if rest else [])
         shape = (tables, len(self._axes), _SIGN_FLIPS, self._length)
         self._signs = np.random.default_rng(seed).choice([-1.0, 1.0], shape)
 

@@ -28,7 +28,7 @@ _PASSAGE = (
 )
 # Windows whose alignments differ by no more than so many inserted or lost tokens are one passage.
 _MAX_SHIFT = 4
-# The screen has a 64-bit word per benchmark window, up to this many (32 MB).
+# The screen has a few 64-bit words per benchmark window, up to this many (32 MB).
 _MAX_SCREEN_WORDS = 1 << 22
 
 
@@ -67,7 +67,7 @@ def _item_windows(texts: list[str], rows: pa.RecordBatch, rule: LeakRule) -> Ite
 
 def _build_screen(windows: DataFrame, count: int) -> np.ndarray:
     """A Bloom filter of the windows, of bounded size, with two bits in one word for each."""
-    words = min(1 << count.bit_length(), _MAX_SCREEN_WORDS)
+    words = min(8 << count.bit_length(), _MAX_SCREEN_WORDS)
     bits = "shiftleft(1L, int(window & 63)) | shiftleft(1L, int(window >> 6 & 63))"
     filled = (
         windows.groupBy(F.expr(f"window >> 12 & {words - 1} AS word"))
@@ -85,8 +85,9 @@ def _screened_windows(
     docs = Templates(texts)
     for width in widths:
         for first, hashes in docs.windows(width):
-            word = screen.value[hashes >> 12 & len(screen.value) - 1]
-            passed = (word >> (hashes & 63)) & (word >> (hashes >> 6 & 63)) & 1 == 1
+            word = screen.value[(hashes >> 12) & (len(screen.value) - 1)]
+            bits = (1 << (hashes & 63)) | (1 << ((hashes >> 6) & 63))
+            passed = (word & bits) == bits
             first = first[passed]
             yield {
                 "window": hashes[passed],
@@ -163,7 +164,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         )
     )
     count, widths = wanted.selectExpr("count(*)", "collect_set(size(slots))").first()
-    screen = docs.sparkSession.sparkContext.broadcast(_build_screen(wanted, 8 * count))
+    screen = docs.sparkSession.sparkContext.broadcast(_build_screen(wanted, count))
     seen = map_texts(
         docs.select("text", text_key().alias("text_key")),
         partial(_screened_windows, widths=widths, screen=screen),

@@ -148,18 +148,19 @@ def _screen_tiles(
 ) -> Iterator[Columns]:
     """A share of the matrix's columns, as one compressed tile per row block and column block.
 
-    Within a block 32 bits name a column. If two collide, a row is merely kept for the exact steps.
+    Of a shingle's hash, 8 bits decide whether it is screened, 24 pick its block and 32 name it
+    there. If two names collide, a row is merely kept for the exact steps.
     """
 
     def entries(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         sets = shingle_sets(texts, width)
-        screened = sets.where(sets.values >> 56 & 255 < 256 * share)
+        screened = sets.where(((sets.values >> 56) & 0xFF) < 256 * share)
         return _set_ids(sets)[screened.owners], screened.values
 
     slices = (entries(texts) for batch in batches for texts, _ in text_slices(batch))
     for row_block in batched(slices, _SLICES_PER_ROW_BLOCK):
         rows, columns = _sole_owners(*map(np.concatenate, zip(*row_block)))
-        blocks = (columns >> 32 & 0xFFFFFF) % column_blocks
+        blocks = ((columns >> 32) & 0xFFFFFF) % column_blocks
         order = np.argsort(blocks.astype(np.min_scalar_type(column_blocks)), kind="stable")
         rows, columns, blocks = rows[order], columns[order], blocks[order]
         opens_tile = run_starts(blocks)
@@ -193,7 +194,7 @@ def _count_lone_shingles(tiles: pa.Table, row_ranges: int) -> Columns:
     set_ids, lengths, shingles = _flat(tiles, "set_ids", "lengths", "shingles")
     owners, _ = _sole_owners(np.repeat(set_ids, lengths), shingles)
     set_ids, lone = np.unique(owners[owners != 0], return_counts=True)
-    ranges = ((set_ids >> 32) + 2**31) * row_ranges >> 32
+    ranges = (((set_ids >> 32) + 2**31) * row_ranges) >> 32
     edges = np.append(np.flatnonzero(run_starts(ranges)), len(ranges))
     packed = {"set_ids": Ragged(set_ids, edges).to_arrow(), "lone": Ragged(lone, edges).to_arrow()}
     return {"row_range": ranges[edges[:-1]], **packed}

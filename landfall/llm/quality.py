@@ -78,10 +78,10 @@ def extract_features(texts: list[str], metadata: pa.Array) -> Features:
     spans = batch.runs(batch.has(LETTER | MARK | DIGIT))
     words = Ragged(batch.hashes(spans), spans.offsets)
     facts = Ragged.from_arrow(metadata)
-    slots, uses = Ragged(words.values & _HASHED_SLOTS - 1, words.offsets).tally()
+    slots, uses = Ragged(words.values & (_HASHED_SLOTS - 1), words.offsets).tally()
     amounts = np.sqrt(uses / words.lengths[slots.owners])
     row_ends = slots.offsets[1:][facts.owners]
-    with_facts = np.insert(slots.values, row_ends, facts.values & _HASHED_SLOTS - 1)
+    with_facts = np.insert(slots.values, row_ends, facts.values & (_HASHED_SLOTS - 1))
     return Features(
         _structure(batch, words),
         Ragged(with_facts.astype(np.int32), slots.offsets + facts.offsets),

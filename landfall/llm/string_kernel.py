@@ -56,7 +56,7 @@ def _norms(codes: np.ndarray, skips: np.ndarray) -> np.ndarray:
     first[:: len(skips)] = True
     factors = SKIP_FACTOR ** np.arange(MOST_SKIPS + 1)
     runs = np.cumsum(first) - 1
-    totals = np.bincount(runs, factors.take(ordered & (1 << skip_bits) - 1))
+    totals = np.bincount(runs, factors.take(ordered & ((1 << skip_bits) - 1)))
     return np.sqrt(np.add.reduceat(totals**2, runs[:: len(skips)]))
 
 

@@ -61,15 +61,15 @@ class Templates:
         tokens = batch.runs(batch.has(LETTER | MARK) + 2 * numeral.astype(np.uint8))
         self.values = batch.hashes(tokens)
 
-        def listed(*word_list: str | tuple[str, ...]) -> np.ndarray:
-            return _word_list(*word_list).get_indexer(self.values) >= 0
+        def listed(words: pd.Index) -> np.ndarray:
+            return words.get_indexer(self.values) >= 0
 
         by_text = Ragged(self.values, tokens.offsets)
         self.owners, self.places = by_text.owners, by_text.positions()
         self.lengths = by_text.lengths
-        number = digit[tokens.starts] | listed(_NUMBER_WORDS)
-        unit = np.roll(number, 1) & (self.places > 0) & listed(_UNIT_WORDS, ("", "s"))
-        name = capital[tokens.starts] & ~capital[tokens.ends - 1] & ~listed(_OPENERS)
+        number = digit[tokens.starts] | listed(_word_list(_NUMBER_WORDS))
+        unit = np.roll(number, 1) & (self.places > 0) & listed(_word_list(_UNIT_WORDS, ("", "s")))
+        name = capital[tokens.starts] & ~capital[tokens.ends - 1] & ~listed(_word_list(_OPENERS))
         kinds = [Slot.NUMBER, Slot.UNIT, Slot.NAME]
         self.slots = np.select([number, unit, name], kinds, Slot.FIXED)
         origins = batch.offsets[self.owners]

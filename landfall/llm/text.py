@@ -117,7 +117,7 @@ class WordMemo:
         """The function's numbers for each of some slices of an array of code points."""
         known, remembered = self._known, self._remembered
         hashes = SliceHasher(codes)(starts, ends)
-        places = hashes & len(known) - 1
+        places = hashes & (len(known) - 1)
         results = remembered.take(places, axis=0)
         missed = np.flatnonzero(known[places] != hashes)
         _, first, numbers = np.unique(hashes[missed], return_index=True, return_inverse=True)

@@ -37,6 +37,13 @@ _DISGUISES = 1000
 _LONE_SENTENCE_WEIGHT = 0.25
 
 
+def _groups(opens: np.ndarray, fewest: int) -> np.ndarray:
+    """The first word and the end of each group of enough words, given where groups open."""
+    edges = np.append(np.flatnonzero(opens), len(opens))
+    large = np.flatnonzero(np.diff(edges) >= fewest)
+    return np.stack([edges[large], edges[large + 1]])
+
+
 class _Spellings:
     """The ``sentences`` of a batch of texts, and their spellings in lower-case letters.
 
@@ -53,19 +60,19 @@ class _Spellings:
         letters = batch.spell(words)
         sentence = np.searchsorted(self.sentences.starts, words.starts, "right") - 1
         single = letters.lengths == 1
-        new_token = run_starts(np.cumsum(space)[words.starts])
-        new_series = run_starts(sentence) | ~single | ~np.roll(single, 1)
-
-        firsts, lasts = [np.arange(len(letters))], [np.arange(len(letters)) + 1]
-        for opens, fewest in ((new_token, 2), (new_series, 3)):
-            edges = np.append(np.flatnonzero(opens), len(opens))
-            joined = np.flatnonzero(np.diff(edges) >= fewest)
-            firsts.append(edges[joined])
-            lasts.append(edges[joined + 1])
-        first = np.concatenate(firsts)
-        starts, ends = letters.offsets[first], letters.offsets[np.concatenate(lasts)]
+        first, beyond = np.hstack(
+            [
+                _groups(np.ones(len(letters), bool), 1),
+                # Words with only punctuation or digits between them.
+                _groups(run_starts(np.cumsum(space)[words.starts]), 2),
+                # Single letters in a row.
+                _groups(run_starts(sentence) | ~single | ~np.roll(single, 1), 3),
+            ]
+        )
+        starts, ends = letters.offsets[first], letters.offsets[beyond]
         stride = _LONGEST_SPELLING // 2
-        windows = Ragged.ranges(0 * starts, np.maximum((ends - starts - 1) // stride, 1))
+        window_counts = np.maximum((ends - starts - 1) // stride, 1)
+        windows = Ragged.ranges(np.zeros_like(starts), window_counts)
 
         self.letters = letters.values
         self.starts = starts[windows.owners] + stride * windows.values
