@@ -1,7 +1,5 @@
 """Jobs that depend on each other, and what that means for moving them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,26 +10,20 @@ from landfall.sources.listings import read_capture
 from landfall.sources.resources import JOBS
 from landfall.sources.tables import read_table
 
-CALLED_JOBS = "array_distinct(array_compact(tasks.run_job_task.job_id))"
+_CALLED_JOBS = "array_distinct(array_compact(tasks.run_job_task.job_id))"
 
 
 def _read_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed job as a ``node``, with the ids that it ``calls``."""
     jobs = read_capture(spark, data_dir, [JOBS], ["tasks"]).keyed_records()
-    return stage(jobs.selectExpr("workspace", "record_id AS node", f"{CALLED_JOBS} AS calls"))
+    return stage(jobs.selectExpr("workspace", "record_id AS node", f"{_CALLED_JOBS} AS calls"))
 
 
-def _calls_between(jobs: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _calls_between(jobs: DataFrame) -> DataFrame:
     """Graph edges for the calls whose callee is among the jobs too."""
-    calls = jobs.selectExpr(*scope, "node AS tail", "explode(calls) AS head")
-    return join_skewed(calls, jobs.withColumnRenamed("node", "head"), [*scope, "head"], "left_semi")
-
-
-def with_creation_stage(jobs: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add ``stage``: one more than that of any job it calls, or NULL if calls lead into a cycle."""
-    lengths = longest_paths(_calls_between(jobs, scope), scope).selectExpr("*", "true AS linked")
-    staged = join_skewed(jobs, lengths, [*scope, "node"], "left")
-    return staged.selectExpr("* EXCEPT (length, linked)", "IF(linked, length, 0) AS stage")
+    calls = jobs.selectExpr("workspace", "node AS tail", "explode(calls) AS head")
+    callees = jobs.withColumnRenamed("node", "head")
+    return join_skewed(calls, callees, ["workspace", "head"], "left_semi")
 
 
 def job_recreate_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +31,10 @@ def job_recreate_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A job whose calls lead into a cycle is ``blocked`` and has no stage.
     """
-    return with_creation_stage(_read_jobs(spark, data_dir), ["workspace"]).selectExpr(
-        "workspace", "node AS job_id", "stage", "stage IS NULL AS blocked"
+    jobs = _read_jobs(spark, data_dir)
+    lengths = longest_paths(_calls_between(jobs), ["workspace"]).selectExpr("*", "true AS linked")
+    return join_skewed(jobs, lengths, ["workspace", "node"], "left").selectExpr(
+        "workspace", "node AS job_id", "IF(linked, length, 0) AS stage", "stage IS NULL AS blocked"
     )
 
 
@@ -57,7 +51,7 @@ def job_migration_units(spark: SparkSession, data_dir: str) -> DataFrame:
     writers = join_skewed(writes, jobs.select(job), ["node"])
     first_writers = writers.groupBy(*place).agg(F.expr("min(node) AS head"))
     sharing = join_skewed(writers, first_writers, place).selectExpr("workspace", "node", "head")
-    links = _calls_between(jobs, ["workspace"]).union(sharing)
+    links = _calls_between(jobs).union(sharing)
     members = stage(connected_components(links, ["workspace"]))
     units = members.groupBy(*unit).agg(F.expr("min(node) AS least"), F.expr("count(*) AS size"))
     return jobs.join(join_skewed(members, units, unit), job, "left").selectExpr(

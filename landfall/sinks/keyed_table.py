@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from landfall.operators.joins import broadcast_if_small, join_skewed
 from landfall.operators.ordered import latest
@@ -99,7 +100,7 @@ class KeyedTable:
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's own types, on which a key's hash depends."""
-        types = dict(empty_table(self.folder.spark, self.schema).dtypes)
+        types = {column.name: column.dataType for column in StructType.fromDDL(self.schema)}
         return rows.withColumns({c: rows[c].cast(types[c]) for c in rows.columns if c in types})
 
     def _bucket(self, buckets: int) -> str:
