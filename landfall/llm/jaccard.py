@@ -79,8 +79,8 @@ NEAR_DUPLICATE_CLASSES_SQL = r"""
            (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
     FROM sizes"""
 
-_COLUMN_BLOCK_ENTRIES = 1 << 20
-_SLICES_PER_ROW_BLOCK = 96
+_COLUMN_BLOCK_ENTRIES = 1 << 19
+_SLICES_PER_ROW_BLOCK = 32
 # The screen looks at this many times the share of columns that a row may have to itself.
 _SCREEN_MARGIN = 1.5
 

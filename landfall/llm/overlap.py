@@ -9,8 +9,8 @@ from landfall.llm.ragged import Ragged, offsets_of, run_starts
 
 # Adding one pair to the counts costs about as much as this many dense multiplications.
 _SPARSE_COST = 256
-_DENSE_COLUMNS = 1024
-_PAIRS_AT_ONCE = 1 << 20
+_DENSE_COLUMNS = 256
+_PAIRS_AT_ONCE = 1 << 17
 
 
 def _by_column(matrix: Ragged, columns: np.ndarray, width: int) -> Ragged:

@@ -35,7 +35,7 @@ from landfall.sinks.scratch import stage_as_table
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _STEM_LENGTH = 3
-_SLICES_PER_COUNT = 160
+_SLICES_PER_COUNT = 80
 
 
 class _Terms:
