@@ -3,6 +3,10 @@
 Both sides are reduced to templates, and windows of those are joined by hash. The windows that
 line up form a passage, which is a leak if it fills the item's slots consistently: where the item
 repeats a value, the passage repeats its own.
+
+The windows that a text shares with the benchmark are its *excerpt*. Items are compared with the
+distinct excerpts, not with the texts, so a stock phrase that is in many items and many documents is
+checked once per item.
 """
 
 from collections import Counter, defaultdict
@@ -23,8 +27,8 @@ from landfall.operators.joins import broadcast_if_small, join_skewed
 from landfall.sinks.scratch import stage_as_table
 
 _PASSAGE = (
-    "struct<start: int, end: int, matched_tokens: int, coverage: double, changed_slots: int, "
-    "slot_consistency: double>"
+    "struct<first_window: int, last_window: int, matched_tokens: int, coverage: double, "
+    "changed_slots: int, slot_consistency: double>"
 )
 # Windows whose alignments differ by no more than so many inserted or lost tokens are one passage.
 _MAX_SHIFT = 4
@@ -122,8 +126,8 @@ def _describe_passage(alignments: list[list[dict]], item_tokens: int) -> dict:
         tokens.update(enumerate(paired, window["item_place"]))
     fillings = [token for _, token in sorted(tokens.items()) if token[0] != Slot.FIXED]
     return {
-        "start": min(window["start"] for window in windows),
-        "end": max(window["end"] for window in windows),
+        "first_window": min(window["number"] for window in windows),
+        "last_window": max(windows, key=lambda each: each["place"] + len(each["found"]))["number"],
         "matched_tokens": len(tokens),
         "coverage": len(tokens) / item_tokens,
         "changed_slots": sum(expected != found for _, expected, found in fillings),
@@ -146,23 +150,30 @@ def _check_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         shared = zip(batch["windows"], batch["item_tokens"].to_pylist())
         passages = [_passages(windows.as_py(), tokens) for windows, tokens in shared]
-        yield {"text_key": batch["text_key"], "item_key": batch["item_key"], "passages": passages}
+        keys = {name: batch[name] for name in ("excerpt_key", "item_key")}
+        yield {**keys, "passages": passages}
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """One row per ``text_key``, ``item_id`` and leaked passage."""
-    items = benchmark.select("item_id", "text", text_key().alias("item_key"))
+def _benchmark_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each distinct window of each distinct item, with the places where the item has it."""
     every_window = map_texts(
         items.drop("item_id").distinct(),
         partial(_item_windows, rule=rule),
         "window bigint, item_key binary, item_tokens int, item_place int, slots array<tinyint>, "
         "expected array<bigint>",
     )
-    wanted = stage_as_table(
+    return stage_as_table(
         every_window.groupBy("window", "item_key", "item_tokens", "slots", "expected").agg(
             F.expr("collect_list(item_place) AS item_places")
         )
     )
+
+
+def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``excerpt`` of each ``text_key`` that has one, and its windows' ``starts`` and ``ends``.
+
+    Places count from an excerpt's first window, so its key doesn't depend on the text around it.
+    """
     count, widths = wanted.selectExpr("count(*)", "collect_set(size(slots))").first()
     screen = docs.sparkSession.sparkContext.broadcast(_build_screen(wanted, count))
     seen = map_texts(
@@ -170,21 +181,44 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         partial(_screened_windows, widths=widths, screen=screen),
         "window bigint, text_key binary, place int, start int, end int, found array<bigint>",
     )
-    window = "struct(place, start, end, found, item_places, slots, expected)"
+    relative = "struct(number, hit.place - hits[0].place AS place, hit.window, hit.found)"
+    return stage_as_table(
+        join_skewed(seen.distinct(), wanted.select("window").distinct(), ["window"], "left_semi")
+        .groupBy("text_key")
+        .agg(F.expr("sort_array(collect_list(struct(place, window, found, start, end))) AS hits"))
+        .selectExpr(
+            "text_key",
+            "hits.start AS starts",
+            "hits.end AS ends",
+            f"transform(hits, (hit, number) -> {relative}) AS excerpt",
+        )
+        .selectExpr("*", "unhex(md5(to_json(excerpt))) AS excerpt_key")
+    )
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
+    """The texts' excerpts, and one row per ``excerpt_key``, ``item_id`` and leaked passage."""
+    items = benchmark.select("item_id", "text", text_key().alias("item_key"))
+    wanted = _benchmark_windows(items, rule)
+    excerpts = _excerpts(docs, wanted)
+    window = "struct(number, place, found, item_places, slots, expected)"
     shared = (
-        join_skewed(seen.distinct(), wanted, ["window"])
-        .groupBy("text_key", "item_key", "item_tokens")
+        excerpts.selectExpr("excerpt_key", "inline(excerpt)")
+        .distinct()
+        .transform(join_skewed, wanted, ["window"])
+        .groupBy("excerpt_key", "item_key", "item_tokens")
         .agg(F.expr(f"collect_list({window}) AS windows"))
     )
     passages = (
         map_batches(
-            shared, _check_slots, f"text_key binary, item_key binary, passages array<{_PASSAGE}>"
+            shared, _check_slots, f"excerpt_key binary, item_key binary, passages array<{_PASSAGE}>"
         )
-        .selectExpr("text_key", "item_key", "inline(passages)")
+        .selectExpr("excerpt_key", "item_key", "inline(passages)")
         .where(f"matched_tokens >= {rule.min_tokens} OR coverage >= {rule.min_coverage}")
         .where(f"slot_consistency >= {rule.min_consistency}")
     )
-    return join_skewed(passages, items.drop("text").distinct(), ["item_key"]).drop("item_key")
+    leaked = join_skewed(passages, items.drop("text").distinct(), ["item_key"])
+    return excerpts.drop("excerpt"), leaked.drop("item_key")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -194,17 +228,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``end`` in the text, the ``matched_tokens`` and their ``coverage`` of the item, the number of
     ``changed_slots`` (0 in a plain copy) and the ``slot_consistency``; leaks are in that order.
 
-    Only windows that pass a Bloom filter of the benchmark leave their task, and copies of a text
+    Only windows that pass a Bloom filter of the benchmark leave their task, and equal excerpts
     are checked once. NULL and empty texts leak nothing and are leaked by nothing; long ones are
     searched whole. Items with one text are all reported, a repeated item once. Repeated documents
     stay, and an input column named ``leaks`` is replaced.
     """
     key = spare_name(docs, "text_key")
-    leak = "struct(item_id, start, end, matched_tokens, coverage, changed_slots, slot_consistency)"
-    by_text = (
-        _leaks(docs, benchmark, rule)
-        .groupBy(F.col("text_key").alias(key))
-        .agg(F.expr(f"array_sort(collect_list({leak})) AS leaks"))
+    excerpts, leaked = _leaks(docs, benchmark, rule)
+    passage = F.struct(*leaked.drop("excerpt_key").columns)
+    by_excerpt = leaked.groupBy("excerpt_key").agg(F.collect_list(passage).alias("passages"))
+    leak = """struct(
+        p.item_id, starts[p.first_window] AS start, ends[p.last_window] AS end,
+        p.matched_tokens, p.coverage, p.changed_slots, p.slot_consistency)"""
+    by_text = join_skewed(excerpts, by_excerpt, ["excerpt_key"]).selectExpr(
+        f"text_key AS {key}", f"array_sort(transform(passages, p -> {leak})) AS leaks"
     )
     joined = join_skewed(docs.drop("leaks").withColumn(key, text_key()), by_text, [key], "left")
     return joined.withColumn("leaks", F.expr("coalesce(leaks, array())")).drop(key)
@@ -213,6 +250,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, unchanged, for which ``find_leaks`` finds nothing."""
     key = spare_name(docs, "text_key")
-    leaking = _leaks(docs, benchmark, rule).selectExpr(f"text_key AS {key}").distinct()
-    unwanted = broadcast_if_small(stage_as_table(leaking))
+    excerpts, leaked = _leaks(docs, benchmark, rule)
+    telling = leaked.select("excerpt_key").distinct()
+    leaking = join_skewed(excerpts, telling, ["excerpt_key"], "left_semi")
+    unwanted = broadcast_if_small(stage_as_table(leaking.selectExpr(f"text_key AS {key}")))
     return join_skewed(docs.withColumn(key, text_key()), unwanted, [key], "left_anti").drop(key)

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from landfall.llm import decontamination
+from landfall.llm.batches import map_batches
 from landfall.llm.decontamination import drop_leaks, find_leaks, slot_consistency
 from landfall.llm.queries import benchmark_leaks
 from landfall.llm.tables import read_corpus
@@ -73,6 +75,31 @@ def test_two_variants_in_one_text_are_checked_apart(spark, benchmark):
     assert [(leak.changed_slots, leak.slot_consistency) for leak in row.leaks] == [(0, 1), (11, 1)]
 
 
+def test_equal_excerpts_keep_their_own_places(spark, benchmark):
+    quotes = [ORIGINAL, ORIGINAL.replace(" ", "  "), ORIGINAL.replace(" ", "\n")]
+    texts = [f"{prose(10 * no, no)} {quote} {prose(5, no)}" for no, quote in enumerate(quotes)]
+    rows = by_id(find_leaks(documents(spark, texts), benchmark))
+    for no, quote in enumerate(quotes):
+        (leak,) = rows[no].leaks
+        assert texts[no][leak.start : leak.end] == quote.rstrip("?")
+
+
+def test_a_stock_phrase_is_checked_once_per_item_and_not_per_document(spark, monkeypatch):
+    phrase = "pick the best of the following four answers below"
+    items = [f"{phrase} {prose(30, no, 'vö')}" for no in range(40)]
+    texts = [f"{prose(no, no)} {phrase} {prose(9, -no)}" for no in range(200)] + [items[7]]
+    checked = []
+
+    def counting(pairs, *arguments):
+        checked.append(pairs.count())
+        return map_batches(pairs, *arguments)
+
+    monkeypatch.setattr(decontamination, "map_batches", counting)
+    found = find_leaks(documents(spark, texts), table(spark, enumerate(items), ITEMS))
+    assert_rows(found.selectExpr("doc_id", "explode(leaks.item_id)"), [(200, 7)])
+    assert checked == [2 * len(items)]
+
+
 @pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
 def test_only_leaking_rows_are_dropped(spark, benchmark, session):
     docs = documents(spark, [*CASES.values(), None, None])
