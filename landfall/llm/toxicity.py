@@ -28,6 +28,7 @@ _RESULT = "score double, toxic_sentences array<struct<start: int, end: int, marg
 _LONGEST_SPELLING = 24
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SENTENCES_PER_TEXT = 4
+_FULL_EVIDENCE_USES = 4
 _WORST_SPELLINGS = 3
 _MINING_PASSES = 3
 _NEGATIVES_PER_PASS = 3000
@@ -157,17 +158,21 @@ def _suspicion(spellings: Ragged, uses: pd.DataFrame, labels: np.ndarray) -> np.
     """How strongly each spelling, or its stem, is confined to toxic texts: a log-likelihood ratio.
 
     A use between the same two neighbours counts against it only once. Otherwise every rare word of
-    a much-copied toxic document would be suspect.
+    a much-copied toxic document would be suspect. A few different uses in one text do add up,
+    because abuse recurs within a text and a chance word doesn't. That tells the two apart even in a
+    language with only one or two toxic texts.
     """
     strongest = np.zeros(len(spellings))
     usual = labels[uses["text"]].mean()
     contexts = window_hashes(np.pad(uses["number"], 1), 3)
     telling = ~pd.Series(contexts).duplicated() | (labels[uses["text"]] == 0)
-    once = uses.loc[telling, ["number", "text"]].drop_duplicates()
-    numbers, texts = once["number"].to_numpy(), once["text"].to_numpy()
+    numbers, texts = (uses.loc[telling, column].to_numpy() for column in ("number", "text"))
     for cues in _cues(spellings):
-        cue, text = np.divmod(pd.unique(cues[numbers] * len(labels) + texts), len(labels))
-        clean, toxic = (np.bincount(cue, labels[text] == label, len(cues)) for label in (0, 1))
+        pairs, counts = np.unique(cues[numbers] * len(labels) + texts, return_counts=True)
+        cue, text = np.divmod(pairs, len(labels))
+        evidence = np.minimum(counts, _FULL_EVIDENCE_USES)
+        toxic = np.bincount(cue, evidence * labels[text], len(cues))
+        clean = np.bincount(cue, evidence, len(cues)) - toxic
         # The alternative is that a clean text is at least this much less likely to hold the cue.
         confined = usual / (usual + (1 - usual) / 50)
         ratio = toxic * np.log(confined / usual) + clean * np.log((1 - confined) / (1 - usual))

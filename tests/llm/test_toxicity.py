@@ -85,6 +85,17 @@ def test_one_sentence_is_found_at_the_end_of_a_long_text(spark, model):
     assert texts[0][found.start : found.end] == "What a blockhead you are."
 
 
+def test_a_single_toxic_document_teaches_the_stem_that_recurs_in_it(spark):
+    rant = ". ".join(
+        f"{prose(12, no)} {insult} {prose(12, no + 10)}"
+        for no, insult in enumerate(["dimwit", "dimwits", "dimwitted", "dimwittery"])
+    )
+    docs = documents(spark, [f"Quince jelly. {rant}", *(prose(80, no) for no in range(20, 30))])
+    taught = fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id = 0) AS label"))
+    rows = by_id(score_toxicity(documents(spark, ["You dimwit.", "Quince jelly."]), taught))
+    assert [len(rows[no].toxic_sentences) for no in range(2)] == [1, 0]
+
+
 def test_odd_rows(spark, model):
     rows = annotate_odd_rows(spark, lambda d: score_toxicity(d, model), "score", "toxic_sentences")
     assert all(0 <= row.score < 0.5 and not row.toxic_sentences for row in rows.values())
