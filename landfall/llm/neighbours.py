@@ -39,6 +39,24 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(rows: DataFrame, neighbours: int) -> DataFrame:
+    """The rows that can be among a query's nearest ``neighbours``.
+
+    Equal vectors tie and ties go to the smaller id, so only their first few ids can ever be found:
+    one more than wanted, as one may be the query's own. Searching just those gives the same result,
+    without comparing a crowd of copies with all the queries among them.
+    """
+    digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), "embedding") for seed in range(2)}
+    keyed, key = rows.withColumns(digests), list(digests)
+    first = top_rows(keyed.select(*key, "vec_id"), key, ["vec_id"], neighbours + 1)
+    crowds = first.where(f"rank > {neighbours}").selectExpr(*key, "vec_id AS last_id")
+    return (
+        join_skewed(keyed, broadcast_if_small(stage_as_table(crowds)), key, "left")
+        .where("last_id IS NULL OR vec_id <= last_id")
+        .select(rows.columns)
+    )
+
+
 def _vectors(rows: pa.RecordBatch | pa.Table, dimension: int) -> np.ndarray:
     """The embeddings as doubles, padded with zeros and scaled, exactly, so that none overflows."""
     lists = Ragged.from_arrow(rows["embedding"])
@@ -122,9 +140,13 @@ def _search_tile(tile: pa.Table, dimension: int, count: int) -> Columns:
 
 @dataclass(frozen=True)
 class CosineIndex:
-    """Vectors with their ``buckets``, and the ``probes`` per table that gave ``sample_recall``."""
+    """Vectors with their ``buckets``, and the ``probes`` per table that gave ``sample_recall``.
+
+    ``rows`` has every vector, and ``contenders`` those that no run of equal ones always outranks.
+    """
 
     rows: DataFrame
+    contenders: DataFrame
     dimension: int
     family: CrossPolytopeHash
     neighbours: int
@@ -154,7 +176,7 @@ class CosineIndex:
 
     def _nearest_in_buckets(self, probing: DataFrame) -> DataFrame:
         """Crowded buckets are cut into a grid of tiles, by blocks of their vectors and queries."""
-        sides = [(self.rows, "false"), (probing, "true")]
+        sides = [(self.contenders, "false"), (probing, "true")]
         vectors, queries = (
             rows.selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket", f"{flag} AS asking")
             for rows, flag in sides
@@ -244,13 +266,14 @@ def build_index(
     family = CrossPolytopeHash(dimension, bits, tables, seed)
     assign = partial(_assign_buckets, family=family, dimension=dimension)
     rows = stage_as_table(map_batches(_usable(embeddings), assign, _bucketed_schema(embeddings)))
+    contenders = _contenders(rows, neighbours)
 
     sample = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_queries).toArrow()
     scanned = map_batches(
-        rows,
+        contenders,
         partial(_scan_all, queries=sample, dimension=dimension, count=neighbours),
         "query_no int, score double, vec_id bigint, buckets array<bigint>",
     )
     truth = top_rows(scanned, ["query_no"], ["score DESC", "vec_id"], neighbours).toArrow()
     probes, measured = _tune_probes(family, _vectors(sample, dimension), truth, recall)
-    return CosineIndex(rows, dimension, family, neighbours, probes, measured)
+    return CosineIndex(rows, contenders, dimension, family, neighbours, probes, measured)

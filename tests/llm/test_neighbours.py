@@ -60,6 +60,17 @@ def test_clustered_vectors_need_few_probes_and_a_crowded_bucket_loses_nothing(sp
     assert_rows(found.where("query_id = 150"), [(0,), (3,), (6,), (9,), (12,)], "vec_id")
 
 
+def test_a_crowd_of_copies_is_searched_through_its_first_ids(spark):
+    rows = [(no, [1.0, 2.0]) for no in range(3000)] + [(3000, [1.0, 2.5]), (3001, [-1.0, 0.0])]
+    embeddings = table(spark, rows, SCHEMA)
+    index = build_index(embeddings, neighbours=3)
+    assert (index.rows.count(), index.contenders.count()) == (3002, 6)
+    nearest = {1: [0, 2, 3], 3: [0, 1, 2], 2999: [0, 1, 2], 3000: [0, 1, 2]}
+    expected = [(query, *ranked) for query, ids in nearest.items() for ranked in enumerate(ids, 1)]
+    found = index.search(embeddings.where(f"vec_id IN {tuple(nearest)}"))
+    assert_rows(found, expected, "query_id", "rank", "vec_id")
+
+
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     usable = [(0, [1, 0]), (1, [-1e300, 0]), *[(2, [0, 1e-300])] * 2, (3, [2]), (3, [-1])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
