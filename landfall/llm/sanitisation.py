@@ -105,53 +105,81 @@ def _term_lists(texts: list[str], rows: pa.RecordBatch) -> Iterator[Columns]:
     yield {"text_key": rows["text_key"], "terms": _Terms(texts).distinct().to_arrow()}
 
 
-def _disclosing_terms(
-    docs: DataFrame, mentions: DataFrame, strictness: float, min_support: int
-) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` whose mutual information reaches the threshold.
+def _cohorts(mentions: DataFrame, min_support: int) -> DataFrame:
+    """A row per text and ``cohort``: those of its entities that are in exactly the same texts.
 
-    ``recurs`` says whether the entity is in more than one text.
+    The same terms disclose them all, so a long list of addresses is paired with its words once.
+    ``recurs`` says whether the cohort is in more than one text.
     """
     entities = (
         mentions.groupBy("entity")
-        .agg(F.expr("sum(copies) AS entity_docs"), F.expr("count(*) AS texts"))
+        .agg(
+            F.expr("bit_xor(xxhash64(text_key)) AS cohort"),
+            F.expr("sum(copies) AS entity_docs"),
+            F.expr("count(*) AS texts"),
+        )
         .where(f"texts >= {min_support}")
     )
-    pairs = (
+    return (
         join_skewed(mentions, entities, ["entity"])
-        .selectExpr("*", "texts > 1 AS recurs", "explode(near) AS term")
-        .groupBy("entity", "entity_docs", "recurs", "term")
-        .agg(F.expr("sum(copies) AS both_docs"), F.expr("count(*) AS texts"))
+        .groupBy("text_key", "copies", "cohort", "entity_docs", F.expr("texts > 1 AS recurs"))
+        .agg(F.expr("array_distinct(flatten(collect_list(near))) AS near"))
+    )
+
+
+def _candidates(texts: DataFrame, cohorts: DataFrame, always_whole: bool) -> DataFrame:
+    """Add each text's ``terms``. Unless ``always_whole``, a one-text cohort gets the near ones."""
+    lists = map_texts(texts, _term_lists, "text_key binary, terms array<bigint>").distinct()
+    terms = F.when(F.col("recurs") | always_whole, F.col("terms")).otherwise(F.col("near"))
+    return join_skewed(lists, cohorts, ["text_key"]).withColumn("terms", terms).drop("near")
+
+
+def _disclosing_terms(
+    docs: DataFrame, candidates: DataFrame, strictness: float, min_support: int
+) -> DataFrame:
+    """The pairs of ``cohort`` and ``term`` whose mutual information reaches the threshold."""
+    together = candidates.selectExpr(
+        "cohort", "entity_docs", "recurs", "explode(terms) AS term", "copies AS both_docs"
+    )
+    pairs = (
+        together.where("recurs")
+        .groupBy("cohort", "entity_docs", "recurs", "term")
+        .agg(F.expr("sum(both_docs) AS both_docs"), F.expr("count(*) AS texts"))
         .where(f"texts >= {min_support}")
+        .drop("texts")
+        .union(together.where("NOT recurs"))
     )
     frequencies = (
         map_batches(docs.select("text"), _document_frequencies, "term bigint, term_docs bigint")
         .groupBy("term")
         .agg(F.expr("sum(term_docs) AS term_docs"))
     )
+    # Spark takes exploded lists to be as small as their file, and would broadcast them.
     return (
-        join_skewed(pairs, frequencies, ["term"])
+        join_skewed(pairs.hint("merge"), frequencies, ["term"])
         .withColumn("information", F.expr(f"log2({docs.count()} / entity_docs)"))
         .withColumn("disclosed", F.expr("information + log2(both_docs / term_docs)"))
         .where(f"disclosed > 0 AND disclosed * {float(strictness)}D >= information")
-        .select("entity", "term", "recurs")
+        .select("cohort", "term", "recurs")
     )
 
 
-def _terms_to_hide(texts: DataFrame, mentions: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """Each ``text_key`` with those of its ``terms`` that disclose an entity that it mentions.
-
-    A term far from the mention can only be one of them if another text has the two together.
-    """
-    recurring = disclosing.where("recurs").select("entity").distinct()
-    at_risk = join_skewed(mentions, recurring, ["entity"], "left_semi")
-    affected = join_skewed(texts, at_risk, ["text_key"], "left_semi")
-    anywhere = map_texts(affected, _term_lists, "text_key binary, terms array<bigint>")
-    in_question = anywhere.union(mentions.select("text_key", "near"))
+def _terms_to_hide(candidates: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """Each ``text_key`` with those of its ``terms`` that disclose an entity that it mentions."""
+    in_one_text = join_skewed(
+        disclosing.where("NOT recurs"),
+        candidates.where("NOT recurs").select("cohort", "text_key"),
+        ["cohort"],
+    )
+    in_several = join_skewed(
+        candidates.where("recurs").selectExpr("cohort", "text_key", "explode(terms) AS term"),
+        broadcast_if_small(disclosing.where("recurs")),
+        ["cohort", "term"],
+        "left_semi",
+    )
     return (
-        in_question.selectExpr("text_key", "explode(terms) AS term")
-        .transform(join_skewed, broadcast_if_small(disclosing), ["term"])
-        .transform(join_skewed, mentions, ["text_key", "entity"], "left_semi")
+        in_one_text.select("text_key", "term")
+        .union(in_several.select("text_key", "term"))
         .groupBy("text_key")
         .agg(F.expr("collect_set(term) AS terms"))
     )
@@ -192,7 +220,7 @@ def sanitise(
     *,
     strictness: float = 1.1,
     min_support: int = 1,
-    context_words: int = 20,
+    context_words: int | None = None,
 ) -> DataFrame:
     """Add ``pii_spans`` (kind, start, end; by start) and the ``sanitised_text``.
 
@@ -201,10 +229,12 @@ def sanitise(
     and ``[PROTECTED]``. Anywhere in a document that mentions an entity, the terms that disclose it
     are ``generalised`` (``Quillby`` to ``Qui*``) or ``removed`` (``[REMOVED]``).
 
-    A term occurs with an entity if it is within ``context_words`` of it. With ``strictness`` 1 only
-    terms that never occur apart from the entity go, such as a rare surname beside an address;
+    A term occurs with an entity if one text holds both, however far apart. With ``strictness`` 1
+    only terms that never occur apart from the entity go, such as a rare surname above an address;
     higher values take more. A small corpus has many rare words, which ``min_support`` spares by
-    asking that a term occur with the entity in so many different texts.
+    asking that a term occur with the entity in so many different texts. An entity in just one text
+    is disclosed by every word unique to that text; for such entities alone, ``context_words``
+    spares the terms that never come within so many words of a mention.
 
     Documents without an entity are never shuffled and keep their text, be it NULL or empty, with no
     span. Texts of any length are searched whole. Repeated rows stay, and count as documents but not
@@ -221,12 +251,14 @@ def sanitise(
 
     contexts = map_texts(
         keyed,
-        partial(_contexts, reach=context_words),
+        partial(_contexts, reach=context_words or 0),
         "text_key binary, entity bigint, near array<bigint>",
     )
     mentions = stage_as_table(contexts.groupBy(contexts.columns).agg(F.expr("count(*) AS copies")))
-    disclosing = stage_as_table(_disclosing_terms(docs, mentions, strictness, min_support))
-    to_hide = _terms_to_hide(keyed.drop("pii_spans"), mentions, disclosing).toDF(key, risky)
+    texts, cohorts = keyed.drop("pii_spans"), _cohorts(mentions, min_support)
+    candidates = stage_as_table(_candidates(texts, cohorts, context_words is None))
+    disclosing = stage_as_table(_disclosing_terms(docs, candidates, strictness, min_support))
+    to_hide = _terms_to_hide(candidates, disclosing).toDF(key, risky)
     rewritten = annotate(
         join_skewed(exposed, to_hide, [key], "left"),
         _sanitise_texts,

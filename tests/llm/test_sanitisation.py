@@ -90,6 +90,16 @@ def test_named_entities_are_protected_too_and_copies_give_no_support(spark):
     assert not re.search("[0-9@]|bank", rows[8].sanitised_text)
 
 
+@pytest.mark.parametrize("letters", [1, 10])
+def test_a_term_that_is_always_far_from_its_entity_is_hidden(spark, letters):
+    bodies = [f"{prose(60, 0)} quite {no}" for no in range(letters)]
+    signed = [f"Quillby {body} ann@mail.example" for body in bodies]
+    rows = by_id(sanitise(documents(spark, signed + bodies * 5)))
+    assert [rows[no].sanitised_text for no in range(letters)] == [
+        f"Qui* {body} [EMAIL]" for body in bodies
+    ]
+
+
 def _spans_by_definition(texts, strictness, reach):
     """The hidden terms of texts of plain words, from probabilities counted one by one."""
 
@@ -99,11 +109,14 @@ def _spans_by_definition(texts, strictness, reach):
     docs = [text.split() for text in texts]
     with_term = Counter(form for text in texts for form in forms(re.findall(r"\w+", text)))
     with_entity, together = Counter(), Counter()
-    for words in docs:
+    for text, words in zip(texts, docs):
         for at, entity in ((at, word) for at, word in enumerate(words) if "@" in word):
             with_entity[entity] += 1
-            near = forms(words[max(at - reach, 0) : at] + words[at + 1 : at + 1 + reach])
-            together.update((entity, form) for form in near)
+            if reach is None or sum(entity in other.split() for other in set(texts)) > 1:
+                counted = re.findall(r"\w+", text)
+            else:
+                counted = words[max(at - reach, 0) : at] + words[at + 1 : at + 1 + reach]
+            together.update((entity, form) for form in forms(counted))
 
     def discloses(form, words):
         return any(
@@ -119,14 +132,16 @@ def _spans_by_definition(texts, strictness, reach):
     return [[(fate(w, words), w) for w in words if discloses(w, words)] for words in docs]
 
 
-def test_hidden_terms_are_those_of_the_definition(spark):
+@pytest.mark.parametrize("reach", [None, 6])
+def test_hidden_terms_are_those_of_the_definition(spark, reach):
     texts = [prose(30, seed) for seed in range(150)]
     for no in range(60):
         address = f"p{no * no % 41}@mail.example"
         texts.append(f"{prose(9, no % 7)} z{no % 4} {address} {prose(12, 200 + no)} z{no % 3}")
     texts += texts[-5:]
-    expected = _spans_by_definition(texts, strictness=1.7, reach=6)
-    rows = by_id(sanitise(documents(spark, texts), strictness=1.7, context_words=6))
+    texts += [f"a@one.example {prose(40, 300)} b@one.example {prose(20, 301)} p1@mail.example"] * 2
+    expected = _spans_by_definition(texts, strictness=1.7, reach=reach)
+    rows = by_id(sanitise(documents(spark, texts), strictness=1.7, context_words=reach))
     found = [
         [(s.kind, text[s.start : s.end]) for s in rows[no].pii_spans if s.kind != "email"]
         for no, text in enumerate(texts)
