@@ -6,55 +6,136 @@ slot ``ceil((j + 1) / w)``. Playing the released block with the earliest deadlin
 deadline, so after any number of slots each source is less than one block from its share (Baruah,
 Cohen, Plaxton and Varvel, "Proportionate progress", Algorithmica 15, 1996).
 
-With whole-number shares the order repeats after as many slots as the shares add up to. Only that
-one cycle is worked out in sequence; every document finds its own slot from it by arithmetic.
+Weights are never rounded. The state of the schedule at any slot follows from a run-up as long as
+the lightest source's wait for a turn, so tasks work out stretches of the order independently.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+import sys
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.batches import Columns, map_batches
 from landfall.operators.ordered import Total, running
 from landfall.sinks.scratch import stage_as_table
 
 MAX_SOURCES = 100_000
-# The longest cycle that weights are rounded to. Thousandths, thirds, sevenths and ninths are exact.
-RESOLUTION = 63_000
+# Floats that stand for so many parts, such as thousandths, thirds and sevenths, are read as those.
+_COMMON_DENOMINATOR = 63_000
+_SLOTS_AT_ONCE = 1 << 15
 
 Weights = Mapping[str | None, float]
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as the smallest whole numbers in that ratio, rounded if they must be."""
-    total = sum(weights)
-    scale = 1 if total <= RESOLUTION and all(w == int(w) for w in weights) else RESOLUTION / total
-    shares = [max(1, round(weight * scale)) for weight in weights]
+    """Positive weights as the smallest whole numbers in that ratio, however large."""
+
+    def parts(weight: float) -> Fraction:
+        exact = Fraction(float(weight)) * _COMMON_DENOMINATOR
+        return Fraction(round(exact)) if round(exact) / _COMMON_DENOMINATOR == weight else exact
+
+    fractions = [parts(weight) for weight in weights]
+    scale = math.lcm(*(fraction.denominator for fraction in fractions))
+    shares = [int(fraction * scale) for fraction in fractions]
     divisor = math.gcd(*shares)
     return [share // divisor for share in shares]
 
 
-def earliest_deadline_cycle(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one cycle. Of equal deadlines the first source's wins."""
-    cycle = sum(shares)
+def earliest_deadline_cycle(
+    shares: Sequence[int], played: Sequence[int] = (), end: int | None = None
+) -> list[list[int]]:
+    """The slots that each source gets in one cycle, or after the ``played`` blocks up to ``end``.
+
+    Of equal deadlines the first source's wins.
+    """
+    cycle, blocks = sum(shares), list(played) or [0] * len(shares)
     slots = [[] for _ in shares]
-    waiting = [(0, source) for source in range(len(shares))]
+    waiting = sorted((blocks[no] * cycle // share, no) for no, share in enumerate(shares))
     released = []
-    for slot in range(cycle):
+    for slot in range(sum(blocks), cycle if end is None else end):
         while waiting and waiting[0][0] <= slot:
             _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * cycle // shares[source])
+            deadline = -(-(blocks[source] + 1) * cycle // shares[source])
             heapq.heappush(released, (deadline, source))
         _, source = heapq.heappop(released)
         slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * cycle // shares[source], source))
+        blocks[source] += 1
+        heapq.heappush(waiting, (blocks[source] * cycle // shares[source], source))
     return slots
 
 
+def _play(shares: Sequence[int], played: list[int], end: int) -> Iterator[Columns]:
+    """The schedule up to ``end``, a piece at a time. Keeps ``played`` up to date."""
+    for start in range(sum(played), end, _SLOTS_AT_ONCE):
+        piece = {"source_no": [], "block": [], "slot": []}
+        turns = earliest_deadline_cycle(shares, played, min(start + _SLOTS_AT_ONCE, end))
+        for source, own in enumerate(turns):
+            piece["source_no"] += [source] * len(own)
+            piece["block"] += range(played[source], played[source] + len(own))
+            piece["slot"] += own
+            played[source] += len(own)
+        yield piece
+
+
+def _played_before(shares: Sequence[int], slot: int) -> list[int]:
+    """How many blocks each source has played before a slot.
+
+    The run-up starts at the first release of a block that is not yet due. All blocks released
+    earlier are due sooner than those, so it only matters how many of them are waiting, not which.
+    """
+    cycle = sum(shares)
+    start = min((slot * share // cycle * cycle // share for share in shares), default=0)
+    played = [start * share // cycle for share in shares]
+    begun = [source for source, share in enumerate(shares) if start * share % cycle]
+    for source in begun[: start - sum(played)]:
+        played[source] += 1
+    deque(_play(shares, played, slot), maxlen=0)
+    return played
+
+
+def _slot_of(shares: Sequence[int], blocks: Sequence[int], *, last: bool) -> int:
+    """Given a block of each source, the slot of the first or the ``last`` one to be played."""
+    cycle, pick = sum(shares), max if last else min
+    start = pick(block * cycle // share for block, share in zip(blocks, shares))
+    end = pick(-(-(block + 1) * cycle // share) for block, share in zip(blocks, shares))
+    if end > sys.maxsize:
+        raise ValueError("The weights are too far apart for the mix to end; give a number of slots")
+    played, found = _played_before(shares, start), []
+    missing = sum(count <= block for count, block in zip(played, blocks)) if last else 1
+    for piece in _play(shares, played, end):
+        found += [slot for source, block, slot in zip(*piece.values()) if block == blocks[source]]
+        if len(found) >= missing:
+            break
+    return pick(found)
+
+
+def _timetable(spark: SparkSession, shares: Sequence[int], slots: int) -> DataFrame:
+    """A row for each slot. No stretch is shorter than its run-up, which keeps the work linear."""
+    cycle = sum(shares)
+    stretch = max(min(cycle // min(shares, default=1), slots), _SLOTS_AT_ONCE)
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            for piece in _play(shares, _played_before(shares, start), min(start + stretch, slots)):
+                turns = list(zip(piece["block"], (shares[no] for no in piece["source_no"])))
+                yield {
+                    **piece,
+                    "release": [block * cycle // share for block, share in turns],
+                    "deadline": [-(-(block + 1) * cycle // share) for block, share in turns],
+                }
+
+    tasks = min(slots // stretch + 1, spark.sparkContext.defaultParallelism)
+    schema = "source_no bigint, block bigint, release bigint, slot bigint, deadline bigint"
+    return stage_as_table(map_batches(spark.range(0, slots, stretch, tasks), schedule, schema))
+
+
 def _source_sizes(members: DataFrame) -> dict[str | None, int]:
     counted = members.groupBy("source").count().orderBy("source").limit(MAX_SOURCES + 1).collect()
     if len(counted) > MAX_SOURCES:
@@ -66,7 +147,7 @@ def _target_weights(sizes: Weights, weights: Weights | None, temperature: float)
     if weights is None:
         largest = max(sizes.values(), default=1)
         tempered = {name: (size / largest) ** (1 / temperature) for name, size in sizes.items()}
-        return {name: math.ceil(1000 * weight) for name, weight in tempered.items()}
+        return {name: max(weight, sys.float_info.min) for name, weight in tempered.items()}
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     if unweighted := [name for name in sizes if name not in weights]:
@@ -104,33 +185,23 @@ def mix_sources(
     sizes = _source_sizes(members)
     targets = _target_weights(sizes, weights, temperature)
     shares = whole_shares(list(targets.values()))
-    turns = earliest_deadline_cycle(shares)
-    cycle = sum(shares)
-
-    def slot_of(document_no: int, own_slots: list[int]) -> int:
-        cycles, turn = divmod(document_no // block_size, len(own_slots))
-        return cycles * cycle + own_slots[turn]
-
-    scheduled = [(sizes[name], own_slots) for name, own_slots in zip(targets, turns)]
-    if slots == "all_seen":
-        slots = max((slot_of(size - 1, own) + 1 for size, own in scheduled), default=0)
+    cycle, counts = sum(shares), [sizes[name] for name in targets]
+    if not shares:
+        slots = 0
+    elif slots == "all_seen":
+        slots = _slot_of(shares, [(count - 1) // block_size for count in counts], last=True) + 1
     elif slots == "no_repeats":
-        slots = min((slot_of(size, own) for size, own in scheduled), default=0)
-    blocks = [slots // cycle * len(own) + sum(s < slots % cycle for s in own) for own in turns]
+        slots = _slot_of(shares, [count // block_size for count in counts], last=False)
+    blocks = _played_before(shares, slots)
 
-    # Both tables are bounded: by MAX_SOURCES, and by RESOLUTION plus a slot for each source.
+    # This table is bounded by MAX_SOURCES.
     plan = {
         "name": pa.array(list(targets), pa.string()),
         "source_no": pa.array(range(len(targets)), pa.int64()),
-        "share": pa.array(shares, pa.int64()),
-        "size": pa.array([size for size, _ in scheduled], pa.int64()),
+        "weight": pa.array([share / cycle for share in shares], pa.float64()),
+        "size": pa.array(counts, pa.int64()),
         "readings": pa.array([count * block_size for count in blocks], pa.int64()),
     }
-    timetable = {
-        "source_no": pa.array([no for no, own in enumerate(turns) for _ in own], pa.int64()),
-        "turn": pa.array([turn for own in turns for turn in range(len(own))], pa.int64()),
-        "slot_in_cycle": pa.array([slot for own in turns for slot in own], pa.int64()),
-    }
     shuffled = members.selectExpr("*", f"xxhash64({seed}, doc_id) AS lot")
     ranked = running(
         shuffled, ["source"], ["lot", "doc_id"], {"place": Total("sum", "1")}, include_current=False
@@ -140,18 +211,17 @@ def mix_sources(
         .where("place < readings")
         .selectExpr("*", "explode(sequence(0L, (readings - 1 - place) DIV size)) AS epoch")
         .selectExpr("*", "epoch * size + place AS reading")
-        .selectExpr("*", f"reading DIV {block_size} AS block", "block % share AS turn")
-        .join(F.broadcast(spark.createDataFrame(pa.table(timetable))), ["source_no", "turn"])
-        .selectExpr("*", f"block DIV share * {cycle} + slot_in_cycle AS slot")
+        .selectExpr("*", f"reading DIV {block_size} AS block")
+        .join(_timetable(spark, shares, slots).hint("merge"), ["source_no", "block"])
         .selectExpr(
             f"slot * {block_size} + reading % {block_size} AS position",
             "doc_id",
             "source",
             "epoch",
-            f"share / {max(cycle, 1)} AS weight",
+            "weight",
             "block",
-            f"block * {cycle} DIV share AS release",
+            "release",
             "slot",
-            f"((block + 1) * {cycle} + share - 1) DIV share AS deadline",
+            "deadline",
         )
     )

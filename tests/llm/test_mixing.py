@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from landfall.llm import mixing
 from landfall.llm.mixing import earliest_deadline_cycle, mix_sources, whole_shares
 from landfall.llm.queries import source_mix
 from tests.llm.corpus import table, with_clashing_columns
@@ -84,6 +85,27 @@ def test_weights_follow_the_root_of_the_size_by_default(spark):
     assert (None,) in bag(mix, "doc_id")
 
 
+def test_light_sources_keep_their_weight_beside_a_heavy_one():
+    weights = [1e6, *(1 / rank for rank in range(1, 2000))]
+    shares = whole_shares(weights)
+    assert [1e6 * share / shares[0] for share in shares] == pytest.approx(weights, rel=1e-12)
+
+
+@given(st.lists(st.floats(0.01, 30), min_size=1, max_size=12), st.integers(0, 2000))
+def test_a_run_up_gives_the_state_of_the_whole_schedule(weights, slot):
+    shares = whole_shares(weights)
+    from_the_start = [len(own) for own in earliest_deadline_cycle(shares, end=slot)]
+    assert mixing._played_before(shares, slot) == from_the_start
+
+
+def test_a_long_mix_stays_within_a_block_of_irrational_weights(docs):
+    roots = {"web": 200**0.5, "books": 30**0.5, None: 7**0.5}
+    targets = {name: root / sum(roots.values()) for name, root in roots.items()}
+    rows = _in_order(mix_sources(docs, block_size=1, slots=70_000))
+    _assert_fair([row.source for row in rows], targets)
+    assert {row.source: row.weight for row in rows} == pytest.approx(targets, rel=1e-12)
+
+
 def test_absent_and_excluded_sources_and_an_empty_table(docs):
     mix = mix_sources(docs, {"web": 0, "books": 1, None: 0, "absent": 3}, block_size=1)
     assert bag(mix, "source", "weight") == {("books", 1.0): 30}
