@@ -2,7 +2,8 @@
 
 Both sides are reduced to templates, and windows of those are joined by hash. The windows that
 line up form a passage, which is a leak if it fills the item's slots consistently: where the item
-repeats a value, the passage repeats its own.
+repeats a value, the passage repeats its own. A template that is mostly slots is *loose*: it would
+match any row of figures, so it only extends a passage that a telling window has anchored.
 
 The windows that a text shares with the benchmark are its *excerpt*. Items are compared with the
 distinct excerpts, not with the texts, so a stock phrase that is in many items and many documents is
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.batches import Columns, map_batches, map_texts, spare_name, text_key
 from landfall.llm.ragged import Ragged
-from landfall.llm.templates import Slot, Templates
+from landfall.llm.templates import Slot, Templates, mostly_slots
 from landfall.operators.joins import broadcast_if_small, join_skewed
 from landfall.sinks.scratch import stage_as_table
 
@@ -42,8 +43,10 @@ class LeakRule:
 
     Its windows of ``window`` tokens must match ``min_tokens`` of the item's tokens or the share
     ``min_coverage`` of them, and the share ``min_consistency`` of its slots must agree with one
-    substitution. Items shorter than a window must match whole; those under ``shortest_item``
-    tokens say too little to be looked for.
+    substitution. Items shorter than a window must match whole, and those under ``shortest_item``
+    tokens with their own values. If these also have under ``min_letters``, like "yes", any prose
+    may hold them by chance, so they are leaked by a text that says nothing else. Towards
+    ``min_tokens`` and ``shortest_item``, a character of an unspaced script is part of a token.
     """
 
     window: int = 8
@@ -51,18 +54,29 @@ class LeakRule:
     min_tokens: int = 13
     min_coverage: float = 0.6
     min_consistency: float = 0.85
+    min_letters: int = 12
 
 
 def _item_windows(texts: list[str], rows: pa.RecordBatch, rule: LeakRule) -> Iterator[Columns]:
     items = Templates(texts)
-    for width in range(min(rule.shortest_item, rule.window), rule.window + 1):
-        for first, hashes in items.windows(width):
-            wanted = np.minimum(items.lengths[items.owners[first]], rule.window) == width
+    words = items.words()
+    short = words < rule.shortest_item
+    slight = short & (items.by_text.sums(items.letters) < rule.min_letters)
+    widths = np.where(short, items.lengths, np.minimum(items.lengths, rule.window))
+    for width in np.unique(widths[widths > 0]).tolist():
+        for suited, first, hashes, loose in (
+            (slight, *items.whole_texts(width), False),
+            (~slight, *items.literal_windows(width), False),
+            (~short, *items.template_windows(width)),
+        ):
+            wanted = (suited & (widths == width))[items.owners[first]]
             first, owners = first[wanted], items.owners[first[wanted]]
             yield {
                 "window": hashes[wanted],
+                "loose": (wanted & loose)[wanted],
                 "item_key": rows["item_key"].take(owners),
                 "item_tokens": items.lengths[owners],
+                "tokens_per_word": items.lengths[owners] / words[owners],
                 "item_place": items.places[first],
                 "slots": Ragged.cut(items.slots, first, first + width).to_arrow(),
                 "expected": Ragged.cut(items.values, first, first + width).to_arrow(),
@@ -84,17 +98,25 @@ def _build_screen(windows: DataFrame, count: int) -> np.ndarray:
 
 
 def _screened_windows(
-    texts: list[str], rows: pa.RecordBatch, widths: Sequence[int], screen: Broadcast
+    texts: list[str], rows: pa.RecordBatch, widths: Sequence[int], reach: int, screen: Broadcast
 ) -> Iterator[Columns]:
+    """The windows that pass the screen; loose ones only within ``reach`` tokens of another kind."""
+
+    def passing(first: np.ndarray, hashes: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+        word = screen.value[(hashes >> 12) & (len(screen.value) - 1)]
+        bits = (1 << (hashes & 63)) | (1 << ((hashes >> 6) & 63))
+        passed = (word & bits) == bits
+        return [column[passed] for column in (first, hashes, *more)]
+
     docs = Templates(texts)
     for width in widths:
-        for first, hashes in docs.windows(width):
-            word = screen.value[(hashes >> 12) & (len(screen.value) - 1)]
-            bits = (1 << (hashes & 63)) | (1 << ((hashes >> 6) & 63))
-            passed = (word & bits) == bits
-            first = first[passed]
+        whole, literal = passing(*docs.whole_texts(width)), passing(*docs.literal_windows(width))
+        at, templates, loose = passing(*docs.template_windows(width))
+        firm = np.union1d(literal[0], at[~loose])
+        near = np.searchsorted(firm, at + reach, "right") > np.searchsorted(firm, at - reach)
+        for first, hashes in (whole, literal, (at[near], templates[near])):
             yield {
-                "window": hashes[passed],
+                "window": hashes,
                 "text_key": rows["text_key"].take(docs.owners[first]),
                 "place": docs.places[first],
                 "start": docs.starts[first],
@@ -135,22 +157,53 @@ def _describe_passage(alignments: list[list[dict]], item_tokens: int) -> dict:
     }
 
 
-def _passages(windows: list[dict], item_tokens: int) -> list[dict]:
-    """Group the windows that one text shares with one item by how they line up."""
-    by_shift = defaultdict(list)
+def _extended(alignment: list[dict], loose: list[dict]) -> list[dict]:
+    """An alignment with the loose windows in line that adjoin its telling ones, or each other."""
+    width, shift = len(alignment[0]["slots"]), alignment[0]["place"] - alignment[0]["item_place"]
+    in_line = [
+        {**window, "item_place": window["place"] - shift}
+        for window in loose
+        if window["place"] - shift in window["item_places"]
+    ]
+    if not in_line:
+        return alignment
+    runs = []
+    for window in sorted(alignment + in_line, key=lambda each: each["place"]):
+        if not runs or window["place"] > runs[-1][-1]["place"] + width:
+            runs.append([])
+        runs[-1].append(window)
+
+    def anchored(run: list[dict]) -> bool:
+        return not all(mostly_slots(np.count_nonzero(each["slots"]), width) for each in run)
+
+    return alignment + [each for run in filter(anchored, runs) for each in run if each["loose"]]
+
+
+def _passages(windows: list[dict], item_tokens: int, rule: LeakRule) -> list[dict]:
+    """Group the windows that one text shares with one item by how they line up.
+
+    Loose windows join a passage unless they make it inconsistent, so they never hide a leak.
+    """
+    loose, by_shift = [window for window in windows if window["loose"]], defaultdict(list)
     for window in windows:
-        for item_place in window["item_places"]:
+        for item_place in () if window["loose"] else window["item_places"]:
             by_shift[window["place"] - item_place].append({**window, "item_place": item_place})
+
+    def describe(alignments: list[list[dict]]) -> dict:
+        longest = _describe_passage([_extended(each, loose) for each in alignments], item_tokens)
+        consistent = longest["slot_consistency"] >= rule.min_consistency
+        return longest if consistent else _describe_passage(alignments, item_tokens)
+
     shifts = np.array(sorted(by_shift))
     groups = np.split(shifts, np.flatnonzero(np.diff(shifts) > _MAX_SHIFT) + 1)
-    return [_describe_passage([by_shift[s] for s in group], item_tokens) for group in groups]
+    return [describe([by_shift[shift] for shift in group]) for group in groups]
 
 
-def _check_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _check_slots(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[Columns]:
     for batch in batches:
         shared = zip(batch["windows"], batch["item_tokens"].to_pylist())
-        passages = [_passages(windows.as_py(), tokens) for windows, tokens in shared]
-        keys = {name: batch[name] for name in ("excerpt_key", "item_key")}
+        passages = [_passages(windows.as_py(), tokens, rule) for windows, tokens in shared]
+        keys = {name: batch[name] for name in ("excerpt_key", "item_key", "tokens_per_word")}
         yield {**keys, "passages": passages}
 
 
@@ -159,17 +212,17 @@ def _benchmark_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
     every_window = map_texts(
         items.drop("item_id").distinct(),
         partial(_item_windows, rule=rule),
-        "window bigint, item_key binary, item_tokens int, item_place int, slots array<tinyint>, "
-        "expected array<bigint>",
+        "window bigint, loose boolean, item_key binary, item_tokens int, tokens_per_word double, "
+        "item_place int, slots array<tinyint>, expected array<bigint>",
     )
     return stage_as_table(
-        every_window.groupBy("window", "item_key", "item_tokens", "slots", "expected").agg(
+        every_window.groupBy(every_window.drop("item_place").columns).agg(
             F.expr("collect_list(item_place) AS item_places")
         )
     )
 
 
-def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _excerpts(docs: DataFrame, wanted: DataFrame, reach: int) -> DataFrame:
     """The ``excerpt`` of each ``text_key`` that has one, and its windows' ``starts`` and ``ends``.
 
     Places count from an excerpt's first window, so its key doesn't depend on the text around it.
@@ -178,7 +231,7 @@ def _excerpts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     screen = docs.sparkSession.sparkContext.broadcast(_build_screen(wanted, count))
     seen = map_texts(
         docs.select("text", text_key().alias("text_key")),
-        partial(_screened_windows, widths=widths, screen=screen),
+        partial(_screened_windows, widths=widths, reach=reach, screen=screen),
         "window bigint, text_key binary, place int, start int, end int, found array<bigint>",
     )
     relative = "struct(number, hit.place - hits[0].place AS place, hit.window, hit.found)"
@@ -200,25 +253,36 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataF
     """The texts' excerpts, and one row per ``excerpt_key``, ``item_id`` and leaked passage."""
     items = benchmark.select("item_id", "text", text_key().alias("item_key"))
     wanted = _benchmark_windows(items, rule)
-    excerpts = _excerpts(docs, wanted)
-    window = "struct(number, place, found, item_places, slots, expected)"
-    shared = (
-        excerpts.selectExpr("excerpt_key", "inline(excerpt)")
-        .distinct()
-        .transform(join_skewed, wanted, ["window"])
-        .groupBy("excerpt_key", "item_key", "item_tokens")
-        .agg(F.expr(f"collect_list({window}) AS windows"))
+    # No passage reaches further from its anchor than its item is long.
+    (reach,) = wanted.where("loose").selectExpr("coalesce(max(item_tokens), 0)").first()
+    excerpts = _excerpts(docs, wanted, reach)
+    hits = excerpts.selectExpr("excerpt_key", "inline(excerpt)").distinct()
+    matches = join_skewed(hits, wanted.where("NOT loose"), ["window"])
+    if reach:
+        matches = matches.unionByName(
+            matches.select("excerpt_key", "item_key")
+            .distinct()
+            .transform(join_skewed, wanted.where("loose"), ["item_key"])
+            .transform(join_skewed, hits, ["excerpt_key", "window"])
+        )
+    window = "struct(number, place, found, loose, item_places, slots, expected)"
+    shared = matches.groupBy("excerpt_key", "item_key", "item_tokens", "tokens_per_word").agg(
+        F.expr(f"collect_list({window}) AS windows")
     )
+    long_enough = f"matched_tokens >= {rule.min_tokens} * tokens_per_word"
     passages = (
         map_batches(
-            shared, _check_slots, f"excerpt_key binary, item_key binary, passages array<{_PASSAGE}>"
+            shared,
+            partial(_check_slots, rule=rule),
+            "excerpt_key binary, item_key binary, tokens_per_word double, "
+            f"passages array<{_PASSAGE}>",
         )
-        .selectExpr("excerpt_key", "item_key", "inline(passages)")
-        .where(f"matched_tokens >= {rule.min_tokens} OR coverage >= {rule.min_coverage}")
+        .selectExpr("excerpt_key", "item_key", "tokens_per_word", "inline(passages)")
+        .where(f"{long_enough} OR coverage >= {rule.min_coverage}")
         .where(f"slot_consistency >= {rule.min_consistency}")
     )
     leaked = join_skewed(passages, items.drop("text").distinct(), ["item_key"])
-    return excerpts.drop("excerpt"), leaked.drop("item_key")
+    return excerpts.drop("excerpt"), leaked.drop("item_key", "tokens_per_word")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -1,11 +1,11 @@
 """Texts as templates, in which numbers, names and units are slots that any value may fill."""
 
-from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import regex
 
 from landfall.llm.ragged import Ragged, offsets_of
 from landfall.llm.text import DIGIT, LETTER, MARK, UPPER, Texts, spell, window_hashes
@@ -30,6 +30,13 @@ _OPENERS = """
     a after all an and as at before but by calculate do does each every find for from he her his how
     if in is it its of on she so suppose that the their then there these they this to we what when
     where which while who why with you"""
+# Scripts written without spaces, by about how many letters of a spaced one a character is worth.
+_UNSPACED = {
+    1: r"[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]+",
+    2: r"[\p{Hiragana}\p{Katakana}ー]+",
+    3: r"\p{Han}+",
+}
+_LETTERS_PER_WORD = 6
 
 
 class Slot(IntEnum):
@@ -47,18 +54,42 @@ def _word_list(words: str, endings: tuple[str, ...] = ("",)) -> pd.Index:
     return pd.Index(spell(sorted(forms)).hashes())
 
 
+@cache
+def _unspaced_worth() -> np.ndarray:
+    """What each code point is worth in letters if its script has no spaces, and otherwise 0."""
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    worth = np.zeros(len(everything), np.uint8)
+    for letters, pattern in _UNSPACED.items():
+        for run in regex.finditer(pattern, everything):
+            worth[run.start() : run.end()] = letters
+    return worth
+
+
+def mostly_slots(slot_count: int | np.ndarray, width: int) -> bool | np.ndarray:
+    """Whether a window, like a row of figures, would match almost anything as a template."""
+    return 3 * slot_count > 2 * width
+
+
 class Templates:
     """The tokens of a batch of texts: where they are, their lower-case hash and their ``Slot``.
 
-    Tokens are words and numerals; punctuation and spacing are ignored. A name is any capitalised
-    word but a common opener, and a unit counts as one only after a number.
+    Tokens are words, numerals and the single characters of scripts without spaces; punctuation and
+    spacing are ignored. A name is any capitalised word but a common opener, and a unit counts as
+    one only after a number.
     """
 
     def __init__(self, texts: list[str]) -> None:
         batch = Texts(texts)
         digit, capital = batch.has(DIGIT), batch.has(UPPER)
         numeral = digit | (batch.among(".,") & np.roll(digit, 1) & np.roll(digit, -1))
-        tokens = batch.runs(batch.has(LETTER | MARK) + 2 * numeral.astype(np.uint8))
+        classes = batch.has(LETTER | MARK) + 2 * numeral.astype(np.uint8)
+        worth = _unspaced_worth().take(batch.codes) * (classes == 1)
+        alone = np.flatnonzero(worth)
+        # Neighbours get different classes, so that each is a run of its own.
+        classes[alone] = 3 + alone % 2
+        tokens = batch.runs(classes)
+        self._unspaced = worth[tokens.starts] > 0
+        self.letters = np.maximum(tokens.ends - tokens.starts, worth[tokens.starts])
         self.values = batch.hashes(tokens)
 
         def listed(words: pd.Index) -> np.ndarray:
@@ -66,7 +97,7 @@ class Templates:
 
         by_text = Ragged(self.values, tokens.offsets)
         self.owners, self.places = by_text.owners, by_text.positions()
-        self.lengths = by_text.lengths
+        self.lengths, self.by_text = by_text.lengths, by_text
         number = digit[tokens.starts] | listed(_word_list(_NUMBER_WORDS))
         unit = np.roll(number, 1) & (self.places > 0) & listed(_word_list(_UNIT_WORDS, ("", "s")))
         name = capital[tokens.starts] & ~capital[tokens.ends - 1] & ~listed(_word_list(_OPENERS))
@@ -75,16 +106,29 @@ class Templates:
         origins = batch.offsets[self.owners]
         self.starts, self.ends = tokens.starts - origins, tokens.ends - origins
 
-    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The first token and the hash of every window: as a template, then with its own values.
+    def words(self) -> np.ndarray:
+        """Each text's length in words, of which a character of an unspaced script is a part."""
+        letters = np.where(self._unspaced, self.letters, _LETTERS_PER_WORD)
+        return self.by_text.sums(letters) / _LETTERS_PER_WORD
+
+    def _firsts(self, width: int) -> np.ndarray:
+        return np.flatnonzero(self.places + width <= self.lengths[self.owners])
+
+    def literal_windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first token and the hash of every window with its own values, in any case."""
+        first = self._firsts(width)
+        return first, window_hashes(self.values, width)[first]
 
-        A window that is mostly slots, like a row of figures, would match anything as a template, so
-        it has only the second form. That form also finds copies whose case was changed.
-        """
-        first = np.flatnonzero(self.places + width <= self.lengths[self.owners])
-        is_slot = self.slots != Slot.FIXED
+    def template_windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first token and hash of every window with a slot, and if it is ``mostly_slots``."""
+        first, is_slot = self._firsts(width), self.slots != Slot.FIXED
         slots_before = offsets_of(is_slot)
         slot_counts = slots_before[first + width] - slots_before[first]
-        telling = first[(slot_counts > 0) & (3 * slot_counts <= 2 * width)]
-        yield telling, window_hashes(np.where(is_slot, self.slots, self.values), width)[telling]
-        yield first, window_hashes(self.values, width)[first]
+        first, slot_counts = first[slot_counts > 0], slot_counts[slot_counts > 0]
+        hashes = window_hashes(np.where(is_slot, self.slots, self.values), width)
+        return first, hashes[first], mostly_slots(slot_counts, width)
+
+    def whole_texts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first token of every text of just this width, and a hash that no window has."""
+        first = self.by_text.offsets[:-1][self.lengths == width]
+        return first, Ragged.cut(self.values, first, first + width).hashes()

@@ -70,6 +70,23 @@ def test_copies_and_consistent_variants_are_leaks(spark, benchmark):
     assert [leak.item_id for leak in leaks["short item"]] == [2, 3]
 
 
+def test_short_unspaced_and_slot_heavy_items_are_found(spark):
+    def figures(start):
+        return ", ".join(map(str, range(start, start + 12)))
+
+    chinese, stock = "如果月亮是用奶酪做的，那么一只老鼠需要多少年才能吃完", "次のうち正しいものはどれですか"
+    japanese = f"{stock}。月面の鼠は毎晩何個の団子を食べて暮らしているか"
+    items = ["Define Zorbitol", "Why?", chinese, f"What is the mean of {figures(10)}", japanese]
+    leaks = [f"{prose(9, 1)} define zorbitol now", "why", f"请问{chinese}呢"]
+    leaks += [f"{prose(9, 2)} What is the mean of {figures(50)}?", f"では{japanese}な"]
+    clean = ["Define Quillby", "why not", f"{stock}。空は青い", f"Scores: {figures(50)}"]
+    clean += [f"What is the mean of 1 2 3 or {figures(50)}"]
+    found = find_leaks(documents(spark, leaks + clean), table(spark, enumerate(items), ITEMS))
+    expected = [(no, no, 1.0) for no in range(len(items))]
+    passages = found.selectExpr("doc_id", "inline(leaks)")
+    assert_rows(passages, expected, "doc_id", "item_id", "coverage")
+
+
 def test_two_variants_in_one_text_are_checked_apart(spark, benchmark):
     row = find_leaks(documents(spark, [f"{ORIGINAL} {CASES['other values']}"]), benchmark).first()
     assert [(leak.changed_slots, leak.slot_consistency) for leak in row.leaks] == [(0, 1), (11, 1)]
