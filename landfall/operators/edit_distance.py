@@ -3,28 +3,37 @@
 Two filters are combined, and neither can lose a match:
 
 * Segments (Li, Deng, Wang and Feng, "Pass-Join", PVLDB 5(3), 2011). A name cut into k + 1 pieces
-  keeps one of them through k edits, so only names that share a piece need comparing.
+  keeps one of them through k edits, so only names that share a piece need comparing. Where many
+  share it, as URLs do their scheme, the edits lie in the rest of the name, which is cut in turn.
 * Deletion variants (Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries",
   2007). Close names become equal when up to k characters are deleted from each. That is costly
-  per name but linear in their number, so it takes over where a piece is common, as a shared
-  prefix is.
+  per name but linear in their number, so it takes over where cutting can't tell names apart, as
+  in a numbered family.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_dimension, join_skewed, spread
+from landfall.operators.joins import broadcast_if_small, join_dimension, join_skewed, spread
 from landfall.sinks.scratch import stage
 
+# Each cut multiplies a name's rows. Buckets that are still large after these get the other filter.
+_MOST_CUTS = 3
+# Shorter pieces are shared by too many names to be worth another cut.
+_SHORTEST_PIECE = 2
+
 
 def _in_buckets(names: DataFrame, scope: Sequence[str], limit: int) -> DataFrame:
     """File options under each of their pieces, and queries under each piece that they could match.
 
     If piece number i is the one that survives, at most i edits precede it and limit - i follow,
     which bounds how far it can have shifted in a query that is ``growth`` characters longer.
+    Pieces are taken out of a name's ``rest``, and divide the ``bucket`` that it is in already.
+    After the first cut the options of a bucket have one length, so a query has a ``known_growth``.
     """
     steps = range(-limit, limit + 1)
     placements = [
@@ -38,18 +47,21 @@ def _in_buckets(names: DataFrame, scope: Sequence[str], limit: int) -> DataFrame
     return (
         names.selectExpr("*", f"inline(array({as_rows})) AS (piece, shift, growth)")
         .where("is_query OR (shift = 0 AND growth = 0)")
+        .where("known_growth IS NULL OR growth = known_growth")
         .selectExpr(
             "*",
-            "length(text) - growth AS full_length",
+            "length(rest) - growth AS full_length",
             f"piece * full_length DIV {limit + 1} + shift AS start",
             f"(piece + 1) * full_length DIV {limit + 1} + shift AS stop",
         )
-        .where("full_length >= 0 AND start >= 0 AND stop <= length(text)")
+        .where("full_length >= 0 AND start >= 0 AND stop <= length(rest)")
         .selectExpr(
             *scope,
             "text",
             "is_query",
-            "xxhash64(full_length, piece, substr(text, start + 1, stop - start)) AS bucket",
+            "xxhash64(bucket, full_length, piece, substr(rest, start + 1, stop - start)) AS bucket",
+            "left(rest, start) || substr(rest, stop + 1) AS rest",
+            "growth AS known_growth",
         )
     )
 
@@ -61,24 +73,34 @@ def _shared_length(text: str) -> str:
     return f"array_max(filter(sequence(0, length({least})), {agree}))"
 
 
-def _with_bucket_shape(members: DataFrame, bucket: Sequence[str], limit: int) -> DataFrame:
-    """Add the lengths of the ``prefix`` and ``suffix`` that the members of a bucket all share.
+def _with_shared_ends(members: DataFrame, bucket: Sequence[str], text: str) -> DataFrame:
+    """Add the lengths of the ``prefix`` and ``suffix`` of a column that a bucket's members share.
 
-    Edits between them need touch neither. The bucket is ``crowded`` if comparing its members would
-    cost more than deleting characters from what is left in between.
+    Edits between them need touch neither. At least ``middle`` characters are left of each.
+    ``roster`` is a digest of who the members are.
     """
-    variants = f"pow(shortest - prefix - suffix, {limit}) / {math.factorial(limit)}"
-    shapes = (
-        members.groupBy(*bucket, "pairs_per_name")
+    ends = (
+        members.groupBy(*bucket)
         .agg(
-            F.expr("min(length(text)) AS shortest"),
-            F.expr(f"{_shared_length('text')} AS prefix"),
-            F.expr(f"{_shared_length('reverse(text)')} AS suffix"),
+            F.expr(f"min(length({text})) AS shortest"),
+            F.expr(f"{_shared_length(text)} AS prefix"),
+            F.expr(f"{_shared_length(f'reverse({text})')} AS suffix"),
+            F.expr("sum(hash(text, is_query)) AS roster"),
         )
         .withColumn("suffix", F.expr("least(suffix, shortest - prefix)"))
-        .selectExpr(*bucket, "prefix", "suffix", f"pairs_per_name > {variants} AS crowded")
+        .selectExpr("* EXCEPT (shortest)", "shortest - prefix - suffix AS middle")
     )
-    return join_skewed(members, shapes, bucket)
+    return join_skewed(members, broadcast_if_small(stage(ends)), bucket)
+
+
+def _cut(names: DataFrame, scope: Sequence[str], limit: int) -> DataFrame:
+    """Divide buckets by the pieces between their shared ends, and keep those that hold a pair."""
+    bucket = [*scope, "bucket"]
+    differing = F.expr("substr(rest, prefix + 1, length(rest) - prefix - suffix)")
+    filed = _in_buckets(names.withColumn("rest", differing), scope, limit)
+    pairs_per_name = "count_if(is_query) / count(*) * count_if(NOT is_query) AS pairs_per_name"
+    shared = filed.groupBy(*bucket).agg(F.expr(pairs_per_name)).where("pairs_per_name > 0")
+    return stage(join_skewed(filed, broadcast_if_small(stage(shared)), bucket))
 
 
 def _deletion_variants(names: DataFrame, limit: int) -> DataFrame:
@@ -121,27 +143,52 @@ def _pairs_by_deletion(members: DataFrame, scope: Sequence[str], limit: int) ->
     return pairs.select(*scope, "text", "nearest").distinct()
 
 
-def _candidates(names: DataFrame, scope: Sequence[str], limit: int, small_bucket: int) -> DataFrame:
-    """Pairs of a query's ``text`` and an option that may be its ``nearest``."""
-    bucket, pair = [*scope, "bucket"], [*scope, "text", "nearest"]
+def _queries_and_options(members: DataFrame, bucket: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    options = members.where("NOT is_query").selectExpr(*bucket, "text AS nearest")
+    return members.where("is_query").select(*bucket, "text"), options
 
-    def queries_and_options(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        options = rows.where("NOT is_query").selectExpr(*bucket, "text AS nearest")
-        return rows.where("is_query"), options
 
-    filed = _in_buckets(stage(names), scope, limit)
-    pairs_per_name = "count_if(is_query) / count(*) * count_if(NOT is_query) AS pairs_per_name"
-    shared = filed.groupBy(*bucket).agg(F.expr(pairs_per_name)).where("pairs_per_name > 0")
-    members = stage(join_skewed(filed, shared, bucket))
-    in_small = members.where(f"pairs_per_name <= {small_bucket}")
-    in_large = members.where(f"pairs_per_name > {small_bucket}")
-    pairs = join_skewed(*queries_and_options(in_small), bucket).select(pair)
-    if in_large.isEmpty():
-        return pairs
-    shaped = stage(_with_bucket_shape(in_large, bucket, limit))
-    salted = join_dimension(*queries_and_options(shaped.where("NOT crowded")), bucket, small=False)
-    by_deletion = _pairs_by_deletion(shaped.where("crowded"), scope, limit)
-    return pairs.union(salted.select(pair)).union(by_deletion)
+def _pairs_in_dense(members: DataFrame, scope: Sequence[str], limit: int) -> DataFrame:
+    """Candidate pairs from buckets that cutting left large. Those with equal members count once.
+
+    A bucket is ``crowded`` if comparing its members would cost more than deleting characters
+    between their shared ends.
+    """
+    bucket = [*scope, "bucket"]
+    merged = members.selectExpr(
+        *scope, "roster AS bucket", "text", "is_query", "pairs_per_name"
+    ).distinct()
+    crowded = f"pairs_per_name > pow(middle, {limit}) / {math.factorial(limit)} AS crowded"
+    shaped = stage(_with_shared_ends(merged, bucket, "text").selectExpr("*", crowded))
+    compared = _queries_and_options(shaped.where("NOT crowded"), bucket)
+    salted = join_dimension(*compared, bucket, small=False).select(*scope, "text", "nearest")
+    return salted.union(_pairs_by_deletion(shaped.where("crowded"), scope, limit))
+
+
+def _candidates(names: DataFrame, scope: Sequence[str], limit: int, small_bucket: int) -> DataFrame:
+    """Pairs of a query's ``text`` and an option that may be its ``nearest``."""
+    bucket = [*scope, "bucket"]
+    whole = stage(names.selectExpr(*scope, "text", "is_query", "0L AS bucket", "text AS rest"))
+    uncut = _with_shared_ends(whole, bucket, "rest").selectExpr("*", "int(NULL) AS known_growth")
+    pairs, dense = [], []
+    for cuts in range(1, _MOST_CUTS + 1):
+        members = _cut(uncut, scope, limit)
+        in_small = members.where(f"pairs_per_name <= {small_bucket}")
+        in_large = members.where(f"pairs_per_name > {small_bucket}")
+        compared = join_skewed(*_queries_and_options(in_small, bucket), bucket)
+        pairs.append(compared.select(*scope, "text", "nearest"))
+        if in_large.isEmpty():
+            break
+        shaped = stage(_with_shared_ends(in_large, bucket, "rest"))
+        can_be_cut = F.expr(f"{cuts < _MOST_CUTS} AND middle >= {_SHORTEST_PIECE * (limit + 1)}")
+        uncut, left_large = shaped.where(can_be_cut), shaped.where(~can_be_cut)
+        if not left_large.isEmpty():
+            dense.append(left_large)
+        if uncut.isEmpty():
+            break
+    if dense:
+        pairs.append(_pairs_in_dense(reduce(DataFrame.union, dense), scope, limit))
+    return reduce(DataFrame.union, pairs)
 
 
 def nearest_within(
@@ -151,7 +198,8 @@ def nearest_within(
 
     ``names`` has the scope columns, ``text`` and ``is_query``; the other rows are the options. Ties
     go to the least option. Names that share a piece are compared directly if that takes at most
-    ``small_bucket`` comparisons per name. Larger buckets get whichever filter is cheaper for them.
+    ``small_bucket`` comparisons per name. Larger buckets are cut again, and those that stay large
+    get whichever filter is cheaper for them.
     """
     return (
         _candidates(names, scope, limit, small_bucket)

@@ -1,6 +1,7 @@
 """Comparing Spark results with each other and with the SQL definitions."""
 
 import io
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -72,6 +73,22 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+def shuffled_rows(spark, action):
+    """How many rows Spark writes to shuffles while a function runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Skipped stages are the first that Spark forgets.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 # For a few rows, compiling a plan takes longer than interpreting it, so the test session doesn't.
 COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 INTERPRETED = {

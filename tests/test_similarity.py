@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 import unicodedata
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from landfall.functions.text import folded_name
 from landfall.operators.edit_distance import nearest_within
 from landfall.operators.set_similarity import similar_sets
-from tests.support import assert_rows, bag
+from tests.support import assert_rows, bag, shuffled_rows
 
 
 def _edit_distance(one, other):
@@ -45,6 +46,39 @@ def test_nearest_name_is_exact_whichever_filter_finds_it(spark, limit, small_buc
     assert_rows(nearest_within(rows, ["scope"], limit, small_bucket=small_bucket), expected)
 
 
+@pytest.mark.parametrize("patterns", [["https://{}.example/"], ["https://{}.example/", "s3://{}"]])
+def test_urls_that_begin_and_end_alike_are_not_multiplied(spark, patterns):
+    dice = random.Random(5)
+    names, expected = [], []
+    for pattern, number in itertools.product(patterns, range(1200)):
+        # Hosts and typing errors are made up for the test.
+        host = "".join(dice.choices(string.ascii_lowercase, k=12))
+        names.append((pattern.format(host), False))
+        if number % 2:
+            place, typed = dice.randrange(12), dice.choice(["", "X", "XX", "XXX"])
+            mistyped = pattern.format(host[:place] + typed + host[place + 1 :])
+            names.append((mistyped, True))
+            expected.append((mistyped, pattern.format(host), max(len(typed), 1)))
+    rows = spark.createDataFrame(names, "text string, is_query boolean")
+    shuffled = shuffled_rows(spark, lambda: assert_rows(nearest_within(rows, [], 3), expected))
+    assert 0 < shuffled < 40 * len(names)
+
+
+def test_names_that_cutting_cannot_tell_apart_still_get_their_nearest(spark):
+    dice = random.Random(6)
+
+    def name():
+        head, tail = ("".join(dice.choices("abc", k=dice.randint(1, 4))) for _ in range(2))
+        return f"{head}_nightly_export_of_all_the_regional_sales_tables_{tail}"
+
+    options, queries = {name() for _ in range(30)}, {name() for _ in range(30)}
+    nearest = {text: min((_edit_distance(text, o), o) for o in options) for text in queries}
+    expected = [(text, option, edits) for text, (edits, option) in nearest.items() if edits <= 3]
+    names = [(text, False) for text in options] + [(text, True) for text in queries]
+    rows = spark.createDataFrame(sorted(names), "text string, is_query boolean")
+    assert_rows(nearest_within(rows, [], 3, small_bucket=1), expected)
+
+
 @pytest.mark.parametrize("bucket_limit", [32, 3, 1])
 def test_similar_sets_are_found_with_their_true_similarity(spark, bucket_limit):
     dice = random.Random(7)
