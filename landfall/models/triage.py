@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import parent_path
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import join_skewed, sift
 from landfall.operators.ordered import Total, running
 from landfall.plans.checks import rules
 from landfall.plans.checks.burndown import missing_by_crawl
 from landfall.plans.drift.fields import SETTING_NAMES
 from landfall.plans.drift.names import respelled_names
 from landfall.plans.files.homes import moved_files
-from landfall.sinks.scratch import stage
+from landfall.sinks.scratch import stage, stage_as_table
 from landfall.sources import tree
 from landfall.sources.listings import (
     LISTING,
     Capture,
     crawl_numbers,
+    is_one_of,
     read_all_crawls,
     read_listings,
 )
@@ -68,11 +69,15 @@ def _reported(capture: Capture, migrations: Migrations) -> DataFrame:
 
 def _with_context(reported: DataFrame, capture: Capture, migrations: Migrations) -> DataFrame:
     """Add what the first crawl of the target shows around each difference."""
-    respelled = respelled_names(capture, migrations).selectExpr(
+    respelled = respelled_names(capture, migrations, reported).selectExpr(
         "migration_id", "resource", "source_name AS name", "true AS respelled"
     )
     named = ["workspace", "resource", "name"]
-    namesakes = capture.records().groupBy(*named).agg(F.expr("min(settings) AS target_settings"))
+    namesakes = (
+        sift(capture.records(), reported.select(named))
+        .groupBy(*named)
+        .agg(F.expr("min(settings) AS target_settings"))
+    )
     sound = stage(
         capture.listings().where("flaw IS NULL").selectExpr(*LISTING, "true AS first_is_sound")
     )
@@ -87,11 +92,11 @@ def _with_context(reported: DataFrame, capture: Capture, migrations: Migrations)
                          (value, place) -> struct(get({SETTING_NAMES}, place) AS field, value)),
                (change, place) -> NOT change.value <=> settings[place])"""
     return (
-        reported.join(respelled, _NAME, "left")
-        .transform(join_skewed, namesakes, named, "left")
+        join_skewed(reported, namesakes, named, "left")
         .transform(join_skewed, sound, LISTING, "left")
         .transform(join_skewed, root_is_sound, ["workspace"], "left")
         .transform(join_skewed, homes, ["workspace", "request_path"], "left")
+        .join(respelled, _NAME, "left")
         .selectExpr(
             "*",
             f"{changes} AS changes",
@@ -100,12 +105,15 @@ def _with_context(reported: DataFrame, capture: Capture, migrations: Migrations)
     )
 
 
-def _outcomes(spark: SparkSession, data_dir: str, migrations: Migrations) -> DataFrame:
-    """Whether each name was ``fixed``, where its target was soundly captured again."""
-    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES).staged()
+def _outcomes(
+    spark: SparkSession, data_dir: str, reported: DataFrame, first: Capture, migrations: Migrations
+) -> DataFrame:
+    """Whether each reported name was ``fixed``, where its target was soundly captured again."""
+    capture = read_all_crawls(spark, data_dir, FLAT_RESOURCES, first)
+    names = reported.where(is_one_of(FLAT_RESOURCES)).select(_NAME)
     seen_again = capture.listings().where("round_no > 0 AND flaw IS NULL")
     return (
-        missing_by_crawl(capture, migrations, crawl_numbers(spark, data_dir))
+        missing_by_crawl(capture, migrations, crawl_numbers(spark, data_dir), names)
         .where("missing[0] > 0")
         .transform(join_skewed, seen_again, ["workspace", "resource"], "left_semi")
         .groupBy(*_NAME)
@@ -125,10 +133,11 @@ def difference_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = moved_files(spark, data_dir).selectExpr(
         "migration_id", "'objects' AS resource", "source_path AS name", "true AS moved"
     )
+    reported = stage_as_table(_reported(capture, migrations))
     differences = stage(
-        _with_context(_reported(capture, migrations), capture, migrations)
+        _with_context(reported, capture, migrations)
         .join(moves.distinct(), _NAME, "left")
-        .join(_outcomes(spark, data_dir, migrations), _NAME, "left")
+        .join(_outcomes(spark, data_dir, reported, capture, migrations), _NAME, "left")
     )
     change = ["migration_id", "check_name", "changes"]
     alike = differences.groupBy(*change).agg(F.expr("count(*) AS changed_alike"))

@@ -64,6 +64,11 @@ def screen(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return joined.selectExpr("* EXCEPT (_word, _bits)", f"({bits}) & ~_bits <=> 0 AS {flag}")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that pass a ``screen`` for the keys. Rows with equal keys pass or fail together."""
+    return screen(rows, keys, "_passes").where("_passes").drop("_passes")
+
+
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", *, small: bool
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import join_skewed, sift
 from landfall.plans.checks.rules import missing_count
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import Capture, crawl_numbers, read_all_crawls
@@ -13,13 +13,22 @@ from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import FLAT_RESOURCES
 
 
-def missing_by_crawl(capture: Capture, migrations: Migrations, crawls: Sequence[int]) -> DataFrame:
+def missing_by_crawl(
+    capture: Capture, migrations: Migrations, crawls: Sequence[int], names: DataFrame | None = None
+) -> DataFrame:
     """Each source record that was ever missing, with ``missing``: its count after each crawl.
 
     ``source_copies`` are the source's own counts, and ``workspace`` is the target. A listing stays
     in force until a sound one replaces it, so a bad recapture changes nothing. All crawls are
     compared in one join, as arrays of counts.
+
+    ``names`` asks for the records of some ``migration_id``, ``resource`` and ``name`` only. Nearly
+    all others are then dropped before any shuffle, though they still count towards soundness.
     """
+    records = capture.records()
+    if names is not None:
+        on_both_sides = join_skewed(names, migrations.sides(), ["migration_id"])
+        records = sift(records, on_both_sides.select("workspace", "resource", "name"))
     listing = ["workspace", "resource", "round_no"]
     replaced_at = "lead(round_no) OVER (PARTITION BY workspace, resource ORDER BY round_no)"
     in_force = (
@@ -29,18 +38,21 @@ def missing_by_crawl(capture: Capture, migrations: Migrations, crawls: Sequence[
     )
     counts = [f"count_if(round_no <= {n} AND coalesce({n} < replaced_at, true))" for n in crawls]
     held = stage(
-        join_skewed(capture.records(), in_force, listing)
+        join_skewed(records, in_force, listing)
         .groupBy("workspace", "resource", "name", "settings")
         .agg(F.expr(f"array({', '.join(counts)}) AS copies"))
     )
     missing = missing_count("resource", "wanted", "coalesce(found, 0)")
     by_crawl = f"zip_with(source_copies, coalesce(copies, array()), (wanted, found) -> {missing})"
-    return (
+    ever_missing = (
         migrations.expected_in_target(held.withColumnRenamed("copies", "source_copies"))
         .join(held, ["workspace", "resource", "name", "settings"], "left")
         .selectExpr("* EXCEPT (copies)", f"{by_crawl} AS missing")
         .where("array_max(missing) > 0")
     )
+    if names is None:
+        return ever_missing
+    return join_skewed(ever_missing, names, ["migration_id", "resource", "name"], "left_semi")
 
 
 def remediation_burndown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,26 @@ from pyspark.sql import functions as F
 
 from landfall.functions.text import folded_name
 from landfall.operators.edit_distance import nearest_within
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import join_skewed, sift
 from landfall.plans.sides import count_on_both_sides, lost_and_new
+from landfall.sinks.scratch import stage_as_table
 from landfall.sources.listings import Capture, read_capture
 from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import JOBS
 
 
-def respelled_names(capture: Capture, migrations: Migrations) -> DataFrame:
-    """Each lost name that folds to the same text as some new names, with the least of those."""
+def respelled_names(
+    capture: Capture, migrations: Migrations, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Each lost name that folds to the same text as some new names, with the least of those.
+
+    If only some pairs of ``resource`` and ``name`` are ``wanted``, the others may be left out.
+    """
     names = capture.records().select("workspace", "resource", "name")
-    folded = names.withColumn("folded", folded_name("name"))
+    fold = folded_name("name").alias("folded")
+    if wanted is not None:
+        names = sift(names.select("*", fold), wanted.select("resource", fold)).drop("folded")
+    folded = stage_as_table(names).select("*", fold)
     lost, new = lost_and_new(folded, migrations, ["resource", "name"], ["resource", "folded"])
     spelling = ["migration_id", "resource", "folded"]
     matches = new.groupBy(*spelling).agg(

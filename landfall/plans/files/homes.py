@@ -7,6 +7,7 @@ from landfall.functions.text import base_name, parent_path, path_prefixes
 from landfall.operators.joins import join_skewed
 from landfall.plans.files.trees import list_files
 from landfall.plans.sides import lost_and_new
+from landfall.sinks.scratch import stage_as_table
 from landfall.sources import tree
 from landfall.sources.listings import Capture, clean_responses, read_capture, read_listings
 from landfall.sources.migrations import read_migrations
@@ -91,7 +92,9 @@ def moved_files(spark: SparkSession, data_dir: str) -> DataFrame:
     A move is only claimed where a home has exactly one lost and one new file of a name and type.
     """
     entries = tree.tree_entries(read_capture(spark, data_dir, [OBJECTS]).records())
-    in_homes = entries.select(
+    under_root = entries.where(F.col("file_path").startswith(f"{tree.USERS_ROOT}/"))
+    paths = stage_as_table(under_root.drop("request_path"))
+    in_homes = paths.select(
         "workspace",
         "file_path",
         "file_type",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import join_skewed, sift
 from landfall.sinks.scratch import stage
 from landfall.sources.migrations import Migrations
 
@@ -70,12 +70,15 @@ def lost_and_new(
 
     A row is lost, or new, if the other side has no row with its ``identity``. A new row may replace
     a lost one of the same ``likeness``, which has to follow from the identity. Most likenesses have
-    a single identity in the whole fleet and can't be part of that, so they are dropped first.
+    a single identity in the whole fleet and can't be part of that, so nearly all of those are
+    dropped first. Only digests are shuffled to find them; likenesses whose digests collide stay.
+    ``rows`` is read twice, and should come from a staged table.
     """
-    rows = stage(rows)
+    rows = rows.withColumn("_likeness", F.xxhash64(*likeness))
     digest = f"xxhash64({', '.join(identity)})"
-    varied = rows.groupBy(*likeness).agg(F.expr(f"min({digest}) < max({digest}) AS varied"))
-    held = stage(join_skewed(rows, varied.where("varied"), likeness, "left_semi").distinct())
+    varied = rows.groupBy("_likeness").agg(F.expr(f"min({digest}) < max({digest}) AS varied"))
+    sifted = sift(rows, stage(varied.where("varied").select("_likeness")))
+    held = stage(sifted.drop("_likeness").distinct())
     known = ["workspace", *identity]
     lost = stage(absent_from_target(held, migrations, identity, "source_workspace"))
     sought = lost.select("migration_id", "source_workspace", "workspace", *likeness).distinct()

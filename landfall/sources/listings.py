@@ -266,9 +266,22 @@ def read_crawl_responses(
     return clean_responses(of_workspaces(crawls, *urls), resources)
 
 
-def read_all_crawls(spark: SparkSession, data_dir: str, resources: Sequence[Resource]) -> Capture:
-    """Every crawl, parsed."""
-    return Capture.parse(read_crawl_responses(spark, data_dir, resources), resources)
+def read_all_crawls(
+    spark: SparkSession, data_dir: str, resources: Sequence[Resource], first: Capture | None = None
+) -> Capture:
+    """Every crawl, parsed.
+
+    Given the staged ``first`` crawl of these resources, the result is staged too. Only the later
+    crawls are then parsed, unless some relistings claim round 0 and could replace its pages.
+    """
+    if first is None:
+        return Capture.parse(read_crawl_responses(spark, data_dir, resources), resources)
+    relistings = read_table(spark, data_dir, "relistings")
+    if not relistings.where("round_no = 0").isEmpty():
+        return read_all_crawls(spark, data_dir, resources).staged()
+    later = Capture.parse(clean_responses(relistings, resources), resources).staged().entries
+    earlier = first.only(*resources).entries.withColumn("round_no", F.lit(0))
+    return Capture(earlier.select(later.columns).union(later))
 
 
 def crawl_numbers(spark: SparkSession, data_dir: str) -> list[int]:

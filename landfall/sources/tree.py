@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import fits_broadcast, join_skewed, screen
+from landfall.operators.joins import broadcast_if_small, fits_broadcast, join_skewed, screen
 from landfall.sinks.scratch import stage
 from landfall.sources.listings import Capture, clean_responses
 from landfall.sources.resources import OBJECTS, Resource
@@ -56,7 +56,8 @@ def parse_homes(
     """Parse the listings of ``listed_homes``, flagged ``in_home``, and those that meet ``also``.
 
     Most captured bytes are deeper directories, which are dropped here before any shuffle. If the
-    homes are too many to broadcast, a screen does that, and the exact join follows on parsed rows.
+    homes are too many to broadcast, a screen does that. The strays that it lets through are found
+    from the directories' names alone, so parsed rows are shuffled only if those are too many also.
     """
     directory = ["workspace", "request_path"]
     keys, wanted = homes.toDF(*directory), f"in_home OR {also}"
@@ -64,9 +65,16 @@ def parse_homes(
     if fits_broadcast(keys):
         flagged = responses.join(F.broadcast(flags), directory, "left")
         return Capture.parse(flagged.where(wanted), resources)
-    screened = screen(responses, keys, "in_home").where(wanted).drop("in_home")
-    entries = Capture.parse(screened, resources).entries
-    return Capture(join_skewed(entries, flags, directory, "left").where(wanted))
+    screened = screen(responses, keys, "in_home")
+    passed = screened.where("in_home").selectExpr(*directory, "true AS is_stray")
+    strays = stage(join_skewed(passed, keys, directory, "left_anti").distinct())
+    return Capture(
+        Capture.parse(screened.where(wanted), resources)
+        .entries.transform(join_skewed, broadcast_if_small(strays), directory, "left")
+        .withColumn("in_home", F.expr("IF(in_home AND is_stray IS NULL, true, NULL)"))
+        .drop("is_stray")
+        .where(wanted)
+    )
 
 
 def directory_links(entries: DataFrame) -> DataFrame:

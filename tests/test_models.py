@@ -11,7 +11,15 @@ from landfall.models.job_match import job_match_model
 from landfall.models.triage import difference_triage
 from landfall.sources.tables import SCHEMAS, read_table
 from tests.fleet import NEW, OLD, cluster, entry, group, job, user, utc
-from tests.support import COMPILED, assert_as_defined, assert_rows, defined_rows, settings
+from tests.support import (
+    AS_IF_LARGE,
+    COMPILED,
+    assert_as_defined,
+    assert_rows,
+    defined_rows,
+    settings,
+    shuffled_rows,
+)
 
 
 def _area_under_roc(rows, label):
@@ -175,6 +183,25 @@ def test_triage_carries_what_people_fixed_over_to_a_migration_not_yet_looked_at(
     )
 
 
+def test_triage_does_not_keep_shuffling_the_records_that_arrived(spark, fleet):
+    jobs = [job(f"job {number}") for number in range(1000)]
+    files = [entry(f"/Users/u/{number}") for number in range(1000)]
+    fleet.migration()
+    for workspace, own in [(OLD, [job("late")]), (NEW, [])]:
+        fleet.listing(workspace, "jobs", jobs + own)
+        fleet.listing(workspace, "objects", [entry("/Users/u", "DIRECTORY")], "/Users")
+        fleet.listing(workspace, "objects", files, "/Users/u")
+    fleet.listing(NEW, "jobs", [*jobs, job("late")], round_no=1)
+
+    def rank():
+        ranked = difference_triage(spark, fleet.write())
+        assert_rows(ranked, [("late", "ABSENT", True)], "name", "evidence", "fixed")
+
+    first_records = 2 * len(jobs + files)
+    with settings(spark, AS_IF_LARGE):
+        assert 0 < shuffled_rows(spark, rank) < 4 * first_records
+
+
 def test_triage_ranks_exactly_what_the_checks_report(spark, messy_dir):
     reported = Counter()
     for migration_id, check, name, _, count in defined_rows("export_differences", messy_dir):
