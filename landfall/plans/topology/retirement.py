@@ -11,31 +11,64 @@ from landfall.operators.joins import fits_broadcast, join_dimension, join_skewed
 from landfall.plans.captures.quality import expected_listings
 from landfall.plans.workloads.schedules import IS_LIVE
 from landfall.sinks.report import Report
-from landfall.sinks.scratch import stage, stage_as_table
+from landfall.sinks.scratch import stage
 from landfall.sources.catalog import persistent_tables, scan_catalog
 from landfall.sources.listings import LISTING, Capture, read_capture
 from landfall.sources.migrations import Migrations, read_migrations
-from landfall.sources.resources import JOBS
+from landfall.sources.resources import JOBS, OBJECTS
 from landfall.sources.tables import read_table
 
 
+def _successors(migrations: Migrations) -> DataFrame:
+    """Each source ``workspace`` with every successor ``head``, and whether that ``is_direct``.
+
+    ``heads`` counts the source's rows of the same kind, direct or not. A move that leads to no
+    other workspace has a NULL head, which lacks every name; so every source has a direct row.
+    """
+    moves = migrations.rows.selectExpr("source_workspace AS tail", "target_workspace AS head")
+    nowhere = moves.where("head IS NULL OR head = tail").selectExpr("tail", "string(NULL)", "1")
+    pairs = reachable_pairs(moves).union(nowhere.distinct())
+    heads = "count(*) OVER (PARTITION BY tail, hops = 1) AS heads"
+    return stage(pairs.selectExpr("tail AS workspace", "head", "hops = 1 AS is_direct", heads))
+
+
 def _sole_copies(capture: Capture, migrations: Migrations) -> DataFrame:
-    """The names that no successor has. Most are in a direct target, which ends their search."""
+    """The names that no successor has. Most are in a direct target, which ends their search.
+
+    A search keeps the names that all of its successors lack. It needs its input only once, so both
+    searches are one plan, and share the scan and the shuffle of the successors' names.
+    """
     record = ["workspace", "resource", "item"]
-    names = stage_as_table(capture.records().select("workspace", "resource", "name").distinct())
-    names = names.toDF(*record)
-    moves = migrations.rows.selectExpr("source_workspace AS tail", "target_workspace AS head")
-    successors = reachable_pairs(moves).withColumnRenamed("tail", "workspace")
+    names = capture.records().select("workspace", "resource", "name").distinct().toDF(*record)
+    successors = _successors(migrations)
     few = fits_broadcast(successors)
-    theirs = names.withColumnRenamed("workspace", "head")
-    sole = migrations.involved(names, sources_only=True)
-    for distance in ("hops = 1", "hops > 1"):
-        sought = join_dimension(sole, successors.where(distance), ["workspace"], small=few)
-        found = join_skewed(sought, theirs, theirs.columns, "left_semi")
-        sole = stage(sole.join(found, record, "left_anti"))
+    targets = successors.selectExpr("head AS workspace").distinct()
+    theirs = join_dimension(names, targets, ["workspace"], small=few)
+    theirs = theirs.withColumnRenamed("workspace", "head")
+    so_far = f"row_number() OVER (PARTITION BY {', '.join(record)} ORDER BY head)"
+    sole = names
+    # The inner join keeps the sources alone; the left join also those without a later successor.
+    for distance, how in (("is_direct", "inner"), ("NOT is_direct", "left")):
+        sought = join_dimension(sole, successors.where(distance), ["workspace"], how, small=few)
+        lacking = join_skewed(sought, theirs, theirs.columns, "left_anti")
+        counted = lacking.selectExpr(*record, "heads", f"{so_far} AS lacked_by")
+        sole = counted.where("heads IS NULL OR lacked_by = heads").select(record)
     return sole
 
 
+def _source_outlines(capture: Capture, migrations: Migrations) -> Capture:
+    """The sources' jobs and directories, and the entries that decide if a listing is sound.
+
+    Those are each page's first entry and every entry with a problem. One scan picks them all, so
+    that the views of jobs, directories and flaws needn't each read the whole capture.
+    """
+    needed = f"""
+        resource = 'jobs' OR (resource = 'objects' AND {OBJECTS.value("file_type")} = 'DIRECTORY')
+        OR coalesce(position, 0) = 0 OR problem IS NOT NULL"""
+    entries = capture.entries.where(needed).drop("response_id", "rejected_text")
+    return Capture(migrations.involved(entries, sources_only=True)).staged()
+
+
 def _dependent_tables(table_info: DataFrame, migrations: Migrations) -> DataFrame:
     """Each source with the ids of other workspaces' tables that lie in its managed storage."""
     tables = persistent_tables(scan_catalog(table_info, table_type="Type"))
@@ -68,9 +101,11 @@ def source_retirement_gate(
     report = Report(spark, data_dir, output_dir, replace, reads=reads)
     migrations = read_migrations(spark, data_dir)
     capture = read_capture(spark, data_dir, details=["pause_status"]).staged()
-    expected = expected_listings(capture, migrations).distinct()
-    sound = capture.listings().where("flaw IS NULL")
-    live = capture.only(JOBS).keyed_records().where(IS_LIVE)
+    outlines = _source_outlines(capture, migrations)
+    expected = expected_listings(outlines, migrations)
+    expected = migrations.involved(expected, sources_only=True).distinct()
+    sound = outlines.listings().where("flaw IS NULL")
+    live = outlines.only(JOBS).keyed_records().where(IS_LIVE)
     table_info = read_table(spark, data_dir, "table_info")
     found = {
         "sole_copies": _sole_copies(capture, migrations),
@@ -79,8 +114,7 @@ def source_retirement_gate(
         "unsound_listings": join_skewed(expected, sound, LISTING, "left_anti"),
     }
     labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in found.items())
-    everywhere = reduce(DataFrame.union, labelled)
-    blockers = report.write("blockers", migrations.involved(everywhere, sources_only=True))
+    blockers = report.write("blockers", reduce(DataFrame.union, labelled))
     sources = migrations.rows.selectExpr("source_workspace AS workspace")
     counts = [F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in found]
     by_source = blockers.unionByName(sources, allowMissingColumns=True).groupBy("workspace")

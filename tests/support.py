@@ -73,8 +73,8 @@ def plan_of(frame):
     return printed.getvalue()
 
 
-def shuffled_rows(spark, action):
-    """How many rows Spark writes to shuffles while a function runs."""
+def _stages_run(spark, action):
+    """The counters of each stage that Spark runs while a function does."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -86,7 +86,17 @@ def shuffled_rows(spark, action):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Skipped stages are the first that Spark forgets.
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark, action):
+    """How many rows Spark writes to shuffles while a function runs."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_run(spark, action))
+
+
+def scanned_rows(spark, action):
+    """How many rows Spark reads from files while a function runs."""
+    return sum(stage.inputRecords() for stage in _stages_run(spark, action))
 
 
 # For a few rows, compiling a plan takes longer than interpreting it, so the test session doesn't.

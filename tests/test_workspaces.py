@@ -10,8 +10,8 @@ from landfall.plans.topology.assessment import workspace_assessment
 from landfall.plans.topology.retirement import source_retirement_gate
 from landfall.plans.topology.workspaces import mistyped_workspaces, validate_final_destinations
 from landfall.sinks.report import read_report
-from tests.fleet import NEW, OLD, job, pool, schedule, user, utc
-from tests.support import assert_rows
+from tests.fleet import NEW, OLD, entry, job, pool, schedule, user, utc
+from tests.support import AS_IF_LARGE, assert_rows, scanned_rows, settings
 
 
 def test_every_chain_of_moves_ends_somewhere(spark, fleet):
@@ -96,6 +96,62 @@ def test_a_source_is_ready_to_retire_only_without_any_blocker(spark, fleet, tmp_
     assert_rows(read_report(spark, output, "blockers"), blockers, "item")
 
 
+def test_the_retirement_gate_reads_the_parsed_files_only_twice(spark, fleet):
+    fleet.migration()
+    files = [entry(f"/Shared/{number}") for number in range(500)]
+    for workspace in (OLD, NEW):
+        fleet.listing(workspace, "objects", files, "/Shared")
+    data_dir = fleet.write()
+    assert 1000 <= scanned_rows(spark, lambda: source_retirement_gate(spark, data_dir)) < 2100
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_a_name_is_a_sole_copy_only_if_every_successor_lacks_it(spark, fleet, tmp_path, session):
+    moves = [("a", "b"), ("a/", "b"), ("a", "c"), ("a", "a"), ("c", "d"), ("d", "c")]
+    moves += [("self", "self"), ("lost", None), ("lost", None), ("typo", "unseen"), (None, "b")]
+    for number, (source, target) in enumerate(moves):
+        fleet.migration(source, target, number)
+    held = {
+        "a": ["in b", "in c", "in d", "sole", "sole"],
+        "b": ["in b", "in b"],
+        "c": ["in c"],
+        "d": ["in c", "in d"],
+        **dict.fromkeys(["self", "lost", "typo", "unrelated", None], ["sole"]),
+    }
+    for workspace, names in held.items():
+        fleet.listing(workspace, "users", [user(name) for name in names])
+    fleet.listing("b", "jobs", [job("sole")])
+    output = str(tmp_path / "out")
+    with settings(spark, session):
+        source_retirement_gate(spark, fleet.write(), output_dir=output)
+    sole = read_report(spark, output, "blockers").where("kind = 'sole_copies'")
+    expected = [(workspace, "sole") for workspace in ("a/", "self/", "lost/", "typo/")]
+    assert_rows(sole, [*expected, ("d/", "in d")], "workspace", "item")
+
+
+def test_flaws_and_jobs_block_a_source_wherever_they_are_in_a_page(spark, fleet, tmp_path):
+    fleet.migration()
+    fleet.empty_workspace(OLD)
+    folders = ["/sound", "/empty", "/invalid", "/gap", "/failed", "/unseen", "/unseen"]
+    shared = [entry("/file"), *(entry(path, "DIRECTORY") for path in folders)]
+    nightly = schedule("0 0 2 * * ?")
+    jobs = [job("stopped", 1, schedule=nightly), job("stopped", 1), job("no id", schedule=nightly)]
+    for workspace in (OLD, NEW):
+        fleet.listing(workspace, "jobs", [*jobs, *[job("live", 2, schedule=nightly)] * 2])
+        fleet.listing(workspace, "objects", shared, "/Shared")
+    for path, pages in (("/sound", (0, 1)), ("/gap", (0, 2))):
+        for page in pages:
+            fleet.listing(OLD, "objects", [entry("/a"), entry("/b")], path, page=page)
+    fleet.listing(OLD, "objects", [], "/empty")
+    fleet.listing(OLD, "objects", [entry("/a"), {}], "/invalid")
+    fleet.listing(OLD, "objects", None, "/failed", status=None)
+    output = str(tmp_path / "out")
+    source_retirement_gate(spark, fleet.write(), output_dir=output)
+    blockers = read_report(spark, output, "blockers").where("kind != 'sole_copies'")
+    items = ["2", "/invalid", "/gap", "/failed", "/unseen"]
+    assert_rows(blockers, [(OLD, item) for item in items], "workspace", "item")
+
+
 @pytest.fixture
 def unregistered(fleet):
     """Two workspaces that no migration names."""
