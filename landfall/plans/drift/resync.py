resync_plan: shuffle only the records that can enter the plan

Symptom: The job shuffled 585 MB for 70 MB of input and a plan of 10,564 rows.
Evidence: Every listing of the fleet was parsed (735,035 entries) and taken through eight more record-sized shuffles. All 418,740 names got digests, although a name can only change where a source was captured again.
Fix: Drop rows as soon as they cannot matter. A Bloom filter of bounded size keeps the listings captured again in a source, and their targets', before bodies are shuffled. One window finds each id's last record, first records are kept for sources only, and only changed names get digests. The plan is unchanged.
Effect: at 1 GB of input CPU 1203 -> 629 s, shuffle 5.98 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 0.98 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 504 -> 135 MB; at 6 GB of input CPU 4094 -> 1519 s, shuffle 36.17 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 12.27 -> 5.98 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1014 -> 696 s, shuffle 5.46 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.97 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 504 -> 111 MB.

@@ -4,31 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.bags import bag_digests
-from landfall.operators.joins import join_skewed
+from landfall.operators.joins import join_skewed, sift
 from landfall.operators.ordered import latest
 from landfall.sinks.report import Report
 from landfall.sinks.scratch import stage_as_table
 from landfall.sources.listings import Capture, read_crawl_responses
-from landfall.sources.migrations import read_migrations
+from landfall.sources.migrations import Migrations, read_migrations
 from landfall.sources.resources import FLAT_RESOURCES
 
 _LISTING = ["workspace", "resource"]
 _NAME = [*_LISTING, "name"]
 
 
-def _states(capture: Capture) -> DataFrame:
-    """Digests of each name's distinct settings, at ``first`` and at ``present``; NULL for none."""
-    keyed = capture.keyed_records()
+def _on_both_sides(rows: DataFrame, migrations: Migrations) -> DataFrame:
+    """The sources' rows, each under its own ``workspace`` and under that of every target."""
+    sides = F.explode(F.array("workspace", "target_workspace"))
+    return migrations.of_source(rows, "target_workspace").withColumn("workspace", sides)
+
+
+def _worth_parsing(responses: DataFrame, migrations: Migrations) -> DataFrame:
+    """The responses for the listings that a source had captured again, there and in its targets.
+
+    No other listing can show a change. The few others that pass do so whole, which is harmless.
+    """
+    later = responses.where("NOT round_no <=> 0").select(*_LISTING, "page")
+    return sift(responses, _on_both_sides(later, migrations).select(_LISTING))
+
+
+def _variants(capture: Capture, migrations: Migrations) -> DataFrame:
+    """Each name's distinct settings, and whether it has them ``now`` and had them ``at_first``.
+
+    Only sources are compared with their past, so elsewhere ``at_first`` is always false.
+    """
+    first_crawl = migrations.involved(capture.entries.where("round_no = 0"), sources_only=True)
+    first = Capture(first_crawl).keyed_records()
     sound = capture.listings().where("flaw IS NULL").groupBy(*_LISTING)
-    last_seen = latest(keyed, [*_LISTING, "record_id"], ["round_no"])
+    identified = capture.records().where("record_id IS NOT NULL")
+    last_seen = latest(identified, [*_LISTING, "record_id"], ["round_no", "page", "position"])
     present = join_skewed(
         last_seen, sound.agg(F.expr("max(round_no) AS last_sound")), _LISTING, "left"
     ).where("last_sound IS NULL OR last_sound <= round_no")
     both = present.selectExpr(*_NAME, "settings", "true AS now").union(
-        keyed.where("round_no = 0").selectExpr(*_NAME, "settings", "false")
+        first.selectExpr(*_NAME, "settings", "false")
+    )
+    return both.groupBy(*_NAME, "settings").agg(
+        F.expr("bool_or(NOT now) AS at_first"), F.expr("bool_or(now) AS now")
+    )
+
+
+def _states(variants: DataFrame, migrations: Migrations) -> DataFrame:
+    """Digests of a name's distinct settings, at ``first`` and at ``present``; NULL for none.
+
+    They are made only for the names that changed in a source, there and in its targets.
+    """
+    changed = _on_both_sides(variants.where("at_first != now"), migrations).select(_NAME).distinct()
+    both = join_skewed(variants, changed, _NAME, "left_semi").selectExpr(
+        *_NAME, "settings", "stack(2, false, at_first, true, now) AS (now, is_held)"
     )
     return (
-        bag_digests(both.distinct(), [*_NAME, "now"], ["settings"])
+        bag_digests(both.where("is_held"), [*_NAME, "now"], ["settings"])
         .groupBy(*_NAME)
         .agg(
             F.expr("max(digest) FILTER (WHERE NOT now) AS first"),
@@ -56,7 +90,9 @@ def resync_plan(
     report = Report(spark, data_dir, output_dir, replace, (source, target), reads=reads)
     migrations = read_migrations(spark, data_dir, source, target)
     responses = read_crawl_responses(spark, data_dir, FLAT_RESOURCES, source, target)
-    states = stage_as_table(_states(Capture.parse(responses, FLAT_RESOURCES).staged()))
+    capture = Capture.parse(_worth_parsing(responses, migrations), FLAT_RESOURCES).staged()
+    variants = stage_as_table(_variants(capture, migrations))
+    states = stage_as_table(_states(variants, migrations))
     changed = migrations.expected_in_target(states.where("NOT first <=> present"))
     change = "IF(first IS NULL, 'ADDED', IF(present IS NULL, 'REMOVED', 'EDITED'))"
     action = """

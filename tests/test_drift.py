@@ -1,10 +1,12 @@
 """Differences and matches between the sides, with answers worked out by hand."""
 
+import pytest
+
 from landfall.plans.drift.ids import resource_id_map
 from landfall.plans.drift.records import two_way_difference
 from landfall.plans.drift.resync import resync_plan
-from tests.fleet import NEW, OLD, job
-from tests.support import assert_rows
+from tests.fleet import NEW, OLD, job, user
+from tests.support import AS_IF_LARGE, assert_rows, settings, shuffled_rows
 
 
 def _jobs(*triples):
@@ -64,3 +66,42 @@ def test_edits_are_carried_over_unless_the_target_changed_too(spark, fleet):
             ("renamed", "ADDED", "APPLY"),
         ],
     )
+
+
+def test_resync_shuffles_no_record_of_a_listing_that_the_source_had_captured_once(spark, fleet):
+    fleet.migration()
+    users = [user(f"user {number}", str(number)) for number in range(500)]
+    for workspace, round_no in ((OLD, 0), (NEW, 0), (NEW, 1), ("unrelated", 1)):
+        fleet.listing(workspace, "users", users, round_no=round_no)
+    fleet.listing(OLD, "jobs", _jobs((1, "added", 1)), round_no=1)
+    data_dir = fleet.write()
+    assert 0 < shuffled_rows(spark, lambda: resync_plan(spark, data_dir)) < 100
+
+
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_resync_compares_sets_of_settings_whatever_the_ids_and_moves(spark, fleet, session):
+    for number, move in enumerate([(OLD, NEW), (OLD, None), (NEW, "last"), (None, NEW)], 1):
+        fleet.migration(*move, number)
+    twins = [(1, "twin", 1), (2, "twin", None)]
+    before = [*twins, (3, "copied", 1), (4, "shifted", 1), (5, "pair", 1), (6, "pair", 2)]
+    fleet.listing(OLD, "jobs", _jobs(*before, (None, "no id", 1)))
+    fleet.listing(OLD, "jobs", _jobs((4, "shifted", 2)), page=1)
+    swapped = [(1, "twin", None), (2, "twin", 1), (3, "copied", 1), (7, "copied", 1)]
+    after = [*swapped, (5, "pair", 1), (4, "shifted", 3)]
+    for workspace in (OLD, OLD.rstrip("/"), None):
+        fleet.listing(workspace, "jobs", _jobs(*after), round_no=1)
+    fleet.listing(OLD, "jobs", _jobs((4, "shifted", 4), (4, "shifted", 2)), page=1, round_no=1)
+    fleet.listing(NEW, "jobs", _jobs((8, "pair", 2), (9, "pair", 1), (10, "pair", 1)))
+    fleet.listing(OLD, "users", [user("of no crawl", "1")], round_no=1)
+    fleet.rows["relistings"][-1]["round_no"] = None
+    with settings(spark, session):
+        plan = resync_plan(spark, fleet.write())
+    assert_rows(
+        plan.drop("resource"),
+        [
+            (1, "pair", "EDITED", "APPLY"),
+            (2, "pair", "EDITED", "CONFLICT"),
+            (1, "of no crawl", "ADDED", "APPLY"),
+            (2, "of no crawl", "ADDED", "APPLY"),
+        ],
+    )
