@@ -49,7 +49,10 @@ def ingest_listing_files(
         origin = fingerprint(spark, [])
         responses = read_response_files(spark, landing_dir)
     entries = Capture.parse(clean_responses(responses), details=ALL_DETAILS).entries
-    capture = Capture(report.write(INGESTED_TABLE, entries, partition_by=["resource"]))
+    # Writing by resource takes a sort anyway. With the rejected entries together at the end of each
+    # file, Parquet's column indexes let the scan for the quarantine skip the others.
+    rejected_last = entries.sortWithinPartitions("resource", "problem")
+    capture = Capture(report.write(INGESTED_TABLE, rejected_last, partition_by=["resource"]))
     inventories = {each.kind: inventory(capture, each) for each in ALL_RESOURCES}
     written = report.write_all({**inventories, "quarantine": capture.rejected()})
 

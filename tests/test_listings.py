@@ -12,7 +12,15 @@ from landfall.sources.listings import IngestMismatchError, read_capture, with_in
 from landfall.sources.resources import ALL_RESOURCES
 from tests.fleet import NEW, OLD, entry, job, pool, schedule, user, utc
 from tests.messy_fleet import damaged_fleet
-from tests.support import COMPILED, assert_as_defined, assert_rows, bag, defined_rows, settings
+from tests.support import (
+    COMPILED,
+    assert_as_defined,
+    assert_rows,
+    bag,
+    defined_rows,
+    scanned_rows,
+    settings,
+)
 
 
 def test_the_latest_response_counts_even_if_an_earlier_one_was_better(spark, fleet):
@@ -206,6 +214,33 @@ def test_ingest_reads_a_crawlers_files_and_writes_empty_tables_too(spark, fleet,
     assert no_jobs.isEmpty() and "timeout_seconds" in no_jobs.columns
 
 
+def test_ingest_finds_the_rejected_entries_without_reading_the_records_again(spark, fleet):
+    # Parquet skips rows in steps of 20,000.
+    pages, files = 41, [entry(f"/Shared/{number}") for number in range(1000)]
+    for page in range(pages):
+        fleet.listing(OLD, "objects", files, "/Shared", page=page)
+        fleet.listing(NEW, "objects", None, "/Shared", page=page, status=500)
+    data_dir = fleet.write()
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        read = scanned_rows(spark, lambda: ingest_listing_files(spark, data_dir))
+    # A record is read for its inventory, for the count of pages and for that of records.
+    assert round(read / (pages * len(files))) == 3
+
+
+def test_ingest_accounts_for_null_repeated_and_empty_responses(spark, fleet, tmp_path):
+    fleet.listing(OLD, "users", [{}, user("ann", "1"), 7, user("ann", "1")])
+    fleet.listing(OLD, "users", [], page=1)
+    fleet.listing(OLD, "users", None, page=None)
+    fleet.listing(None, "objects", [entry("/a")])
+    fleet.listing(None, "objects", [entry("/b")], "/", status=None)
+    fleet.rows["listings"] *= 2
+    output = str(tmp_path / "out")
+    counts = ingest_listing_files(spark, fleet.write(), output_dir=output)
+    assert_rows(counts, [(OLD, "users", 3, 1, 2, 2), (None, "objects", 2, 1, 1, 0)])
+    rejected = [(0, "MISSING_FIELD"), (2, "MALFORMED"), (-1, "MALFORMED"), (-1, "BAD_STATUS")]
+    assert_rows(read_report(spark, output, "quarantine"), rejected, "position", "reason")
+
+
 @pytest.fixture(scope="module")
 def ingested(spark, messy_dir, tmp_path_factory):
     output = str(tmp_path_factory.mktemp("ingested"))
